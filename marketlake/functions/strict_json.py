@@ -41,6 +41,14 @@ def as_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
+def as_integers(value: Column) -> Column:
+    """A variant array as 32-bit integers; null for an element of any other type or size."""
+    return F.transform(
+        value.try_cast("array<variant>"),
+        lambda element: F.when(F.schema_of_variant(element) == "BIGINT", element.try_cast("int")),
+    )
+
+
 def list_elements(text: Column, member: str) -> Column:
     """The JSON text of each element of a list, which is the whole text or its named member.
 

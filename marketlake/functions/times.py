@@ -14,6 +14,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # The daily run is stamped 01:00 UTC of its snapshot's day, whenever it really takes place.
 RUN_HOUR = 1
 
+# Later than any real instant, in microseconds, yet safe to add to and subtract from.
+NEVER = 2**61
+
 
 def run_time(day: Column | str) -> Column:
     """The instant at which the run of a snapshot day takes effect."""
@@ -41,3 +44,19 @@ def day_array(days: Sequence[date]) -> Column:
 def next_run_day(day: Column, days: Sequence[date]) -> Column:
     """The day that follows in the ascending list of run days; null after the last."""
     return F.try_element_at(F.map_from_arrays(day_array(days[:-1]), day_array(days[1:])), day)
+
+
+def start_micros() -> Column:
+    """A version's `effective_from` in microseconds since the epoch."""
+    return F.unix_micros("effective_from")
+
+
+def end_micros() -> Column:
+    """A version's `effective_to` in microseconds since the epoch; `NEVER` while it is open."""
+    return F.coalesce(F.unix_micros("effective_to"), F.lit(NEVER))
+
+
+def covers(instant: Column) -> Column:
+    """Whether a version holds at the instant. Its start is included and its end is not."""
+    end = F.col("effective_to")
+    return (F.col("effective_from") <= instant) & (end.isNull() | (end > instant))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import all_of
 from marketlake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, size_limit
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import broadcast_if_small, materialize
 
 # Room, beside its key, for the few numbers that describe one group in a broadcast table.
 _SUMMARY_BYTES = 64
@@ -114,6 +114,21 @@ class Groups:
         return joined.withColumns(combined).drop("_slice", "_earlier", "_carried")
 
 
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with up to `max_rows`, and those of the larger ones, if there are any.
+
+    The keys must not be null.
+    """
+    keys = list(keys)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_small(large)
+    return rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")
+
+
 def left_join_null_safe(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast: bool = False
 ) -> DataFrame:

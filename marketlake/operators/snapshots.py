@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import next_run_day
+from marketlake.functions.times import day_array, next_run_day
 
 
 def snapshot_days(snapshots: DataFrame) -> list[date]:
@@ -16,6 +16,11 @@ def snapshot_days(snapshots: DataFrame) -> list[date]:
     return sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())
 
 
+def day_rows(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """One row of `snapshot_date` for each of the days, to stand in where a day has no data."""
+    return spark.tvf.explode(day_array(days)).toDF("snapshot_date")
+
+
 def on_days(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows of the given days, by a filter that reaches the scan."""
     return snapshots.where(F.col("snapshot_date").isin(list(days)))
@@ -34,9 +39,9 @@ def consecutive_pairs(
     `snapshots` has at most one row for each key and day, so no window is longer than `days`.
 
     Returns:
-        One row for each key and each day but the first on which the key is present or has just
-        gone: the keys, `snapshot_date`, the structs `before` and `now` (null for the absent side),
-        and `seen_earlier`, which says whether any earlier snapshot had the key.
+        One row for each key and each day on which it is present or has just gone: the keys,
+        `snapshot_date`, the structs `before` and `now` (null for the absent side), and
+        `seen_earlier`, which says whether any earlier snapshot had the key.
     """
     by_day = Window.partitionBy(*keys).orderBy("_day")
     neighbours = snapshots.select(
@@ -62,4 +67,4 @@ def consecutive_pairs(
         F.lit(None).alias("now"),
         F.lit(True).alias("seen_earlier"),
     )
-    return on_days(neighbours.select(*keys, F.inline(F.array(present, gone))), days[1:])
+    return neighbours.select(*keys, F.inline(F.array(present, gone))).dropna(subset="snapshot_date")

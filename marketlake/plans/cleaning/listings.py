@@ -9,7 +9,7 @@ from marketlake.functions.choices import choice_value, usd_entry
 from marketlake.functions.numbers import strictly_between
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
 from marketlake.operators.ranking import latest_rows
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_table, stream_table
 
 # Codes of the title papers that decide what a plot may be used for.
 BUILDING_LAND = 6
@@ -52,6 +52,13 @@ def read_listings(spark: SparkSession, data_dir: str, kind: ListingKind) -> Data
     return flatten(read_table(spark, data_dir, kind.listings_table), kind)
 
 
+def stream_listings(
+    spark: SparkSession, data_dir: str, kind: ListingKind, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of a kind's listing table as they arrive, flattened."""
+    return flatten(stream_table(spark, data_dir, kind.listings_table, files_per_batch), kind)
+
+
 def daily_listings(listings: DataFrame) -> DataFrame:
     """The row that counts for each slug and day: the last in its snapshot, valid or not."""
     return latest_rows(listings.where("slug IS NOT NULL"), ["snapshot_date", "slug"], ["row_id"])

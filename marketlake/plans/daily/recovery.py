@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import day_array, utc_date
+from marketlake.functions.times import utc_date
 from marketlake.kinds import PLOTS, ListingKind
-from marketlake.operators.snapshots import snapshot_days
+from marketlake.operators.snapshots import day_rows, snapshot_days
 from marketlake.plans.daily.job import DailyTables, run_daily
 from marketlake.sources.history_table import HistoryTable
 from marketlake.sources.scratch import new_folder
@@ -47,9 +47,7 @@ def run_ledger(history: HistoryTable, table_name: str) -> DataFrame:
     moves = history.read().selectExpr(
         "stack(2, effective_from, 1, 0, effective_to, 0, 1) AS (instant, opened, closed)"
     )
-    quiet_runs = history.table.spark.range(1, numPartitions=1).select(
-        F.explode(day_array(history.merged_days)), F.lit(0), F.lit(0)
-    )
+    quiet_runs = day_rows(moves.sparkSession, history.merged_days).selectExpr("*", "0", "0")
     so_far = Window.partitionBy("table_name").orderBy("snapshot_date")
     return (
         moves.where("instant IS NOT NULL")

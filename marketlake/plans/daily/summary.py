@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import day_array
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
 from marketlake.operators.history import HistorySpec
-from marketlake.operators.snapshots import snapshot_days
+from marketlake.operators.snapshots import day_rows, snapshot_days
 from marketlake.plans.cleaning.corrections import read_corrected
 from marketlake.plans.cleaning.publishing import publishable
 from marketlake.sources.history_table import HistoryTable
@@ -34,10 +33,7 @@ def market_summary(cleaned: DataFrame, kind: ListingKind, days: Sequence[date] =
     market = ["snapshot_date", *kind.market_splits]
     rows = cleaned.select(*market, "micro_district", kind.unit_price, kind.area)
     if days and not kind.market_splits:
-        every_day = cleaned.sparkSession.range(1, numPartitions=1).select(
-            F.explode(day_array(days)).alias("snapshot_date")
-        )
-        rows = rows.unionByName(every_day, allowMissingColumns=True)
+        rows = rows.unionByName(day_rows(rows.sparkSession, days), allowMissingColumns=True)
     place = F.nullif("micro_district", F.lit(WHOLE_MARKET))
     return (
         rows.groupingSets([[*market, "micro_district"], market], *market, "micro_district")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.marketlake.maxGroupRows"
@@ -44,3 +46,8 @@ def build_session(
 def size_limit(spark: SparkSession, setting: str) -> int:
     """The session's value of one of the `DEFAULT_LIMITS`."""
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's Python helpers travel with their tasks, so executors need not install them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

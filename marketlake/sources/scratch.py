@@ -8,6 +8,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.session import MAX_BROADCAST_BYTES, size_limit
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, and mark it for broadcast if it is small enough.
+
+    Spark would notice a small side by itself, but only after shuffling the large one.
+    """
+    rows = materialize(rows)
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0]
+    is_small = (size or 0) <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES)
+    return F.broadcast(rows) if is_small else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. Lost blocks are recomputed from their lineage."""

@@ -60,12 +60,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Shuffle by a well-mixed key only if the scan has too few splits to keep the cores busy.
 
-    For use ahead of costly work on each row. A large table is returned as it is.
+    For use ahead of costly work on each row; a large table is returned as it is. A stream cannot
+    be asked for its splits, so it is judged by `scan`, a plain read of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, key)
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if 2 * splits > cores else rows.repartition(cores, key)

@@ -32,6 +32,7 @@ class VersionedTable:
     """One version of a table: the one asked for or the latest, moving on with its own writes.
 
     A write raises `FileExistsError` if another writer has published a version in the meantime.
+    The column name `part` is reserved: it lives in the names of the folders only.
 
     Attributes:
         version: The version's number; 0 for a table that was never written.
@@ -68,6 +69,12 @@ class VersionedTable:
         """The sorted names of the parts that hold rows."""
         return sorted(self._writes)
 
+    @property
+    def newest_parts(self) -> list[str]:
+        """The sorted names of the parts to which this version added rows."""
+        own = f"{self.version:08d}-"
+        return [part for part in self.parts if self._writes[part][-1].startswith(own)]
+
     def folders(self, parts: Iterable[str] | None = None) -> list[str]:
         """The folders with the rows of the given parts, or of all."""
         return [
@@ -112,14 +119,11 @@ class VersionedTable:
         kept = {name: writes for name, writes in self._writes.items() if name not in outdated}
         self._publish(kept | self._write(rows, part), self._widened(rows.schema), notes)
 
-    def append(
-        self, rows: DataFrame, part: Column, notes: Mapping[str, Any] | None = None
-    ) -> list[str]:
-        """Add the rows to their parts, and return the sorted names of those parts."""
+    def append(self, rows: DataFrame, part: Column, notes: Mapping[str, Any] | None = None) -> None:
+        """Add the rows to their parts."""
         written = self._write(rows, part)
         grown = {name: self._writes.get(name, []) + new for name, new in written.items()}
         self._publish(self._writes | grown, self._widened(rows.schema), notes)
-        return sorted(written)
 
     def _write(self, rows: DataFrame, part: Column) -> dict[str, list[str]]:
         write = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -135,7 +139,8 @@ class VersionedTable:
     def _publish(
         self, writes: dict[str, list[str]], schema: StructType, notes: Mapping[str, Any] | None
     ) -> None:
-        schema, notes = schema.toNullable(), {**self.notes, **(notes or {})}
+        schema = StructType([field for field in schema if field.name != _PART]).toNullable()
+        notes = {**self.notes, **(notes or {})}
         content = {"schema": schema.jsonValue(), "parts": writes, "notes": notes}
         self._versions.create_text(_file_name(self.version + 1), json.dumps(content))
         self.version += 1
