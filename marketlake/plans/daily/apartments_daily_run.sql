@@ -6,22 +6,20 @@ WITH listed AS (
         slug, run_at, sqm_price,
         listed.snapshot_date IS NOT NULL AS present,
         lag(struct_pack(sqm_price)) OVER by_run AS old
-    FROM (SELECT DISTINCT slug FROM listed)
-    CROSS JOIN apartment_runs
+    FROM (SELECT slug, min(snapshot_date) AS first_day FROM listed GROUP BY ALL)
+    JOIN apartment_runs ON snapshot_date >= first_day
     LEFT JOIN listed USING (snapshot_date, slug)
     WINDOW by_run AS (PARTITION BY slug ORDER BY run_at)
 ), compared AS (
     SELECT
         *,
-        present OR old.sqm_price IS NOT NULL
-            AS is_open,
+        present OR old.sqm_price IS NOT NULL AS is_open,
         sqm_price IS NOT DISTINCT FROM old.sqm_price AS same_sqm_price
     FROM every_run
 ), turns AS (
     SELECT * FROM compared
     WINDOW by_run AS (PARTITION BY slug ORDER BY run_at)
-    QUALIFY is_open <> lag(is_open, 1, false) OVER by_run
-        OR NOT (same_sqm_price)
+    QUALIFY is_open <> lag(is_open, 1, false) OVER by_run OR NOT same_sqm_price
 ), versions AS (
     SELECT
         slug,

@@ -6,8 +6,8 @@ WITH listed AS (
         slug, run_at, object_count, total_price, total_square,
         listed.snapshot_date IS NOT NULL AS present,
         lag(struct_pack(object_count, total_price, total_square)) OVER by_run AS old
-    FROM (SELECT DISTINCT slug FROM listed)
-    CROSS JOIN apartment_runs
+    FROM (SELECT slug, min(snapshot_date) AS first_day FROM listed GROUP BY ALL)
+    JOIN apartment_runs ON snapshot_date >= first_day
     LEFT JOIN listed USING (snapshot_date, slug)
     WINDOW by_run AS (PARTITION BY slug ORDER BY run_at)
 ), compared AS (

@@ -6,22 +6,20 @@ WITH listed AS (
         slug, run_at, are_price,
         listed.snapshot_date IS NOT NULL AS present,
         lag(struct_pack(are_price)) OVER by_run AS old
-    FROM (SELECT DISTINCT slug FROM listed)
-    CROSS JOIN plot_runs
+    FROM (SELECT slug, min(snapshot_date) AS first_day FROM listed GROUP BY ALL)
+    JOIN plot_runs ON snapshot_date >= first_day
     LEFT JOIN listed USING (snapshot_date, slug)
     WINDOW by_run AS (PARTITION BY slug ORDER BY run_at)
 ), compared AS (
     SELECT
         *,
-        present OR old.are_price IS NOT NULL
-            AS is_open,
+        present OR old.are_price IS NOT NULL AS is_open,
         are_price IS NOT DISTINCT FROM old.are_price AS same_are_price
     FROM every_run
 ), turns AS (
     SELECT * FROM compared
     WINDOW by_run AS (PARTITION BY slug ORDER BY run_at)
-    QUALIFY is_open <> lag(is_open, 1, false) OVER by_run
-        OR NOT (same_are_price)
+    QUALIFY is_open <> lag(is_open, 1, false) OVER by_run OR NOT same_are_price
 ), versions AS (
     SELECT
         slug,

@@ -6,8 +6,8 @@ WITH listed AS (
         slug, purpose, run_at, object_count, total_price, total_land_square,
         listed.snapshot_date IS NOT NULL AS present,
         lag(struct_pack(object_count, total_price, total_land_square)) OVER by_run AS old
-    FROM (SELECT DISTINCT slug, purpose FROM listed)
-    CROSS JOIN plot_runs
+    FROM (SELECT slug, purpose, min(snapshot_date) AS first_day FROM listed GROUP BY ALL)
+    JOIN plot_runs ON snapshot_date >= first_day
     LEFT JOIN listed USING (snapshot_date, slug, purpose)
     WINDOW by_run AS (PARTITION BY slug, purpose ORDER BY run_at)
 ), compared AS (
