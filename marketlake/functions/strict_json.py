@@ -33,12 +33,14 @@ def is_json(text: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Of all JSON types, only a string can be cast to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def as_number(value: Column) -> Column:
     """A variant that is a JSON number, as a double; null for any other type."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    # Going by the JSON text keeps `true` and `"1"` from becoming 1.
+    return F.to_json(value).try_cast("double")
 
 
 def as_integers(value: Column) -> Column:

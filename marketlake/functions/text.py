@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,11 +23,8 @@ AREA_UNITS = {
     0.01: ("м²", "м2", "кв.м", "m²", "m2", "sq.m"),
 }
 
-_NUMBER = "[0-9]++(?:[.,][0-9]++)?"
-
-
-def _one_of(words: Iterable[str]) -> str:
-    return "|".join(map(re.escape, words))
+# Digits that no digit, point or comma precedes. Looking back only from a digit is much faster.
+_NUMBER = "[0-9](?<![0-9.,].)[0-9]*+(?:[.,][0-9]++)?"
 
 
 def area_mention_pattern(letter: str = r"\p{L}") -> str:
@@ -36,8 +32,8 @@ def area_mention_pattern(letter: str = r"\p{L}") -> str:
 
     `letter` is the class of all letters, which Java and Python spell differently.
     """
-    units = _one_of(word for words in AREA_UNITS.values() for word in words)
-    return f"(?iu)(?<![0-9.,])({_NUMBER})[ \xa0]*+({units})(?!{letter}|[0-9])"
+    units = "|".join(re.escape(word) for words in AREA_UNITS.values() for word in words)
+    return f"({_NUMBER})[ \xa0]*+((?iu:{units}))(?!{letter}|[0-9])"
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -47,16 +43,17 @@ def trim_white_space(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """Whether the text holds anything but white space; false for null."""
-    return F.coalesce(trim_white_space(text) != "", F.lit(False))
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
 
 
 def mentioned_ares(text: Column | str) -> Column:
     """Every area that the text states with a unit, in ares, from left to right."""
 
     def in_ares(mention: Column) -> Column:
-        number = F.translate(F.regexp_extract(mention, _NUMBER, 0), ",", ".").cast("double")
+        number = F.translate(F.regexp_extract(mention, "[0-9.,]+", 0), ",", ".").cast("double")
+        unit = F.upper(F.ltrim(mention, F.lit("0123456789., \xa0")))
         worths = [
-            F.when(mention.rlike(f"(?iu)[0-9 \xa0](?:{_one_of(words)})$"), worth)
+            F.when(unit.isin([word.upper() for word in words]), worth)
             for worth, words in AREA_UNITS.items()
         ]
         return number * F.coalesce(*worths)

@@ -6,9 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.anomalies import DEFAULT_RULE, MedianRule
+from marketlake.session import side_by_side
+
 
 @dataclass(frozen=True)
 class ListingKind:
@@ -22,6 +25,7 @@ class ListingKind:
         plausible_prices: A unit price outside these bounds is always an anomaly.
         credible_prices: A corrected unit price must lie strictly inside to be published.
         market_splits: Columns that divide the kind into markets which are never added up.
+        anomaly_rule: How far above its peers a unit price may lie.
     """
 
     name: str
@@ -38,6 +42,7 @@ class ListingKind:
     dimension_table: str
     price_table: str
     summary_table: str
+    anomaly_rule: MedianRule = DEFAULT_RULE
 
 
 APARTMENTS = ListingKind(
@@ -77,7 +82,10 @@ PLOTS = ListingKind(
 KINDS = (APARTMENTS, PLOTS)
 
 
-def union_of_kinds(build: Callable[[ListingKind], DataFrame]) -> DataFrame:
-    """Stack what `build` gives for each kind, behind a leading `kind` column."""
-    frames = [build(kind).select(F.lit(kind.name).alias("kind"), "*") for kind in KINDS]
-    return reduce(DataFrame.unionByName, frames)
+def union_of_kinds(spark: SparkSession, build: Callable[[ListingKind], DataFrame]) -> DataFrame:
+    """Run `build` for all kinds at once, and stack the results behind a leading `kind` column."""
+
+    def labelled(kind: ListingKind) -> DataFrame:
+        return build(kind).select(F.lit(kind.name).alias("kind"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, labelled, KINDS))

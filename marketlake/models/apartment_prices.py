@@ -21,6 +21,7 @@ from marketlake.plans.cleaning.listings import (
     credibly_quoted,
     daily_listings,
     last_known_listings,
+    listing_timelines,
     read_listings,
 )
 from marketlake.sources.folders import Folder
@@ -39,7 +40,7 @@ PRICE_MODEL = LogLinearModel(
 )
 
 # A version lasts while the features stay equal. They fix the price, which is stored beside them.
-PREDICTION_SPEC = HistorySpec(keys=("slug",), fields=("features", "sqm_price"), tombstones=False)
+PREDICTION_SPEC = HistorySpec(keys=("slug",), fields=FEATURES, tombstones=False)
 
 _MODEL_IN_USE = "in-use"
 
@@ -65,20 +66,20 @@ def train_and_test(apartments: DataFrame, output_dir: str) -> DataFrame:
 def score_snapshots(apartments: DataFrame, output_dir: str) -> DataFrame:
     """Merge the predictions for all pending snapshots into a history, and return that history.
 
-    The first call trains the model on the earliest snapshot. Every later run reuses it.
+    The first call trains the model on the earliest snapshot. Every later run reuses it. The
+    features are versioned first, so a listing that stays the same for weeks is scored once.
     """
     days = snapshot_days(apartments)
-    snapshots = daily_listings(apartments)
-    model = _model_in_use(on_days(snapshots, days[:1]), f"{output_dir}/models")
-    scored = model.transform(snapshots.select("snapshot_date", "slug", *FEATURES)).select(
-        "snapshot_date",
-        "slug",
-        F.struct(*FEATURES).alias("features"),
-        F.col("prediction").alias("sqm_price"),
-    )
-    history = HistoryTable(apartments.sparkSession, f"{output_dir}/history", PREDICTION_SPEC)
-    history.merge(scored, days)
-    return history.read().drop("features", "sqm_price_change")
+    model = _model_in_use(daily_listings(on_days(apartments, days[:1])), f"{output_dir}/models")
+
+    def score(versions: DataFrame) -> DataFrame:
+        return model.transform(versions).selectExpr(*versions.columns, "prediction AS sqm_price")
+
+    history = HistoryTable(apartments.sparkSession, f"{output_dir}/history", PREDICTION_SPEC, score)
+    pending = history.pending(days)
+    history.merge(listing_timelines(on_days(apartments, pending)), pending)
+    validity = ("effective_from", "effective_to", "is_current")
+    return history.read().select("slug", "sqm_price", *validity)
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

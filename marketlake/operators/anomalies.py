@@ -107,7 +107,7 @@ def flag_anomalies(
     cells = materialize(histogram(comparable(rows, keys, value), keys, value))
     groups = Groups.measure(cells, keys)
     return (
-        groups.attach(rows, exact_baselines(cells, groups, value))
+        groups.attach(rows, materialize(exact_baselines(cells, groups, value)))
         .select(
             *rows.columns,
             is_outside(value, bounds).alias("outside_prior"),

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import all_of
 from marketlake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, size_limit
-from marketlake.sources.scratch import broadcast_if_small, materialize
+from marketlake.sources.scratch import materialize, measured
 
 # Room, beside its key, for the few numbers that describe one group in a broadcast table.
 _SUMMARY_BYTES = 64
 
+# The rows by which a group at the size limit shows in a probe: too many to be missed by chance.
+_PROBE_HITS = 200
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -48,6 +51,18 @@ class Groups:
             few=(summary_bytes or 0) <= size_limit(spark, MAX_BROADCAST_BYTES),
         )
 
+    @classmethod
+    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Look for oversized groups among very many, without the shuffle of counting them all.
+
+        A few rows in ten thousand are counted. They only choose between the two exact methods.
+        """
+        limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+        share = min(_PROBE_HITS / limit, 1.0)
+        counted = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        oversized = not counted.where(F.col("count") > limit * share).isEmpty()
+        return cls(tuple(keys), oversized)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together where that is safe, so that later steps share one shuffle."""
         return rows if self.oversized else rows.repartition(*self.keys)
@@ -114,6 +129,15 @@ class Groups:
         return joined.withColumns(combined).drop("_slice", "_earlier", "_carried")
 
 
+def gather_if_safe(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys, unless a group is too large for a task.
+
+    Steps that group by these keys and others then share one shuffle. Otherwise each of them
+    shuffles for itself, after Spark has shrunk the oversized group on the map side.
+    """
+    return Groups.probe(rows, keys).gather(rows)
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -122,10 +146,9 @@ def split_by_size(
     The keys must not be null.
     """
     keys = list(keys)
-    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
-    if large.isEmpty():
+    large, size = measured(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+    if not size:
         return rows, None
-    large = broadcast_if_small(large)
     return rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")
 
 

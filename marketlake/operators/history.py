@@ -7,23 +7,27 @@ In each run, for each key:
 * An absent key closes its version. If that held any value, a *tombstone* with null fields opens
   in its place, so that the disappearance shows among the current rows until the next run.
 
-Any number of runs is applied in one shuffle. A key's rows, at most one for each run, are gathered
-in an array, and the rule above is folded over the runs inside the JVM.
+Any number of runs is applied in one shuffle and without a join. A key has at most one row for
+each run, and its stored version counts as the row of run -1. A first window compares each row with
+its neighbours to find the *turns*, the runs in which the key's version changes. A second window
+closes each version at the following turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import DoubleType
 
-from marketlake.functions.numbers import all_of, any_of, holds, nearly_equal, percent_change_or_zero
-from marketlake.functions.times import day_array, run_time
+from marketlake.functions.numbers import all_of, any_of, nearly_equal, percent_change_or_zero
+from marketlake.functions.times import day_array, run_number, run_time
+from marketlake.operators.groups import split_by_size
 from marketlake.operators.snapshots import on_days
+from marketlake.sources.scratch import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -53,120 +57,152 @@ def apply_runs(
 
     Args:
         snapshots: `snapshot_date`, the keys and the fields; at most one row per key and day.
-        days: The runs. A day without rows is a run in which every key is absent.
+        days: The runs, in order. A day without rows is a run in which every key is absent.
         spec: What is versioned.
-        current: The versions that are open beforehand. If damage has left a key with several,
-            each is carried on alone.
+        current: The versions that are open beforehand, at most one for each key.
     """
-    rule = _Rule(spec, snapshots.select(*spec.fields).schema, days)
-    sightings = on_days(snapshots, days).select(*spec.keys, rule.sighting().alias("_sighting"))
-    all_sightings = F.collect_list("_sighting").alias("_sightings")
-    columns = [*spec.keys, *rule.version_columns]
-    if current is None:
-        timelines = sightings.groupBy(*spec.keys).agg(all_sightings)
-        return timelines.select(*spec.keys, rule.versions(F.lit(None))).select(*columns)
-
-    stored = current.select(*spec.keys, rule.stored_version().alias("_stored"))
-    held = F.col("_stored")
-    # A version with values outlives one without, so it decides when the key starts afresh.
-    longest_lived = F.max_by(held, F.when(held.isNotNull(), rule.has_values(held)))
-    timelines = (
-        sightings.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*spec.keys)
-        .agg(all_sightings, longest_lived.alias("_first"), (F.count(held) > 1).alias("_damaged"))
+    timelines = _timelines(snapshots, days, spec, current)
+    return _versions(_turns(timelines, days, spec), days, spec)
+
+
+def apply_runs_despite_damage(
+    snapshots: DataFrame, days: Sequence[date], spec: HistorySpec, current: DataFrame
+) -> DataFrame:
+    """`apply_runs` for a history in which a key may have been left with several open versions.
+
+    Each of those is carried on as a *line* of its own until it ends. A key that returns after all
+    its lines have ended starts afresh once. Lines are spread over the cluster like keys.
+    """
+    sound, damaged = split_by_size(current, spec.keys, max_rows=1)
+    if damaged is None:
+        return apply_runs(snapshots, days, spec, current)
+
+    lines = _with_lines(damaged, spec)
+    by_line = replace(spec, keys=(*spec.keys, "_line"))
+    sightings = snapshots.join(broadcast_if_small(lines.select(*by_line.keys)), [*spec.keys], "left")
+    starts = sound.unionByName(lines, allowMissingColumns=True)
+    end = F.min(F.when(F.isnull("_values"), F.col("_run"))).over(_by_run(by_line))
+    turns = (
+        _turns(_timelines(sightings, days, by_line, starts), days, by_line)
+        .withColumn("_end", end)
+        .where("_line IS NULL OR _end IS NULL OR _end = _run")
     )
-    sound = timelines.select(*spec.keys, "_damaged", rule.versions(F.col("_first")))
-    damaged = stored.join(timelines.where("_damaged"), list(spec.keys))
-    return (
-        sound.where("NOT (_damaged AND _inherited)")
-        .select(*columns)
-        .union(damaged.select(*spec.keys, rule.versions(held)).where("_inherited").select(*columns))
+    return _versions(turns, days, by_line).drop("_line")
+
+
+def _with_lines(damaged: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Give each version a `_line`. It is null for the one per key that may start afresh."""
+    numbered = materialize(damaged.withColumn("_line", F.monotonically_increasing_id()))
+    # No line outlives one that starts with values.
+    lifespan = F.struct(_has_values(F.struct(*spec.fields), spec), "_line")
+    last_to_end = numbered.groupBy(*spec.keys).agg(F.max(lifespan)["_line"].alias("_last_line"))
+    return numbered.join(last_to_end, list(spec.keys)).select(
+        *damaged.columns, F.nullif("_line", "_last_line").alias("_line")
     )
 
 
-def merge_history(
-    history: DataFrame, snapshots: DataFrame, days: Sequence[date], spec: HistorySpec
+def _timelines(
+    snapshots: DataFrame, days: Sequence[date], spec: HistorySpec, current: DataFrame | None
 ) -> DataFrame:
-    """A whole history after the runs of `days`. Closed versions pass through without a shuffle."""
-    is_current = holds(F.col("is_current"))
-    merged = apply_runs(snapshots, days, spec, history.where(is_current))
-    return merged.unionByName(history.where(~is_current))
+    """The `_values` of each key in each `_run` that has it. Run -1 keeps the rest in `_stored`."""
+    values = F.struct(*spec.fields).alias("_values")
+    run = run_number("snapshot_date", days).alias("_run")
+    rows = on_days(snapshots, days).select(*spec.keys, run, values)
+    if current is not None:
+        stored = F.struct(*current.drop(*spec.keys, *spec.fields).columns).alias("_stored")
+        held = current.select(*spec.keys, F.lit(-1).alias("_run"), values, stored)
+        rows = rows.unionByName(held, allowMissingColumns=True)
+    return _without_noise(rows, spec) if spec.tolerance else rows
+
+
+def _turns(rows: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
+    """Each `_run` in which a key's version changes from `_before` to `_values`; null is none."""
+    nulls = F.struct(*[F.lit(None).alias(name) for name in spec.fields])
+
+    def tombstone_after(version: Column) -> Column:
+        return F.when(_has_values(version, spec) & spec.tombstones, nulls)
+
+    def turn(happens: Column, runs_later: int, new_values: Column) -> Column:
+        return F.struct(F.when(happens, run + runs_later).alias("run"), new_values.alias("values"))
+
+    run, values, absences = F.col("_run"), F.col("_values"), F.col("_absences")
+    since, last, by_run = F.col("_since"), F.col("_last"), _by_run(spec)
+    before = F.when(since == 1, last).when(since == 2, tombstone_after(last))
+    is_new = ~F.col("_before").eqNullSafe(values)
+    turns = F.array(
+        turn(is_new, 0, values),
+        turn(absences > 0, 1, tombstone_after(values)),
+        turn((absences > 1) & tombstone_after(values).isNotNull(), 2, F.lit(None)),
+    )
+    return (
+        rows.withColumns(
+            {
+                "_last": F.lag(values).over(by_run),
+                "_since": run - F.lag(run).over(by_run),
+                "_absences": F.lead(run, default=len(days)).over(by_run) - run - 1,
+            }
+        )
+        .withColumn("_before", before)
+        .where(is_new | (absences > 0))
+        .withColumn("_turn", F.explode(turns))
+        .withColumns({"_run": F.col("_turn.run"), "_values": F.col("_turn.values")})
+        .where(run.isNotNull())
+    )
 
 
-class _Rule:
-    """The expressions that carry one key's open version through the runs.
+def _versions(turns: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
+    def time_of(run: str) -> Column:
+        return run_time(F.get(day_array(days), run))
+
+    def stored_or(name: str, fresh: Column) -> Column:
+        if "_stored" not in turns.columns:
+            return fresh
+        return F.when(F.col("_run") < 0, F.col("_stored")[name]).otherwise(fresh)
+
+    columns = {}
+    for name in spec.fields:
+        old, new = F.col("_before")[name], F.col("_values")[name]
+        columns[name] = new
+        if name in _measures(turns):
+            is_same = nearly_equal(old, new, spec.tolerance)
+            change = F.when(is_same, 0.0).otherwise(percent_change_or_zero(old, new))
+            columns[f"{name}_change"] = stored_or(f"{name}_change", change)
+    columns["effective_from"] = stored_or("effective_from", time_of("_run"))
+    columns["effective_to"] = F.coalesce(time_of("_until"), stored_or("effective_to", F.lit(None)))
+    columns["is_current"] = F.isnull("_until")
+    return (
+        turns.withColumn("_until", F.lead("_run").over(_by_run(spec)))
+        .where("_values IS NOT NULL")
+        .select(*spec.keys, *[column.alias(name) for name, column in columns.items()])
+    )
+
+
+def _without_noise(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Give a row the values of the open version wherever its own are within the tolerance.
 
-    A *step* is a key's state in one run: `snapshot_date`, `_present` and the fields. A *version*
-    has the history's columns and `_inherited`, which says that an unbroken chain of versions leads
-    back from it to a stored one.
+    Comparing with the run before would not do: small steps must add up until they count.
     """
+    tolerances = dict.fromkeys(spec.fields, 0.0) | dict.fromkeys(_measures(rows), spec.tolerance)
 
-    def __init__(self, spec: HistorySpec, fields: StructType, days: Sequence[date]):
-        self._spec = spec
-        self._fields = fields
-        self._days = days
-        self._measures = {field.name for field in fields if field.dataType == DoubleType()}
-        self._version = StructType()
-        for field in fields:
-            self._version.add(field.name, field.dataType)
-            if field.name in self._measures:
-                self._version.add(f"{field.name}_change", "double")
-        self._version.add("effective_from", "timestamp").add("effective_to", "timestamp")
-        self._version.add("is_current", "boolean")
-        self.version_columns = self._version.fieldNames()
-        self._version.add("_inherited", "boolean")
-
-    def sighting(self) -> Column:
-        """The step of a row of the snapshots."""
-        return F.struct("snapshot_date", F.lit(True).alias("_present"), *self._spec.fields)
-
-    def stored_version(self) -> Column:
-        """The version of a row of the history."""
-        return F.struct(*self.version_columns, F.lit(True).alias("_inherited"))
-
-    def has_values(self, version: Column) -> Column:
-        """Whether there is a version and it is no tombstone."""
-        return any_of(version[name].isNotNull() for name in self._spec.fields)
-
-    def versions(self, start: Column) -> Column:
-        """Generator: all versions of a key with `_sightings`, from the open version `start` on."""
-        sightings = F.col("_sightings")
-        absent_days = F.array_except(day_array(self._days), sightings["snapshot_date"])
-        steps = F.sort_array(F.concat(sightings, F.transform(absent_days, self._absence)))
-        initial = F.struct(
-            start.cast(self._version).alias("open"),
-            F.array().cast(ArrayType(self._version)).alias("closed"),
-        )
-        return F.inline(
-            F.aggregate(
-                steps,
-                initial,
-                self._advance,
-                lambda state: F.array_compact(F.array_append(state["closed"], state["open"])),
-            )
-        )
+    def settle(held: Column, row: Column) -> Column:
+        old, new = held["_values"], row["_values"]
+        same = [nearly_equal(old[name], new[name], limit) for name, limit in tolerances.items()]
+        stays = all_of([row["_run"] == held["_run"] + 1, *same])
+        return F.when(stays, row.withField("_values", old)).otherwise(row)
 
-    def _absence(self, day: Column) -> Column:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-        return F.struct(day.alias("snapshot_date"), F.lit(False).alias("_present"), *nulls)
-
-    def _advance(self, state: Column, step: Column) -> Column:
-        held, present, now = state["open"], step["_present"], run_time(step["snapshot_date"])
-        same, values = [], []
-        for name in self._spec.fields:
-            old, new = held[name], step[name]
-            is_measure = name in self._measures
-            same.append(nearly_equal(old, new, self._spec.tolerance if is_measure else 0))
-            values.append(new)
-            if is_measure:
-                values.append(F.when(same[-1], 0.0).otherwise(percent_change_or_zero(old, new)))
-
-        opens = present | self.has_values(held) if self._spec.tombstones else present
-        opened = F.struct(*values, now, F.lit(None), F.lit(True), holds(held["_inherited"]))
-        closed = held.withField("effective_to", now).withField("is_current", F.lit(False))
-        moved_on = F.struct(
-            F.when(opens, opened.cast(self._version)).alias("open"),
-            F.array_append(state["closed"], closed).alias("closed"),
-        )
-        unchanged = F.when(held.isNull(), ~present).otherwise(all_of([present, *same]))
-        return F.when(unchanged, state).otherwise(moved_on)
+    so_far = F.collect_list(F.struct("_run", "_values")).over(_by_run(spec))
+    settled = F.aggregate("_so_far", F.get("_so_far", 0), settle)["_values"]
+    return rows.withColumn("_so_far", so_far).withColumn("_values", settled)
+
+
+def _by_run(spec: HistorySpec) -> WindowSpec:
+    return Window.partitionBy(*spec.keys).orderBy("_run")
+
+
+def _has_values(version: Column, spec: HistorySpec) -> Column:
+    return any_of(version[name].isNotNull() for name in spec.fields)
+
+
+def _measures(rows: DataFrame) -> list[str]:
+    fields = rows.schema["_values"].dataType
+    return [field.name for field in fields if field.dataType == DoubleType()]

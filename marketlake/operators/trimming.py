@@ -34,7 +34,7 @@ def trim_outliers(
     rows: DataFrame, keys: Sequence[str], value: str, rule: MedianRule = DEFAULT_RULE
 ) -> DataFrame:
     """The rows that get removed, each with the iteration that removes it as `round`, from 1."""
-    rows = comparable(rows, keys, value)
+    rows = materialize(comparable(rows, keys, value))
     cells = materialize(histogram(rows, keys, value))
     fitting, oversized = split_by_size(cells, keys, size_limit(rows.sparkSession, MAX_GROUP_ROWS))
     removals = [_trim_in_tasks(fitting, keys, value, rule)]

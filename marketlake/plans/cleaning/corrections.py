@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,27 @@ def was_corrected() -> Column:
     return F.expr("square_corrected_by_llm OR price_corrected_by_llm")
 
 
-def apply_corrections(flagged: DataFrame, corrections: DataFrame, kind: ListingKind) -> DataFrame:
-    """Override area and price of eligible rows, and recompute the unit price of every row.
+def correct(
+    listings: DataFrame, corrections: DataFrame, kind: ListingKind, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Normalize and flag listings, correct the eligible ones, and recompute every unit price.
 
-    `corrections` has at most one row for each `snapshot_date` and `slug`, with `area`, `price_usd`
-    and `confidence`. The confidence is recorded and gates nothing. Uncorrected anomalies stay.
+    Args:
+        listings: Flat listing rows.
+        corrections: At most one row for each `slug` and `snapshot_date`, with `area`, `price_usd`
+            and `confidence`. The confidence is recorded and gates nothing; filter by it to do so.
+        kind: The kind of the listings.
+        carry: The columns to keep beside the prices, the area, the flags and the audit.
     """
-    offered = corrections.select(
-        "snapshot_date", "slug", F.struct("area", "price_usd", "confidence").alias("_offered")
+    offered = corrections.selectExpr(
+        "slug", "snapshot_date", "struct(area, price_usd, confidence) AS correction"
     )
-    taken = F.when(is_eligible(), F.col("_offered"))
+    # Joined ahead of the flagging, while the listings are still partitioned by slug and day.
+    normalized = normalize(listings, kind).join(offered, ["slug", "snapshot_date"], "left")
+    needed = [kind.area, "price_usd", "has_description", "correction", *carry]
+    taken = F.when(is_eligible(), F.col("correction"))
     return (
-        flagged.join(offered, ["snapshot_date", "slug"], "left")
+        flag(normalized, kind, needed)
         .withColumns(
             {
                 "llm_confidence": taken["confidence"],
@@ -54,20 +65,21 @@ def apply_corrections(flagged: DataFrame, corrections: DataFrame, kind: ListingK
             }
         )
         .withColumn(kind.unit_price, computed_unit_price(kind))
-        .drop("_offered")
+        .drop("correction")
     )
 
 
-def correct(listings: DataFrame, replies: DataFrame, kind: ListingKind) -> DataFrame:
-    """Normalize and flag flat listings, then apply the text model's recorded replies."""
-    corrections = parse_replies(replies.where(F.col("kind") == kind.name))
-    return apply_corrections(flag(normalize(listings, kind), kind), corrections, kind)
+def read_corrections(spark: SparkSession, data_dir: str, kind: ListingKind) -> DataFrame:
+    """The corrections in the recorded replies about a kind's listings."""
+    return parse_replies(read_table(spark, data_dir, "model_replies"), kind)
 
 
-def read_corrected(spark: SparkSession, data_dir: str, kind: ListingKind) -> DataFrame:
+def read_corrected(
+    spark: SparkSession, data_dir: str, kind: ListingKind, carry: Sequence[str] = ()
+) -> DataFrame:
     """`correct` over the input tables."""
-    replies = read_table(spark, data_dir, "model_replies")
-    return correct(read_listings(spark, data_dir, kind), replies, kind)
+    listings = read_listings(spark, data_dir, kind)
+    return correct(listings, read_corrections(spark, data_dir, kind), kind, carry)
 
 
 def apartments_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.choices import choice_value, usd_entry
 from marketlake.functions.numbers import strictly_between
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
+from marketlake.operators.groups import gather_if_safe
 from marketlake.operators.ranking import latest_rows
 from marketlake.sources.tables import read_table, stream_table
 
@@ -61,7 +62,15 @@ def stream_listings(
 
 def daily_listings(listings: DataFrame) -> DataFrame:
     """The row that counts for each slug and day: the last in its snapshot, valid or not."""
-    return latest_rows(listings.where("slug IS NOT NULL"), ["snapshot_date", "slug"], ["row_id"])
+    return latest_rows(listings.where("slug IS NOT NULL"), ["slug", "snapshot_date"], ["row_id"])
+
+
+def listing_timelines(listings: DataFrame) -> DataFrame:
+    """`daily_listings` for jobs that go on to follow each slug through the days.
+
+    Unless some slug is too large for a task, both steps share one shuffle and one sort.
+    """
+    return daily_listings(gather_if_safe(listings.where("slug IS NOT NULL"), ["slug"]))
 
 
 def last_known_listings(listings: DataFrame) -> DataFrame:

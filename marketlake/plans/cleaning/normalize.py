@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import all_of
 from marketlake.functions.text import has_text
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
-from marketlake.operators.anomalies import DEFAULT_RULE, MedianRule, flag_anomalies
+from marketlake.operators.anomalies import flag_anomalies
 from marketlake.plans.cleaning.listings import daily_listings, read_listings
+from marketlake.sources.scratch import materialize
 
 _LEADING = ("snapshot_date", "slug", "row_id", "longitude", "latitude")
 _FLAGS = ("outside_prior", "above_group", "is_anomaly")
@@ -46,9 +49,15 @@ def peer_keys(kind: ListingKind) -> list[str]:
     return ["snapshot_date", *kind.peer_group]
 
 
-def flag(normalized: DataFrame, kind: ListingKind, rule: MedianRule = DEFAULT_RULE) -> DataFrame:
-    """Add the anomaly flags, judging each listing against its peers of the same day."""
-    return flag_anomalies(normalized, kind.unit_price, peer_keys(kind), kind.plausible_prices, rule)
+def flag(normalized: DataFrame, kind: ListingKind, carry: Sequence[str] = ()) -> DataFrame:
+    """Add the anomaly flags, judging each listing against its peers of the same day.
+
+    The rows are needed twice: to find the baselines and to be judged by them. So they are stored
+    first, with no other columns than the rule needs and `carry` names.
+    """
+    keys, price = peer_keys(kind), kind.unit_price
+    rows = materialize(normalized.select(*dict.fromkeys(["slug", *keys, price, *carry])))
+    return flag_anomalies(rows, price, keys, kind.plausible_prices, kind.anomaly_rule)
 
 
 def apartments_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

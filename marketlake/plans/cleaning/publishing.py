@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from marketlake.plans.cleaning.listings import is_credible
 
 USUAL_CEILING_M = 3.0
 
+_IMPUTED = ("kitchen_square", "ceiling_height", "toilet")
+
 
 def is_publishable(kind: ListingKind) -> Column:
     """Whether a corrected row has a credible unit price. Farmland varies too much to be judged."""
@@ -30,7 +34,7 @@ def usual_bathrooms(whole_area: Column) -> Column:
 
 
 def impute(apartments: DataFrame) -> DataFrame:
-    """Cut the area to whole m² and fill in kitchen, ceiling and bathrooms where none was sent.
+    """Fill in kitchen, ceiling and bathrooms of `publishable` apartments where none was sent.
 
     Kitchens are published as integers and ceilings as fractions. A value that was sent in the
     other type is not missing, so it becomes null instead of being guessed.
@@ -39,10 +43,9 @@ def impute(apartments: DataFrame) -> DataFrame:
     def sent_or(choice: str, branch: str, guess: Column) -> Column:
         return F.nvl2(choice, F.col(choice)[branch], guess)
 
-    area = F.col("square").try_cast("int")
+    area = F.col("square")
     return apartments.withColumns(
         {
-            "square": area,
             "kitchen_square": sent_or("kitchen_square", "int", usual_kitchen(area)),
             "ceiling_height": sent_or("ceiling_height", "double", F.lit(USUAL_CEILING_M)),
             "toilet": F.coalesce("toilet", usual_bathrooms(area)),
@@ -51,33 +54,31 @@ def impute(apartments: DataFrame) -> DataFrame:
 
 
 def publishable(corrected: DataFrame, kind: ListingKind) -> DataFrame:
-    """The corrected rows that go into the tables, in their final form."""
+    """The corrected rows that go into the tables. An apartment's area is cut to whole m²."""
     kept = corrected.where(is_publishable(kind))
-    return impute(kept) if kind.name == APARTMENTS.name else kept
+    if kind.name == APARTMENTS.name:
+        return kept.withColumn("square", F.col("square").try_cast("int"))
+    return kept
 
 
-def clean(listings: DataFrame, replies: DataFrame, kind: ListingKind) -> DataFrame:
-    """All cleaning steps: from flat listing rows to one publishable row per slug and day."""
-    return publishable(correct(listings, replies, kind), kind)
+def clean(
+    listings: DataFrame, corrections: DataFrame, kind: ListingKind, carry: Sequence[str] = ()
+) -> DataFrame:
+    """`correct` flat listing rows, and keep one `publishable` row for each slug and day."""
+    return publishable(correct(listings, corrections, kind, carry), kind)
 
 
 def apartments_impute_and_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's credibly priced apartments, with kitchen, ceiling and bathrooms filled in."""
-    return publishable(read_corrected(spark, data_dir, APARTMENTS), APARTMENTS).select(
-        "snapshot_date",
-        "slug",
-        "micro_district",
-        "sqm_price",
-        "square",
-        "kitchen_square",
-        "ceiling_height",
-        "toilet",
+    corrected = read_corrected(spark, data_dir, APARTMENTS, ["micro_district", *_IMPUTED])
+    return impute(publishable(corrected, APARTMENTS)).select(
+        "snapshot_date", "slug", "micro_district", "sqm_price", "square", *_IMPUTED
     )
 
 
 def plots_correct_and_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's farmland and credibly priced building land, after the model's corrections."""
-    return publishable(read_corrected(spark, data_dir, PLOTS), PLOTS).select(
+    return publishable(read_corrected(spark, data_dir, PLOTS, ["micro_district"]), PLOTS).select(
         "snapshot_date",
         "slug",
         "micro_district",

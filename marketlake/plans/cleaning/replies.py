@@ -13,28 +13,38 @@ from marketlake.sources.tables import read_table
 
 PRICE_MEMBER = "actual_price_usd"
 
+_FIRST_TO_LAST_BRACE = r"(?s)^[^{]*+(\{.*\})"
+
 
 def area_member(kind: ListingKind) -> str:
     """The member of a reply that holds the corrected area."""
     return f"actual_square_{kind.unit_label}"
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, kind: ListingKind | None = None) -> DataFrame:
     """One correction for each kind, slug and day, from the last reply even if that is unusable.
 
     `parsed` says whether the reply held a JSON object. `area` and `price_usd` are null unless it
-    gave them as numbers above 0, and `confidence` is null unless it gave a string.
+    gave them as numbers above 0, and `confidence` is null unless it gave a string. The corrections
+    of one given `kind` come partitioned like its listings, so joining them needs no shuffle.
     """
+    if kind is None:
+        last = latest_rows(replies, ["slug", "snapshot_date", "kind"], ["reply_id"])
+    else:
+        of_kind = replies.where(F.col("kind") == kind.name)
+        last = latest_rows(of_kind, ["slug", "snapshot_date"], ["reply_id"])
+
     members = [*map(area_member, KINDS), PRICE_MEMBER, "confidence"]
     schema = ", ".join(f"{member} variant" for member in members)
-    answer = F.col("answer")
-    area = F.coalesce(
-        *[F.when(F.col("kind") == kind.name, answer[area_member(kind)]) for kind in KINDS]
-    )
+    reply, braces, answer = F.col("reply"), F.col("braces"), F.col("answer")
+    # Prose or a code fence may surround the object, but a JSON array or string may not.
+    is_nested = F.left(reply, F.lit(1)).isin("[", '"') & strict_json.is_json(reply)
+    usable = F.when(~is_nested & strict_json.is_json(braces), braces)
+    area = F.coalesce(*[F.when(F.col("kind") == k.name, answer[area_member(k)]) for k in KINDS])
     return (
-        latest_rows(replies, ["snapshot_date", "slug", "kind"], ["reply_id"])
-        .withColumn("reply", trim_white_space("reply"))
-        .withColumn("answer", strict_json.parse(_object_text(F.col("reply")), schema))
+        last.withColumn("reply", trim_white_space(reply))
+        .withColumn("braces", F.regexp_extract(reply, _FIRST_TO_LAST_BRACE, 1))
+        .withColumn("answer", strict_json.parse(usable, schema))
         .select(
             "kind",
             "slug",
@@ -53,13 +63,5 @@ def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_replies(read_table(spark, data_dir, "model_replies"))
 
 
-def _object_text(reply: Column) -> Column:
-    """The object in a reply, which prose or a code fence may surround, but no other JSON."""
-    braces = F.regexp_extract(reply, r"(?s)^[^{]*+(\{.*\})", 1)
-    not_nested = reply.startswith("{") | ~strict_json.is_json(reply)
-    return F.when(not_nested & strict_json.is_json(braces), braces)
-
-
 def _positive_number(value: Column) -> Column:
-    number = strict_json.as_number(value)
-    return F.when(number > 0, number)
+    return F.nullifzero(F.greatest(strict_json.as_number(value), F.lit(0.0)))

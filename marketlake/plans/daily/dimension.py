@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.times import run_time
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
-from marketlake.operators.snapshots import latest_snapshot
-from marketlake.plans.cleaning.corrections import AUDIT_COLUMNS
+from marketlake.operators.snapshots import on_days, snapshot_days
+from marketlake.plans.cleaning.corrections import AUDIT_COLUMNS, read_corrections
 from marketlake.plans.cleaning.listings import read_listings
-from marketlake.plans.cleaning.publishing import clean
+from marketlake.plans.cleaning.publishing import clean, impute
 from marketlake.sources.scratch import new_folder
-from marketlake.sources.tables import read_table
 from marketlake.sources.versioned import publish
 
 _ATTRIBUTES = {
     APARTMENTS.name: (
+        "longitude",
+        "latitude",
         "square",
         "kitchen_square",
         "floor",
@@ -31,6 +34,8 @@ _ATTRIBUTES = {
         "ceiling_height",
     ),
     PLOTS.name: (
+        "longitude",
+        "latitude",
         "price_usd",
         "land_square",
         "district",
@@ -43,21 +48,26 @@ _ATTRIBUTES = {
 }
 
 
-def dimension_columns(kind: ListingKind) -> list[str]:
-    """The columns of a kind's dimension table."""
-    return ["slug", "longitude", "latitude", *_ATTRIBUTES[kind.name], *AUDIT_COLUMNS]
+def copied_attributes(kind: ListingKind) -> list[str]:
+    """The columns that the dimension takes from the listings, so cleaning must carry them."""
+    return [name for name in _ATTRIBUTES[kind.name] if name != "updated_at"]
 
 
 def dimension(cleaned: DataFrame, kind: ListingKind) -> DataFrame:
     """One day's cleaned listings as dimension rows, stamped with the time of that day's run."""
-    stamped = cleaned.withColumn("updated_at", run_time("snapshot_date"))
-    return stamped.select(*dimension_columns(kind))
+    complete = impute(cleaned) if kind.name == APARTMENTS.name else cleaned
+    stamped = complete.withColumn("updated_at", run_time("snapshot_date"))
+    return stamped.select("slug", *_ATTRIBUTES[kind.name], *AUDIT_COLUMNS)
 
 
-def read_on_offer(spark: SparkSession, data_dir: str, kind: ListingKind) -> DataFrame:
+def read_on_offer(
+    spark: SparkSession, data_dir: str, kind: ListingKind, carry: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned listings of the latest snapshot. No earlier day is cleaned."""
-    listings = latest_snapshot(read_listings(spark, data_dir, kind))
-    return clean(listings, read_table(spark, data_dir, "model_replies"), kind)
+    listings = read_listings(spark, data_dir, kind)
+    latest = snapshot_days(listings)[-1:]
+    corrections = on_days(read_corrections(spark, data_dir, kind), latest)
+    return clean(on_days(listings, latest), corrections, kind, carry)
 
 
 def apartments_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +81,5 @@ def plots_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str, kind: ListingKind) -> DataFrame:
-    rows = dimension(read_on_offer(spark, data_dir, kind), kind)
+    rows = dimension(read_on_offer(spark, data_dir, kind, copied_attributes(kind)), kind)
     return publish(rows, new_folder(spark, kind.dimension_table))

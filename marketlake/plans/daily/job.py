@@ -13,11 +13,14 @@ from marketlake.operators.history import HistorySpec
 from marketlake.operators.snapshots import on_days, snapshot_days
 from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.cleaning.publishing import clean
-from marketlake.plans.daily.dimension import dimension, dimension_columns
+from marketlake.plans.cleaning.replies import parse_replies
+from marketlake.plans.daily.dimension import copied_attributes, dimension
 from marketlake.plans.daily.summary import market_summary, summary_spec
+from marketlake.plans.enrichment.calls import ModelCaller
+from marketlake.plans.ingest.landing import read_landed_listings
 from marketlake.sources.history_table import HistoryTable
 from marketlake.sources.locks import exclusive_run
-from marketlake.sources.scratch import cached, new_folder
+from marketlake.sources.scratch import new_folder
 from marketlake.sources.tables import read_table
 from marketlake.sources.versioned import VersionedTable
 
@@ -61,10 +64,11 @@ def log_write(table_name: str) -> None:
 
 def update_tables(
     listings: DataFrame,
-    replies: DataFrame,
+    replies: DataFrame | ModelCaller,
     kind: ListingKind,
     output_dir: str,
     days: Sequence[date] | None = None,
+    *,
     redo: bool = False,
     after_write: WriteListener = log_write,
 ) -> DailyTables:
@@ -75,7 +79,7 @@ def update_tables(
 
     Args:
         listings: Flat listing rows.
-        replies: The text model's recorded replies.
+        replies: The text model's recorded replies, or a model to ask for them.
         kind: The kind of the listings.
         output_dir: The folder that holds the tables. Missing tables count as empty.
         days: The days to run, by default all. A day without any row is skipped, since running it
@@ -90,16 +94,16 @@ def update_tables(
     with exclusive_run(spark, f"{output_dir}/leases/{kind.name}"):
         tables = DailyTables(spark, output_dir, kind)
         runs = _days_with_rows(listings, days)
-        if redo and runs:
-            runs = sorted({*runs, *(day for day in tables.prices.merged_days if day > runs[0])})
-        else:
-            runs = tables.summary.pending(runs)
-        if runs or not tables.summary.table.exists:
-            cleaned = clean(on_days(listings, runs), on_days(replies, runs), kind)
-            needed = cleaned.select("snapshot_date", kind.unit_price, *dimension_columns(kind))
-            with cached(needed):
-                _write_tables(needed, runs, tables, redo, after_write)
-    return tables
+        runs = _with_later_runs(listings, runs, tables) if redo else tables.summary.pending(runs)
+        if not runs and tables.summary.table.exists:
+            return tables
+        if isinstance(replies, ModelCaller):
+            root = f"{output_dir}/replies/{kind.name}"
+            replies = replies.ask_about(on_days(listings, runs), kind, root)
+        corrections = parse_replies(on_days(replies, runs), kind)
+        cleaned = clean(_rows_of(listings, runs, kind), corrections, kind, copied_attributes(kind))
+        _write_tables(cleaned, runs, tables, redo, after_write)
+        return tables
 
 
 def run_daily(
@@ -108,13 +112,25 @@ def run_daily(
     data_dir: str,
     output_dir: str,
     days: Sequence[date] | None = None,
+    *,
+    landing_dir: str | None = None,
+    caller: ModelCaller | None = None,
     redo: bool = False,
     after_write: WriteListener = log_write,
 ) -> DailyTables:
-    """`update_tables` from the listing and reply tables in `data_dir`."""
-    listings = read_listings(spark, data_dir, kind)
-    replies = read_table(spark, data_dir, "model_replies")
-    return update_tables(listings, replies, kind, output_dir, days, redo, after_write)
+    """`update_tables` from the listing and reply tables in `data_dir`.
+
+    With a `landing_dir`, the listings come from its JSON snapshots instead. With a `caller`, the
+    replies come from its model.
+    """
+    if landing_dir:
+        listings = read_landed_listings(spark, landing_dir, kind, since=min(days or [date.min]))
+    else:
+        listings = read_listings(spark, data_dir, kind)
+    replies = caller or read_table(spark, data_dir, "model_replies")
+    return update_tables(
+        listings, replies, kind, output_dir, days, redo=redo, after_write=after_write
+    )
 
 
 def apartments_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +152,21 @@ def _days_with_rows(listings: DataFrame, days: Sequence[date] | None) -> list[da
     return found
 
 
+def _with_later_runs(listings: DataFrame, runs: list[date], tables: DailyTables) -> list[date]:
+    """The runs to redo and all finished ones after them, whose snapshots must still be there."""
+    later = [day for day in tables.prices.merged_days if runs and day > runs[0]]
+    if lost := sorted(set(later) - set(snapshot_days(on_days(listings, later)))):
+        raise ValueError(f"Cannot redo {runs[0]} without the snapshot of {lost[0]}.")
+    return sorted({*runs, *later})
+
+
+def _rows_of(listings: DataFrame, runs: list[date], kind: ListingKind) -> DataFrame:
+    """The rows of the runs. What only the dimension shows is read for the last day alone."""
+    cleaned_by = {"price_usd", kind.area, "micro_district", *kind.peer_group, *kind.market_splits}
+    earlier = on_days(listings, runs[:-1]).drop(*set(copied_attributes(kind)) - cleaned_by)
+    return earlier.unionByName(on_days(listings, runs[-1:]), allowMissingColumns=True)
+
+
 def _write_tables(
     cleaned: DataFrame,
     runs: list[date],

@@ -81,7 +81,8 @@ def plots_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _summary(
     spark: SparkSession, data_dir: str, kind: ListingKind, days: Sequence[date] = ()
 ) -> DataFrame:
-    return market_summary(publishable(read_corrected(spark, data_dir, kind), kind), kind, days)
+    corrected = read_corrected(spark, data_dir, kind, carry=["micro_district"])
+    return market_summary(publishable(corrected, kind), kind, days)
 
 
 def _summary_history(spark: SparkSession, data_dir: str, kind: ListingKind) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import KINDS, ListingKind
 from marketlake.plans.daily.job import run_daily
+from marketlake.plans.enrichment.calls import ModelCaller
+from marketlake.session import side_by_side
 from marketlake.sources.catalog import create_database, qualified_name, register_table
 from marketlake.sources.scratch import new_folder
 
@@ -28,25 +28,26 @@ def run_workflow(
     data_dir: str,
     output_dir: str,
     days: Sequence[date] | None = None,
-    redo: bool = False,
-    database: str = DATABASE,
+    *,
     kinds: Sequence[ListingKind] = KINDS,
+    database: str = DATABASE,
+    landing_dir: str | None = None,
+    caller: ModelCaller | None = None,
+    redo: bool = False,
 ) -> None:
-    """Run the kinds side by side, and register each kind's tables once its job has succeeded.
+    """`run_daily` for the kinds side by side, registering each kind's tables once it succeeds.
 
     A failure of one kind is raised only after the other has finished.
     """
     create_database(spark, database, f"{output_dir}/catalog")
 
     def run_kind(kind: ListingKind) -> None:
-        tables = run_daily(spark, kind, data_dir, output_dir, days, redo)
+        sources = {"landing_dir": landing_dir, "caller": caller}
+        tables = run_daily(spark, kind, data_dir, output_dir, days, redo=redo, **sources)
         for name, table in tables.by_name().items():
             register_table(table, database, name)
 
-    with ThreadPoolExecutor(len(kinds)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(run_kind), kind) for kind in kinds]
-    for job in jobs:
-        job.result()
+    side_by_side(spark, run_kind, kinds)
 
 
 def describe_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:

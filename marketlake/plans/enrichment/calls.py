@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.kinds import ListingKind
 from marketlake.plans.enrichment.offline_model import offline_model
-from marketlake.plans.enrichment.requests import correction_requests
+from marketlake.plans.enrichment.requests import CALL_BUDGET, correction_requests, plan_requests
 from marketlake.session import send_with_tasks
 from marketlake.sources.scratch import new_folder
 from marketlake.sources.versioned import VersionedTable
@@ -29,45 +31,59 @@ _OUTCOME = (
 _VERSION_BIT = 44
 
 
-def call_model(
-    requests: DataFrame, model: TextModel, parallel_calls: int = PARALLEL_CALLS
-) -> DataFrame:
-    """One row for each request, with the model's `reply`, or with the `error` of a failed call.
+@dataclass(frozen=True)
+class ModelCaller:
+    """A text model, and how much the jobs may ask of it.
 
-    The calls are made on the executors. There are `parallel_calls` tasks with one call in flight
-    each, so the limit holds for the whole cluster. Every evaluation of the result calls again.
+    Attributes:
+        model: A function from request to reply. It is sent to the executors and called there.
+        budget: The calls that each day of each kind may make.
+        parallel_calls: The calls in flight at one time, over the whole cluster.
     """
 
-    def call_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            outcomes = [_call(model, request) for request in batch.pop("request")]
-            yield batch.join(pd.DataFrame(outcomes, columns=["replied_at", "reply", "error"]))
-
-    lanes = requests.select(*_QUESTION, "request").repartition(parallel_calls, *_QUESTION)
-    return lanes.mapInPandas(call_each, _OUTCOME)
+    model: TextModel
+    budget: int = CALL_BUDGET
+    parallel_calls: int = PARALLEL_CALLS
 
+    def ask_about(self, listings: DataFrame, kind: ListingKind, root: str) -> DataFrame:
+        """`record_replies` to the requests about the flagged ones among flat listings."""
+        requests = plan_requests(listings, kind, self.budget)
+        return self.record_replies(requests.withColumn("kind", F.lit(kind.name)), root)
 
-def record_replies(
-    requests: DataFrame, model: TextModel, root: str, parallel_calls: int = PARALLEL_CALLS
-) -> DataFrame:
-    """Make the calls that the table at `root` has no reply to yet, and return all that it holds.
+    def record_replies(self, requests: DataFrame, root: str) -> DataFrame:
+        """Make the calls that the table at `root` has no reply to yet, and return all it holds.
 
-    Running again retries the failed calls only. The rows can be given to the daily job as replies.
-    """
-    table = VersionedTable(requests.sparkSession, root)
-    if table.exists:
-        requests = requests.join(table.read().where("reply IS NOT NULL"), _QUESTION, "left_anti")
-    reply_id = F.monotonically_increasing_id() + (table.version << _VERSION_BIT)
-    outcomes = call_model(requests, model, parallel_calls)
-    table.append(outcomes.select(reply_id.alias("reply_id"), "*"), F.col("kind"))
-    return table.read()
+        A failed call is recorded with its `error`, and running again retries only those.
+        """
+        table = VersionedTable(requests.sparkSession, root)
+        if table.exists:
+            answered = table.read().where("reply IS NOT NULL")
+            requests = requests.join(answered, _QUESTION, "left_anti")
+        reply_id = F.monotonically_increasing_id() + (table.version << _VERSION_BIT)
+        outcomes = _call_all(requests, self.model, self.parallel_calls)
+        table.append(outcomes.select(reply_id.alias("reply_id"), "*"), F.col("kind"))
+        return table.read()
 
 
 def call_correction_model(
     spark: SparkSession, data_dir: str, *, model: TextModel = offline_model
 ) -> DataFrame:
-    """Put all correction requests to a model, by default the offline one, and record the replies."""
-    return record_replies(correction_requests(spark, data_dir), model, new_folder(spark, "replies"))
+    """Put all correction requests to a model, by default the offline one, and record replies."""
+    requests = correction_requests(spark, data_dir)
+    recorded = ModelCaller(model).record_replies(requests, new_folder(spark, "replies"))
+    return recorded.select(*_QUESTION, "reply", "error")
+
+
+def _call_all(requests: DataFrame, model: TextModel, parallel_calls: int) -> DataFrame:
+    """One outcome for each request, from `parallel_calls` tasks that make one call at a time."""
+
+    def call_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            outcomes = [_call(model, request) for request in batch.pop("request")]
+            yield batch.join(pd.DataFrame(outcomes, columns=["replied_at", "reply", "error"]))
+
+    lanes = requests.select(*_QUESTION, "request").repartition(parallel_calls, *_QUESTION)
+    return lanes.mapInPandas(call_each, _OUTCOME)
 
 
 def _call(model: TextModel, request: str) -> tuple[pd.Timestamp, str | None, str | None]:

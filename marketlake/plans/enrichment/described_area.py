@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.text import mentioned_ares
 from marketlake.kinds import PLOTS
-from marketlake.plans.cleaning.corrections import apply_corrections
+from marketlake.plans.cleaning.corrections import correct
 from marketlake.plans.cleaning.listings import daily_listings, read_listings
-from marketlake.plans.cleaning.normalize import flag, normalize
 from marketlake.plans.cleaning.publishing import is_publishable
 
 
@@ -18,6 +17,7 @@ def described_areas(plots: DataFrame) -> DataFrame:
 
     The smallest counts because sellers like to add a larger area that is "in use" but not titled.
     """
+    # Behind a generator, the search is not copied into the filter and so runs once for each row.
     stated = F.explode(F.array(mentioned_ares("description"))).alias("ares")
     return (
         plots.select("row_id", "slug", "land_square", stated)
@@ -34,7 +34,7 @@ def described_areas(plots: DataFrame) -> DataFrame:
 
 
 def corrections_from_text(plots: DataFrame) -> DataFrame:
-    """The described areas in the form that `apply_corrections` takes."""
+    """The described areas as corrections, in the form that `correct` takes."""
     stated = plots.withColumn("area", F.array_min(mentioned_ares("description")))
     return (
         daily_listings(stated)
@@ -57,9 +57,8 @@ def extract_described_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def plots_corrected_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged plots whose own text gives another area, and whether that gets them published."""
     plots = read_listings(spark, data_dir, PLOTS)
-    flagged = flag(normalize(plots, PLOTS), PLOTS)
     return (
-        apply_corrections(flagged, corrections_from_text(plots), PLOTS)
+        correct(plots, corrections_from_text(plots), PLOTS)
         .where("abs(land_square - square_original) > 1e-9 * square_original")
         .select(
             "snapshot_date",

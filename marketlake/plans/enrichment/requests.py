@@ -62,7 +62,7 @@ def plan_requests(listings: DataFrame, kind: ListingKind, budget: int = CALL_BUD
     `skipped` counts the day's eligible listings beyond the budget, and each such day is logged.
     """
     eligible = materialize(
-        flag(normalize(listings, kind), kind)
+        flag(normalize(listings, kind), kind, ["row_id", kind.area, "price_usd", "has_description"])
         .where(is_eligible())
         .select(
             "snapshot_date",
@@ -101,4 +101,6 @@ def plan_requests(listings: DataFrame, kind: ListingKind, budget: int = CALL_BUD
 
 def correction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of both kinds and all days, within each run's budget of calls."""
-    return union_of_kinds(lambda kind: plan_requests(read_listings(spark, data_dir, kind), kind))
+    return union_of_kinds(
+        spark, lambda kind: plan_requests(read_listings(spark, data_dir, kind), kind)
+    )

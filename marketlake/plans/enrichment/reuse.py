@@ -18,7 +18,7 @@ def find_reusable(listings: DataFrame, replies: DataFrame, kind: ListingKind) ->
     """
     calls = (
         replies.where(F.col("kind") == kind.name)
-        .groupBy("snapshot_date", "slug")
+        .groupBy("slug", "snapshot_date")
         .agg(F.expr("max(reply_id) FILTER (WHERE reply IS NOT NULL) AS answer_id"))
     )
     questions = daily_listings(listings.withColumn("digest", F.unhex(F.sha2(excerpt(), 256))))
@@ -28,7 +28,7 @@ def find_reusable(listings: DataFrame, replies: DataFrame, kind: ListingKind) ->
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     answered_on = F.when(F.col("answer_id").isNotNull(), F.col("snapshot_date"))
-    return questions.join(calls, ["snapshot_date", "slug"]).select(
+    return questions.join(calls, ["slug", "snapshot_date"]).select(
         "slug",
         "snapshot_date",
         F.min(answered_on).over(asked_before).alias("reuse_from"),

@@ -25,7 +25,7 @@ def find_damage(versions: DataFrame) -> DataFrame:
     Besides the problems of single rows there are `several_current` and `overlap`. A row overlaps
     if it starts before the furthest end of the earlier rows, so no pairs of rows are formed.
     """
-    listings = Groups.measure(versions, ["kind", "slug"])
+    listings = Groups.probe(versions, ["slug", "kind"])
     starts = (
         listings.gather(versions)
         .groupBy(*versions.columns)
@@ -46,7 +46,7 @@ def find_damage(versions: DataFrame) -> DataFrame:
             sum_where(F.col("start") < F.col("reach"), F.col("rows")).alias("overlap"),
             *[F.sum(problem).alias(problem) for problem in _ROW_PROBLEMS],
         )
-        .unpivot(listings.keys, None, "problem", "row_count")
+        .unpivot(["kind", "slug"], None, "problem", "row_count")
         .where("row_count > 0")
     )
 

@@ -9,7 +9,7 @@ from marketlake.functions.numbers import percent_change_or_zero
 from marketlake.kinds import APARTMENTS, ListingKind
 from marketlake.operators.history import HistorySpec, apply_runs
 from marketlake.operators.snapshots import consecutive_pairs, on_days, snapshot_days
-from marketlake.plans.cleaning.listings import daily_listings, read_listings
+from marketlake.plans.cleaning.listings import listing_timelines, read_listings
 
 ATTRIBUTE_SPEC = HistorySpec(
     keys=("slug",), fields=("micro_district", "condition", "square"), tombstones=False
@@ -19,7 +19,7 @@ ATTRIBUTE_SPEC = HistorySpec(
 def change_feed(listings: DataFrame, kind: ListingKind) -> DataFrame:
     """The slugs that are `new`, `returned`, `delisted` or `edited` on each day but the first."""
     days = snapshot_days(listings)
-    pairs = consecutive_pairs(daily_listings(listings), ["slug"], ["price_usd", kind.area], days)
+    pairs = consecutive_pairs(listing_timelines(listings), ["slug"], ["price_usd", kind.area], days)
     before, now = F.col("before"), F.col("now")
     change = (
         F.when(now.isNull(), "delisted")
@@ -48,4 +48,4 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each apartment's place, state of repair and area, without tombstones."""
     listings = read_listings(spark, data_dir, APARTMENTS)
-    return apply_runs(daily_listings(listings), snapshot_days(listings), ATTRIBUTE_SPEC)
+    return apply_runs(listing_timelines(listings), snapshot_days(listings), ATTRIBUTE_SPEC)

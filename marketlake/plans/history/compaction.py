@@ -19,7 +19,7 @@ def join_stretches(versions: DataFrame, price: str) -> DataFrame:
     At every instant a slug keeps the same set of prices. `merged_rows` counts a stretch's inputs.
     """
     priced = versions.where(F.col(price).isNotNull() & (end_micros() > start_micros()))
-    offers = Groups.measure(priced, ["slug", price])
+    offers = Groups.probe(priced, ["slug", price])
     starts = (
         offers.gather(priced)
         .groupBy(*offers.keys, start_micros().alias("start"))

@@ -12,7 +12,7 @@ from marketlake.functions.times import run_time, utc_date
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.history import HistorySpec, apply_runs
 from marketlake.operators.snapshots import snapshot_days
-from marketlake.plans.cleaning.listings import daily_listings, read_listings
+from marketlake.plans.cleaning.listings import listing_timelines, read_listings
 from marketlake.sources.scratch import broadcast_if_small, materialize, new_folder
 from marketlake.sources.versioned import VersionedTable
 
@@ -26,7 +26,7 @@ def is_late() -> Column:
 
 def quoted_price_history(listings: DataFrame, days: Sequence[date]) -> DataFrame:
     """The stretches of runs, `valid_from` up to `valid_to`, in which a slug had one `m2_price`."""
-    listed = daily_listings(listings).where("m2_price > 0")
+    listed = listing_timelines(listings).where("m2_price > 0")
     return apply_runs(listed, days, _QUOTED_PRICES).select(
         "slug",
         utc_date("effective_from").alias("valid_from"),

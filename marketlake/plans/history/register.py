@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.kinds import ListingKind, union_of_kinds
 from marketlake.operators.snapshots import on_days, snapshot_days
-from marketlake.plans.cleaning.listings import daily_listings, read_listings
+from marketlake.plans.cleaning.listings import listing_timelines, read_listings
 from marketlake.sources.scratch import new_folder
 from marketlake.sources.versioned import VersionedTable
 
@@ -24,7 +24,7 @@ def upsert_register(register: VersionedTable, listings: DataFrame, days: list[da
     if register.exists and not pending:
         return
     day = F.col("snapshot_date")
-    entries = daily_listings(on_days(listings, pending)).select(
+    entries = listing_timelines(on_days(listings, pending)).select(
         "slug",
         day.alias("first_seen"),
         day.alias("last_seen"),
@@ -63,4 +63,4 @@ def upsert_listing_register(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert_register(register, listings, days[-1:])
         return read_register(register)
 
-    return union_of_kinds(of_kind)
+    return union_of_kinds(spark, of_kind)

@@ -23,7 +23,7 @@ def read_stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
             {kind.unit_price: "unit_price", f"{kind.unit_price}_change": "unit_price_change"}
         )
 
-    return union_of_kinds(of_kind)
+    return union_of_kinds(spark, of_kind)
 
 
 def compare_instants(versions: DataFrame, before: datetime, after: datetime) -> DataFrame:

@@ -2,81 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
-from marketlake.plans.cleaning.listings import computed_unit_price, plot_purpose
+from marketlake.plans.cleaning.listings import computed_unit_price
 from marketlake.plans.cleaning.normalize import normalize
 from marketlake.plans.cleaning.publishing import publishable
-from marketlake.plans.daily.job import DailyTables, update_tables
+from marketlake.plans.daily.job import run_daily
 from marketlake.plans.daily.summary import market_summary
-from marketlake.plans.ingest.landing import land_snapshots, read_landed
+from marketlake.plans.enrichment.calls import ModelCaller, TextModel
+from marketlake.plans.enrichment.offline_model import offline_model
+from marketlake.plans.ingest.landing import land_snapshots, read_landed_listings
 from marketlake.plans.ingest.responses import read_responses
 from marketlake.sources.scratch import new_folder
-from marketlake.sources.tables import read_table
 from marketlake.sources.versioned import publish
 
 
-def as_flat_listings(typed: DataFrame, kind: ListingKind) -> DataFrame:
-    """Give typed JSON rows the shape of flattened listing rows, so that every job can take them."""
-    flat = typed.withColumnRenamed(kind.unit_price, kind.quoted_unit_price)
-    flat = flat.withColumn("row_id", F.struct("fetch_id", "position"))
-    if kind.name == PLOTS.name:
-        return flat.withColumn("purpose", plot_purpose(F.col("document")))
-    return flat.withColumns(
-        {
-            "kitchen": F.col("kitchen_square"),
-            "ceiling": F.col("ceiling_height"),
-            "kitchen_square": _as_choice(F.col("kitchen_square")),
-            "ceiling_height": _as_choice(F.col("ceiling_height")),
-        }
-    )
-
-
 def summarize_responses(responses: DataFrame, kind: ListingKind, output_dir: str) -> DataFrame:
     """Land a kind's responses, then write and return its market summary, without corrections."""
-    landing = f"{output_dir}/landing"
-    land_snapshots(responses.where(F.col("kind") == kind.name), landing)
-    listings = as_flat_listings(read_landed(responses.sparkSession, landing, kind), kind)
+    landing = _land(responses, kind, output_dir)
+    listings = read_landed_listings(responses.sparkSession, landing, kind)
     priced = normalize(listings, kind).withColumn(kind.unit_price, computed_unit_price(kind))
     summary = market_summary(publishable(priced, kind), kind)
     return publish(summary, f"{output_dir}/{kind.name}_daily_summary")
 
 
-def run_daily_from_landing(
-    replies: DataFrame,
-    kind: ListingKind,
-    landing_dir: str,
-    output_dir: str,
-    days: Sequence[date] | None = None,
-    redo: bool = False,
-) -> DailyTables:
-    """The daily job of a kind, reading its snapshots from landed JSON."""
-    typed = read_landed(replies.sparkSession, landing_dir, kind, None if redo else days)
-    return update_tables(as_flat_listings(typed, kind), replies, kind, output_dir, days, redo)
-
-
 def json_to_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily apartment market summary, straight from the recorded responses."""
     responses = read_responses(spark, data_dir)
     return summarize_responses(responses, APARTMENTS, new_folder(spark, "json-summary"))
 
 
-def json_to_plot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the plot responses, run the whole daily job on them, and return the price history."""
+def json_to_plot_history(
+    spark: SparkSession, data_dir: str, *, model: TextModel = offline_model
+) -> DataFrame:
+    """Land the plot responses, run the daily job with a text model, and return the prices."""
     folder = new_folder(spark, "json-history")
-    landing = f"{folder}/landing"
-    land_snapshots(read_responses(spark, data_dir).where(F.col("kind") == PLOTS.name), landing)
-    replies = read_table(spark, data_dir, "model_replies")
-    return run_daily_from_landing(replies, PLOTS, landing, folder).prices.read()
+    landing = _land(read_responses(spark, data_dir), PLOTS, folder)
+    caller = ModelCaller(model)
+    tables = run_daily(spark, PLOTS, data_dir, folder, landing_dir=landing, caller=caller)
+    return tables.prices.read()
 
 
-def _as_choice(number: Column) -> Column:
-    """A choice with every branch set that can hold the number."""
-    whole = number.try_cast("int")
-    branches = F.struct(number.alias("double"), F.when(whole == number, whole).alias("int"))
-    return F.when(number.isNotNull(), branches)
+def _land(responses: DataFrame, kind: ListingKind, output_dir: str) -> str:
+    landing = f"{output_dir}/landing"
+    land_snapshots(responses.where(F.col("kind") == kind.name), landing)
+    return landing

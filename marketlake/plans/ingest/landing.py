@@ -6,25 +6,28 @@ as the source sent it, with the `fetch_id` and `position` that give its place in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import strict_json
-from marketlake.kinds import ListingKind
+from marketlake.kinds import PLOTS, ListingKind
+from marketlake.plans.cleaning.listings import plot_purpose
 from marketlake.plans.ingest.responses import (
     check_fetches,
+    fetched_pages,
     read_responses,
     unpack_fetches,
     winning_fetches,
 )
 from marketlake.plans.ingest.typed import listing_schema, typed_columns
-from marketlake.sources.scratch import cached, materialize, new_folder
+from marketlake.sources.scratch import cached, new_folder
 from marketlake.sources.versioned import VersionedTable
 
-_LINE = '{"fetch_id":%s,"position":%s,"snapshot_date":"%s","listing":%s}'
+_LINE = """concat(
+    '{"fetch_id":', fetch_id, ',"position":', position, ',"snapshot_date":"', snapshot_date,
+    '","listing":', text, '}')"""
 _LINE_SCHEMA = "fetch_id bigint, position int, snapshot_date date, listing struct<{members}>"
 
 
@@ -40,30 +43,64 @@ def land_snapshots(responses: DataFrame, root: str) -> DataFrame:
         For each kind and day with any fetch: the snapshot's name, its pages and elements, and the
         fetches that failed or were replaced by a later one.
     """
-    day = F.col("snapshot_date").cast("string")
-    line = F.format_string(_LINE, "fetch_id", "position", day, "text")
+    name = _snapshot_name()
     with cached(check_fetches(responses)) as fetches:
-        lines = unpack_fetches(winning_fetches(fetches)).select(
-            line.alias("value"), _snapshot_name().alias("part")
+        pages = fetched_pages(fetches)
+        # A day whose good pages are all empty has no line, yet replaces what was landed before.
+        fetched = pages.where("good > 0").select(name).distinct().collect()
+        lines = unpack_fetches(winning_fetches(fetches, pages))
+        landing_table(responses.sparkSession, root).replace_parts(
+            lines.select(F.expr(_LINE).alias("value"), name.alias("part")),
+            part=F.col("part"),
+            outdated=[snapshot for (snapshot,) in fetched],
         )
-        landing_table(responses.sparkSession, root).replace_parts(lines, F.col("part"))
-        return materialize(_landing_report(fetches))
+    return pages.groupBy("kind", "snapshot_date", name.alias("snapshot_name")).agg(
+        F.count("winner").alias("pages"),
+        F.expr("coalesce(sum(winner_size), 0) AS elements"),
+        F.sum("failed").alias("failed_fetches"),
+        F.expr("sum(good) - count(winner) AS replaced_fetches"),
+    )
 
 
 def read_landed(
-    spark: SparkSession, root: str, kind: ListingKind, days: Sequence[date] | None = None
+    spark: SparkSession, root: str, kind: ListingKind, since: date = date.min
 ) -> DataFrame:
-    """The typed listings of a kind's landed snapshots: those of the given days, or all."""
+    """The typed listings in a kind's landed snapshots. Those before `since` are not opened."""
     table = landing_table(spark, root)
-    if days is None:
-        names = [name for name in table.parts if name.startswith(f"{kind.name}-")]
-    else:
-        names = [f"{kind.name}-{day:%d%m%Y}" for day in days]
+    if not table.exists:
+        raise FileNotFoundError(f"Nothing has been landed at {root}.")
+    names = [
+        name
+        for name in table.parts
+        if name.startswith(f"{kind.name}-")
+        and datetime.strptime(name, f"{kind.name}-%d%m%Y").date() >= since
+    ]
     reader = spark.read.schema(_LINE_SCHEMA.format(members=listing_schema(kind)))
     lines = reader.options(**strict_json.STRICT_OPTIONS).json(table.folders(names))
     return lines.where("listing IS NOT NULL").select(*typed_columns(kind))
 
 
+def read_landed_listings(
+    spark: SparkSession, root: str, kind: ListingKind, since: date = date.min
+) -> DataFrame:
+    """`read_landed` in the shape of flattened listing rows, so that the jobs can take them."""
+    flat = (
+        read_landed(spark, root, kind, since)
+        .withColumnRenamed(kind.unit_price, kind.quoted_unit_price)
+        .withColumn("row_id", F.struct("fetch_id", "position"))
+    )
+    if kind.name == PLOTS.name:
+        return flat.withColumn("purpose", plot_purpose(F.col("document")))
+    return flat.withColumns(
+        {
+            "kitchen": F.col("kitchen_square"),
+            "ceiling": F.col("ceiling_height"),
+            "kitchen_square": _as_choice(F.col("kitchen_square")),
+            "ceiling_height": _as_choice(F.col("ceiling_height")),
+        }
+    )
+
+
 def land_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all recorded responses, and account for each kind and day."""
     return land_snapshots(read_responses(spark, data_dir), new_folder(spark, "landing"))
@@ -73,20 +110,8 @@ def _snapshot_name() -> Column:
     return F.concat_ws("-", "kind", F.date_format("snapshot_date", "ddMMyyyy"))
 
 
-def _landing_report(fetches: DataFrame) -> DataFrame:
-    is_good = F.col("elements").isNotNull()
-    return (
-        fetches.groupBy("kind", "snapshot_date", "page_id")
-        .agg(
-            F.count_if(is_good).alias("good"),
-            F.count_if(~is_good).alias("failed"),
-            F.max_by(F.size("elements"), F.when(is_good, F.col("fetch_id"))).alias("landed"),
-        )
-        .groupBy("kind", "snapshot_date", _snapshot_name().alias("snapshot_name"))
-        .agg(
-            F.count("landed").alias("pages"),
-            F.expr("coalesce(sum(landed), 0) AS elements"),
-            F.sum("failed").alias("failed_fetches"),
-            F.expr("sum(good) - count(landed) AS replaced_fetches"),
-        )
-    )
+def _as_choice(number: Column) -> Column:
+    """A choice with every branch set that can hold the number."""
+    whole = number.try_cast("int")
+    branches = F.struct(number.alias("double"), F.when(whole == number, whole).alias("int"))
+    return F.when(number.isNotNull(), branches)

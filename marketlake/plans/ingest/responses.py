@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.strict_json import list_elements
 from marketlake.functions.times import utc_date
+from marketlake.sources.scratch import broadcast_if_small, materialize
 from marketlake.sources.tables import read_table, spread
 
 # The member that holds the listings when the source wraps them in an object.
@@ -14,6 +15,8 @@ LIST_MEMBER = "list"
 
 HTTP_OK = 200
 
+_PAGE = ["kind", "snapshot_date", "page_id"]
+
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded responses, in enough partitions to parse them on all cores."""
@@ -31,14 +34,30 @@ def check_fetches(responses: DataFrame) -> DataFrame:
     return checked.withColumn("body", F.when(F.col("elements").isNull(), F.col("body")))
 
 
-def winning_fetches(fetches: DataFrame) -> DataFrame:
-    """The last good fetch of each kind, day and page. A later failure replaces nothing.
+def fetched_pages(fetches: DataFrame) -> DataFrame:
+    """For each kind, day and page: its `good` and `failed` fetches, and the last good one.
+
+    That one's id is the `winner`, and its number of elements the `winner_size`.
+    """
+    good_id = F.when(F.isnotnull("elements"), F.col("fetch_id"))
+    return materialize(
+        fetches.groupBy(*_PAGE).agg(
+            F.count(good_id).alias("good"),
+            F.count_if(good_id.isNull()).alias("failed"),
+            F.max(good_id).alias("winner"),
+            F.max_by(F.size("elements"), good_id).alias("winner_size"),
+        )
+    )
+
+
+def winning_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """The last good fetch of each of the `fetched_pages`. A later failure replaces nothing.
 
-    Only ids are grouped by page, so a page that was fetched very often burdens no single task.
+    Only pages with several good fetches are looked up. While they are few, no body is shuffled.
     """
-    good = fetches.where("elements IS NOT NULL")
-    last = good.groupBy("kind", "snapshot_date", "page_id").agg(F.max("fetch_id").alias("fetch_id"))
-    return good.join(last, "fetch_id", "left_semi")
+    refetched = broadcast_if_small(pages.where("good > 1").select(*_PAGE, "winner"))
+    good = fetches.where("elements IS NOT NULL").join(refetched, _PAGE, "left")
+    return good.where("winner IS NULL OR winner = fetch_id")
 
 
 def unpack_fetches(fetches: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from marketlake.functions import strict_json
 from marketlake.functions.choices import USD_POSITION
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
+from marketlake.operators.snapshots import snapshot_days
 from marketlake.plans.ingest.responses import (
     check_fetches,
+    fetched_pages,
     read_responses,
     unpack_fetches,
     winning_fetches,
@@ -48,7 +50,8 @@ def listing_schema(kind: ListingKind) -> str:
 
 def usd_number(prices: Column, member: str) -> Column:
     """A numeric member of the USD entry of `prices`, given as a variant."""
-    return strict_json.as_number(F.try_variant_get(prices, f"$[{USD_POSITION}].{member}", "variant"))
+    value = F.try_variant_get(prices, f"$[{USD_POSITION}].{member}", "variant")
+    return strict_json.as_number(value)
 
 
 def typed_columns(kind: ListingKind) -> list[Column | str]:
@@ -80,10 +83,13 @@ def ingest_json(responses: DataFrame, kind: ListingKind, output_dir: str) -> Ver
     set_aside = VersionedTable(spark, f"{output_dir}/set_aside")
     day = F.col("snapshot_date")
     with cached(check_fetches(responses.where(F.col("kind") == kind.name))) as fetches:
-        set_aside.replace_parts(unpack_fetches(fetches).where("problem IS NOT NULL"), day)
-        objects = unpack_fetches(winning_fetches(fetches)).where("problem IS NULL")
+        pages = fetched_pages(fetches)
+        days = [each.isoformat() for each in snapshot_days(pages)]
+        unreadable = unpack_fetches(fetches).where("problem IS NOT NULL")
+        set_aside.replace_parts(unreadable.hint("rebalance", day), day, outdated=days)
+        objects = unpack_fetches(winning_fetches(fetches, pages)).where("problem IS NULL")
         parsed = objects.withColumn("listing", strict_json.parse("text", listing_schema(kind)))
-        listings.replace_parts(parsed.select(*typed_columns(kind)), day)
+        listings.replace_parts(parsed.select(*typed_columns(kind)), day, outdated=days)
     return listings
 
 

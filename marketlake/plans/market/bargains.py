@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,10 @@ from marketlake.kinds import APARTMENTS
 from marketlake.operators.ranking import top_ranked, with_rank
 from marketlake.plans.daily.dimension import read_on_offer
 from marketlake.plans.daily.job import DailyTables
-from marketlake.sources.scratch import materialize
+from marketlake.sources.reports import row_counts, write_report
+from marketlake.sources.scratch import new_folder
 from marketlake.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 DETAILS_URL = "https://listings.example/details/"
 
 LEADERS = 100
@@ -70,11 +67,11 @@ def deepest_cuts(versions: DataFrame, count: int = LEADERS) -> DataFrame:
 
 def asking_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apartments now on offer, cheapest against their prediction first, each with its link."""
+    names = (APARTMENTS.listings_table, "model_replies", "predicted_prices")
+    tables = {name: read_table(spark, data_dir, name) for name in names}
     on_offer = read_on_offer(spark, data_dir, APARTMENTS)
-    on_offer = materialize(on_offer.select("slug", "square", "sqm_price"))
-    predictions = read_table(spark, data_dir, "predicted_prices")
-    logger.info("Ranking %d apartments by %d predictions.", on_offer.count(), predictions.count())
-    return rank_by_ratio(on_offer, predictions)
+    write_report(spark, new_folder(spark, "bargains"), row_counts(**tables, on_offer=on_offer))
+    return rank_by_ratio(on_offer, tables["predicted_prices"])
 
 
 def price_cut_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

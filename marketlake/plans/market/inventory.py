@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import MICROS_PER_HOUR, end_micros, epoch_day, start_micros
 from marketlake.kinds import APARTMENTS
+from marketlake.operators.groups import gather_if_safe
 from marketlake.operators.quantiles import lower_median
+from marketlake.operators.ranking import latest_rows
 from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import read_table
 
@@ -21,10 +23,10 @@ def stock_by_day(versions: DataFrame, price: str) -> DataFrame:
     Where damaged versions overlap, the one that started last counts, then the highest price.
     """
     start_day = epoch_day(start_micros())
-    first, last = versions.agg(F.min(start_day), F.max(start_day)).collect()[0]
+    first, last = versions.agg(F.min(start_day), F.max(start_day)).first()
     days = range(0) if first is None else range(first, last + 1)
-    stock = materialize(_days_at_each_price(versions, price, days))
-    stock = stock.select(price, F.explode("days").alias("day"))
+    spans = materialize(_winning_spans(versions, price, days))
+    stock = spans.select(price, F.explode(F.sequence("first_day", "last_day")).alias("day"))
     totals = stock.groupBy("day").agg(
         F.count(price).alias("listings"),
         F.count_if(F.isnull(price)).alias("tombstones"),
@@ -46,24 +48,28 @@ def daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_by_day(versions, APARTMENTS.unit_price)
 
 
-def _days_at_each_price(versions: DataFrame, price: str, days: range) -> DataFrame:
-    """For each slug and price, the `days` on which that price counts.
+def _winning_spans(versions: DataFrame, price: str, days: range) -> DataFrame:
+    """The prices that count, each from its `first_day` to its `last_day`.
 
-    One version is kept for each span of days, which bounds a slug's rows by the calendar. The
-    spans are unrolled only after the last shuffle.
+    One version is kept for each span of days, which bounds a slug's rows by the calendar. Only
+    spans that overlap another are cut into single days, to find the winner of each.
     """
     just_after_count = COUNT_HOUR * MICROS_PER_HOUR + 1
-    first_day = epoch_day(start_micros() - just_after_count) + 1
-    last_day = F.least(epoch_day(end_micros() - just_after_count), F.lit(days.stop - 1))
-    return (
-        versions.where(first_day <= last_day)
-        .groupBy("slug", first_day.alias("first_day"), last_day.alias("last_day"))
-        .agg(F.max(F.struct("effective_from", price)).alias("version"))
-        .repartition("slug")
-        .select("slug", "version", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-        .groupBy("slug", "day")
-        .agg(F.max("version")[price].alias(price))
-        .groupBy("slug", price)
-        .agg(F.collect_list("day").alias("days"))
-        .drop("slug")
+    spans = versions.withColumns(
+        {
+            "starts": epoch_day(start_micros() - just_after_count) + 1,
+            "ends": F.least(epoch_day(end_micros() - just_after_count), F.lit(days.stop - 1)),
+        }
+    ).where("starts <= ends")
+    priority = ["effective_from", price]
+    by_start = Window.partitionBy("slug").orderBy("starts", "ends")
+    reach = F.max("ends").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("starts") <= reach) | (F.lead("starts").over(by_start) <= F.col("ends"))
+    pieces = (
+        latest_rows(gather_if_safe(spans, ["slug"]), ["slug", "starts", "ends"], priority)
+        .withColumn("overlaps", overlaps)
+        .selectExpr("*", "explode(sequence(starts, if(`overlaps`, ends, starts))) AS first_day")
+        .selectExpr("*", "if(`overlaps`, first_day, ends) AS last_day")
     )
+    winners = latest_rows(pieces, ["slug", "first_day"], priority)
+    return winners.select(price, "first_day", "last_day")

@@ -9,7 +9,12 @@ from marketlake.functions.numbers import sum_where
 from marketlake.functions.times import day_array
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.snapshots import consecutive_pairs, snapshot_days
-from marketlake.plans.cleaning.listings import credibly_priced, daily_listings, read_listings
+from marketlake.plans.cleaning.listings import (
+    credibly_priced,
+    daily_listings,
+    listing_timelines,
+    read_listings,
+)
 
 WEEK_DAYS = 7
 
@@ -47,7 +52,7 @@ def chained_index(apartments: DataFrame) -> DataFrame:
     Comparing each listing only with itself keeps the changing mix of the market out of the index.
     """
     days = snapshot_days(apartments)
-    kept = credibly_priced(daily_listings(apartments)).where("district IS NOT NULL")
+    kept = credibly_priced(listing_timelines(apartments)).where("district IS NOT NULL")
     log_ratio = F.ln(F.col("now.sqm_price") / F.col("before.sqm_price"))
     step = F.struct(F.count(log_ratio).alias("matched"), F.avg(log_ratio).alias("log_link"))
     todays = F.try_element_at("steps", "snapshot_date")
@@ -73,7 +78,7 @@ def chained_index(apartments: DataFrame) -> DataFrame:
 def value_breakdown(listings: DataFrame) -> DataFrame:
     """Split each micro-district's daily change in asking value into entries, exits, rises, cuts."""
     days = snapshot_days(listings)
-    kept = daily_listings(listings).where("price_usd > 0 AND micro_district IS NOT NULL")
+    kept = listing_timelines(listings).where("price_usd > 0 AND micro_district IS NOT NULL")
     before, now = F.col("before.price_usd"), F.col("now.price_usd")
     return (
         consecutive_pairs(kept, ["slug", "micro_district"], ["price_usd"], days)

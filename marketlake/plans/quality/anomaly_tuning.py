@@ -94,8 +94,9 @@ def plot_anomaly_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apartments that the median rule removes when it is repeated until nothing changes."""
+    keys = peer_keys(APARTMENTS)
     listings = daily_listings(read_listings(spark, data_dir, APARTMENTS))
-    removed = trim_outliers(listings, peer_keys(APARTMENTS), "m2_price")
+    removed = trim_outliers(listings.select("slug", *keys, "m2_price"), keys, "m2_price")
     return removed.select("snapshot_date", "slug", "m2_price", "round")
 
 

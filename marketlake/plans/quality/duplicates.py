@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import holds
 from marketlake.kinds import APARTMENTS, ListingKind
+from marketlake.operators.groups import gather_if_safe
 from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.cleaning.normalize import is_valid
 
@@ -18,9 +19,9 @@ def find_duplicates(listings: DataFrame, kind: ListingKind) -> DataFrame:
     row is invalid while another is not.
     """
     valid = holds(is_valid(kind)).alias("valid")
+    copies = listings.select("snapshot_date", "slug", "row_id", "price_usd", kind.area, valid)
     return (
-        listings.where("slug IS NOT NULL")
-        .select("snapshot_date", "slug", "row_id", "price_usd", kind.area, valid)
+        gather_if_safe(copies.where("slug IS NOT NULL"), ["snapshot_date", "slug"])
         .distinct()
         .groupBy("snapshot_date", "slug")
         .agg(

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import ListingKind, union_of_kinds
-from marketlake.plans.cleaning.corrections import correct, is_eligible, was_corrected
+from marketlake.plans.cleaning.corrections import (
+    correct,
+    is_eligible,
+    read_corrections,
+    was_corrected,
+)
 from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.cleaning.publishing import is_publishable
-from marketlake.sources.tables import read_table
 
 
-def run_funnel(listings: DataFrame, replies: DataFrame, kind: ListingKind) -> DataFrame:
+def run_funnel(listings: DataFrame, corrections: DataFrame, kind: ListingKind) -> DataFrame:
     """One row of counts for each day, from raw rows down to published listings."""
     arrived = listings.groupBy("snapshot_date").agg(
         F.count("*").alias("raw_rows"), F.count_distinct("slug").alias("slugs")
     )
     cleaned = (
-        correct(listings, replies, kind)
+        correct(listings, corrections, kind)
         .groupBy("snapshot_date")
         .agg(
             F.count("*").alias("valid"),
@@ -33,7 +37,9 @@ def run_funnel(listings: DataFrame, replies: DataFrame, kind: ListingKind) -> Da
 
 def daily_run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of every run of both kinds."""
-    replies = read_table(spark, data_dir, "model_replies")
-    return union_of_kinds(
-        lambda kind: run_funnel(read_listings(spark, data_dir, kind), replies, kind)
-    )
+
+    def of_kind(kind: ListingKind) -> DataFrame:
+        listings = read_listings(spark, data_dir, kind)
+        return run_funnel(listings, read_corrections(spark, data_dir, kind), kind)
+
+    return union_of_kinds(spark, of_kind)

@@ -55,4 +55,4 @@ def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         written = quarantine(read_table(spark, data_dir, kind.listings_table), kind, folder)
         return written.select("row_id", "snapshot_date", "slug", "reason")
 
-    return union_of_kinds(of_kind)
+    return union_of_kinds(spark, of_kind)

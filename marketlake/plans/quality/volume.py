@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import day_array, next_run_day
-from marketlake.kinds import union_of_kinds
+from marketlake.kinds import ListingKind, union_of_kinds
 from marketlake.operators.snapshots import day_rows, snapshot_days
 from marketlake.sources.tables import read_table
 
@@ -17,7 +17,7 @@ MIN_CARRIED_PERCENT = 80
 
 
 def daily_volume(listings: DataFrame) -> DataFrame:
-    """For each calendar day: `has_rows`, its `slugs`, and those `carried` from the last snapshot."""
+    """For each calendar day: `has_rows`, its `slugs`, and those `carried` over from before."""
     days = snapshot_days(listings)
     span = (days[-1] - days[0]).days + 1 if days else 0
     calendar = day_rows(listings.sparkSession, [days[0] + timedelta(n) for n in range(span)])
@@ -64,6 +64,8 @@ def judge_volumes(volumes: DataFrame, min_carried_percent: int = MIN_CARRIED_PER
 
 def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and status of every calendar day's snapshot, for both kinds."""
-    return judge_volumes(
-        union_of_kinds(lambda kind: daily_volume(read_table(spark, data_dir, kind.listings_table)))
-    )
+
+    def of_kind(kind: ListingKind) -> DataFrame:
+        return daily_volume(read_table(spark, data_dir, kind.listings_table))
+
+    return judge_volumes(union_of_kinds(spark, of_kind))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.marketlake.maxGroupRows"
@@ -48,6 +49,16 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
+    """Run a job for a few inputs at once, so that each uses the cores the others leave idle.
+
+    A failure is raised only after all have finished.
+    """
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
+    return [each.result() for each in started]
+
+
 def send_with_tasks(module_name: str) -> None:
     """Let a module's Python helpers travel with their tasks, so executors need not install them."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import run_time, utc_date
-from marketlake.operators.history import HistorySpec, apply_runs
+from marketlake.operators.history import HistorySpec, apply_runs, apply_runs_despite_damage
 from marketlake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# A long backfill is published in passes of this many runs, which bounds the work held per key.
+# A long backfill is published in passes of this many runs, so that a failure loses only one pass.
 RUNS_PER_PASS = 62
 
 _OPEN = "open"
@@ -27,12 +27,20 @@ class HistoryTable:
     """Open versions in one part, which each run replaces, and closed ones in a part per day.
 
     The merged days are published together with the rows, so a restart knows what is left to do.
-    A table that was never written counts as an empty history.
+    A table that was never written counts as an empty history. `annotate` may add columns that
+    follow from the fields, at a cost for each version written instead of each row merged.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: HistorySpec,
+        annotate: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+    ):
         self.table = VersionedTable(spark, root)
         self.spec = spec
+        self._annotate = annotate
 
     @property
     def merged_days(self) -> list[date]:
@@ -48,26 +56,22 @@ class HistoryTable:
         return self.table.read([_OPEN])
 
     def load(self, versions: DataFrame) -> None:
-        """Start the table from a history that was kept elsewhere."""
+        """Start the table from a history that was kept elsewhere and may be damaged."""
         if self.table.exists:
             raise FileExistsError(f"{self.table.root} already holds a history.")
-        self.table.replace(versions, F.when(F.col("is_current"), _OPEN).otherwise(_CLOSED))
+        part = F.when(F.col("is_current"), _OPEN).otherwise(_CLOSED)
+        self.table.replace(versions, part, notes={"adopted": True})
 
     def pending(self, days: Sequence[date]) -> list[date]:
         """Those of the days that come after the last merged one, in order."""
         last = max(self.merged_days, default=date.min)
+        for day in sorted({day for day in days if day < last}.difference(self.merged_days)):
+            logger.warning("%s has moved past %s; redo it to take it in.", self.table.root, day)
         return sorted({day for day in days if day > last})
 
     def merge(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Apply the runs of the pending days, as if each had taken place on its day."""
-        pending = self.pending(days)
-        if missed := sorted(set(days) - set(pending) - set(self.merged_days)):
-            logger.warning(
-                "%s has moved past %s; redo those days to take them in.",
-                self.table.root,
-                ", ".join(map(str, missed)),
-            )
-        for runs in batched(pending, RUNS_PER_PASS):
+        for runs in batched(self.pending(days), RUNS_PER_PASS):
             self._apply(snapshots, runs, self.current() if self.table.exists else None)
         if not self.table.exists:
             self._apply(snapshots, [], None)
@@ -98,8 +102,9 @@ class HistoryTable:
     ) -> None:
         merged = sorted(set(self.merged_days).difference(undone).union(days))
         closed_on = F.concat(F.lit(f"{_CLOSED}-"), utc_date("effective_to").cast("string"))
+        apply = apply_runs_despite_damage if self.table.notes.get("adopted") else apply_runs
         self.table.replace_parts(
-            apply_runs(snapshots, days, self.spec, current),
+            self._annotate(apply(snapshots, days, self.spec, current)),
             part=F.when(F.col("is_current"), _OPEN).otherwise(closed_on),
             outdated=_parts_written_on(undone),
             notes={"merged_days": [day.isoformat() for day in merged]},

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.sources.folders import Folder
 
@@ -15,6 +17,13 @@ logger = logging.getLogger(__name__)
 REPORT_FILE = "report.json"
 
 
+def row_counts(**tables: DataFrame) -> dict[str, int]:
+    """The number of rows of each named table, from one aggregation."""
+    names = [rows.select(F.lit(name).alias("name")) for name, rows in tables.items()]
+    counted = reduce(DataFrame.union, names).groupBy("name").count()
+    return dict.fromkeys(tables, 0) | dict(counted.collect())
+
+
 def write_report(spark: SparkSession, folder: str, figures: Mapping[str, float | None]) -> None:
     """Log the figures, and keep them in the folder as `report.json`."""
     text = json.dumps(figures)

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="marketlake-")
     if not context.getCheckpointDir():
@@ -42,15 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and measure one side of a join, and mark it for broadcast if it is small enough.
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute one side of a join and its size in bytes, and mark it for broadcast if it is small.
 
     Spark would notice a small side by itself, but only after shuffling the large one.
     """
     rows = materialize(rows)
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0]
-    is_small = (size or 0) <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES)
-    return F.broadcast(rows) if is_small else rows
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    is_small = size <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES)
+    return F.broadcast(rows) if is_small else rows, size
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The side of a join that `measured` gives: broadcast if small, else left to a shuffle."""
+    return measured(rows)[0]
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.snapshots import snapshot_days
-from marketlake.plans.cleaning.listings import daily_listings, is_credible, stream_listings
+from marketlake.plans.cleaning.listings import is_credible, listing_timelines, stream_listings
 from marketlake.sources.scratch import cached, new_folder
 from marketlake.streaming.runner import TableKeeper
 
@@ -35,7 +35,7 @@ class PriceCutKeeper(TableKeeper):
             first = min(snapshot_days(batch), default=date.max).isoformat()
             affected = [part for part in state.parts if part >= first]
             rows = state.read(affected).select(*batch.columns).union(batch) if affected else batch
-            state.replace_parts(_linked(daily_listings(rows)), F.col("needed_until"), affected)
+            state.replace_parts(_linked(listing_timelines(rows)), F.col("needed_until"), affected)
         redone = state.read(state.newest_parts).where(F.col("snapshot_date") >= first)
         outdated = [day for day in alerts.parts if day >= first]
         alerts.replace_parts(_alerts(redone), F.col("snapshot_date"), outdated)

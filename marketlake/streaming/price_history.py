@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.kinds import APARTMENTS
-from marketlake.plans.cleaning.listings import credibly_priced, daily_listings, stream_listings
+from marketlake.plans.cleaning.listings import credibly_priced, listing_timelines, stream_listings
 from marketlake.plans.daily.job import price_spec
 from marketlake.sources.history_table import HistoryTable
 from marketlake.sources.scratch import new_folder
@@ -24,7 +24,7 @@ class PriceHistoryKeeper(TableKeeper):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log, touched = self.log_arrivals(batch, batch_id)
         runs = [day for day in log.parts if touched and day >= touched[0]]
-        prices = credibly_priced(daily_listings(log.read(runs)))
+        prices = credibly_priced(listing_timelines(log.read(runs)))
         history = HistoryTable(self.spark, self.table("result").root, price_spec(APARTMENTS))
         history.redo(prices, [date.fromisoformat(day) for day in runs])
 
