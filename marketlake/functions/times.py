@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,15 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(F.unix_micros(instant)))
 
 
+def falls_on(instant: Column, days: Sequence[date]) -> Column:
+    """Whether a timestamp lies in one of the UTC days, with bounds that a scan can skip by."""
+    if not days:
+        return F.lit(False)
+    first = datetime.combine(min(days), time.min, UTC)
+    last = datetime.combine(max(days), time.max, UTC)
+    return instant.between(first, last) & utc_date(instant).isin(list(days))
+
+
 def day_array(days: Sequence[date]) -> Column:
     """A literal array of days, possibly empty."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -59,4 +59,5 @@ def impute_kitchens(apartments: DataFrame, output_dir: str) -> DataFrame:
 
 def learned_kitchen_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted kitchen areas for the apartments that lack one, and for the held-out ones."""
-    return impute_kitchens(read_listings(spark, data_dir, APARTMENTS), new_folder(spark, "kitchens"))
+    apartments = read_listings(spark, data_dir, APARTMENTS)
+    return impute_kitchens(apartments, new_folder(spark, "kitchens"))

@@ -76,6 +76,8 @@ def fill_micro_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_all_grids(pinned: DataFrame) -> DataFrame:
     size = F.col("cell_size")
-    return pinned.withColumn("cell_size", F.explode(F.lit(CELL_SIZES))).withColumns(
-        {"cell_x": grid_cell(F.col("longitude"), size), "cell_y": grid_cell(F.col("latitude"), size)}
+    return (
+        pinned.withColumn("cell_size", F.explode(F.lit(CELL_SIZES)))
+        .withColumn("cell_x", grid_cell(F.col("longitude"), size))
+        .withColumn("cell_y", grid_cell(F.col("latitude"), size))
     )

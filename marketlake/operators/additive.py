@@ -72,13 +72,15 @@ def _fit_iteratively(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     while True:
         pulled = state
         for groups, name in zip(levels, residuals, strict=True):
-            pulled = groups.attach(pulled, state.groupBy(*groups.keys).agg(mean_residual.alias(name)))
+            means = state.groupBy(*groups.keys).agg(mean_residual.alias(name))
+            pulled = groups.attach(pulled, means)
         pulled = materialize(pulled)
         squares = " + ".join(f"{name} * {name}" for name in residuals)
         progress, worst = pulled.selectExpr(f"sum(weight * ({squares}))", f"max({squares})").first()
         if worst <= _TOLERANCE**2:
             return pulled.select(*cells.columns, "fitted")
-        direction = sum(map(F.col, residuals)) + F.col("_direction") * (progress / previous_progress)
+        momentum = F.col("_direction") * (progress / previous_progress)
+        direction = sum(map(F.col, residuals)) + momentum
         (curvature,) = pulled.agg(F.sum(F.col("weight") * direction * direction)).first()
         fitted = F.col("fitted") + direction * (progress / curvature)
         state = pulled.select(*cells.columns, fitted.alias("fitted"), direction.alias("_direction"))

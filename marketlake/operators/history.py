@@ -79,7 +79,8 @@ def apply_runs_despite_damage(
 
     lines = _with_lines(damaged, spec)
     by_line = replace(spec, keys=(*spec.keys, "_line"))
-    sightings = snapshots.join(broadcast_if_small(lines.select(*by_line.keys)), [*spec.keys], "left")
+    line_keys = broadcast_if_small(lines.select(*by_line.keys))
+    sightings = snapshots.join(line_keys, list(spec.keys), "left")
     starts = sound.unionByName(lines, allowMissingColumns=True)
     end = F.min(F.when(F.isnull("_values"), F.col("_run"))).over(_by_run(by_line))
     turns = (

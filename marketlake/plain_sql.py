@@ -18,6 +18,11 @@ def plain_sql(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _statements()
+
+
 @cache
 def _statements() -> dict[str, str]:
     files = Path(__file__).parent.rglob("*.sql")

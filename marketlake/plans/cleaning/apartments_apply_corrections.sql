@@ -7,7 +7,7 @@ SELECT
     snapshot_date, slug,
     coalesce(taken.area, listing.square) AS square,
     coalesce(taken.price_usd, listing.price_usd) AS price_usd,
-    coalesce(taken.price_usd, listing.price_usd) / coalesce(taken.area, listing.square) AS sqm_price,
+    coalesce(taken.price_usd, listing.price_usd) / coalesce(area, listing.square) AS sqm_price,
     taken.confidence AS llm_confidence,
     listing.square AS square_original,
     listing.price_usd AS price_original,

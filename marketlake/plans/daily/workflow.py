@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import KINDS, ListingKind
-from marketlake.plans.daily.job import run_daily
+from marketlake.plans.daily.job import DailyTables, run_daily
 from marketlake.plans.enrichment.calls import ModelCaller
 from marketlake.session import side_by_side
 from marketlake.sources.catalog import create_database, qualified_name, register_table
@@ -39,17 +39,29 @@ def run_workflow(
 
     A failure of one kind is raised only after the other has finished.
     """
-    create_database(spark, database, f"{output_dir}/catalog")
 
     def run_kind(kind: ListingKind) -> None:
         sources = {"landing_dir": landing_dir, "caller": caller}
-        tables = run_daily(spark, kind, data_dir, output_dir, days, redo=redo, **sources)
-        for name, table in tables.by_name().items():
-            register_table(table, database, name)
+        run_daily(spark, kind, data_dir, output_dir, days, redo=redo, **sources)
+        register_tables(spark, output_dir, database, [kind])
 
     side_by_side(spark, run_kind, kinds)
 
 
+def register_tables(
+    spark: SparkSession,
+    output_dir: str,
+    database: str = DATABASE,
+    kinds: Sequence[ListingKind] = KINDS,
+) -> None:
+    """Point the catalog at the present version of each daily table that has been written."""
+    create_database(spark, database, f"{output_dir}/catalog")
+    for kind in kinds:
+        for name, table in DailyTables(spark, output_dir, kind).by_name().items():
+            if table.exists:
+                register_table(table, database, name)
+
+
 def describe_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Size and freshness of the six tables, as read through their catalog names."""
 

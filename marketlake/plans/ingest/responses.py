@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.strict_json import list_elements
-from marketlake.functions.times import utc_date
+from marketlake.functions.times import falls_on, utc_date
 from marketlake.sources.scratch import broadcast_if_small, materialize
 from marketlake.sources.tables import read_table, spread
 
@@ -18,9 +21,12 @@ HTTP_OK = 200
 _PAGE = ["kind", "snapshot_date", "page_id"]
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded responses, in enough partitions to parse them on all cores."""
-    return spread(read_table(spark, data_dir, "search_responses"), "fetch_id")
+def read_responses(
+    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The responses of the days, by default all, in enough partitions to keep all cores busy."""
+    responses = spread(read_table(spark, data_dir, "search_responses"), "fetch_id")
+    return responses if days is None else responses.where(falls_on(F.col("fetched_at"), days))
 
 
 def check_fetches(responses: DataFrame) -> DataFrame:

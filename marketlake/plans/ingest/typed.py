@@ -26,7 +26,8 @@ MEMBERS = {
     APARTMENTS.name: {
         **_LEADING,
         **dict.fromkeys(("square", "kitchen_square", "ceiling_height"), "double"),
-        **dict.fromkeys(("floor", "floors", "year", "toilet", "serie", "rooms", "condition"), "int"),
+        **dict.fromkeys(("floor", "floors", "year", "toilet"), "int"),
+        **dict.fromkeys(("serie", "rooms", "condition"), "int"),
         **dict.fromkeys(("district", "micro_district", "description", "updated_at"), "text"),
     },
     PLOTS.name: {

@@ -63,4 +63,5 @@ def _traits(apartments: DataFrame) -> DataFrame:
     traits = F.array(
         F.when(sized & F.isnotnull("pin"), by_pin), F.when(sized & F.isnotnull("digest"), by_text)
     )
-    return sightings.select("slug", F.explode_outer(F.array_compact(traits)).alias("trait")).distinct()
+    trait = F.explode_outer(F.array_compact(traits)).alias("trait")
+    return sightings.select("slug", trait).distinct()

@@ -20,7 +20,7 @@ WEEK_DAYS = 7
 
 
 def price_trend(apartments: DataFrame) -> DataFrame:
-    """Each micro-district's price per m²: by day, over the trailing week, and against a week ago."""
+    """Each micro-district's price per m²: by day, over the last week, and against a week ago."""
     by_day = Window.partitionBy("micro_district").orderBy(F.unix_date("snapshot_date"))
     week = by_day.rangeBetween(1 - WEEK_DAYS, 0)
     week_ago = by_day.rangeBetween(-WEEK_DAYS, -WEEK_DAYS)

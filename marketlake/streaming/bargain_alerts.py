@@ -10,7 +10,7 @@ from marketlake.functions.times import end_micros, start_micros
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.intervals import IntervalIndex
 from marketlake.operators.snapshots import snapshot_days
-from marketlake.plans.cleaning.listings import credibly_quoted, stream_listings
+from marketlake.plans.cleaning.listings import credibly_quoted, flatten
 from marketlake.sources.scratch import materialize, new_folder
 from marketlake.sources.tables import read_table
 from marketlake.streaming.runner import TableKeeper
@@ -24,9 +24,11 @@ class BargainKeeper(TableKeeper):
     Copies of a row share its day, so only that day's alerts are checked for an earlier copy.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, predictions: DataFrame):
-        super().__init__(spark, output_dir)
-        price = F.col("sqm_price")
+    inputs = (APARTMENTS.listings_table,)
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
+        super().__init__(spark, data_dir, output_dir)
+        predictions, price = read_table(spark, data_dir, "predicted_prices"), F.col("sqm_price")
         usable = predictions.where(F.isnotnull("slug") & (price > 0) & is_finite(price)).select(
             "slug", start_micros().alias("start"), end_micros().alias("end"), price.alias("value")
         )
@@ -34,7 +36,7 @@ class BargainKeeper(TableKeeper):
 
     def prepare(self, apartments: DataFrame) -> DataFrame:
         """Only rows with a slug and a credible price can be bargains."""
-        offers = credibly_quoted(apartments.where("slug IS NOT NULL"))
+        offers = credibly_quoted(flatten(apartments, APARTMENTS).where("slug IS NOT NULL"))
         return offers.select("snapshot_date", "row_id", "slug", "landed_at", "m2_price")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,6 +59,4 @@ class BargainKeeper(TableKeeper):
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows priced more than 20% below their prediction, after streaming in all apartments."""
-    predictions = read_table(spark, data_dir, "predicted_prices")
-    keeper = BargainKeeper(spark, new_folder(spark, "bargains"), predictions)
-    return keeper.catch_up(stream_listings(spark, data_dir, APARTMENTS))
+    return BargainKeeper(spark, data_dir, new_folder(spark, "bargains")).catch_up()

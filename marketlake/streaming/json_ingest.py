@@ -1,22 +1,18 @@
-"""Unpack raw responses into listing records as they arrive, setting failed fetches aside.
-
-The job needs no state. Records and quarantine are two partitions of one file sink, so each body
-is parsed once and Spark commits both, exactly once, with the batch.
-"""
+"""Unpack raw responses into listing records as they arrive, setting failed fetches aside."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from marketlake.functions import strict_json
 from marketlake.kinds import KINDS
 from marketlake.plans.ingest.responses import check_fetches, unpack_fetches
 from marketlake.plans.ingest.typed import usd_number
 from marketlake.sources.scratch import new_folder
-from marketlake.sources.tables import read_table, spread, stream_table
-from marketlake.streaming.runner import start_stream
+from marketlake.sources.tables import read_table, spread
+from marketlake.streaming.runner import StreamJob
 
 _ORIGIN = ("fetch_id", "position", "kind", "fetched_at")
 _MEMBERS = ", ".join(["slug variant", "prices variant", *(f"{k.area} double" for k in KINDS)])
@@ -25,48 +21,50 @@ _WRITTEN = """
     price_usd double, area double, problem string, text string, outcome string"""
 
 
-def start_ingest(
-    responses: DataFrame, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start or resume unpacking a stream of responses into `output_dir`."""
-    is_record, listing = F.isnull("problem"), F.col("listing")
-    area = F.coalesce(*[F.when(F.col("kind") == kind.name, listing[kind.area]) for kind in KINDS])
-    rows = (
-        unpack_fetches(check_fetches(responses))
-        .withColumn("listing", strict_json.parse(F.when(is_record, F.col("text")), _MEMBERS))
-        .select(
-            *_ORIGIN,
-            strict_json.as_string(listing["slug"]).alias("slug"),
-            usd_number(listing["prices"], "price").alias("price_usd"),
-            area.alias("area"),
-            "problem",
-            F.when(~is_record, F.col("text")).alias("text"),
-            F.when(is_record, "record").otherwise("quarantine").alias("outcome"),
+class JsonIngest(StreamJob):
+    """Appends records and quarantined fetches to two partitions of one file sink.
+
+    The job needs no state. Each body is parsed once, and Spark commits both outcomes, exactly
+    once, with the batch.
+    """
+
+    inputs = ("search_responses",)
+
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        files = read_table(self.spark, self.data_dir, *self.inputs)
+        is_record, listing = F.isnull("problem"), F.col("listing")
+        areas = [F.when(F.col("kind") == kind.name, listing[kind.area]) for kind in KINDS]
+        return (
+            unpack_fetches(check_fetches(spread(responses, "fetch_id", files)))
+            .withColumn("listing", strict_json.parse(F.when(is_record, F.col("text")), _MEMBERS))
+            .select(
+                *_ORIGIN,
+                strict_json.as_string(listing["slug"]).alias("slug"),
+                usd_number(listing["prices"], "price").alias("price_usd"),
+                F.coalesce(*areas).alias("area"),
+                "problem",
+                F.when(~is_record, F.col("text")).alias("text"),
+                F.when(is_record, "record").otherwise("quarantine").alias("outcome"),
+            )
         )
-    )
-    writer = rows.writeStream.format("parquet").partitionBy("outcome")
-    return start_stream(writer.option("path", f"{output_dir}/rows"), output_dir, interval)
 
+    def writer(self, prepared: DataFrame) -> DataStreamWriter:
+        files = prepared.writeStream.format("parquet").partitionBy("outcome")
+        return files.option("path", f"{self.output_dir}/rows")
 
-def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row for each listing in each good fetch."""
-    return _read(spark, output_dir, "record").select(*_ORIGIN, "slug", "price_usd", "area")
+    def read(self) -> DataFrame:
+        """One row for each listing in each good fetch."""
+        return self._written("record").select(*_ORIGIN, "slug", "price_usd", "area")
 
+    def read_quarantine(self) -> DataFrame:
+        """The failed fetches and the elements that are no listings, with `problem` and `text`."""
+        return self._written("quarantine").select(*_ORIGIN, "problem", "text")
 
-def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The failed fetches and the elements that are no listings, with `problem` and `text`."""
-    return _read(spark, output_dir, "quarantine").select(*_ORIGIN, "problem", "text")
+    def _written(self, outcome: str) -> DataFrame:
+        rows = self.spark.read.schema(_WRITTEN).parquet(f"{self.output_dir}/rows")
+        return rows.where(F.col("outcome") == outcome)
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing records after streaming in all recorded responses."""
-    output_dir = new_folder(spark, "json-stream")
-    arriving = stream_table(spark, data_dir, "search_responses")
-    responses = spread(arriving, "fetch_id", read_table(spark, data_dir, "search_responses"))
-    start_ingest(responses, output_dir).awaitTermination()
-    return read_records(spark, output_dir)
-
-
-def _read(spark: SparkSession, output_dir: str, outcome: str) -> DataFrame:
-    rows = spark.read.schema(_WRITTEN).parquet(f"{output_dir}/rows")
-    return rows.where(F.col("outcome") == outcome)
+    return JsonIngest(spark, data_dir, new_folder(spark, "json-stream")).catch_up()

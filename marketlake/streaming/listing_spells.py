@@ -11,7 +11,6 @@ from marketlake.functions.numbers import holds
 from marketlake.kinds import PLOTS
 from marketlake.operators.snapshots import snapshot_days
 from marketlake.sources.scratch import cached, new_folder
-from marketlake.sources.tables import stream_table
 from marketlake.streaming.runner import TableKeeper
 
 # Sightings this many days apart still belong to one spell, which bridges a single missed day.
@@ -24,6 +23,8 @@ class SpellKeeper(TableKeeper):
     A batch reopens only the spells that end late enough to be extended, joined or ended by it.
     """
 
+    inputs = (PLOTS.listings_table,)
+
     def prepare(self, listings: DataFrame) -> DataFrame:
         """Rows without a slug stay, because any row shows that its day has come."""
         return listings.select("slug", "snapshot_date")
@@ -51,8 +52,7 @@ class SpellKeeper(TableKeeper):
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of all plots after streaming in their rows."""
-    keeper = SpellKeeper(spark, new_folder(spark, "spells"))
-    return keeper.catch_up(stream_table(spark, data_dir, PLOTS.listings_table))
+    return SpellKeeper(spark, data_dir, new_folder(spark, "spells")).catch_up()
 
 
 def _spells(sightings: DataFrame, latest_day: date | None) -> DataFrame:

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS
-from marketlake.plans.cleaning.listings import credibly_priced, daily_listings, stream_listings
+from marketlake.plans.cleaning.listings import credibly_priced, daily_listings, flatten
 from marketlake.sources.scratch import new_folder
 from marketlake.streaming.runner import TableKeeper
 
 
 class MarketTotalsKeeper(TableKeeper):
-    """Totals the days in a batch afresh, so that a withdrawn row leaves no rounding error behind."""
+    """Totals the days in a batch afresh, so that a withdrawn row leaves no rounding error."""
+
+    inputs = (APARTMENTS.listings_table,)
 
     def prepare(self, apartments: DataFrame) -> DataFrame:
         """Invalid rows stay, because they withdraw the rows that they supersede."""
-        return apartments.where("slug IS NOT NULL").select(
+        return flatten(apartments.where("slug IS NOT NULL"), APARTMENTS).select(
             "snapshot_date", "slug", "row_id", "micro_district", "price_usd", "square"
         )
 
@@ -37,5 +39,4 @@ class MarketTotalsKeeper(TableKeeper):
 
 def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily apartment totals of each micro-district after streaming in all rows."""
-    keeper = MarketTotalsKeeper(spark, new_folder(spark, "market-totals"))
-    return keeper.catch_up(stream_listings(spark, data_dir, APARTMENTS))
+    return MarketTotalsKeeper(spark, data_dir, new_folder(spark, "market-totals")).catch_up()

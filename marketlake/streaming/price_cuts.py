@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.snapshots import snapshot_days
-from marketlake.plans.cleaning.listings import is_credible, listing_timelines, stream_listings
+from marketlake.plans.cleaning.listings import flatten, is_credible, listing_timelines
 from marketlake.sources.scratch import cached, new_folder
 from marketlake.streaming.runner import TableKeeper
 
@@ -24,10 +24,13 @@ class PriceCutKeeper(TableKeeper):
     on hold all that is needed to redo the alerts from that day, however old the previous price is.
     """
 
+    inputs = (APARTMENTS.listings_table,)
+
     def prepare(self, apartments: DataFrame) -> DataFrame:
         """A price that is not credible becomes null; its row can still supersede another."""
         price = F.when(is_credible(F.col("m2_price")), F.col("m2_price")).alias("price")
-        return apartments.where("slug IS NOT NULL").select("snapshot_date", "slug", "row_id", price)
+        flat = flatten(apartments.where("slug IS NOT NULL"), APARTMENTS)
+        return flat.select("snapshot_date", "slug", "row_id", price)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state, alerts = self.table("observations"), self.table("result")
@@ -43,8 +46,7 @@ class PriceCutKeeper(TableKeeper):
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price cuts of at least 5% after streaming in all apartment rows."""
-    keeper = PriceCutKeeper(spark, new_folder(spark, "price-cuts"))
-    return keeper.catch_up(stream_listings(spark, data_dir, APARTMENTS))
+    return PriceCutKeeper(spark, data_dir, new_folder(spark, "price-cuts")).catch_up()
 
 
 def _linked(rows: DataFrame) -> DataFrame:

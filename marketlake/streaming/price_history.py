@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.kinds import APARTMENTS
-from marketlake.plans.cleaning.listings import credibly_priced, listing_timelines, stream_listings
+from marketlake.plans.cleaning.listings import credibly_priced, flatten, listing_timelines
 from marketlake.plans.daily.job import price_spec
 from marketlake.sources.history_table import HistoryTable
 from marketlake.sources.scratch import new_folder
@@ -17,9 +17,12 @@ from marketlake.streaming.runner import TableKeeper
 class PriceHistoryKeeper(TableKeeper):
     """Winds the history back to the earliest day in a batch, and redoes the runs from there."""
 
+    inputs = (APARTMENTS.listings_table,)
+
     def prepare(self, apartments: DataFrame) -> DataFrame:
         """Rows without a slug stay, because any row makes its day a run."""
-        return apartments.select("snapshot_date", "slug", "row_id", "price_usd", "square")
+        flat = flatten(apartments, APARTMENTS)
+        return flat.select("snapshot_date", "slug", "row_id", "price_usd", "square")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log, touched = self.log_arrivals(batch, batch_id)
@@ -31,5 +34,4 @@ class PriceHistoryKeeper(TableKeeper):
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apartment price history after streaming in all snapshot rows."""
-    keeper = PriceHistoryKeeper(spark, new_folder(spark, "price-history"))
-    return keeper.catch_up(stream_listings(spark, data_dir, APARTMENTS))
+    return PriceHistoryKeeper(spark, data_dir, new_folder(spark, "price-history")).catch_up()

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import MICROS_PER_HOUR
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.anomalies import is_outside
-from marketlake.plans.cleaning.listings import stream_listings
+from marketlake.plans.cleaning.listings import flatten
 from marketlake.sources.scratch import new_folder
-from marketlake.sources.tables import stream_table
 from marketlake.streaming.runner import TableKeeper
 
 MAX_HOURS_APART = 24
@@ -23,10 +22,13 @@ class ReplyMatchKeeper(TableKeeper):
     Both sides of a match share their day, so the days in a batch are simply matched afresh.
     """
 
+    inputs = (APARTMENTS.listings_table, "model_replies")
+
     def prepare(self, apartments: DataFrame, replies: DataFrame) -> DataFrame:
         """One stream of suspects, which have a `row_id`, and replies, which have a `reply_id`."""
         suspects = (
-            apartments.where("slug IS NOT NULL AND m2_price > 0")
+            flatten(apartments, APARTMENTS)
+            .where("slug IS NOT NULL AND m2_price > 0")
             .where(is_outside("m2_price", APARTMENTS.plausible_prices))
             .select("snapshot_date", "slug", "row_id", "m2_price", "landed_at")
         )
@@ -52,6 +54,4 @@ class ReplyMatchKeeper(TableKeeper):
 
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every suspect apartment row with its timely replies, after streaming in both tables."""
-    keeper = ReplyMatchKeeper(spark, new_folder(spark, "reply-matches"))
-    replies = stream_table(spark, data_dir, "model_replies")
-    return keeper.catch_up(stream_listings(spark, data_dir, APARTMENTS), replies)
+    return ReplyMatchKeeper(spark, data_dir, new_folder(spark, "reply-matches")).catch_up()

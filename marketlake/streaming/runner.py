@@ -8,49 +8,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlake.sources.tables import empty_frame
+from marketlake.sources.tables import read_table, stream_table
 from marketlake.sources.versioned import VersionedTable
 
 
-def start_stream(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Start from the checkpoint in `output_dir`. Without an `interval`, stop once caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+class StreamJob(ABC):
+    """A job that streams files from `data_dir` and keeps all it writes in `output_dir`."""
 
+    inputs: tuple[str, ...]
 
-class TableKeeper(ABC):
-    """A streaming job that keeps the table `result`, and any state it needs, in one folder.
-
-    Spark's checkpoint hands every batch over at least once, and `apply` is written so that a
-    second time changes no row. Together they neither lose nor double anything after a stop.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
         self.spark = spark
+        self.data_dir = data_dir
         self.output_dir = output_dir
 
     @abstractmethod
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Reduce the input, row by row, to what the job needs."""
+    def prepare(self, *tables: DataFrame) -> DataFrame:
+        """Reduce the rows of the `inputs`, one by one, to what the job needs."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of prepared rows."""
+    def writer(self, prepared: DataFrame) -> DataStreamWriter:
+        """Where the prepared rows go."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as it stands."""
-        return self.table("result").read()
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the job, with a batch every `interval` or else until it has caught up."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
-        return start_stream(writer, self.output_dir, interval)
+        streams = [
+            stream_table(self.spark, self.data_dir, name, files_per_batch) for name in self.inputs
+        ]
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.writer(self.prepare(*streams))
+            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+        """Take in all that has arrived so far, and return the result."""
+        self.start(files_per_batch=files_per_batch).awaitTermination()
+        return self.read()
+
+
+class TableKeeper(StreamJob):
+    """A job that keeps the table `result`, and any state it needs, up to date batch by batch.
+
+    Spark's checkpoint hands every batch over at least once, and `apply` is written so that a
+    second time changes no row. Together they neither lose nor double anything after a stop.
+    """
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch of prepared rows."""
+
+    def writer(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream.foreachBatch(self.apply)
+
+    def read(self) -> DataFrame:
+        return self.table("result").read()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Take in all that has arrived so far, which may be nothing, and return the result."""
-        self.start(*streams).awaitTermination()
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+        """Where no file has arrived yet, an empty batch creates the tables."""
+        self.start(files_per_batch=files_per_batch).awaitTermination()
         if not self.table("result").exists:
-            self.apply(empty_frame(self.spark, self.prepare(*streams).schema), -1)
+            tables = [read_table(self.spark, self.data_dir, name) for name in self.inputs]
+            self.apply(self.prepare(*tables).limit(0), -1)
         return self.read()
 
     def table(self, name: str) -> VersionedTable:
