@@ -8,13 +8,15 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone far from UTC, so that any use of local time shows."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -29,11 +31,6 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
@@ -44,14 +41,25 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """Run a test on the sample market and on the odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small tables take the paths meant for oversized groups."""
-    for setting in DEFAULT_LIMITS:
-        spark.conf.set(setting, "3")
+    """Settings under which small tables are treated like huge ones with oversized groups."""
+    settings = {
+        **dict.fromkeys(DEFAULT_LIMITS, "3"),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    for setting in DEFAULT_LIMITS:
-        spark.conf.unset(setting)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["default limits", "tight limits"])

@@ -26,7 +26,8 @@ PINS = (
 )
 TEXTS = (
     *(None, "", " \xa0\n", "For sale.", "For sale.", "Sunny flat. " * 10, "Ж" * 3_050 + " 7 ha"),
-    *("По документам 1,5 ГА, по факту 170 соток", "600м2 or 6\xa0Ares", "1.2.3 ha, 4 hares, 5 м2 га"),
+    *("По документам 1,5 ГА, по факту 170 соток", "600м2 or 6\xa0Ares"),
+    "1.2.3 ha, 4 hares, 5 м2 га",
 )
 REPLIES = (
     '{{"{area}": 50, "actual_price_usd": 60000.5, "confidence": "high"}}',
@@ -100,11 +101,12 @@ def _plot_fields(random: Random) -> dict:
     if random.random() < 0.75:
         unit_price = int(random.lognormvariate(8.6, 0.5))
     documents = ([6], [6], [6], [6, 1, 6], [7], [7], [7], [6, 7], [6, None], [1], [], None)
+    price = int((unit_price or 9) * (area or 9))
     return {
         **_shared_fields(random),
         "land_square": area,
         "are_price": unit_price,
-        "price": random.choice((int((unit_price or 9) * (area or 9)),) * 7 + (None, None, 0, 2**33)),
+        "price": random.choice((price,) * 7 + (None, None, 0, 2**33)),
         "document": random.choice(documents),
         "land_location": random.choice((None, "town", "village")),
     }
@@ -173,7 +175,8 @@ def _responses(random: Random) -> Iterator[dict]:
             body = random.choice((*damaged, f"\n {body} ", '{"list": null}', '{"list": {}}', "7"))
         kind, on = random.choice(("apartments", "plots")), random.choice(DAYS[:4])
         status = 503 if (kind, on) == ("plots", 1) else random.choice((200,) * 9 + (None,))
-        yield response(fetch_id, on, body, kind, random.randrange(9), status, random.choice((0, 23.9)))
+        page, hours = random.randrange(9), random.choice((0, 23.9))
+        yield response(fetch_id, on, body, kind, page, status, hours)
 
 
 def _versions(random: Random, last_day: int = -1) -> list[dict]:
