@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.groups import Groups
 from marketlake.session import MAX_DIRECT_LEVELS, size_limit
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, write_out
 
 # The iterative solver stops once no level's mean residual is larger than about this.
 _TOLERANCE = 1e-11
@@ -74,7 +74,7 @@ def _fit_iteratively(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
         for groups, name in zip(levels, residuals, strict=True):
             means = state.groupBy(*groups.keys).agg(mean_residual.alias(name))
             pulled = groups.attach(pulled, means)
-        pulled = materialize(pulled)
+        pulled = write_out(pulled)
         squares = " + ".join(f"{name} * {name}" for name in residuals)
         progress, worst = pulled.selectExpr(f"sum(weight * ({squares}))", f"max({squares})").first()
         if worst <= _TOLERANCE**2:

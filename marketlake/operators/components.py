@@ -1,24 +1,39 @@
 """Connected components by repeated contraction.
 
-In each iteration every node joins the first of its neighbours, itself included, in a fresh
-pseudo-random order. The graph shrinks by a constant share each time and finished components drop
-out, so even a long chain takes a logarithmic number of iterations (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). No node's neighbours are ever collected.
+In each iteration, nodes are put in a fresh pseudo-random order, and each joins the first node
+that it is known to be connected to. The graph shrinks by a constant share each time and finished
+components drop out, so even a long chain takes a logarithmic number of iterations (Bögeholz, Brand
+and Todor, "In-database connected component analysis", 2020).
+
+Before the shuffle, each task connects the edges that it happens to hold. So a node with very many
+neighbours shrinks to one node per task at once, and its neighbours are never collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.sources.scratch import materialize
+from marketlake.session import send_with_tasks
+from marketlake.sources.scratch import write_out
+
+send_with_tasks(__name__)
+
+# A task connects this many Arrow batches at a time, which by default are half a million edges.
+_BATCHES_AT_ONCE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the edges `a` to `b`: its component's `smallest` node and its `size`."""
-    edges = materialize(edges)
+    edges = write_out(edges.hint("rebalance"))
     contractions = [_choose_leaders(edges, 0)]
-    while not (edges := _contract(edges, contractions[-1])).isEmpty():
+    while not (edges := _between_leaders(edges, contractions[-1])).isEmpty():
         contractions.append(_choose_leaders(edges, len(contractions)))
 
     labels = contractions.pop()
@@ -27,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("later", "leader").alias("leader")
         )
     if contractions:
-        labels = materialize(labels)
+        labels = write_out(labels)
     components = labels.groupBy("leader").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
@@ -35,22 +50,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, iteration: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        # The first iteration keeps the natural order, in which a star around its smallest node
-        # collapses at once.
-        lot = F.xxhash64(node, F.lit(iteration)) if iteration else F.lit(0)
-        return F.struct(lot.alias("lot"), F.col(node).alias("node"))
-
-    first = F.least(ranked("a"), ranked("b")).alias("first")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
-    return materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")))
+    drawn = edges.selectExpr("*", *[f"xxhash64({end}, {iteration}) AS lot_{end}" for end in "ab"])
+    schema = drawn.selectExpr("a AS node", "lot_a AS lot", "a AS leader").schema.toNullable()
+    candidates = drawn.mapInArrow(_local_leaders, schema)
+    first = F.expr("min(struct(lot, leader)).leader AS leader")
+    return write_out(candidates.groupBy("node").agg(first))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return materialize(
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    return write_out(
         edges.join(leaders.toDF("a", "leader_a"), "a")
         .join(leaders.toDF("b", "leader_b"), "b")
         .where("leader_a != leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node, with the one of lowest lot that the edges at hand connect it to."""
+    for portion in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(portion)
+        ends = [pa.table({"lot": edges[f"lot_{end}"], "node": edges[end]}) for end in "ab"]
+        nodes = pa.concat_tables(ends).group_by(["lot", "node"]).aggregate([]).sort_by("lot")
+        a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in "ab")
+        leaders = nodes.take(_lowest_connected(a, b, nodes.num_rows))
+        found = {"node": nodes["node"], "lot": leaders["lot"], "leader": leaders["node"]}
+        yield from pa.table(found).to_batches()
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """A union-find over the numbers below `nodes`, done for all edges at once."""
+    lowest = np.arange(nodes)
+    while (a != b).any():
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        a, b = lowest[a], lowest[b]
+    return lowest

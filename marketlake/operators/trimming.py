@@ -25,7 +25,7 @@ from marketlake.operators.anomalies import (
 from marketlake.operators.groups import Groups, split_by_size
 from marketlake.operators.quantiles import histogram
 from marketlake.session import MAX_GROUP_ROWS, send_with_tasks, size_limit
-from marketlake.sources.scratch import broadcast_if_small, materialize
+from marketlake.sources.scratch import broadcast_if_small, materialize, write_out
 
 send_with_tasks(__name__)
 
@@ -48,7 +48,7 @@ def _trim_on_cluster(
     cells: DataFrame, groups: Groups, value: str, rule: MedianRule
 ) -> Iterator[DataFrame]:
     for iteration in count(1):
-        judged = materialize(
+        judged = write_out(
             groups.attach(cells, exact_baselines(cells, groups, value)).select(
                 *cells.columns, rule.is_exceeded_by(value).alias("_removed")
             )

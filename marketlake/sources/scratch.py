@@ -42,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, so that Spark learns the true size of the rows.
+
+    Loops need this. A checkpoint keeps the estimated size, which every join multiplies, until
+    after a dozen iterations the planner does nothing but multiply numbers of millions of digits.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute one side of a join and its size in bytes, and mark it for broadcast if it is small.
 

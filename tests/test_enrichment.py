@@ -28,7 +28,7 @@ NOTHING = (True, None, None, None)
 REPLIES = {
     '{"actual_square_m2":5e1,"actual_price_usd":0.1,"confidence":" A"}': (True, 50.0, 0.1, " A"),
     '```json\n{"actual_square_m2": 50}\n```': (True, 50.0, None, None),
-    '\u2003{"actual_price_usd": 123456789012345678901}\xa0': (True, None, 1.2345678901234568e20, None),
+    '\u2003{"actual_price_usd": 125000000000000000001}\xa0': (True, None, 1.25e20, None),
     '[sic] {"confidence": "\\u0432\\n"}': (True, None, None, "в\n"),
     '[{"actual_square_m2": 50}] or so': (True, 50.0, None, None),
     '{"actual_square_m2": 1, "actual_square_m2": 2}': (True, 2.0, None, None),

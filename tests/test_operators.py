@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import NEVER
 from marketlake.operators.anomalies import flag_anomalies
+from marketlake.operators.components import connected_components
 from marketlake.operators.groups import Groups
 from marketlake.operators.intervals import IntervalIndex
 from marketlake.operators.quantiles import lower_median
@@ -75,6 +76,14 @@ def test_interval_lookup_takes_the_latest_start_then_the_highest_value(spark, an
     assert_same_rows(IntervalIndex(stored, "key").lookup(asked, "instant"), expected)
 
 
+def test_components_of_a_chain_and_a_star_scattered_over_tasks(spark, tight_limits):
+    chain = [(n, n + 1) for n in range(999)]
+    star = [(n, 2_999) for n in range(2_000, 2_999)]
+    edges = spark.createDataFrame([*chain, *star, *star, (5_000, 5_000)], "a long, b long")
+    expected = [(first + n, first, 1_000) for first in (0, 2_000) for n in range(1_000)]
+    assert_same_rows(connected_components(edges), [*expected, (5_000, 5_000, 1)])
+
+
 def test_the_group_rule_needs_eight_rows_a_spread_and_a_key(spark):
     spread = [990.0, 995.0, 1_000.0, 1_005.0, 1_010.0, 200.0]
     groups = {
