@@ -17,6 +17,8 @@ from marketlake.plans.enrichment.calls import PARALLEL_CALLS, ModelCaller
 from marketlake.plans.enrichment.requests import CALL_BUDGET
 from marketlake.plans.history.previews import preview
 from marketlake.plans.history.stored import listing_lookup
+from marketlake.plans.ingest.landing import land_snapshots
+from marketlake.plans.ingest.responses import read_snapshot_files
 from marketlake.plans.market.bargains import published_offers, rank_by_ratio
 from marketlake.registry import all_jobs
 from marketlake.session import build_session
@@ -35,7 +37,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marketlake").setLevel(logging.INFO)
-    result = options.command(spark or build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    result = options.command(spark or build_session(options.master, settings), options)
     if result is not None and options.save:
         result.write.parquet(options.save)
     elif result is not None:
@@ -60,6 +63,18 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start the price histories from the stored ones in the input, before the first daily run."""
+    for kind in KINDS:
+        stored = read_table(spark, options.data, kind.stored_prices_table)
+        DailyTables(spark, options.tables, kind).prices.load(stored)
+
+
+def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Land an archive of JSON files that are named like apartments-22022025.json."""
+    return land_snapshots(read_snapshot_files(spark, options.archive), f"{options.tables}/landing")
+
+
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take days into one of the tables that are kept beside the daily ones."""
     UPDATES[options.table](spark, options.data, f"{options.tables}/{options.table}", options.day)
@@ -115,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="name", required=True)
     commands.add_parser("list", help="Name the jobs that `run` takes.")
 
@@ -131,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--model", metavar="MODULE:FUNCTION", help="a text model to ask")
     daily.add_argument("--budget", type=int, default=CALL_BUDGET, help="calls per kind and day")
     daily.add_argument("--parallel-calls", type=int, default=PARALLEL_CALLS, help="for each kind")
+    add(_adopt, data, tables)
+    add(_land, tables, result).add_argument("archive")
     add(_update, data, tables, days).add_argument("table", choices=UPDATES)
     stream = add(_stream, data, tables)
     stream.add_argument("job", choices=STREAMS)

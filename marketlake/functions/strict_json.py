@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,6 +19,14 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _JSON_WHITE_SPACE = " \t\r\n"
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of two members with one name count inside a variant, as it does outside.
+
+    Spark has only a session setting for this. Without it, such a repeat spoils the rest of its row.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column | str, schema: str) -> Column:
     """Read the members named in the schema. One of the wrong type is null and spoils no other."""
     return F.from_json(text, schema, STRICT_OPTIONS)
@@ -40,7 +48,7 @@ def as_string(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A variant that is a JSON number, as a double; null for any other type."""
     # Going by the JSON text keeps `true` and `"1"` from becoming 1.
-    return F.to_json(value).try_cast("double")
+    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
 
 
 def as_integers(value: Column) -> Column:

@@ -50,12 +50,9 @@ def day_array(days: Sequence[date]) -> Column:
     return F.expr(f"CAST(array({listed}) AS array<date>)")
 
 
-def run_number(day: Column | str, days: Sequence[date]) -> Column:
+def run_number(day: Column, days: Sequence[date]) -> Column:
     """A day's place, from 0, in the ascending list of run days; null if it is none of them."""
-    first = min(days, default=date.max)
-    places = {(run - first).days: place for place, run in enumerate(days)}
-    by_offset = ", ".join(str(places.get(n, "NULL")) for n in range(max(places, default=-1) + 1))
-    return F.get(F.expr(f"CAST(array({by_offset}) AS array<int>)"), F.datediff(day, F.lit(first)))
+    return F.nullifzero(F.array_position(day_array(days), day)).cast("int") - 1
 
 
 def next_run_day(day: Column, days: Sequence[date]) -> Column:

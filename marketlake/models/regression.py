@@ -59,12 +59,14 @@ class LogLinearModel:
     def fit(self, rows: DataFrame, target: str) -> PipelineModel:
         """Learn from the rows, in three passes. The result adds `prediction` to raw columns.
 
-        Without any row, it predicts the geometric middle of the bounds.
+        If the target never varies, it predicts that; without any row, the middle of the bounds.
         """
         low, high = self.bounds
-        count, spread = rows.agg(F.count("*"), F.stddev_pop(F.ln(target))).collect()[0]
-        if not count:
-            return PipelineModel([_adding(f"double({math.sqrt(low * high)}) AS prediction")])
+        summary = rows.agg(F.count("*"), F.avg(target), F.stddev_pop(F.ln(target)))
+        count, mean, spread = summary.first()
+        if not spread:
+            constant = mean or math.sqrt(low * high)
+            return PipelineModel([_adding(f"double({constant}) AS prediction")])
 
         numbers = {f"_number_{place}": sql for place, sql in enumerate(self.numbers)}
         facts = [*self.categories, *(f"isnull({sql})" for sql in self.numbers)]
@@ -74,7 +76,9 @@ class LogLinearModel:
             *(f"coalesce(double({sql}), 0) AS {name}" for name, sql in numbers.items()),
         )
         prepared = prepare.transform(rows).withColumn("_label", F.ln(target))
-        encode = CountVectorizer(inputCol="_tokens", outputCol="_categories").fit(prepared)
+        # A value that every row has says nothing, and would make the equations singular.
+        encoder = CountVectorizer(inputCol="_tokens", outputCol="_categories", maxDF=count - 0.5)
+        encode = encoder.fit(prepared)
         assemble = VectorAssembler(inputCols=["_categories", *numbers], outputCol="_features")
         # Spark scales the penalty by the number of rows and by the spread of the label.
         regress = LinearRegression(

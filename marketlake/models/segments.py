@@ -34,7 +34,8 @@ def segment_market(apartments: DataFrame, centres_dir: str, segments: int = SEGM
         steps = [
             VectorAssembler(inputCols=["log_area", "log_price", "year"], outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02, seed=1),
+            # The other solver fails on a market with fewer distinct apartments than segments.
+            KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=0.02, seed=1),
         ]
         segmented = Pipeline(stages=steps).fit(logs).transform(logs)
     centres = segmented.groupBy("segment").agg(

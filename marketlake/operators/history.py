@@ -107,7 +107,7 @@ def _timelines(
 ) -> DataFrame:
     """The `_values` of each key in each `_run` that has it. Run -1 keeps the rest in `_stored`."""
     values = F.struct(*spec.fields).alias("_values")
-    run = run_number("snapshot_date", days).alias("_run")
+    run = run_number(F.col("snapshot_date"), days).alias("_run")
     rows = on_days(snapshots, days).select(*spec.keys, run, values)
     if current is not None:
         stored = F.struct(*current.drop(*spec.keys, *spec.fields).columns).alias("_stored")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import strict_json
-from marketlake.functions.text import trim_white_space
+from marketlake.functions.text import WHITE_SPACE, trim_white_space
 from marketlake.kinds import KINDS, ListingKind
 from marketlake.operators.ranking import latest_rows
 from marketlake.sources.tables import read_table
@@ -14,6 +14,7 @@ from marketlake.sources.tables import read_table
 PRICE_MEMBER = "actual_price_usd"
 
 _FIRST_TO_LAST_BRACE = r"(?s)^[^{]*+(\{.*\})"
+_ARRAY_OR_STRING = rf'^[{WHITE_SPACE}]*+[\["]'
 
 
 def area_member(kind: ListingKind) -> str:
@@ -28,6 +29,7 @@ def parse_replies(replies: DataFrame, kind: ListingKind | None = None) -> DataFr
     gave them as numbers above 0, and `confidence` is null unless it gave a string. The corrections
     of one given `kind` come partitioned like its listings, so joining them needs no shuffle.
     """
+    strict_json.allow_repeated_members(replies.sparkSession)
     if kind is None:
         last = latest_rows(replies, ["slug", "snapshot_date", "kind"], ["reply_id"])
     else:
@@ -38,12 +40,11 @@ def parse_replies(replies: DataFrame, kind: ListingKind | None = None) -> DataFr
     schema = ", ".join(f"{member} variant" for member in members)
     reply, braces, answer = F.col("reply"), F.col("braces"), F.col("answer")
     # Prose or a code fence may surround the object, but a JSON array or string may not.
-    is_nested = F.left(reply, F.lit(1)).isin("[", '"') & strict_json.is_json(reply)
-    usable = F.when(~is_nested & strict_json.is_json(braces), braces)
+    is_nested = reply.rlike(_ARRAY_OR_STRING) & strict_json.is_json(trim_white_space(reply))
+    usable = F.when((braces != "") & ~is_nested & strict_json.is_json(braces), braces)
     area = F.coalesce(*[F.when(F.col("kind") == k.name, answer[area_member(k)]) for k in KINDS])
     return (
-        last.withColumn("reply", trim_white_space(reply))
-        .withColumn("braces", F.regexp_extract(reply, _FIRST_TO_LAST_BRACE, 1))
+        last.withColumn("braces", F.regexp_extract(reply, _FIRST_TO_LAST_BRACE, 1))
         .withColumn("answer", strict_json.parse(usable, schema))
         .select(
             "kind",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
@@ -14,9 +15,12 @@ from marketlake.kinds import PLOTS, ListingKind
 from marketlake.operators.snapshots import day_rows, snapshot_days
 from marketlake.plans.daily.job import DailyTables, run_daily
 from marketlake.sources.history_table import HistoryTable
+from marketlake.sources.reports import row_counts
 from marketlake.sources.scratch import new_folder
 from marketlake.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 class DrillStopError(RuntimeError):
     """The failure that the drill raises inside the job."""
@@ -27,8 +31,9 @@ def recovery_drill(
 ) -> DailyTables:
     """Run the days, failing the last one between its price history and its summary history.
 
-    The job is then restarted with no knowledge but what is stored, and finally asked for the last
-    day once more. The tables should end as after one undisturbed pass.
+    Every table is read as the stop left it. The job is then restarted with no knowledge but what
+    is stored, and finally asked for the last day once more. The tables should end as after one
+    undisturbed pass.
     """
 
     def stop_after_prices(table_name: str) -> None:
@@ -38,6 +43,9 @@ def recovery_drill(
     run_daily(spark, kind, data_dir, output_dir, days[:-1])
     with suppress(DrillStopError):
         run_daily(spark, kind, data_dir, output_dir, days[-1:], after_write=stop_after_prices)
+    stopped = DailyTables(spark, output_dir, kind).by_name()
+    sizes = row_counts(**{name: table.read() for name, table in stopped.items()})
+    logger.info("Rows that can be read at the stop: %s", sizes)
     run_daily(spark, kind, data_dir, output_dir)
     return run_daily(spark, kind, data_dir, output_dir, days[-1:])
 

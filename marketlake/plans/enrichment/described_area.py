@@ -10,6 +10,7 @@ from marketlake.kinds import PLOTS
 from marketlake.plans.cleaning.corrections import correct
 from marketlake.plans.cleaning.listings import daily_listings, read_listings
 from marketlake.plans.cleaning.publishing import is_publishable
+from marketlake.sources.tables import spread
 
 
 def described_areas(plots: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def corrections_from_text(plots: DataFrame) -> DataFrame:
 
 def extract_described_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area in each plot row's text, beside the area in its fields."""
-    return described_areas(read_listings(spark, data_dir, PLOTS))
+    return described_areas(spread(read_listings(spark, data_dir, PLOTS), "row_id"))
 
 
 def plots_corrected_by_text(spark: SparkSession, data_dir: str) -> DataFrame:

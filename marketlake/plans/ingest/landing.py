@@ -1,7 +1,7 @@
 """Land the source's responses as one dated raw JSON snapshot for each kind and day.
 
 A snapshot is a folder of JSON Lines named like `apartments-22022025`. Each line holds one element
-as the source sent it, with the `fetch_id` and `position` that give its place in the snapshot.
+with all its members, and the `fetch_id` and `position` that give its place in the snapshot.
 """
 
 from __future__ import annotations
@@ -75,6 +75,7 @@ def read_landed(
         if name.startswith(f"{kind.name}-")
         and datetime.strptime(name, f"{kind.name}-%d%m%Y").date() >= since
     ]
+    strict_json.allow_repeated_members(spark)
     reader = spark.read.schema(_LINE_SCHEMA.format(members=listing_schema(kind)))
     lines = reader.options(**strict_json.STRICT_OPTIONS).json(table.folders(names))
     return lines.where("listing IS NOT NULL").select(*typed_columns(kind))

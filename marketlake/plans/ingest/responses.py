@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.strict_json import list_elements
-from marketlake.functions.times import falls_on, utc_date
+from marketlake.functions.strict_json import allow_repeated_members, list_elements
+from marketlake.functions.times import falls_on, run_time, utc_date
 from marketlake.sources.scratch import broadcast_if_small, materialize
 from marketlake.sources.tables import read_table, spread
 
@@ -29,12 +29,33 @@ def read_responses(
     return responses if days is None else responses.where(falls_on(F.col("fetched_at"), days))
 
 
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files named like `apartments-22022025.json`, at any depth, as responses of that day.
+
+    This takes in an archive from a fetcher that stored each body as a file. Each file is one page.
+    """
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*-{'[0-9]' * 8}.json*"
+    )
+    kind, day = (F.regexp_extract("_metadata.file_name", r"(.+)-(\d+)\.json", n) for n in (1, 2))
+    file_id = F.xxhash64("_metadata.file_path")
+    return files.select(
+        file_id.alias("fetch_id"),
+        kind.alias("kind"),
+        file_id.alias("page_id"),
+        run_time(F.to_date(day, "ddMMyyyy")).alias("fetched_at"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def check_fetches(responses: DataFrame) -> DataFrame:
     """Add `snapshot_date`, and `elements`: the JSON text of each listed element.
 
     `elements` is null for a failed fetch: one whose status is not 200, or whose body is not
     strict JSON with a list. Only a failed fetch keeps its `body`.
     """
+    allow_repeated_members(responses.sparkSession)
     elements = F.when(F.col("http_status") == HTTP_OK, list_elements(F.col("body"), LIST_MEMBER))
     checked = responses.withColumns({"snapshot_date": utc_date("fetched_at"), "elements": elements})
     return checked.withColumn("body", F.when(F.col("elements").isNull(), F.col("body")))

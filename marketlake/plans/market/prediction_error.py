@@ -52,8 +52,10 @@ def prediction_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _intervals(versions: DataFrame, is_asking: bool, horizon: int) -> DataFrame:
+    """`effective_to` stays, since versions that differ only beyond the horizon are no repeats."""
     return versions.select(
         "slug",
+        "effective_to",
         F.lit(is_asking).alias("is_asking"),
         F.col("sqm_price").alias("price"),
         start_micros().alias("start"),

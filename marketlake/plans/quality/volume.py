@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import day_array, next_run_day
 from marketlake.kinds import ListingKind, union_of_kinds
-from marketlake.operators.snapshots import day_rows, snapshot_days
+from marketlake.operators.snapshots import snapshot_days
 from marketlake.sources.tables import read_table
 
 # A snapshot is partial if it carries over less than this share of the slugs of the one before.
@@ -19,8 +17,8 @@ MIN_CARRIED_PERCENT = 80
 def daily_volume(listings: DataFrame) -> DataFrame:
     """For each calendar day: `has_rows`, its `slugs`, and those `carried` over from before."""
     days = snapshot_days(listings)
-    span = (days[-1] - days[0]).days + 1 if days else 0
-    calendar = day_rows(listings.sparkSession, [days[0] + timedelta(n) for n in range(span)])
+    span = F.sequence(F.array_min(day_array(days)), F.array_max(day_array(days)))
+    calendar = listings.sparkSession.tvf.explode(span).toDF("snapshot_date")
     seen_before = F.get("seen", F.col("place") - 1)
     is_carried = next_run_day(seen_before, days) == F.col("snapshot_date")
     counts = (

@@ -3,34 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from marketlake.sources.folders import Folder
 from marketlake.sources.versioned import VersionedTable
 
 
 def register_table(table: VersionedTable, database: str, name: str) -> None:
-    """Point `database.name` at the table's present files and add any columns it lacks.
+    """Make `database.name` show the table's present version, with any new columns.
 
-    The entry is an external table. It is altered in place, so it never disappears for a reader.
+    The table's folders become partitions of the external table `<name>_files`. The name itself is
+    a view of those in the present version, so readers move from version to version in one step.
     """
     spark = table.spark
-    entry = qualified_name(database, name)
-    location = _location(table)
-    if not spark.catalog.tableExists(entry):
-        spark.catalog.createTable(entry, location, "parquet", table.schema)
-        return
-    known = spark.table(entry).columns
-    for field in table.schema:
-        if field.name not in known:
-            column = f"{_quoted(field.name)} {field.dataType.simpleString()}"
-            spark.sql(f"ALTER TABLE {entry} ADD COLUMN {column}")
-    spark.sql(f"ALTER TABLE {entry} SET LOCATION :location", {"location": location})
-    spark.catalog.refreshTable(entry)
+    files, view = qualified_name(database, f"{name}_files"), qualified_name(database, name)
+    _register_files(table, files)
+    columns = ", ".join(map(_quoted, table.schema.names))
+    present = ", ".join(f"'{write}/{part}'" for write, part in table.partitions()) or "NULL"
+    action = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"""
+        {action} VIEW {view} AS
+        SELECT {columns} FROM {files} WHERE concat(write, '/', part) IN ({present})""")
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
     statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :location"
-    spark.sql(statement, {"location": location})
+    spark.sql(statement, {"location": Folder(spark, location).full_path()})
 
 
 def qualified_name(database: str, name: str) -> str:
@@ -38,12 +37,23 @@ def qualified_name(database: str, name: str) -> str:
     return f"{_quoted(database)}.{_quoted(name)}"
 
 
-def _location(table: VersionedTable) -> str:
-    """One path pattern that matches exactly the folders of the table's version."""
-    folders = [folder.removeprefix(f"{table.root}/") for folder in table.folders()]
-    if len(folders) > 1:
-        return f"{table.root}/{{{','.join(folders)}}}"
-    return f"{table.root}/{folders[0] if folders else 'empty'}"
+def _register_files(table: VersionedTable, entry: str) -> None:
+    spark = table.spark
+    data = Folder(spark, table.data_folder).full_path()
+    create = f"""
+        CREATE TABLE IF NOT EXISTS {entry} ({table.schema.toDDL()})
+        USING parquet PARTITIONED BY (write string, part string) LOCATION :data"""
+    spark.sql(create, {"data": data})
+    known = spark.table(entry).columns
+    if added := [field for field in table.schema if field.name not in known]:
+        spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({StructType(added).toDDL()})")
+    partitions = " ".join(
+        f"PARTITION (write = '{write}', part = '{part}') LOCATION ?"
+        for write, part in table.partitions()
+    )
+    if partitions:
+        locations = [data + folder.removeprefix(table.data_folder) for folder in table.folders()]
+        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}", locations)
 
 
 def _quoted(identifier: str) -> str:

@@ -7,22 +7,39 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones."""
         if not self._files.exists(self._root):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def last_name(self) -> str | None:
+        """The last of the `names`, found inside the JVM so that it stays quick among thousands."""
+        if not self._files.exists(self._root):
+            return None
+        iterators = getattr(self._jvm, "org.apache.hadoop.util.functional.RemoteIterators")
+        entries = iterators.toList(self._files.listStatusIterator(self._root))
+        entries.sort()
+        names = (entry.getPath().getName() for entry in reversed(entries))
+        return next((name for name in names if not name.startswith(_HIDDEN)), None)
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -45,7 +45,7 @@ def exclusive_run(
 
 
 def _take_ticket(folder: Folder, holder: str, lease_seconds: float) -> str:
-    last = max(folder.names(), default=f"0{_RELEASED}")
+    last = folder.last_name() or f"0{_RELEASED}"
     if not last.endswith(_RELEASED) and folder.age_seconds(last) < lease_seconds:
         raise AlreadyRunningError(f"{folder.path} is held by {folder.read_text(last)}.")
     ticket = f"{int(last.removesuffix(_RELEASED)) + 1:08d}"

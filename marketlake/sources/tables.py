@@ -61,11 +61,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Shuffle by a well-mixed key only if the scan has too few splits to keep the cores busy.
+    """Shuffle a small table by a well-mixed key, ahead of costly work on each of its rows.
 
-    For use ahead of costly work on each row; a large table is returned as it is. A stream cannot
-    be asked for its splits, so it is judged by `scan`, a plain read of the same files.
+    With no more splits than cores, a few row groups may hold all the work. A larger table is
+    returned as it is. A stream is judged by `scan`, a plain read of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if 2 * splits > cores else rows.repartition(cores, key)
+    return rows if splits > cores else rows.repartition(cores, key)

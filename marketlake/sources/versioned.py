@@ -3,7 +3,7 @@
 Overwriting a folder that is also the job's input destroys it if the write fails. Here Spark always
 writes to a new folder, and a small numbered file then names the folders that make up the table:
 
-    <root>/data/<write id>/part=<name>/...
+    <root>/data/write=<id>/part=<name>/...
     <root>/versions/00000007.json
 
 A write that fails never gets its version file, so readers keep seeing the version before. A table
@@ -27,12 +27,15 @@ from marketlake.sources.tables import empty_frame
 
 _PART = "part"
 
+# A part that has been appended to this often is rewritten, so that its files do not pile up.
+MAX_WRITES_PER_PART = 16
+
 
 class VersionedTable:
     """One version of a table: the one asked for or the latest, moving on with its own writes.
 
     A write raises `FileExistsError` if another writer has published a version in the meantime.
-    The column name `part` is reserved: it lives in the names of the folders only.
+    The column names `write` and `part` are reserved: they live in the names of the folders only.
 
     Attributes:
         version: The version's number; 0 for a table that was never written.
@@ -48,11 +51,11 @@ class VersionedTable:
     ):
         self.spark = spark
         self.root = str(root)
+        self.data_folder = f"{root}/data"
         self._format = file_format
         self._versions = Folder(spark, f"{root}/versions")
         if version is None:
-            names = self._versions.names()
-            version = int(names[-1].removesuffix(".json")) if names else 0
+            version = int((self._versions.last_name() or "0").removesuffix(".json"))
         self.version = version
         stored = json.loads(self._versions.read_text(_file_name(version))) if version else {}
         self.schema = StructType.fromJson(stored["schema"]) if stored else StructType()
@@ -75,18 +78,20 @@ class VersionedTable:
         own = f"{self.version:08d}-"
         return [part for part in self.parts if self._writes[part][-1].startswith(own)]
 
+    def partitions(self, parts: Iterable[str] | None = None) -> list[tuple[str, str]]:
+        """The write id and the part of each of the `folders`."""
+        wanted = self.parts if parts is None else parts
+        return [(write, part) for part in wanted for write in self._writes.get(part, ())]
+
     def folders(self, parts: Iterable[str] | None = None) -> list[str]:
         """The folders with the rows of the given parts, or of all."""
-        return [
-            f"{self.root}/data/{write}/{_PART}={part}"
-            for part in (self.parts if parts is None else parts)
-            for write in self._writes.get(part, ())
-        ]
+        found = self.partitions(parts)
+        return [f"{self.data_folder}/write={write}/{_PART}={part}" for write, part in found]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, of failed writes, and of writes still going on."""
         used = set(self.folders())
-        data = Folder(self.spark, f"{self.root}/data")
+        data = Folder(self.spark, self.data_folder)
         writes = [Folder(self.spark, f"{data.path}/{name}") for name in data.names()]
         found = [f"{write.path}/{name}" for write in writes for name in write.names()]
         return [folder for folder in found if folder not in used]
@@ -120,14 +125,17 @@ class VersionedTable:
         self._publish(kept | self._write(rows, part), self._widened(rows.schema), notes)
 
     def append(self, rows: DataFrame, part: Column, notes: Mapping[str, Any] | None = None) -> None:
-        """Add the rows to their parts."""
+        """Add the rows to their parts. `part` must also hold for the rows that are there."""
+        scattered = [name for name in self.parts if len(self._writes[name]) >= MAX_WRITES_PER_PART]
+        if scattered:
+            self.replace_parts(self.read(scattered), part)
         written = self._write(rows, part)
         grown = {name: self._writes.get(name, []) + new for name, new in written.items()}
         self._publish(self._writes | grown, self._widened(rows.schema), notes)
 
     def _write(self, rows: DataFrame, part: Column) -> dict[str, list[str]]:
         write = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        folder = Folder(self.spark, f"{self.root}/data/{write}")
+        folder = Folder(self.spark, f"{self.data_folder}/write={write}")
         named = rows.withColumn(_PART, part.cast("string"))
         named.write.format(self._format).partitionBy(_PART).save(folder.path)
         return {name.removeprefix(f"{_PART}="): [write] for name in folder.names()}

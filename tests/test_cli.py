@@ -1,8 +1,12 @@
 """The command line, from input folder to printed or saved result."""
 
+import gzip
+
 import pytest
 
 from marketlake.cli import main
+from marketlake.kinds import PLOTS
+from marketlake.plans.ingest.landing import read_landed
 from marketlake.sources.versioned import VersionedTable
 from marketlake.upkeep import UPDATES
 from tests.builders import add_rows, apartment, at, day, plot, version
@@ -51,6 +55,29 @@ def test_the_daily_tables_are_written_queried_and_ranked(spark, run, tmp_path):
     assert rows_of(ranked) == [(1, "flat-b", 600.0), (2, "flat-a", 1_000.0)]
 
 
+def test_the_daily_job_continues_an_adopted_history(spark, run, tmp_path):
+    stored = [version("field", 4_000.0, at(-9))]
+    data = add_rows(tmp_path / "data", stored_apartment_prices=[], stored_plot_prices=stored)
+    add_rows(data, plot_listings=[plot(1, 0, "field")], model_replies=[])
+    run(f"adopt --data {data} --tables {tmp_path}")
+    run(f"daily --data {data} --tables {tmp_path} --kind plots --database adopted")
+    assert rows_of(spark.table("adopted.plots_price_fact")) == [
+        ("field", 4_000.0, 0.0, at(-9), at(0), False),
+        ("field", 5_000.0, 25.0, at(0), None, True),
+    ]
+
+
+def test_an_archive_of_dated_files_is_landed(spark, run, tmp_path):
+    archive = tmp_path / "archive"
+    (archive / "older").mkdir(parents=True)
+    (archive / "older" / "plots-25022025.json.gz").write_bytes(gzip.compress(b'[{"slug": "a"}]'))
+    (archive / "plots-26022025.json").write_text('{"list": [\n{"slug": "b"},\n{"slug": "c"}]}')
+    (archive / "notes.json").write_text('[{"slug": "no snapshot"}]')
+    assert "plots-26022025" in run(f"land {archive} --tables {tmp_path}")
+    landed = read_landed(spark, tmp_path / "landing", PLOTS).select("snapshot_date", "slug")
+    assert rows_of(landed) == [(day(0), "a"), (day(1), "b"), (day(1), "c")]
+
+
 @pytest.mark.parametrize("table", UPDATES)
 def test_an_update_can_be_repeated(spark, run, odd_dir, tmp_path, table):
     def sizes() -> dict:

@@ -33,7 +33,7 @@ REPLIES = {
     '[{"actual_square_m2": 50}] or so': (True, 50.0, None, None),
     '{"actual_square_m2": 1, "actual_square_m2": 2}': (True, 2.0, None, None),
     '{"actual_square_m2": 1, "actual_square_m2": "2"}': NOTHING,
-    '{"reason": {"a": 1, "a": 2}, "actual_square_m2": 3}': (True, 3.0, None, None),
+    '{"confidence": {"a": 1, "a": 2}, "actual_square_m2": 3}': (True, 3.0, None, None),
     '{"actual_square_m2": "50", "actual_price_usd": true, "confidence": 1}': NOTHING,
     '{"actual_square_m2": [50], "actual_price_usd": {}, "confidence": ["high"]}': NOTHING,
     '{"actual_square_m2": 0, "actual_price_usd": -0.0, "confidence": false}': NOTHING,

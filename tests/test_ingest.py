@@ -79,6 +79,14 @@ def test_typed_listings(spark, any_dir, job, kind):
     assert_same_rows(job(spark, any_dir), expected)
 
 
+def test_a_repeated_member_or_half_an_emoji_spoils_nothing_else(spark, tmp_path):
+    body = """[{"prices": [{"price": 1, "price": 2}, {"price": "3", "price": 4}],
+        "description": "cut \\ud83d", "district": {"a": 1, "a": 2}, "slug": "a", "rooms": 2}]"""
+    data = add_rows(tmp_path, search_responses=[response(1, 0, body)])
+    typed = ingest_apartment_json(spark, data).select("price_usd", "district", "slug", "rooms")
+    assert rows_of(typed) == [(4.0, None, "a", 2)]
+
+
 def test_unreadable_bodies_and_stray_elements_are_set_aside(spark, odd_dir, tmp_path):
     ingest_json(read_responses(spark, odd_dir), PLOTS, tmp_path)
     expected = []

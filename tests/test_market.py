@@ -1,8 +1,8 @@
-"""Market reports that SQL cannot state, against brute force or their error bounds."""
+"""Market reports against brute force, worked examples or their error bounds."""
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -11,12 +11,13 @@ import pytest
 from marketlake.plain_sql import plain_sql
 from marketlake.plans.market.comparables import nearest_comparables
 from marketlake.plans.market.distinct_listings import approx_distinct_listings
+from marketlake.plans.market.prediction_error import prediction_error_by_month
 from marketlake.plans.market.price_effects import location_price_effects
 from marketlake.plans.market.price_levels import approx_rolling_quantiles
 from marketlake.plans.market.same_home import same_home_clusters
 from marketlake.plans.quality.anomaly_tuning import approx_anomaly_baselines
 from tests.brute_force import daily_rows, has_pin, is_credible, last_rows, table, usd, value
-from tests.builders import add_rows, apartment
+from tests.builders import add_rows, apartment, at, version
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -99,6 +100,14 @@ def test_a_long_chain_of_pins_and_texts_is_one_home(spark, tmp_path):
     assert rows_of(homes) == [(row["slug"], "flat-000", 200) for row in rows]
 
 
+def test_predictions_that_differ_only_beyond_the_horizon_both_count(spark, tmp_path):
+    asking = [version("a", 1_000.0, at(0), at(2)), version("a", None, at(2))]
+    predicted = [version("a", 1_250.0, at(1), end) for end in (at(5), at(5), None)]
+    data = add_rows(tmp_path, stored_apartment_prices=asking, predicted_prices=predicted)
+    expected = [(date(2025, 2, 1), 2, 1, 2.0, 25.0, 0.8)]
+    assert_same_rows(prediction_error_by_month(spark, data), expected)
+
+
 def test_price_effects_reach_the_least_squares_optimum(spark, any_dir):
     assert_same_rows(location_price_effects(spark, any_dir), least_squares(any_dir))
 

@@ -158,6 +158,13 @@ def test_segments_are_tight_and_their_centres_are_written(spark, any_dir, tmp_pa
         assert (((points[:, None] - means) ** 2).sum(2).argmin(1) == segments).mean() >= 0.95
 
 
+def test_a_market_may_have_fewer_apartments_than_segments(spark, tmp_path):
+    rows = [apartment(n, 0, f"flat-{n}", square=50 + n % 2, year=2000 + n % 2) for n in range(3)]
+    results = rows_of(market_segments(spark, add_rows(tmp_path, apartment_listings=rows)))
+    first, other, twin = (row[-1] for row in results)
+    assert first == twin != other
+
+
 def raise_prices(row: dict) -> None:
     entry = usd(row)
     if "m2_price" in entry and value(entry["price"]):
@@ -190,6 +197,13 @@ def test_held_out_answers_affect_no_prediction(spark, data_dir, tmp_path, job, s
     assert_same_rows([(s, after[s]) for s in shared], [(s, before[s]) for s in shared])
 
 
+@pytest.mark.parametrize(("prices", "expected"), [([40_000], 800), ([20_000, 80_000], 800)])
+def test_prices_are_learned_without_any_telling_feature(spark, tmp_path, prices, expected):
+    rows = [apartment(n, 0, f"flat-{n}", price) for n, price in enumerate([50_000, *prices], 1)]
+    results = train_price_model(spark, add_rows(tmp_path, apartment_listings=rows))
+    assert_same_rows(results, [("flat-1", 1_000.0, float(expected))], tolerance=1e-6)
+
+
 @pytest.mark.parametrize("job", [train_price_model, learned_kitchen_imputation, market_segments])
 def test_a_market_of_identical_apartments_is_no_error(spark, tmp_path, job):
     rows = [apartment(n, 0, f"flat-{n}", year=2000, kitchen_square=choice(9)) for n in range(6)]

@@ -10,7 +10,7 @@ from marketlake.sources.file_tree import append_daily_files, read_all_files, rea
 from marketlake.sources.folders import Folder
 from marketlake.sources.locks import AlreadyRunningError, exclusive_run
 from marketlake.sources.scratch import CHECKPOINT_DIR, new_folder
-from marketlake.sources.versioned import VersionedTable
+from marketlake.sources.versioned import MAX_WRITES_PER_PART, VersionedTable
 from tests.builders import day
 from tests.compare import rows_of
 
@@ -39,6 +39,14 @@ def test_parts_are_replaced_emptied_and_extended_alone(spark, tmp_path):
     assert (reopened.newest_parts, reopened.notes) == (["c"], {"kept": 1, "added": 2})
 
 
+def test_a_part_with_many_appends_is_rewritten(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    for number in range(MAX_WRITES_PER_PART + 1):
+        table.append(spark.range(number, number + 1, 1, 1), F.lit("today"))
+    assert len(table.folders()) == 2
+    assert rows_of(table.read()) == rows_of(spark.range(MAX_WRITES_PER_PART + 1))
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     fast, slow = VersionedTable(spark, tmp_path), VersionedTable(spark, tmp_path)
     fast.replace(spark.range(1))
