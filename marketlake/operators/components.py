@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.session import send_with_tasks
-from marketlake.sources.scratch import write_out
+from marketlake.sources.scratch import broadcast_if_small, write_out
 
 send_with_tasks(__name__)
 
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("leader").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return labels.join(components, "leader").drop("leader")
+    return labels.join(broadcast_if_small(components), "leader").drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, iteration: int) -> DataFrame:

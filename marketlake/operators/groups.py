@@ -23,6 +23,10 @@ _SUMMARY_BYTES = 64
 # The rows by which a group at the size limit shows in a probe: too many to be missed by chance.
 _PROBE_HITS = 200
 
+# A smaller group still holds up its stage if it has this share of the rows, seen in enough hits.
+_STRAGGLER_SHARE = 0.05
+_STRAGGLER_HITS = 4
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -60,8 +64,9 @@ class Groups:
         limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
         share = min(_PROBE_HITS / limit, 1.0)
         counted = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-        oversized = not counted.where(F.col("count") > limit * share).isEmpty()
-        return cls(tuple(keys), oversized)
+        widest, hits = (found or 0 for found in counted.agg(F.max("count"), F.sum("count")).first())
+        straggles = widest >= max(hits * _STRAGGLER_SHARE, _STRAGGLER_HITS)
+        return cls(tuple(keys), oversized=straggles or widest > limit * share)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together where that is safe, so that later steps share one shuffle."""

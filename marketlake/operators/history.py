@@ -80,11 +80,15 @@ def apply_runs_despite_damage(
     lines = _with_lines(damaged, spec)
     by_line = replace(spec, keys=(*spec.keys, "_line"))
     line_keys = broadcast_if_small(lines.select(*by_line.keys))
-    sightings = snapshots.join(line_keys, list(spec.keys), "left")
+    of_sound_keys = snapshots.join(line_keys.where("_line IS NULL"), list(spec.keys), "left_anti")
+    of_lines = snapshots.join(line_keys, list(spec.keys))
+    sightings = of_sound_keys.unionByName(of_lines, allowMissingColumns=True)
     starts = sound.unionByName(lines, allowMissingColumns=True)
+    # Left to itself, Spark would keep the joins' partitioning, with all lines of a key in one task.
+    timelines = _timelines(sightings, days, by_line, starts).repartition(*by_line.keys)
     end = F.min(F.when(F.isnull("_values"), F.col("_run"))).over(_by_run(by_line))
     turns = (
-        _turns(_timelines(sightings, days, by_line, starts), days, by_line)
+        _turns(timelines, days, by_line)
         .withColumn("_end", end)
         .where("_line IS NULL OR _end IS NULL OR _end = _run")
     )
@@ -97,7 +101,7 @@ def _with_lines(damaged: DataFrame, spec: HistorySpec) -> DataFrame:
     # No line outlives one that starts with values.
     lifespan = F.struct(_has_values(F.struct(*spec.fields), spec), "_line")
     last_to_end = numbered.groupBy(*spec.keys).agg(F.max(lifespan)["_line"].alias("_last_line"))
-    return numbered.join(last_to_end, list(spec.keys)).select(
+    return numbered.join(materialize(last_to_end), list(spec.keys)).select(
         *damaged.columns, F.nullif("_line", "_last_line").alias("_line")
     )
 

@@ -42,10 +42,7 @@ class IntervalIndex:
             self._crowded_keys = broadcast_if_small(crowded.select(key).distinct())
 
     def lookup(self, rows: DataFrame, instant: str) -> DataFrame:
-        """The rows whose `instant` some interval of their key covers, with its `value`.
-
-        Rows that are exact repeats may come back once.
-        """
+        """The rows whose `instant` some interval of their key covers, with its `value`."""
         covering = f"filter(_intervals, i -> i.start <= {instant} AND {instant} < i.end)"
         found = (
             rows.join(self._arrays, self._key)
@@ -54,14 +51,18 @@ class IntervalIndex:
         )
         if self._blocks is None:
             return found
-        return found.union(
+        question = [self._key, instant]
+        answers = broadcast_if_small(
             rows.join(self._crowded_keys, self._key, "left_semi")
+            .select(*question)
+            .distinct()
             .selectExpr("*", _LEVELS)
             .withColumn("_block", F.expr(f"shiftright({instant}, _level)"))
             .join(self._blocks, [self._key, "_level", "_block"])
-            .groupBy(*rows.columns)
-            .agg(F.max("_winner")["value"])
+            .groupBy(*question)
+            .agg(F.max("_winner")["value"].alias("value"))
         )
+        return found.unionByName(rows.join(answers, question))
 
 
 def overlap_totals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

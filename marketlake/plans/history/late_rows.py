@@ -42,7 +42,8 @@ def find_repairs(history: DataFrame, listings: DataFrame, days: Sequence[date])
     """
     affected = broadcast_if_small(listings.where(is_late()).select("slug").distinct())
     old = history.join(affected, "slug", "left_semi")
-    mended = quoted_price_history(listings.join(affected, "slug", "left_semi"), days)
+    quotes = listings.select("slug", "snapshot_date", "row_id", "m2_price")
+    mended = quoted_price_history(materialize(quotes.join(affected, "slug", "left_semi")), days)
     return (
         old.withColumn("balance", F.lit(-1))
         .unionByName(mended.withColumn("balance", F.lit(1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.components import connected_components
 from marketlake.plans.cleaning.listings import read_listings
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import broadcast_if_small, materialize
 
 # A shorter description may be a stock phrase that many sellers use.
 MIN_TELLING_LENGTH = 100
@@ -23,7 +23,7 @@ def cluster_homes(apartments: DataFrame) -> DataFrame:
     """
     traits = materialize(_traits(apartments))
     shared = traits.where("trait IS NOT NULL")
-    hubs = (
+    hubs = broadcast_if_small(
         shared.groupBy("trait")
         .agg(F.min("slug").alias("a"), F.count("*").alias("slugs"))
         .where("slugs > 1")

@@ -56,7 +56,8 @@ def write_out(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute one side of a join and its size in bytes, and mark it for broadcast if it is small.
 
-    Spark would notice a small side by itself, but only after shuffling the large one.
+    Spark would notice a small side by itself, but only after shuffling the large one. And it
+    splits the hot keys of a shuffled join only if neither side comes straight from an aggregation.
     """
     rows = materialize(rows)
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0

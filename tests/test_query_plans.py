@@ -5,13 +5,16 @@ import re
 import pytest
 
 from marketlake.kinds import APARTMENTS
+from marketlake.operators.history import apply_runs_despite_damage
 from marketlake.operators.snapshots import on_days
 from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.cleaning.normalize import apartments_flag_anomalies, normalize
+from marketlake.plans.daily.job import price_spec
 from marketlake.plans.history.changes import listing_attribute_history, snapshot_change_feed
 from marketlake.plans.history.previews import saved_table_previews
 from marketlake.plans.history.stored import listing_lookup
 from marketlake.plans.market.trends import market_trend
+from marketlake.sources.tables import read_table
 from tests.builders import day
 
 
@@ -57,6 +60,14 @@ def test_many_baselines_are_not_broadcast(spark, odd_dir, tight_limits, plan_of)
     assert "Broadcast" not in plan_of(apartments_flag_anomalies(spark, odd_dir))
 
 
+def test_the_open_versions_of_a_damaged_key_are_spread(spark, odd_dir, tight_limits, plan_of):
+    current = read_table(spark, odd_dir, APARTMENTS.stored_prices_table).where("is_current")
+    prices = normalize(read_listings(spark, odd_dir, APARTMENTS), APARTMENTS)
+    merged = apply_runs_despite_damage(prices, [day(0)], price_spec(APARTMENTS), current)
+    last_shuffle = re.search("Exchange .*", plan_of(merged))[0]
+    assert "_line" in last_shuffle
+
+
 def test_previews_sort_no_whole_table(spark, data_dir, plan_of):
     plan = plan_of(saved_table_previews(spark, data_dir))
     assert plan.count("TakeOrderedAndProject") == 3 and "rangepartitioning" not in plan
