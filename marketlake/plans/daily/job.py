@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
 from marketlake.operators.history import HistorySpec
@@ -82,8 +83,8 @@ def update_tables(
         replies: The text model's recorded replies, or a model to ask for them.
         kind: The kind of the listings.
         output_dir: The folder that holds the tables. Missing tables count as empty.
-        days: The days to run, by default all. A day without any row is skipped, since running it
-            would delist the whole market.
+        days: The days to run, by default all new ones. A day without any row is skipped, since
+            running it would delist the whole market. A run that was left half done is always added.
         redo: Run finished days again, to take in late rows or replies. All later runs follow.
         after_write: Called with the name of each table once it is published.
 
@@ -93,13 +94,14 @@ def update_tables(
     spark = listings.sparkSession
     with exclusive_run(spark, f"{output_dir}/leases/{kind.name}"):
         tables = DailyTables(spark, output_dir, kind)
-        runs = _days_with_rows(listings, days)
-        runs = _with_later_runs(listings, runs, tables) if redo else tables.summary.pending(runs)
+        runs = (_runs_to_redo if redo else _pending_runs)(listings, days, tables)
         if not runs and tables.summary.table.exists:
             return tables
         if isinstance(replies, ModelCaller):
+            # Once one table holds a day, the others must be built from the same replies.
+            unwritten = [day for day in runs if redo or day > tables.dimension_day]
             root = f"{output_dir}/replies/{kind.name}"
-            replies = replies.ask_about(on_days(listings, runs), kind, root)
+            replies = replies.ask_about(on_days(listings, unwritten), kind, root)
         corrections = parse_replies(on_days(replies, runs), kind)
         cleaned = clean(_rows_of(listings, runs, kind), corrections, kind, copied_attributes(kind))
         _write_tables(cleaned, runs, tables, redo, after_write)
@@ -124,7 +126,7 @@ def run_daily(
     replies come from its model.
     """
     if landing_dir:
-        listings = read_landed_listings(spark, landing_dir, kind, since=min(days or [date.min]))
+        listings = read_landed_listings(spark, landing_dir, kind)
     else:
         listings = read_listings(spark, data_dir, kind)
     replies = caller or read_table(spark, data_dir, "model_replies")
@@ -143,23 +145,33 @@ def plots_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_daily(spark, PLOTS, data_dir, new_folder(spark, "daily")).prices.read()
 
 
-def _days_with_rows(listings: DataFrame, days: Sequence[date] | None) -> list[date]:
+def _pending_runs(
+    listings: DataFrame, days: Sequence[date] | None, tables: DailyTables
+) -> list[date]:
     if days is None:
-        return snapshot_days(listings)
-    found = snapshot_days(on_days(listings, days))
-    for day in sorted(set(days) - set(found)):
-        logger.warning("There is no snapshot of %s; its run is skipped.", day)
-    return found
+        finished = max(tables.summary.merged_days, default=date.min)
+        return snapshot_days(listings.where(F.col("snapshot_date") > finished.isoformat()))
+    return _days_with_rows(listings, tables.summary.pending([*days, *tables.prices.merged_days]))
 
 
-def _with_later_runs(listings: DataFrame, runs: list[date], tables: DailyTables) -> list[date]:
-    """The runs to redo and all finished ones after them, whose snapshots must still be there."""
+def _runs_to_redo(
+    listings: DataFrame, days: Sequence[date] | None, tables: DailyTables
+) -> list[date]:
+    """The days and all finished ones after them, whose snapshots must still be there."""
+    runs = snapshot_days(listings) if days is None else _days_with_rows(listings, days)
     later = [day for day in tables.prices.merged_days if runs and day > runs[0]]
     if lost := sorted(set(later) - set(snapshot_days(on_days(listings, later)))):
         raise ValueError(f"Cannot redo {runs[0]} without the snapshot of {lost[0]}.")
     return sorted({*runs, *later})
 
 
+def _days_with_rows(listings: DataFrame, days: Sequence[date]) -> list[date]:
+    found = snapshot_days(on_days(listings, days))
+    for day in sorted(set(days) - set(found)):
+        logger.warning("There is no snapshot of %s; its run is skipped.", day)
+    return found
+
+
 def _rows_of(listings: DataFrame, runs: list[date], kind: ListingKind) -> DataFrame:
     """The rows of the runs. What only the dimension shows is read for the last day alone."""
     cleaned_by = {"price_usd", kind.area, "micro_district", *kind.peer_group, *kind.market_splits}

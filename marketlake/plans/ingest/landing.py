@@ -6,8 +6,6 @@ with all its members, and the `fetch_id` and `position` that give its place in t
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,8 @@ from marketlake.plans.ingest.typed import listing_schema, typed_columns
 from marketlake.sources.scratch import cached, new_folder
 from marketlake.sources.versioned import VersionedTable
 
-_LINE = """concat(
-    '{"fetch_id":', fetch_id, ',"position":', position, ',"snapshot_date":"', snapshot_date,
-    '","listing":', text, '}')"""
-_LINE_SCHEMA = "fetch_id bigint, position int, snapshot_date date, listing struct<{members}>"
+_DAY_FORMAT = "ddMMyyyy"
+_LINE = """concat('{"fetch_id":', fetch_id, ',"position":', position, ',"listing":', text, '}')"""
 
 
 def landing_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -62,31 +58,29 @@ def land_snapshots(responses: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_landed(
-    spark: SparkSession, root: str, kind: ListingKind, since: date = date.min
-) -> DataFrame:
-    """The typed listings in a kind's landed snapshots. Those before `since` are not opened."""
+def read_landed(spark: SparkSession, root: str, kind: ListingKind) -> DataFrame:
+    """The typed listings in a kind's landed snapshots.
+
+    The day comes from the name of the folder, so a filter on it leaves the other days unopened.
+    """
     table = landing_table(spark, root)
     if not table.exists:
         raise FileNotFoundError(f"Nothing has been landed at {root}.")
-    names = [
-        name
-        for name in table.parts
-        if name.startswith(f"{kind.name}-")
-        and datetime.strptime(name, f"{kind.name}-%d%m%Y").date() >= since
-    ]
     strict_json.allow_repeated_members(spark)
-    reader = spark.read.schema(_LINE_SCHEMA.format(members=listing_schema(kind)))
-    lines = reader.options(**strict_json.STRICT_OPTIONS).json(table.folders(names))
-    return lines.where("listing IS NOT NULL").select(*typed_columns(kind))
+    schema = f"fetch_id bigint, position int, listing struct<{listing_schema(kind)}>, part string"
+    return (
+        spark.read.options(basePath=table.data_folder, **strict_json.STRICT_OPTIONS)
+        .json(table.folders(name for name in table.parts if name.startswith(kind.name)), schema)
+        .where("listing IS NOT NULL")
+        .withColumn("snapshot_date", F.to_date(F.substring_index("part", "-", -1), _DAY_FORMAT))
+        .select(*typed_columns(kind))
+    )
 
 
-def read_landed_listings(
-    spark: SparkSession, root: str, kind: ListingKind, since: date = date.min
-) -> DataFrame:
+def read_landed_listings(spark: SparkSession, root: str, kind: ListingKind) -> DataFrame:
     """`read_landed` in the shape of flattened listing rows, so that the jobs can take them."""
     flat = (
-        read_landed(spark, root, kind, since)
+        read_landed(spark, root, kind)
         .withColumnRenamed(kind.unit_price, kind.quoted_unit_price)
         .withColumn("row_id", F.struct("fetch_id", "position"))
     )
@@ -108,7 +102,7 @@ def land_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_name() -> Column:
-    return F.concat_ws("-", "kind", F.date_format("snapshot_date", "ddMMyyyy"))
+    return F.concat_ws("-", "kind", F.date_format("snapshot_date", _DAY_FORMAT))
 
 
 def _as_choice(number: Column) -> Column:

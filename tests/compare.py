@@ -43,9 +43,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(plain_sql(name), data_dir)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_same_rows(actual, expected)
 
 

@@ -1,6 +1,7 @@
 """The daily jobs as they are operated: day by day, interrupted, redone and catalogued."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -30,10 +31,28 @@ def test_separate_runs_build_the_same_tables_as_one_backfill(spark, odd_dir, tmp
     assert_tables_match_sql(tables, odd_dir)
 
 
-def test_a_restart_writes_only_what_is_missing(spark, odd_dir, tmp_path):
-    def stop(name):
-        raise InterruptedError(name)
+def stop(table_name: str) -> None:
+    raise InterruptedError(table_name)
+
+
+def test_the_next_run_finishes_a_half_done_day_from_the_same_replies(spark, tmp_path):
+    def unreachable(request):
+        raise ConnectionError
+
+    misstated = apartment(1, 0, "b", square=0.5, m2_price=100_000, description="50 m2")
+    rows = [misstated, apartment(2, 0, "a"), apartment(3, 1, "a")]
+    data = add_rows(tmp_path / "data", apartment_listings=rows)
+    job = partial(run_daily, spark, APARTMENTS, data, tmp_path)
+    for name in (APARTMENTS.dimension_table, APARTMENTS.price_table):
+        with pytest.raises(InterruptedError, match=name):
+            job([day(0)], caller=ModelCaller(unreachable), after_write=stop)
+
+    summary = job([day(1)], caller=ModelCaller(offline_model)).summary
+    assert summary.merged_days == [day(0), day(1)]
+    assert set(rows_of(summary.read().select("object_count", "effective_from"))) == {(1.0, at(0))}
 
+
+def test_a_restart_writes_only_what_is_missing(spark, odd_dir, tmp_path):
     run_daily(spark, PLOTS, odd_dir, tmp_path, [day(number) for number in DAYS[:-1]])
     for name in (PLOTS.dimension_table, PLOTS.price_table, PLOTS.summary_table):
         with pytest.raises(InterruptedError, match=name):

@@ -1,6 +1,7 @@
 """Raw responses against Python's own JSON parser. All damaged bodies are made up for the tests."""
 
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -119,7 +120,7 @@ def test_landing_keeps_every_winning_element_and_accounts_for_all(spark, any_dir
     assert_same_rows(read_landed(spark, tmp_path, PLOTS), typed)
 
 
-def test_landing_a_day_again_replaces_that_day_only(spark, tmp_path):
+def test_landing_a_day_again_replaces_that_day_only(spark, tmp_path, capsys):
     first = [response(on, on, f'[{{"slug": "old-{on}"}}]') for on in range(4)]
     again = [response(5, 1, '[{"slug": "new"}]'), response(6, 2, "[]"), response(7, 3, "<html>")]
     root = tmp_path / "landing"
@@ -128,7 +129,8 @@ def test_landing_a_day_again_replaces_that_day_only(spark, tmp_path):
         land_snapshots(read_responses(spark, data), root)
     landed = read_landed(spark, root, APARTMENTS).select("snapshot_date", "slug")
     assert rows_of(landed) == [(day(0), "old-0"), (day(1), "new"), (day(3), "old-3")]
-    assert len(read_landed(spark, root, APARTMENTS, since=day(2)).inputFiles()) == 1
+    landed.where(landed.snapshot_date == day(3)).explain("formatted")
+    assert re.search(f"PartitionFilters: .*{day(3)}", capsys.readouterr().out)
 
 
 def test_market_summary_from_json(spark, any_dir):

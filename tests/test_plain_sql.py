@@ -1,5 +1,7 @@
 """Every job that SQL can state returns the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlake.plain_sql import has_plain_sql
@@ -21,19 +23,37 @@ SIZE_AWARE = (
     "prediction_error_by_month",
     "price_quantile_cube",
     "quarantine_listings",
+    "repair_late_rows",
     "snapshot_change_feed",
     "stream_bargain_alerts",
 )
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_sample_market(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The coming results of the selected jobs. They run four at a time, as each uses few cores."""
+    selected = {
+        test.callspec.params["name"]: None
+        for test in request.session.items
+        if test.function is test_matches_sql
+    }
+
+    def run(name: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
+def test_matches_sql(results, folder, name):
+    assert_matches_sql(results[name].result(), name, folder)
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
@@ -41,10 +61,6 @@ def test_matches_sql_when_every_group_is_oversized(spark, odd_dir, tight_limits,
     assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_the_other_jobs_run_on_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).isEmpty()
