@@ -36,11 +36,11 @@ def is_valid(kind: ListingKind) -> Column:
 def normalize(listings: DataFrame, kind: ListingKind) -> DataFrame:
     """One valid row for each slug and day, with the quoted unit price as a double.
 
-    The last row is chosen before it is checked, so an invalid repost evicts a valid row.
-    `has_description` is worked out ahead of the shuffle, so that the texts stay behind.
+    The last row is chosen whether or not it is valid, so an invalid repost evicts a valid row.
+    Validity and `has_description` are worked out ahead of the shuffle, so that texts stay behind.
     """
-    described = listings.withColumn("has_description", has_text("description"))
-    valid = daily_listings(described).where(is_valid(kind))
+    checks = {"_valid": is_valid(kind), "has_description": has_text("description")}
+    valid = daily_listings(listings.withColumns(checks)).where("_valid").drop("_valid")
     return valid.withColumn(kind.unit_price, F.col(kind.quoted_unit_price).cast("double"))
 
 
