@@ -24,6 +24,10 @@ class Folder:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file, at the path."""
+        return self._files.isDirectory(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones."""
         if not self._files.exists(self._root):

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas.
 
 A data folder holds each table as `<name>.parquet`, which may be one file or a folder of files.
+Large listing and reply tables should be partitioned by `snapshot_date`.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.sources.folders import Folder
+
 _LANDED = (
     "row_id bigint, snapshot_date date, landed_at timestamp, slug string,"
     " longitude double, latitude double"
@@ -51,6 +54,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Folder(spark, f"{data_dir}/{name}.parquet").exists():
+        return reader.parquet(f"{data_dir}/{name}.parquet")
     # A file stream takes a single file only in the form of a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -16,7 +16,7 @@ from marketlake.plans.history import late_rows
 from marketlake.plans.history.compaction import compact
 from marketlake.plans.history.merging import catch_up_plot_prices, continue_history
 from marketlake.plans.history.register import read_register, upsert_register
-from marketlake.sources.history_table import HistoryTable
+from marketlake.sources.history_table import RUNS_PER_PASS, HistoryTable
 from marketlake.sources.tables import SCHEMAS, read_table
 from marketlake.sources.versioned import VersionedTable
 from tests import brute_force
@@ -103,6 +103,17 @@ def test_merging_day_by_day_never_rewrites_closed_versions(spark, tmp_path):
     assert_same_rows(history.current(), [row for row in run_history([], runs) if row[5]])
 
 
+def test_a_long_backfill_is_published_in_passes(spark, tmp_path):
+    runs = {
+        day(n): {str(key): float(n // key) for key in range(1, 9) if n % (key + 1)}
+        for n in range(RUNS_PER_PASS + 5)
+    }
+    history = HistoryTable(spark, tmp_path, SPEC)
+    history.merge(snapshots_of(spark, runs), list(runs))
+    assert history.table.version == 2
+    assert_same_rows(history.read(), run_history([], runs))
+
+
 def test_redo_takes_in_changed_and_missed_days(spark, tmp_path):
     mended = every_course()
     flawed = {**mended, DAYS[3]: {"stray": 1.0}}

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketlake.sources.tables import read_table
 from marketlake.streaming.bargain_alerts import BargainKeeper
 from marketlake.streaming.json_ingest import JsonIngest, stream_json_ingest
 from marketlake.streaming.listing_spells import SpellKeeper
@@ -91,6 +92,14 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert keeper.catch_up().count() == 1
 
 
+def test_the_input_may_be_partitioned_by_day(spark, odd_dir, tmp_path):
+    for name in ReplyMatchKeeper.inputs:
+        by_day = read_table(spark, odd_dir, name).write.partitionBy("snapshot_date")
+        by_day.parquet(f"{tmp_path}/data/{name}.parquet")
+    matches = ReplyMatchKeeper(spark, tmp_path / "data", tmp_path).catch_up(files_per_batch=5)
+    assert_matches_sql(matches, "stream_reply_matching", odd_dir)
+
+
 def json_records(data_dir) -> list[tuple]:
     return [
         (
