@@ -85,10 +85,11 @@ class LogLinearModel:
             featuresCol="_features",
             labelCol="_label",
             predictionCol="_log",
-            regParam=self.shrinkage * (spread or 1) / count,
+            regParam=self.shrinkage * spread / count,
             standardization=False,
         ).fit(assemble.transform(encode.transform(prepared)))
-        finish = _adding(f"least(greatest(exp(_log), {low}), {high}) AS prediction")
+        # Two decimals hide the noise that the order of summing leaves in the last digits.
+        finish = _adding(f"round(least(greatest(exp(_log), {low}), {high}), 2) AS prediction")
         return PipelineModel([prepare, encode, assemble, regress, finish])
 
     def train(self, rows: DataFrame, target: str, model_dir: str) -> PipelineModel:

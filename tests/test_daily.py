@@ -31,6 +31,17 @@ def test_separate_runs_build_the_same_tables_as_one_backfill(spark, odd_dir, tmp
     assert_tables_match_sql(tables, odd_dir)
 
 
+def test_the_job_survives_losing_all_that_executors_hold(spark, odd_dir, tmp_path):
+    def lose_executors(table_name: str) -> None:
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+
+    tables = run_daily(spark, PLOTS, odd_dir, tmp_path, after_write=lose_executors)
+    assert_tables_match_sql(tables, odd_dir)
+
+
 def stop(table_name: str) -> None:
     raise InterruptedError(table_name)
 

@@ -157,6 +157,14 @@ def test_requests_go_to_the_first_eligible_rows(spark, any_dir):
             assert part in row["request"]
 
 
+def test_claimed_figures_are_written_out(spark, tmp_path):
+    row = apartment(1, 0, "a", price=None, square=0.0004, m2_price=125_000_000, description="5%s")
+    listings = read_listings(spark, add_rows(tmp_path, apartment_listings=[row]), APARTMENTS)
+    (request,) = plan_requests(listings, APARTMENTS).select("request").first()
+    assert "area 0.0004 m2, price unknown USD, that is 125000000.0 USD per m2" in request
+    assert request.endswith("<advert>5%s</advert>")
+
+
 @pytest.fixture
 def suspects(spark, tmp_path):
     """Twenty-four flagged apartments, each stating its number as its area."""
