@@ -95,3 +95,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """A column of arrays as rows of doubles, padded with zeros to `width` or to the longest."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=0) if width is None else width))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
+    return matrix
+
+
+def summed_by(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 19) -> Batches:
+    """Add up all other columns by a key ahead of a shuffle, holding about `rows` keys at a time."""
+
+    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        names = held[0].schema.names
+        sums = [(name, "sum") for name in names if name != key]
+        table = pa.Table.from_batches(held).group_by(key, use_threads=False).aggregate(sums)
+        return table.rename_columns({f"{name}_sum": name for name, _ in sums}).to_batches()
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > 2 * rows and sum(map(len, held := summed(held))) > rows:
+            yield from held
+            held = []
+    yield from summed(held) if held else []
