@@ -10,6 +10,7 @@ _SPLIT_STEPS = 8
 _DEGREE = 20
 _ENTRIES = 8
 _BEAM = 12
+_NEAREST_FEW = 8
 # Below this, distances between unit vectors in single precision are noise, and so are their ratios.
 _LEAST_DISTANCE = 1e-3
 
@@ -27,6 +28,14 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
     return np.vstack([balanced_centroids(*half, random) for half in halves])
 
 
+def yardstick(ordered: np.ndarray) -> np.ndarray:
+    """What the rows of sorted distances are compared with: the reach of their nearest few.
+
+    The single nearest is much noisier, and takes twice the reading for the same recall.
+    """
+    return ordered[:, :_NEAREST_FEW][:, -1:]
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
     """Unit `centroids`, and for each a row of `links` to others."""
@@ -55,7 +64,7 @@ class CentroidGraph:
         """From each unit vector to the centroids that a beam search meets; infinite to the others.
 
         The search follows the links of the nearest centroids so far, and of all within `ratio`
-        times the least distance, until that leads to nothing new.
+        times the `yardstick`, until that leads to nothing new.
         """
         found = np.full((len(points), len(self.centroids)), np.inf, np.float32)
         followed, reached = np.zeros(found.shape, bool), np.zeros(found.shape, bool)
@@ -66,7 +75,7 @@ class CentroidGraph:
                 squares = 2 - 2 * np.einsum("pd,d->p", points[visitors], self.centroids[node])
                 found[visitors, node] = np.sqrt(np.maximum(squares, _LEAST_DISTANCE**2))
             beam = np.sort(found, axis=1)[:, :_BEAM]
-            promising = found <= np.maximum(beam[:, -1:], ratio * beam[:, :1])
+            promising = found <= np.maximum(beam[:, -1:], ratio * yardstick(beam))
             walkers, nodes = np.nonzero(promising & reached & ~followed)
             followed[walkers, nodes] = True
             reached[walkers[:, None], self.links[nodes]] = True

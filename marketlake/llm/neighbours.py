@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, from balanced posting lists.
 
-After Chen et al., "SPANN: highly-efficient billion-scale approximate nearest neighbor search", 2021.
-Centroids of equally large clusters are held in memory, in a graph. Every vector is posted to the
-list of its nearest centroid, and a vector near a boundary also to the lists beyond it. A query reads
-the lists whose centroid is not much further than its nearest one, and scores what they hold exactly.
+After Chen et al., "SPANN", 2021. Centroids of equally large clusters are held in memory, in a graph.
+Every vector is posted to the list of its nearest centroid, and one near a boundary also to the lists
+beyond it. A query reads the lists whose centroids lie within a ratio of the distance of its nearest
+few, and scores what they hold exactly.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from marketlake.llm.vectors import (
 )
 
 SAMPLE_ROWS = 32_768
-LIST_ROWS = 128
+LIST_ROWS = 64
 REPLICAS = 6
 BOUNDARY_RATIO = 1.15
 TARGET_RECALL = 0.98
@@ -89,7 +89,7 @@ def build_index(
 
     The centroids are fitted on a random sample of at most `sample_rows` vectors: one for every
     `list_rows` rows of the table, but no more than an eighth of the sample. The same sample shows
-    how far beyond its nearest centroid a query must look to reach `target_recall`.
+    how far beyond its nearest centroids a query must look to reach `target_recall`.
 
     A row takes no part if its id or vector is null, the vector is zero, or a component is null or
     not finite. Shorter vectors are padded with zeros. Of rows that share an id, the greatest vector
@@ -159,7 +159,8 @@ def _probed(distances: np.ndarray, ratio: float, residents: np.ndarray, k: int)
     order = np.argsort(distances, axis=1)
     ordered = np.take_along_axis(distances, order, axis=1)
     too_few = (residents[order].cumsum(axis=1)[:, :-1] <= k).sum(axis=1, keepdims=True)
-    return distances <= np.maximum(ratio * ordered[:, :1], np.take_along_axis(ordered, too_few, 1))
+    enough = np.take_along_axis(ordered, too_few, axis=1)
+    return distances <= np.maximum(ratio * yardstick(ordered), enough)
 
 
 def _probe_ratio(points: np.ndarray, graph: CentroidGraph, recall: float) -> float:
@@ -174,9 +175,9 @@ def _probe_ratio(points: np.ndarray, graph: CentroidGraph, recall: float) -> flo
         neighbours.append(np.argpartition(-cosines, k - 1)[:k])
     posted = _posted(graph.distances(points[np.ravel(neighbours)])).reshape(len(trials), k, -1)
     distances = graph.distances(trials, np.inf)
-    ratios = distances / distances.min(axis=1, keepdims=True)
+    ratios = distances / yardstick(np.sort(distances, axis=1))
     needed = np.where(posted, ratios[:, None], np.inf).min(axis=2)
-    return float(np.quantile(needed, recall, method="higher"))
+    return max(1.0, float(np.quantile(needed, recall, method="higher")))
 
 
 def _nearest(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, ...]:
