@@ -2,8 +2,8 @@
 
 A classifier gives each block of text its log odds of being content, and those become capacities to
 the two terminals. Blocks that follow each other, or share a parent, are tied by edges that weaken
-with their distance in the tree. The minimum cut thus keeps a short line amid an article, and drops a
-well-formed sentence amid menus. Pages are independent, so their text is never shuffled.
+with their distance in the tree. The minimum cut thus keeps a short line amid an article, and drops
+a well-formed sentence amid menus. Pages are independent, so their text is never shuffled.
 
 The classifier needs no hand labels. Where markup says what a block is, that both counts as evidence
 and teaches the classifier what such blocks look like, for the pages whose markup says nothing.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import as_matrix
 from marketlake.llm.corpus import read_corpus, whole_text
-from marketlake.llm.html_blocks import Block, Element, split_blocks
+from marketlake.llm.html_blocks import Block, Element, Landmark, split_blocks
 from marketlake.llm.logistic import fit_logistic
 from marketlake.llm.min_cut import cheapest_labels
 
@@ -44,7 +44,7 @@ PRIOR_WEIGHTS = {
 }
 
 # The log odds that markup adds.
-_IN_ARTICLE, _IN_NAMED_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE = 5.0, 2.0, -5.0, -12.0
+_IN_ARTICLE, _MAYBE_IN_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE = 5.0, 2.0, -5.0, -12.0
 _LINKS_IN_ARTICLE = -3.0
 _MOST_BY_LOOK = 4.0
 
@@ -52,6 +52,7 @@ _RIDGE_FOR_A_BLOCK = 0.05
 _ADJACENCY, _KINSHIP = 2.0, 0.5
 _CAPACITY_UNITS = 1_000
 _PARAGRAPHS = ("blockquote", "h2", "h3", "h4", "p", "pre")
+_HEADERS = ("div", "h1", "header")
 _WRAPPERS = ("article", "div", "form", "section")
 
 
@@ -121,32 +122,52 @@ def main_text(page: str, weights: Sequence[float]) -> str:
 
 
 def _marks(blocks: list[Block]) -> list[float]:
-    """What the markup around each block says about it, as log odds."""
-    sizes = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
-    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    """What the markup around each block says about it, as log odds.
+
+    The strongest landmark is the article, if it has a headline or a fair share of the text.
+    """
+    is_furniture = _furniture(blocks)
+    rest = [block for block, is_out in zip(blocks, is_furniture) if not is_out]
+    strongest = max((block.element.landmark for block in rest), default=Landmark.NONE)
+    inside = [block for block in rest if block.element.landmark == strongest]
+    is_large = 3 * sum(block.own_size for block in inside) >= sum(block.own_size for block in rest)
+    has_article = strongest > Landmark.NAMED and (is_large or any(b.is_headline for b in inside))
+
+    def mark(landmark: Landmark) -> float:
+        if has_article:
+            return _IN_ARTICLE if landmark == strongest else _BESIDE_ARTICLE
+        return _MAYBE_IN_ARTICLE if landmark else 0.0
+
+    landmarks = (block.element.landmark for block in blocks)
+    return [_IN_FURNITURE if out else mark(each) for each, out in zip(landmarks, is_furniture)]
+
+
+def _furniture(blocks: list[Block]) -> list[bool]:
+    """Whether each block lies in an element that is marked as no part of an article.
+
+    Such a mark is void on a wrapper around a headline and most of the page, and an article's header
+    does not take its headline with it.
+    """
+    sizes = [0, *accumulate(block.own_size for block in blocks)]
+    headlines = [0, *accumulate(block.is_headline for block in blocks)]
+
+    def is_wrapper(element: Element) -> bool:
+        holds_most = 2 * (sizes[element.last] - sizes[element.first]) > sizes[-1]
+        holds_headline = headlines[element.last] > headlines[element.first]
+        return element.tag in _WRAPPERS and holds_most and holds_headline
 
     @cache
-    def is_furniture(marked: Element | None) -> bool:
-        """A mark is void on a wrapper that holds a headline and most of the page's text."""
-        while marked and marked.tag in _WRAPPERS and headlines[marked.last] > headlines[marked.first]:
-            if 2 * (sizes[marked.last] - sizes[marked.first]) <= sizes[-1]:
-                break
+    def stands(marked: Element | None) -> bool:
+        while marked and is_wrapper(marked):
             marked = marked.parent.furniture
         return marked is not None
 
-    def mark(element: Element) -> float:
-        marked = element.furniture
-        if marked and element.tag == "h1" and marked.tag in ("header", "div", "h1"):
-            if marked.parent.in_article:
-                marked = marked.parent.furniture
-        if is_furniture(marked):
-            return _IN_FURNITURE
-        return _IN_ARTICLE if element.in_article else _IN_NAMED_ARTICLE * element.in_named_article
+    def innermost(block: Block) -> Element | None:
+        marked = block.element.furniture
+        is_header = marked and marked.tag in _HEADERS and marked.parent.landmark
+        return marked.parent.furniture if is_header and block.is_headline else marked
 
-    marks = [mark(block.element) for block in blocks]
-    if _IN_ARTICLE not in marks:
-        return marks
-    return [each if each in (_IN_ARTICLE, _IN_FURNITURE) else each + _BESIDE_ARTICLE for each in marks]
+    return [stands(innermost(block)) for block in blocks]
 
 
 def _looks(blocks: list[Block], marks: list[float]) -> Iterator[list[float]]:
@@ -154,9 +175,9 @@ def _looks(blocks: list[Block], marks: list[float]) -> Iterator[list[float]]:
     mass = Counter()
     for block, mark in zip(blocks, marks):
         if mark != _IN_FURNITURE:
-            mass[block.element.parent] += len(block.text) * (1 - block.link_share)
+            mass[block.element.parent] += block.own_size
     most = max([1.0, *mass.values()])
-    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    headed = {block.element.parent for block in blocks if block.is_headline}
     for block in blocks:
         yield [
             1.0,
@@ -164,7 +185,7 @@ def _looks(blocks: list[Block], marks: list[float]) -> Iterator[list[float]]:
             block.link_share,
             float(block.text[-1] in ".!?…。"),
             float(block.element.tag in _PARAGRAPHS),
-            float(block.element.tag == "h1"),
+            float(block.is_headline),
             mass[block.element.parent] / most,
             float(block.element.parent in headed),
             float("©" in block.text),

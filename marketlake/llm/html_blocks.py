@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 
 # Elements of HTML: without content, within a line, with no text to read, closed by their like,
 # and around an article.
@@ -40,6 +41,12 @@ _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class Landmark(IntEnum):
+    """How plainly markup announces an article: by a class or id, as `main`, or as `article`."""
+
+    NONE, NAMED, MAIN, ARTICLE = range(4)
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, with what its own markup and that of its ancestors says about it."""
@@ -50,8 +57,7 @@ class Element:
     is_inline: bool = False
     in_link: bool = False
     is_hidden: bool = False
-    in_article: bool = False
-    in_named_article: bool = False
+    landmark: Landmark = Landmark.NONE
     # The innermost element around this one, or this one, that is marked as no part of an article.
     furniture: Element | None = None
     # The number of blocks before it opened and before it closed.
@@ -68,6 +74,16 @@ class Block:
     element: Element
     steps: int
 
+    @property
+    def own_size(self) -> float:
+        """The length of the text outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether the block is a heading of the first rank."""
+        return self.element.tag == "h1"
+
 
 def split_blocks(page: str) -> list[Block]:
     """The blocks in page order, in one pass that forgives unclosed and stray tags."""
@@ -104,7 +120,7 @@ class _Reader:
             for unclosed in ("p", tag):
                 if self._holders[-1].tag == unclosed and unclosed in _SIBLINGS:
                     self.close(unclosed)
-        if tag in _VOID or rest.endswith(("\"/", "'/", " /")) or rest == "/":
+        if tag in _VOID or rest.endswith(('"/', "'/", " /")) or rest == "/":
             self.add(" " if tag == "br" else "")
             return
         element = _element(tag, rest, self._current, in_code=self._open["pre"] > 0)
@@ -154,10 +170,17 @@ def _element(tag: str, rest: str, parent: Element, in_code: bool) -> Element:
         is_inline,
         parent.in_link or tag == "a" and "href" in given,
         parent.is_hidden or is_hidden or bool(_UNSEEN_STYLE.search(given.get("style", ""))),
-        parent.in_article or tag in ("article", "main") or given.get("role") == "main",
-        parent.in_named_article or not _ARTICLE_NAMES.isdisjoint(names),
+        max(parent.landmark, _landmark({tag, given.get("role")}, names)),
         parent.furniture,
     )
     if is_furniture:
         element.furniture = element
     return element
+
+
+def _landmark(roles: set[str | None], names: list[str]) -> Landmark:
+    if "article" in roles:
+        return Landmark.ARTICLE
+    if "main" in roles:
+        return Landmark.MAIN
+    return Landmark.NONE if _ARTICLE_NAMES.isdisjoint(names) else Landmark.NAMED

@@ -25,7 +25,9 @@ def cheapest_labels(leanings: Sequence[int], edges: Iterable[tuple[int, int, int
     return reached
 
 
-def _augment(start: int, excess: list[int], room: list[dict[int, int]], reached: list[bool]) -> None:
+def _augment(
+    start: int, excess: list[int], room: list[dict[int, int]], reached: list[bool]
+) -> None:
     """Send flow along a shortest path to the sink. Without one, no later path can pass here."""
     came_from, queue = {start: start}, deque([start])
     while queue and excess[queue[0]] >= 0:

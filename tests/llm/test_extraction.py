@@ -30,8 +30,9 @@ LAYOUTS = {
         <div class="layout with-sidebar"><div class="post">{BODY}</div>
         <div class="side-bar"><p>{OTHER}</div></div>""",
     "no marks": f"""<div><ul>{LINKS}</ul></div><div>We use cookies.</div><div>{BODY}</div>
-        <div><div><p>Nice one, thanks.</div></div><div>&copy; Somebody. All rights reserved.</div>""",
-    "table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>""",
+        <div><div><p>Nice one, thanks.</div></div><div>&copy; Me. All rights reserved.</div>""",
+    "table in a form": f"<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
+    "article in main": f"<main><article>{BODY}</article><section><p>{OTHER}</section></main>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By Somebody</header><p>{ONE}
         <div class="ad">{OTHER}</div><p>Yes<span class="sponsored">Buy</span><p hidden>{OTHER}
         <p style="display: none">x<p>{TWO}<button>Like</button><div><ul>{LINKS}</ul></div>
@@ -58,7 +59,8 @@ def test_the_cut_is_the_cheapest_labelling_with_fewest_true(seed):
         own = sum(abs(lean) for lean, label in zip(leanings, labels) if (lean > 0) != label)
         return own + sum(price for a, b, price in edges if labels[a] != labels[b]), sum(labels)
 
-    assert tuple(cheapest_labels(leanings, edges)) == min(product([False, True], repeat=9), key=cost)
+    cheapest = min(product([False, True], repeat=9), key=cost)
+    assert tuple(cheapest_labels(leanings, edges)) == cheapest
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -74,11 +76,12 @@ def test_odd_pages(spark):
         (ONE, ONE),
         (ONE, ONE),
         ("<main>a&amp;lt;<b>b</b>c<br>d\n\t&#x1F642;&nbsp;1 < 2</i></div>", "a&lt;bc d 🙂 1 < 2"),
-        (f"<main>&#{'9' * 5_000}; <p x='", "�"),
+        (f"<main>&#{'9' * 5_000}; <p x='", "\N{REPLACEMENT CHARACTER}"),
         ("<article>" + "<div><b>Deep." * 20_000, " ".join(["Deep."] * 20_000)),
     ]
     rows = [(None if n < 1 else min(n, 3), None, page) for n, (page, _) in enumerate(cases)]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, text string, html string"))
+    schema = "page_id long, text string, html string"
+    pages = with_clashing_columns(spark.createDataFrame(rows, schema))
     assert [row.text for row in extract_main_text(pages).collect()] == [text for _, text in cases]
     assert extract_main_text(pages.limit(0)).collect() == []
 
