@@ -175,7 +175,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Tokens:
-    """The tokens of some texts, as `codes` into their distinct `words`, and each text's `bounds`."""
+    """The tokens of texts, as `codes` into their distinct `words`, and each text's `bounds`."""
 
     def __init__(self, texts: pa.Array):
         words, codes, bounds = split_words(pc.ascii_lower(texts))

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, from balanced posting lists.
 
-After Chen et al., "SPANN", 2021. Centroids of equally large clusters are held in memory, in a graph.
-Every vector is posted to the list of its nearest centroid, and one near a boundary also to the lists
-beyond it. A query reads the lists whose centroids lie within a ratio of the distance of its nearest
-few, and scores what they hold exactly.
+After Chen et al., "SPANN", 2021. Centroids of equally large clusters are held in memory, in a
+graph. Every vector is posted to the list of its nearest centroid, and one near a boundary also to
+the lists beyond it. A query reads the lists whose centroids lie within a ratio of the distance of
+its nearest few, and scores what they hold exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import Batches, as_matrix
-from marketlake.llm.centroids import CentroidGraph, balanced_centroids
+from marketlake.llm.centroids import CentroidGraph, balanced_centroids, yardstick
 from marketlake.llm.corpus import read_corpus
 from marketlake.llm.staging import lasting_table, working_tables
 from marketlake.llm.vectors import (

@@ -141,7 +141,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _views(lexicons: list[Lexicon]) -> list[Column]:
-    return [view.alias(name) for view, name in zip((content_view(lexicons), metadata_view()), VIEWS)]
+    return [content_view(lexicons).alias("content"), metadata_view().alias("metadata")]
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:

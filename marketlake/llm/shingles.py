@@ -50,8 +50,8 @@ def shared_shingles(texts: DataFrame, words: int, total: int) -> DataFrame:
     """Each `doc_id` and `shingle` of which another text has the shingle too, out of `total`.
 
     All shingles must cross the cluster once, so they travel in packed parcels, to buckets of a
-    fixed size. A task sends only the first occurrence of a shingle to that shingle's bucket. Further
-    ones need no proof and go to a bucket of their document, so no shingle is too frequent.
+    fixed size. A task sends only the first occurrence of a shingle to that shingle's bucket. The
+    others need no proof and go to a bucket of their document, so no shingle is too frequent.
     """
     buckets = max(1, math.ceil(total / _SHINGLES_IN_A_BUCKET))
 

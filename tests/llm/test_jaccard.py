@@ -63,7 +63,8 @@ def test_components_and_links_match_brute_force(spark, words, percent, monkeypat
 
     members, links = jaccard_links(rows, words, percent)
     firsts = {found: doc_id for doc_id, found in reversed(sets.items())}
-    assert sorted(map(tuple, members.collect())) == [(n, len(s), firsts[s]) for n, s in sets.items()]
+    expected = [(doc_id, len(found), firsts[found]) for doc_id, found in sets.items()]
+    assert sorted(map(tuple, members.collect())) == expected
     distinct = {doc_id: found for found, doc_id in firsts.items()}
     assert sorted(map(tuple, links.collect())) == brute_force_links(distinct, percent)
 
@@ -76,7 +77,7 @@ def test_odd_rows(spark):
         (3, " \n", 0, 3),
         (4, "Two  WORDS", 1, 4),
         (5, "\ttwo\x0bwords ", 1, 4),
-        (6, "two words", 1, 6),
+        (6, "two\xa0words", 1, 6),
         (7, "É", 1, 7),
         (8, "é", 1, 8),
         (-9, "a b c d e f g h", 4, -9),

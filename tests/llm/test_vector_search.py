@@ -61,7 +61,8 @@ def test_reading_stops_early_where_the_best_rows_lead_every_list():
     draw = np.random.default_rng(0)
     vectors = np.floor(draw.normal(size=(2_000, 1)) * 200 + draw.normal(size=(2_000, 4)) * 5)
     queries = np.array([[3.0, 1, 2, 5], [-1, -2, -1, 0], [1, -1, 1, -1]])
-    best, depths = read_until_certain(Block(-np.ones(3), queries), Block(np.arange(2_000), vectors), 5)
+    blocks = Block(-np.ones(3), queries), Block(np.arange(2_000), vectors)
+    best, depths = read_until_certain(*blocks, k=5)
     expected = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]
     assert [set(np.flatnonzero(row)) for row in best] == list(map(set, expected))
     assert depths[:2].tolist() == [125, 125]
@@ -110,7 +111,8 @@ def test_neighbours_of_the_sample_against_brute_force(spark, larger_data_dir):
     expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, cosine)
     results, vectors = found(cosine_neighbours(spark, larger_data_dir)), dict(rows)
     assert [row[:2] for row in results] == [row[:2] for row in expected]
-    assert len({row[::2] for row in results} & {row[::2] for row in expected}) >= 0.9 * len(expected)
+    hits = {row[::2] for row in results} & {row[::2] for row in expected}
+    assert len(hits) >= 0.9 * len(expected)
     for query_id, _, vec_id, score in results:
         assert score == pytest.approx(cosine(vectors[query_id], vectors[vec_id]), abs=1e-11)
 
