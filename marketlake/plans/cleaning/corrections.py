@@ -11,6 +11,7 @@ from marketlake.kinds import APARTMENTS, ListingKind
 from marketlake.plans.cleaning.listings import computed_unit_price, read_listings
 from marketlake.plans.cleaning.normalize import flag, normalize
 from marketlake.plans.cleaning.replies import parse_replies
+from marketlake.sources.scratch import broadcast_if_small
 from marketlake.sources.tables import read_table
 
 AUDIT_COLUMNS = (
@@ -33,26 +34,25 @@ def was_corrected() -> Column:
 
 
 def correct(
-    listings: DataFrame, corrections: DataFrame, kind: ListingKind, carry: Sequence[str] = ()
+    listings: DataFrame,
+    corrections: DataFrame | Column,
+    kind: ListingKind,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Normalize and flag listings, correct the eligible ones, and recompute every unit price.
 
     Args:
         listings: Flat listing rows.
         corrections: At most one row for each `slug` and `snapshot_date`, with `area`, `price_usd`
-            and `confidence`. The confidence is recorded and gates nothing; filter by it to do so.
+            and `confidence`. Or a rule: a struct of those three, worked out from the `description`
+            of the eligible rows alone. The confidence is recorded and gates nothing.
         kind: The kind of the listings.
         carry: The columns to keep beside the prices, the area, the flags and the audit.
     """
-    offered = corrections.selectExpr(
-        "slug", "snapshot_date", "struct(area, price_usd, confidence) AS correction"
-    )
-    # Joined ahead of the flagging, while the listings are still partitioned by slug and day.
-    normalized = normalize(listings, kind).join(offered, ["slug", "snapshot_date"], "left")
-    needed = [kind.area, "price_usd", "has_description", "correction", *carry]
+    attach = _flag_and_read if isinstance(corrections, Column) else _join_and_flag
     taken = F.when(is_eligible(), F.col("correction"))
     return (
-        flag(normalized, kind, needed)
+        attach(listings, corrections, kind, [kind.area, "price_usd", "has_description", *carry])
         .withColumns(
             {
                 "llm_confidence": taken["confidence"],
@@ -87,3 +87,24 @@ def apartments_apply_corrections(spark: SparkSession, data_dir: str) -> DataFram
     return read_corrected(spark, data_dir, APARTMENTS).select(
         "snapshot_date", "slug", "square", "price_usd", "sqm_price", *AUDIT_COLUMNS
     )
+
+
+def _join_and_flag(
+    listings: DataFrame, corrections: DataFrame, kind: ListingKind, carry: Sequence[str]
+) -> DataFrame:
+    """The join comes first, while the listings are still partitioned by slug and day."""
+    offered = corrections.selectExpr(
+        "slug", "snapshot_date", "struct(area, price_usd, confidence) AS correction"
+    )
+    normalized = normalize(listings, kind).join(offered, ["slug", "snapshot_date"], "left")
+    return flag(normalized, kind, ["correction", *carry])
+
+
+def _flag_and_read(
+    listings: DataFrame, rule: Column, kind: ListingKind, carry: Sequence[str]
+) -> DataFrame:
+    """The flags come first, so that only the few texts that matter are searched."""
+    flagged = flag(normalize(listings, kind), kind, ["row_id", *carry])
+    eligible = broadcast_if_small(flagged.where(is_eligible()).select("row_id"))
+    read = listings.join(eligible, "row_id", "left_semi").select("row_id", rule.alias("correction"))
+    return flagged.join(broadcast_if_small(read.distinct()), "row_id", "left")

@@ -62,7 +62,10 @@ def publishable(corrected: DataFrame, kind: ListingKind) -> DataFrame:
 
 
 def clean(
-    listings: DataFrame, corrections: DataFrame, kind: ListingKind, carry: Sequence[str] = ()
+    listings: DataFrame,
+    corrections: DataFrame | Column,
+    kind: ListingKind,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """`correct` flat listing rows, and keep one `publishable` row for each slug and day."""
     return publishable(correct(listings, corrections, kind, carry), kind)

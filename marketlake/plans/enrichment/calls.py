@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.kinds import ListingKind
+from marketlake.functions.times import day_array
+from marketlake.kinds import ListingKind, union_of_kinds
+from marketlake.operators.snapshots import snapshot_days
+from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.enrichment.offline_model import offline_model
-from marketlake.plans.enrichment.requests import CALL_BUDGET, correction_requests, plan_requests
+from marketlake.plans.enrichment.requests import plan_requests
 from marketlake.session import send_with_tasks
-from marketlake.sources.scratch import new_folder
+from marketlake.sources.scratch import materialize, new_folder
 from marketlake.sources.versioned import VersionedTable
 
 send_with_tasks(__name__)
@@ -21,11 +29,13 @@ send_with_tasks(__name__)
 TextModel = Callable[[str], str]
 
 PARALLEL_CALLS = 8
+TIMEOUT_SECONDS = 120.0
 
-_QUESTION = ["kind", "slug", "snapshot_date"]
-_OUTCOME = (
-    "kind string, slug string, snapshot_date date, replied_at timestamp, reply string, error string"
-)
+_LISTING = ["kind", "slug", "snapshot_date"]
+_QUESTION = [*_LISTING, "request_digest"]
+_OUTCOME = """
+    kind string, slug string, snapshot_date date, request_digest string, replied_at timestamp,
+    reply string, error string"""
 
 # A reply's id holds the table version above this bit, so a retry always has the higher id.
 _VERSION_BIT = 44
@@ -36,60 +46,101 @@ class ModelCaller:
     """A text model, and how much the jobs may ask of it.
 
     Attributes:
-        model: A function from request to reply. It is sent to the executors and called there.
-        budget: The calls that each day of each kind may make.
-        parallel_calls: The calls in flight at one time, over the whole cluster.
+        model: A function from request to reply. The executors call it, from several threads.
+        budget: The calls that each day of each kind may make; by default, any number.
+        parallel_calls: The calls awaited at one time, over the whole cluster.
+        timeout_seconds: How long a call is awaited before it counts as failed.
+        excerpt_length: The code points of description in a request; by default, all.
     """
 
     model: TextModel
-    budget: int = CALL_BUDGET
+    budget: int | None = None
     parallel_calls: int = PARALLEL_CALLS
-
-    def ask_about(self, listings: DataFrame, kind: ListingKind, root: str) -> DataFrame:
-        """`record_replies` to the requests about the flagged ones among flat listings."""
-        requests = plan_requests(listings, kind, self.budget)
-        return self.record_replies(requests.withColumn("kind", F.lit(kind.name)), root)
-
-    def record_replies(self, requests: DataFrame, root: str) -> DataFrame:
-        """Make the calls that the table at `root` has no reply to yet, and return all it holds.
-
-        A failed call is recorded with its `error`, and running again retries only those.
+    timeout_seconds: float = TIMEOUT_SECONDS
+    excerpt_length: int | None = None
+
+    def requests_about(self, listings: DataFrame, kind: ListingKind) -> DataFrame:
+        """The requests about the flagged ones among flat listings."""
+        return plan_requests(listings, kind, self.budget, self.excerpt_length)
+
+    def ask_about(
+        self, listings: DataFrame, kind: ListingKind, root: str, closed: Sequence[date] = ()
+    ) -> DataFrame:
+        """`record_replies` to the `requests_about` the listings."""
+        requests = self.requests_about(listings, kind).withColumn("kind", F.lit(kind.name))
+        return self.record_replies(requests, root, closed)
+
+    def record_replies(
+        self, requests: DataFrame, root: str, closed: Sequence[date] = ()
+    ) -> DataFrame:
+        """Make the calls that the table at `root` has no reply to yet, except on `closed` days.
+
+        Returns all recorded outcomes of these very requests, with the `skipped` of their day. A
+        reply about the same listing does not count once its text or figures have changed. A failed
+        call is recorded with its `error`, and running again retries only those.
         """
         table = VersionedTable(requests.sparkSession, root)
+        requests = materialize(requests.withColumn("request_digest", F.sha2("request", 256)))
+        days = [day.isoformat() for day in snapshot_days(requests)]
+        unanswered = requests.where(~F.array_contains(day_array(closed), F.col("snapshot_date")))
         if table.exists:
-            answered = table.read().where("reply IS NOT NULL")
-            requests = requests.join(answered, _QUESTION, "left_anti")
+            answered = table.read(days).where("reply IS NOT NULL")
+            unanswered = unanswered.join(answered, _QUESTION, "left_anti")
         reply_id = F.monotonically_increasing_id() + (table.version << _VERSION_BIT)
-        outcomes = _call_all(requests, self.model, self.parallel_calls)
-        table.append(outcomes.select(reply_id.alias("reply_id"), "*"), F.col("kind"))
-        return table.read()
+        outcomes = _call_all(unanswered, self.model, self.parallel_calls, self.timeout_seconds)
+        table.append(outcomes.select(reply_id.alias("reply_id"), "*"), F.col("snapshot_date"))
+        return table.read(days).join(requests.select(*_QUESTION, "skipped"), _QUESTION)
 
 
 def call_correction_model(
-    spark: SparkSession, data_dir: str, *, model: TextModel = offline_model
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: TextModel = offline_model,
+    budget: int | None = None,
 ) -> DataFrame:
-    """Put all correction requests to a model, by default the offline one, and record replies."""
-    requests = correction_requests(spark, data_dir)
-    recorded = ModelCaller(model).record_replies(requests, new_folder(spark, "replies"))
-    return recorded.select(*_QUESTION, "reply", "error")
+    """Ask a model, by default the offline one, about every flagged listing, and record replies.
 
+    With a `budget` of calls for each kind and day, `skipped` counts the listings that it left out.
+    """
+    caller = ModelCaller(model, budget)
+    requests = union_of_kinds(
+        spark, lambda kind: caller.requests_about(read_listings(spark, data_dir, kind), kind)
+    )
+    recorded = caller.record_replies(requests, new_folder(spark, "replies"))
+    return recorded.select(*_LISTING, "reply", "error", "skipped")
 
-def _call_all(requests: DataFrame, model: TextModel, parallel_calls: int) -> DataFrame:
-    """One outcome for each request, from `parallel_calls` tasks that make one call at a time."""
+
+def _call_all(requests: DataFrame, model: TextModel, at_once: int, timeout: float) -> DataFrame:
+    """One outcome for each request, from tasks whose threads add up to `at_once`."""
+    tasks = min(at_once, requests.sparkSession.sparkContext.defaultParallelism)
 
     def call_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            outcomes = [_call(model, request) for request in batch.pop("request")]
-            yield batch.join(pd.DataFrame(outcomes, columns=["replied_at", "reply", "error"]))
+        threads = len(range(TaskContext.get().partitionId(), at_once, tasks))
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                outcomes = pool.map(lambda text: _call(model, text, timeout), batch.pop("request"))
+                yield batch.join(pd.DataFrame(outcomes, columns=["replied_at", "reply", "error"]))
 
-    lanes = requests.select(*_QUESTION, "request").repartition(parallel_calls, *_QUESTION)
+    lanes = requests.select(*_QUESTION, "request").repartition(tasks)
     return lanes.mapInPandas(call_each, _OUTCOME)
 
 
-def _call(model: TextModel, request: str) -> tuple[pd.Timestamp, str | None, str | None]:
-    """Whatever goes wrong in the user's model costs this one reply and nothing else."""
+def _call(
+    model: TextModel, request: str, timeout: float
+) -> tuple[pd.Timestamp, str | None, str | None]:
+    """Whatever goes wrong in the user's model costs this one reply. A call that hangs is left."""
+    outcomes = SimpleQueue()
+
+    def ask() -> None:
+        try:
+            outcomes.put((model(request).encode(errors="replace").decode(), None))
+        except Exception as failure:
+            outcomes.put((None, repr(failure)))
+
+    Thread(target=ask, daemon=True).start()
     try:
-        reply, error = model(request).encode(errors="replace").decode(), None
-    except Exception as failure:
-        reply, error = None, repr(failure)
+        reply, error = outcomes.get(timeout=timeout)
+    except Empty:
+        reply, error = None, repr(TimeoutError(f"no reply within {timeout:g} s"))
     return pd.Timestamp.now("UTC"), reply, error

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import mentioned_ares
 from marketlake.kinds import PLOTS
 from marketlake.plans.cleaning.corrections import correct
-from marketlake.plans.cleaning.listings import daily_listings, read_listings
+from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.cleaning.publishing import is_publishable
 from marketlake.sources.tables import spread
 
@@ -34,20 +34,16 @@ def described_areas(plots: DataFrame) -> DataFrame:
     )
 
 
-def corrections_from_text(plots: DataFrame) -> DataFrame:
-    """The described areas as corrections, in the form that `correct` takes."""
-    stated = plots.withColumn("area", F.array_min(mentioned_ares("description")))
-    return (
-        daily_listings(stated)
-        .where("area > 0")
-        .select(
-            "snapshot_date",
-            "slug",
-            "area",
-            F.lit(None).cast("double").alias("price_usd"),
-            F.lit("rule").alias("confidence"),
-        )
-    )
+def described_area_rule() -> Column:
+    """The smallest area in a plot's whole text, as a rule that `correct` takes. Prices stay."""
+    area = F.nullifzero(F.array_min(mentioned_ares("description")))
+
+    def correction(found: Column) -> Column:
+        no_price, source = F.lit(None).cast("double"), F.lit("rule")
+        fields = found.alias("area"), no_price.alias("price_usd"), source.alias("confidence")
+        return F.when(found.isNotNull(), F.struct(*fields))
+
+    return F.get(F.transform(F.array(area), correction), 0)
 
 
 def extract_described_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +55,7 @@ def plots_corrected_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged plots whose own text gives another area, and whether that gets them published."""
     plots = read_listings(spark, data_dir, PLOTS)
     return (
-        correct(plots, corrections_from_text(plots), PLOTS)
+        correct(plots, described_area_rule(), PLOTS)
         .where("abs(land_square - square_original) > 1e-9 * square_original")
         .select(
             "snapshot_date",

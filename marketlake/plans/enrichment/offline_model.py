@@ -14,7 +14,11 @@ from marketlake.session import send_with_tasks
 send_with_tasks(__name__)
 
 _AREA = re.compile(area_mention_pattern(letter=r"[^\W\d_]"))
-_DOLLARS = re.compile(r"(?<=\$)[0-9]+|(?<![0-9])[0-9]++(?= ?\$)")
+# Whole dollars, in plain or grouped digits. A fraction or a suffix as in "$50k" is not read at all.
+_AMOUNT = r"(?>[0-9]{1,3}(?:[ \xa0,.][0-9]{3})+(?![0-9])|[0-9]+)"
+_DOLLARS = re.compile(
+    rf"(?<=\$){_AMOUNT}(?!\w|[.,][0-9])|(?<![0-9])(?<![0-9][ \xa0.,]){_AMOUNT}(?= ?\$(?![0-9]))"
+)
 _ARES_PER_WORD = {word: ares for ares, words in AREA_UNITS.items() for word in words}
 _UNITS_PER_ARE = {area_member(APARTMENTS): 100, area_member(PLOTS): 1}
 
@@ -31,7 +35,7 @@ def offline_model(request: str) -> str:
     return json.dumps(
         {
             member: round(min(ares) * _UNITS_PER_ARE[member], 6) if ares else None,
-            PRICE_MEMBER: int(prices[-1]) if prices else None,
+            PRICE_MEMBER: int(re.sub("[^0-9]", "", prices[-1])) if prices else None,
             "confidence": "medium" if len(ares) == 1 else "low",
             "reason": f"Stated: {len(ares)} area(s), {len(prices)} price(s).",
         }

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import day_array
 from marketlake.kinds import ListingKind, union_of_kinds
 from marketlake.operators.ranking import first_rows
 from marketlake.plans.cleaning.corrections import is_eligible
@@ -17,10 +18,12 @@ from marketlake.sources.scratch import broadcast_if_small, materialize
 
 logger = logging.getLogger(__name__)
 
-# What one run of one kind may spend: calls, and code points of description in each.
+# What a run of one kind may spend on a paid model: calls, and code points of description in each.
 CALL_BUDGET = 100
 EXCERPT_LENGTH = 3_000
 
+_FEW_CALLS = 10_000
+
 TEXT_START, TEXT_END = "<advert>", "</advert>"
 
 # Suspect figures are often huge or tiny, and must not reach the model as 1.25E7.
@@ -41,9 +44,9 @@ area), {price} (the documented total price in USD), confidence (high, medium or
 """
 
 
-def excerpt() -> Column:
-    """As much of the description as a request may carry."""
-    return F.substring("description", 1, EXCERPT_LENGTH)
+def excerpt(length: int | None) -> Column:
+    """The first `length` code points of the description, or all of it."""
+    return F.col("description") if length is None else F.substring("description", 1, length)
 
 
 def request_text(kind: ListingKind) -> Column:
@@ -58,8 +61,13 @@ def request_text(kind: ListingKind) -> Column:
     return F.format_string(f"{brief}\n{claims}\n{TEXT_START}%s{TEXT_END}", *figures, "excerpt")
 
 
-def plan_requests(listings: DataFrame, kind: ListingKind, budget: int = CALL_BUDGET) -> DataFrame:
-    """One request for each of a day's first `budget` eligible listings, in snapshot order.
+def plan_requests(
+    listings: DataFrame,
+    kind: ListingKind,
+    budget: int | None = None,
+    excerpt_length: int | None = None,
+) -> DataFrame:
+    """One request for each eligible listing, or for each day's first `budget` in snapshot order.
 
     The listings are chosen without their texts, which are then fetched for the chosen alone.
     `skipped` counts the day's eligible listings beyond the budget, and each such day is logged.
@@ -76,16 +84,14 @@ def plan_requests(listings: DataFrame, kind: ListingKind, budget: int = CALL_BUD
             F.col(kind.unit_price).alias("unit_price"),
         )
     )
-    beyond_budget = F.greatest(F.count("*") - budget, F.lit(0)).alias("skipped")
-    days = eligible.groupBy("snapshot_date").agg(beyond_budget)
-    for day, skipped in sorted(days.where("skipped > 0").collect()):
-        logger.warning("A budget of %d calls skips %d %s on %s.", budget, skipped, kind.name, day)
-
-    chosen = first_rows(eligible, ["snapshot_date"], ["row_id"], budget).join(days, "snapshot_date")
+    if budget is None:
+        chosen = broadcast_if_small(eligible.withColumn("skipped", F.lit(0).cast("long")))
+    else:
+        chosen = _within_budget(eligible, kind, budget)
     return (
         listings.select("row_id", "description")
-        .join(broadcast_if_small(chosen), "row_id")
-        .withColumn("excerpt", excerpt())
+        .join(chosen, "row_id")
+        .withColumn("excerpt", excerpt(excerpt_length))
         .drop("description")
         .distinct()
         .select(
@@ -104,6 +110,22 @@ def plan_requests(listings: DataFrame, kind: ListingKind, budget: int = CALL_BUD
 
 def correction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of both kinds and all days, within each run's budget of calls."""
-    return union_of_kinds(
-        spark, lambda kind: plan_requests(read_listings(spark, data_dir, kind), kind)
+
+    def of_kind(kind: ListingKind) -> DataFrame:
+        listings = read_listings(spark, data_dir, kind)
+        return plan_requests(listings, kind, CALL_BUDGET, EXCERPT_LENGTH)
+
+    return union_of_kinds(spark, of_kind)
+
+
+def _within_budget(eligible: DataFrame, kind: ListingKind, budget: int) -> DataFrame:
+    """Each day's first rows, with `skipped`. A small budget bounds them enough for a broadcast."""
+    counts = sorted(eligible.groupBy("snapshot_date").count().collect())
+    skipped = {day: count - budget for day, count in counts if count > budget}
+    for day, count in skipped.items():
+        logger.warning("A budget of %d calls skips %d %s on %s.", budget, count, kind.name, day)
+    place = F.array_position(day_array(list(skipped)), F.col("snapshot_date")).cast("int")
+    chosen = first_rows(eligible, ["snapshot_date"], ["row_id"], budget).withColumn(
+        "skipped", F.get(F.lit([0, *skipped.values()]), place).cast("long")
     )
+    return F.broadcast(chosen) if budget * len(counts) <= _FEW_CALLS else broadcast_if_small(chosen)

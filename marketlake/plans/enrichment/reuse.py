@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS, ListingKind
 from marketlake.plans.cleaning.listings import daily_listings, read_listings
-from marketlake.plans.enrichment.requests import excerpt
+from marketlake.plans.enrichment.requests import EXCERPT_LENGTH, excerpt
 from marketlake.sources.tables import read_table
 
 
@@ -21,7 +21,8 @@ def find_reusable(listings: DataFrame, replies: DataFrame, kind: ListingKind) ->
         .groupBy("slug", "snapshot_date")
         .agg(F.expr("max(reply_id) FILTER (WHERE reply IS NOT NULL) AS answer_id"))
     )
-    questions = daily_listings(listings.withColumn("digest", F.unhex(F.sha2(excerpt(), 256))))
+    digest = F.unhex(F.sha2(excerpt(EXCERPT_LENGTH), 256))
+    questions = daily_listings(listings.withColumn("digest", digest))
     asked_before = (
         Window.partitionBy("slug", "digest", kind.area, "price_usd", kind.quoted_unit_price)
         .orderBy("snapshot_date")

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import has_text, mentioned_ares
-from marketlake.kinds import APARTMENTS, KINDS
+from marketlake.kinds import APARTMENTS, KINDS, PLOTS, union_of_kinds
 from marketlake.plain_sql import plain_sql
+from marketlake.plans.cleaning.corrections import correct
 from marketlake.plans.cleaning.listings import read_listings
 from marketlake.plans.cleaning.replies import parse_model_replies, parse_replies
 from marketlake.plans.enrichment.calls import ModelCaller, call_correction_model
 from marketlake.plans.enrichment.described_area import (
+    described_area_rule,
     extract_described_area,
     plots_corrected_by_text,
 )
@@ -206,8 +208,68 @@ def test_calls_overlap_up_to_the_limit(suspects, tmp_path):
     assert 1 < max(sum(start <= moment < end for start, end in calls) for moment, _ in calls) <= 3
 
 
+def test_more_calls_overlap_than_there_are_cores(spark, suspects, tmp_path):
+    def slow(request):
+        started = time.time()
+        time.sleep(4)
+        return json.dumps([started, time.time()])
+
+    caller = ModelCaller(slow, parallel_calls=200)
+    replies = caller.ask_about(suspects, APARTMENTS, tmp_path / "out")
+    starts, ends = zip(*(json.loads(text) for (text,) in replies.select("reply").collect()))
+    assert len(starts) == 24 and max(starts) < min(ends)
+
+
+def test_a_call_that_hangs_costs_only_its_own_listing(suspects, tmp_path):
+    def hanging(request):
+        time.sleep(3_600 if ">7 m2" in request else 0)
+        return "{}"
+
+    caller = ModelCaller(hanging, parallel_calls=1, timeout_seconds=1)
+    replies = caller.ask_about(suspects, APARTMENTS, tmp_path / "replies")
+    failed = replies.where("reply IS NULL").select("slug", "error")
+    assert replies.count() == 24
+    assert rows_of(failed) == [("flat-7", "TimeoutError('no reply within 1 s')")]
+
+
 def test_every_request_gets_its_own_reply(spark, odd_dir):
     replies = call_correction_model(spark, odd_dir, model=lambda request: request[::-1])
     question = ("kind", "slug", "snapshot_date")
-    expected = correction_requests(spark, odd_dir).select(*question, F.reverse("request"))
+    asked = union_of_kinds(spark, lambda k: plan_requests(read_listings(spark, odd_dir, k), k))
+    expected = asked.select(*question, F.reverse("request"))
     assert_same_rows(replies.select(*question, "reply"), expected)
+
+
+@pytest.mark.parametrize("budget, calls", [(None, 150), (40, 40)])
+def test_only_a_budget_leaves_listings_out_and_texts_go_whole(spark, tmp_path, budget, calls):
+    text = "x" * 5_000 + " 7 ares"
+    rows = [plot(n, 0, f"plot-{n}", are_price=9, description=text) for n in range(150)]
+    data = add_rows(tmp_path, plot_listings=rows, apartment_listings=[])
+    replies = call_correction_model(spark, data, budget=budget).collect()
+    read = [(json.loads(row.reply)["actual_square_are"], row.skipped) for row in replies]
+    assert read == [(7, 150 - calls)] * calls
+
+
+@pytest.mark.parametrize(
+    "text, dollars",
+    [
+        ("$50,000.", 50_000),
+        ("цена 50 500 $", 50_500),
+        ("floor 2 $1.250.000", 1_250_000),
+        ("61000$", 61_000),
+        ("$50k", None),
+        ("$50,000.75", None),
+        ("1,5 $", None),
+    ],
+)
+def test_the_offline_model_reads_an_amount_whole_or_not_at_all(text, dollars):
+    answer = json.loads(offline_model(f"actual_square_are <advert>{text}</advert>"))
+    assert answer["actual_price_usd"] == dollars
+
+
+def test_a_rule_never_sees_the_text_of_an_unflagged_listing(spark, tmp_path):
+    rows = [plot(1, 0, "flagged", are_price=9, description="7 ares"), plot(2, 0, "plausible")]
+    plots = read_listings(spark, add_rows(tmp_path, plot_listings=rows * 2), PLOTS)
+    rule = F.when(F.assert_true(F.col("description") == "7 ares").isNull(), described_area_rule())
+    areas = correct(plots, rule, PLOTS).select("slug", "land_square")
+    assert rows_of(areas) == [("flagged", 7.0), ("plausible", 10.0)]
