@@ -21,12 +21,15 @@ from marketlake.sources.scratch import materialize, write_out
 # The iterative solver stops once no level's mean residual is larger than about this.
 _TOLERANCE = 1e-11
 
+# It gives up after this many steps in which the squared residuals have not been halved.
+_PATIENCE = 100
+
 
 def fit_additive(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Add `fitted`, the best sum of one effect for each factor. Null is a level like any other.
 
     With few levels, Spark adds up the normal equations and their small system is solved at once.
-    With many, conjugate gradients run on the cluster.
+    With many, conjugate gradients run on the cluster, and raise `ArithmeticError` if they stall.
     """
     cells = materialize(cells)
     limit = size_limit(cells.sparkSession, MAX_DIRECT_LEVELS)
@@ -68,8 +71,8 @@ def _fit_iteratively(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     residuals = [f"_residual_{n}" for n in range(len(factors))]
     mean_residual = F.expr("sum(weight * (mean - fitted)) / sum(weight)")
     state = cells.withColumns({"fitted": F.lit(0.0), "_direction": F.lit(0.0)})
-    previous_progress = np.inf
-    while True:
+    previous_progress, milestone, idle_steps = np.inf, np.inf, 0
+    while idle_steps < _PATIENCE:
         pulled = state
         for groups, name in zip(levels, residuals, strict=True):
             means = state.groupBy(*groups.keys).agg(mean_residual.alias(name))
@@ -85,3 +88,7 @@ def _fit_iteratively(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
         fitted = F.col("fitted") + direction * (progress / curvature)
         state = pulled.select(*cells.columns, fitted.alias("fitted"), direction.alias("_direction"))
         previous_progress = progress
+        milestone, idle_steps = (
+            (progress, 0) if progress < milestone / 2 else (milestone, idle_steps + 1)
+        )
+    raise ArithmeticError(f"The effects have stalled at a squared residual of {previous_progress}.")

@@ -69,7 +69,10 @@ def overlap_totals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals over all overlapping pairs of a left and a right interval of each key, by a sweep.
 
     Between two neighbouring ends the same intervals are active, so sums over pairs are products
-    of running sums. The intervals are not empty and have `is_left` and a number `factor`.
+    of running sums. The intervals are not empty and have `is_left` and a positive `factor`.
+
+    In doubles, a huge factor would leave its rounding error behind when its interval ends. So each
+    pair of magnitudes is swept apart, in decimals, where leaving undoes entering exactly.
 
     Returns:
         For each key: `pairs`, `length`, the sum of their overlaps, and `weighted`, the sum of
@@ -77,10 +80,13 @@ def overlap_totals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     is_left, step = F.col("is_left"), F.col("step")
     sides = {"left": is_left, "right": ~is_left}
-    terms = {"count": step, "factor": step * F.col("factor"), "starts": (step > 0).cast("int")}
+    signed = F.expr("if(step > 0, digits, -digits)")
+    terms = {"count": step, "factor": signed, "starts": (step > 0).cast("int")}
+    sweep = [*keys, "left_scale", "right_scale"]
     moves = materialize(
-        intervals.selectExpr("*", "stack(2, start, 1, end, -1) AS (instant, step)")
-        .groupBy(*keys, "instant")
+        _by_magnitude(intervals)
+        .selectExpr("*", "stack(2, start, 1, end, -1) AS (instant, step)")
+        .groupBy(*sweep, "instant")
         .agg(
             *[
                 sum_where(is_side, term).alias(f"{side}_{name}")
@@ -89,7 +95,7 @@ def overlap_totals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
             ]
         )
     )
-    groups = Groups.measure(moves, keys)
+    groups = Groups.measure(moves, sweep)
     active = groups.sum_before(
         groups.max_before(moves, "instant", previous=F.col("instant")),
         "instant",
@@ -102,10 +108,30 @@ def overlap_totals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     new_pairs = """left_starts * (rights + right_count) + right_starts * (lefts + left_count)
         - left_starts * right_starts"""
     span = "if(lefts > 0 AND rights > 0, double(instant - previous), 0)"
+    product = "double(left_sum) * double(right_sum) * left_scale * right_scale"
     return active.groupBy(*keys).agg(
         F.expr(f"sum({new_pairs}) AS pairs"),
         F.expr(f"sum({span} * lefts * rights) AS length"),
-        F.expr(f"sum({span} * left_sum * right_sum) AS weighted"),
+        F.expr(f"sum({span} * {product}) AS weighted"),
+    )
+
+
+def _by_magnitude(intervals: DataFrame) -> DataFrame:
+    """Each interval once for every scale of the other side, with its factor in `digits` of its own.
+
+    A scale is a power of 1e10, so doubles have about sixty, and ordinary prices one or two.
+    """
+    scale = "pow(1e10D, least(greatest(floor(log10(factor) / 10), -30), 30))"
+    scaled = intervals.selectExpr("*", f"{scale} AS scale")
+    found = scaled.select("is_left", "scale").distinct().collect()
+    lefts = F.lit([row.scale for row in found if row.is_left] or [1.0])
+    rights = F.lit([row.scale for row in found if not row.is_left] or [1.0])
+    others = F.when(F.col("is_left"), rights).otherwise(lefts)
+    return scaled.withColumn("other", F.explode(others)).selectExpr(
+        "*",
+        "if(is_left, scale, other) AS left_scale",
+        "if(is_left, other, scale) AS right_scale",
+        "CAST(least(factor / scale, 1e10D) AS decimal(28, 16)) AS digits",
     )
 
 

@@ -96,7 +96,7 @@ def _totals_by_sweeping(versions: DataFrame) -> DataFrame:
     ranks = _price_ranks(versions)
     (top_rank,) = ranks.agg(F.max("rank")).collect()[0]
     layers = _monthly_layers(versions.join(ranks, ["slug", "price"]))
-    layer = ["slug", "month", "sign"]
+    layer = ["slug", "month", "of_old_asks"]
 
     ratios = layers.withColumn("factor", F.expr("if(is_left, price, 1 / price)"))
     errors = layers.selectExpr("*", f"explode(sequence(0, {top_rank.bit_length()})) AS bit")
@@ -110,15 +110,15 @@ def _totals_by_sweeping(versions: DataFrame) -> DataFrame:
         overlap_totals(ratios, layer)
         .groupBy("slug", "month")
         .agg(
-            F.expr("sum(sign * pairs) AS pairs"),
-            F.expr("sum(sign * length) AS length"),
-            F.expr("sum(sign * weighted) AS ratio"),
+            F.sum("pairs").alias("pairs"),
+            F.sum("length").alias("length"),
+            F.sum("weighted").alias("ratio"),
         )
     )
     error_totals = (
         overlap_totals(errors, [*layer, "bit", "higher_bits", "error_sign"])
         .groupBy("slug", "month")
-        .agg(F.expr("sum(sign * error_sign * (weighted - length)) AS error"))
+        .agg(F.expr("sum(error_sign * (weighted - length)) AS error"))
     )
     return ratio_totals.join(error_totals, ["slug", "month"])
 
@@ -129,15 +129,16 @@ def _price_ranks(versions: DataFrame) -> DataFrame:
 
 
 def _monthly_layers(versions: DataFrame) -> DataFrame:
-    """Copies of the versions whose pairs, added up by `sign`, are those that start in `month`.
+    """Copies of the versions in two layers for each `month`, whose pairs start in that month.
 
-    These are the pairs among all versions alive in the month, less those among the older ones.
+    The month's new asking prices meet all predictions, and the older ones only the new predictions.
     """
     first_month = _month(F.col("start"))
     later_months = F.months_between(_month(F.col("end") - 1), first_month).cast("int")
+    layers = "if(is_left, array(age > 0), if(age > 0, array(false), array(false, true)))"
     return (
         versions.withColumnRenamed("is_asking", "is_left")
         .withColumn("age", F.explode(F.sequence(F.lit(0), later_months)))
         .withColumn("month", F.add_months(first_month, "age"))
-        .withColumn("sign", F.expr("explode(if(age = 0, array(1), array(1, -1)))"))
+        .withColumn("of_old_asks", F.explode(F.expr(layers)))
     )

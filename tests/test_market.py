@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from marketlake.operators import additive
 from marketlake.plain_sql import plain_sql
 from marketlake.plans.market.comparables import nearest_comparables
 from marketlake.plans.market.distinct_listings import approx_distinct_listings
@@ -18,7 +19,7 @@ from marketlake.plans.market.same_home import same_home_clusters
 from marketlake.plans.quality.anomaly_tuning import approx_anomaly_baselines
 from tests.brute_force import daily_rows, has_pin, is_credible, last_rows, table, usd, value
 from tests.builders import add_rows, apartment, at, version
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def apartments(data_dir) -> list[dict]:
@@ -108,6 +109,22 @@ def test_predictions_that_differ_only_beyond_the_horizon_both_count(spark, tmp_p
     assert_same_rows(prediction_error_by_month(spark, data), expected)
 
 
+def test_a_tiny_prediction_that_has_ended_spoils_no_later_overlap(spark, tmp_path):
+    asked = [version("a", 1_000.0 + n, at(0, n), at(0, n + 1)) for n in range(300)]
+    tiny = [version("a", 1e-12, at(-3), at(-2)), version("b", 1e-12, at(-3), at(9))]
+    guessed = [*tiny, version("a", 1_100.0, at(-5)), version("b", 900.0, at(5))]
+    crowd = [version("b", 1_000.0 + n, at(-1), at(8)) for n in range(300)]
+    data = add_rows(tmp_path, stored_apartment_prices=asked + crowd, predicted_prices=guessed)
+    assert_matches_sql(prediction_error_by_month(spark, data), "prediction_error_by_month", data)
+
+
+def test_a_solver_that_stalls_says_so(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(additive, "_PATIENCE", 1)
+    cells = spark.range(5).selectExpr("id", "1 AS weight", "double('NaN') AS mean")
+    with pytest.raises(ArithmeticError, match="stalled"):
+        additive.fit_additive(cells, ["id"])
+
+
 def test_price_effects_reach_the_least_squares_optimum(spark, any_dir):
     assert_same_rows(location_price_effects(spark, any_dir), least_squares(any_dir))
 
