@@ -95,6 +95,14 @@ def apply_runs_despite_damage(
     return _versions(turns, days, by_line).drop("_line")
 
 
+def open_before(versions: DataFrame, undone: Sequence[date]) -> DataFrame:
+    """Take back the last runs: of the versions that they closed or left open, all but their own."""
+    run_times = F.transform(day_array(undone), lambda day: run_time(day))
+    return versions.where(~F.array_contains(run_times, F.col("effective_from"))).withColumns(
+        {"effective_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
+    )
+
+
 def _with_lines(damaged: DataFrame, spec: HistorySpec) -> DataFrame:
     """Give each version a `_line`. It is null for the one per key that may start afresh."""
     numbered = materialize(damaged.withColumn("_line", F.monotonically_increasing_id()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +62,15 @@ def dimension(cleaned: DataFrame, kind: ListingKind) -> DataFrame:
 
 
 def read_on_offer(
-    spark: SparkSession, data_dir: str, kind: ListingKind, carry: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    kind: ListingKind,
+    carry: Sequence[str] = (),
+    day: date | None = None,
 ) -> DataFrame:
-    """The cleaned listings of the latest snapshot. No earlier day is cleaned."""
+    """The cleaned listings of one snapshot. Naming its day saves the search for the latest."""
     listings = read_listings(spark, data_dir, kind)
-    latest = snapshot_days(listings)[-1:]
+    latest = [day] if day else snapshot_days(listings)[-1:]
     corrections = on_days(read_corrections(spark, data_dir, kind), latest)
     return clean(on_days(listings, latest), corrections, kind, carry)
 

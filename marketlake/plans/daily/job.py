@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
@@ -19,9 +20,9 @@ from marketlake.plans.daily.dimension import copied_attributes, dimension
 from marketlake.plans.daily.summary import market_summary, summary_spec
 from marketlake.plans.enrichment.calls import ModelCaller
 from marketlake.plans.ingest.landing import read_landed_listings
-from marketlake.sources.history_table import HistoryTable
+from marketlake.sources.history_table import RUNS_PER_PASS, HistoryTable
 from marketlake.sources.locks import exclusive_run
-from marketlake.sources.scratch import new_folder
+from marketlake.sources.scratch import new_folder, write_out
 from marketlake.sources.tables import read_table
 from marketlake.sources.versioned import VersionedTable
 
@@ -49,6 +50,16 @@ class DailyTables:
         """The day that the dimension shows."""
         return date.fromisoformat(self.dimension.notes.get("day", date.min.isoformat()))
 
+    @property
+    def started_days(self) -> set[date]:
+        """The days whose run at least one of the histories holds."""
+        return {*self.prices.merged_days, *self.summary.merged_days}
+
+    @property
+    def finished_days(self) -> set[date]:
+        """The days whose run both histories hold."""
+        return set(self.prices.merged_days).intersection(self.summary.merged_days)
+
     def by_name(self) -> dict[str, VersionedTable]:
         """The tables under their names, in the order in which a run writes them."""
         return {
@@ -65,7 +76,7 @@ def log_write(table_name: str) -> None:
 
 def update_tables(
     listings: DataFrame,
-    replies: DataFrame | ModelCaller,
+    replies: DataFrame | ModelCaller | Column,
     kind: ListingKind,
     output_dir: str,
     days: Sequence[date] | None = None,
@@ -76,11 +87,12 @@ def update_tables(
     """Bring a kind's dimension, price history and summary history up to date.
 
     Each table records the runs it holds. So the job can be restarted at any point, and asking for
-    a finished day changes nothing. All pending days are cleaned and merged together.
+    a finished day changes nothing. All pending days are cleaned and merged together. If one of them
+    has arrived after a later day, the runs since are done again.
 
     Args:
         listings: Flat listing rows.
-        replies: The text model's recorded replies, or a model to ask for them.
+        replies: The text model's recorded replies, a model to ask, or a rule that `correct` takes.
         kind: The kind of the listings.
         output_dir: The folder that holds the tables. Missing tables count as empty.
         days: The days to run, by default all new ones. A day without any row is skipped, since
@@ -90,20 +102,24 @@ def update_tables(
 
     Raises:
         AlreadyRunningError: If another run of this kind is writing to `output_dir`.
+        ValueError: If a day lies within an adopted history, or a later run's snapshot is gone.
     """
     spark = listings.sparkSession
     with exclusive_run(spark, f"{output_dir}/leases/{kind.name}"):
         tables = DailyTables(spark, output_dir, kind)
-        runs = (_runs_to_redo if redo else _pending_runs)(listings, days, tables)
+        runs = _plan_runs(listings, days, tables, redo)
         if not runs and tables.summary.table.exists:
             return tables
         if isinstance(replies, ModelCaller):
             # Once one table holds a day, the others must be built from the same replies.
-            unwritten = [day for day in runs if redo or day > tables.dimension_day]
+            closed = () if redo else [tables.dimension_day, *tables.started_days]
             root = f"{output_dir}/replies/{kind.name}"
-            replies = replies.ask_about(on_days(listings, unwritten), kind, root)
-        corrections = parse_replies(on_days(replies, runs), kind)
-        cleaned = clean(_rows_of(listings, runs, kind), corrections, kind, copied_attributes(kind))
+            replies = replies.ask_about(on_days(listings, runs), kind, root, closed)
+        if not isinstance(replies, Column):
+            replies = parse_replies(on_days(replies, runs), kind)
+        cleaned = clean(_rows_of(listings, runs, kind), replies, kind, copied_attributes(kind))
+        if len(runs) > RUNS_PER_PASS:
+            cleaned = write_out(cleaned, divided_by="snapshot_date")
         _write_tables(cleaned, runs, tables, redo, after_write)
         return tables
 
@@ -145,24 +161,23 @@ def plots_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_daily(spark, PLOTS, data_dir, new_folder(spark, "daily")).prices.read()
 
 
-def _pending_runs(
-    listings: DataFrame, days: Sequence[date] | None, tables: DailyTables
+def _plan_runs(
+    listings: DataFrame, days: Sequence[date] | None, tables: DailyTables, redo: bool
 ) -> list[date]:
+    """The days to run, and all started ones after them, whose snapshots must still be there."""
+    done = set() if redo else tables.finished_days
     if days is None:
-        finished = max(tables.summary.merged_days, default=date.min)
-        return snapshot_days(listings.where(F.col("snapshot_date") > finished.isoformat()))
-    return _days_with_rows(listings, tables.summary.pending([*days, *tables.prices.merged_days]))
-
-
-def _runs_to_redo(
-    listings: DataFrame, days: Sequence[date] | None, tables: DailyTables
-) -> list[date]:
-    """The days and all finished ones after them, whose snapshots must still be there."""
-    runs = snapshot_days(listings) if days is None else _days_with_rows(listings, days)
-    later = [day for day in tables.prices.merged_days if runs and day > runs[0]]
-    if lost := sorted(set(later) - set(snapshot_days(on_days(listings, later)))):
-        raise ValueError(f"Cannot redo {runs[0]} without the snapshot of {lost[0]}.")
-    return sorted({*runs, *later})
+        day = F.col("snapshot_date")
+        is_due = ~day.isin(sorted(done)) & (day > tables.prices.adopted_until.isoformat())
+        runs = snapshot_days(listings.where(is_due))
+    else:
+        tables.prices.refuse_adopted(days)
+        half_done = tables.started_days - tables.finished_days
+        runs = _days_with_rows(listings, sorted(half_done.union(days) - done))
+    later = sorted(day for day in tables.started_days.difference(runs) if runs and day > runs[0])
+    if later and (lost := set(later).difference(snapshot_days(on_days(listings, later)))):
+        raise ValueError(f"Cannot run {runs[0]} without the snapshot of {min(lost)}.")
+    return sorted([*runs, *later])
 
 
 def _days_with_rows(listings: DataFrame, days: Sequence[date]) -> list[date]:
@@ -186,7 +201,7 @@ def _write_tables(
     redo: bool,
     after_write: WriteListener,
 ) -> None:
-    """Write what each table lacks. The summary goes last, so its runs are the finished ones."""
+    """Write the dimension if it is behind, and each history from the first run that it lacks."""
     kind = tables.kind
     last = max(runs, default=date.min)
     is_behind = last > tables.dimension_day or (redo and last == tables.dimension_day)
@@ -199,10 +214,7 @@ def _write_tables(
         (kind.price_table, tables.prices, cleaned),
         (kind.summary_table, tables.summary, market_summary(cleaned, kind, runs)),
     ):
-        version = history.table.version
-        if redo:
-            history.redo(snapshots, runs)
-        else:
-            history.merge(snapshots, runs)
+        version, held = history.table.version, [] if redo else history.merged_days
+        history.redo(snapshots, list(dropwhile(held.__contains__, runs)))
         if history.table.version > version:
             after_write(name)

@@ -35,12 +35,14 @@ def continue_history(
     return history
 
 
-def merge_price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored apartment history after merging the earliest snapshot's credible prices."""
+def merge_price_snapshot(
+    spark: SparkSession, data_dir: str, *, day: date | None = None
+) -> DataFrame:
+    """The stored apartment history after merging a day's credible prices, by default the first."""
     listings = read_listings(spark, data_dir, APARTMENTS)
     stored = read_table(spark, data_dir, APARTMENTS.stored_prices_table)
     prices = credibly_priced(daily_listings(listings))
-    days = snapshot_days(listings)[:1]
+    days = [day] if day else snapshot_days(listings)[:1]
     return continue_history(stored, prices, days, APARTMENTS, new_folder(spark, "merge")).read()
 
 

@@ -9,46 +9,54 @@ from pyspark.sql import functions as F
 
 from marketlake.kinds import ListingKind, union_of_kinds
 from marketlake.operators.snapshots import on_days, snapshot_days
-from marketlake.plans.cleaning.listings import listing_timelines, read_listings
-from marketlake.sources.scratch import new_folder
+from marketlake.plans.cleaning.listings import daily_listings, read_listings
+from marketlake.sources.scratch import broadcast_if_small, materialize, new_folder
 from marketlake.sources.versioned import VersionedTable
 
 # Each value is stored with the day it is from, so that snapshots may be loaded in any order.
 _DAY_OF = {"micro_district": "micro_district_day", "price_usd": "price_usd_day"}
 
+# The part with one row for each slug. Each other part holds the entries of one day.
+_TOTALS = "totals"
+
 
 def upsert_register(register: VersionedTable, listings: DataFrame, days: list[date]) -> None:
-    """Take the snapshots of the days into one kind's register. Days it holds are skipped."""
-    loaded = {date.fromisoformat(day) for day in register.notes.get("loaded_days", ())}
-    pending = sorted(set(days) - loaded)
-    if register.exists and not pending:
-        return
-    day = F.col("snapshot_date")
-    entries = listing_timelines(on_days(listings, pending)).select(
-        "slug",
-        day.alias("first_seen"),
-        day.alias("last_seen"),
-        F.lit(1).alias("days_seen"),
-        *_DAY_OF,
-        *[F.when(F.col(value).isNotNull(), day).alias(dated) for value, dated in _DAY_OF.items()],
-    )
+    """Take the snapshots of the days into one kind's register.
+
+    New days are added to the totals. A day that the register holds is compared with what it held,
+    and the slugs that late rows have changed are totalled afresh from their entries of all days.
+    """
+    names = [day.isoformat() for day in days]
+    loaded = register.notes.get("loaded_days", [])
+    entries = terms = materialize(_entries(on_days(listings, days)))
     if register.exists:
-        entries = entries.union(register.read().select(*entries.columns))
-    all_days = sorted(loaded.union(pending))
-    merged = entries.groupBy("slug").agg(
+        is_reloaded = F.col("last_seen").isin([day for day in days if day.isoformat() in loaded])
+        terms = entries.where(~is_reloaded).union(register.read([_TOTALS]))
+        if reloaded := set(names).intersection(loaded):
+            both = entries.where(is_reloaded).union(register.read(reloaded))
+            unmatched = both.groupBy(*both.columns).count().where("count = 1")
+            changed = broadcast_if_small(unmatched.select("slug"))
+            afresh = entries.union(register.read(set(loaded) - reloaded))
+            afresh = afresh.join(changed, "slug", "left_semi")
+            terms = terms.join(changed, "slug", "left_anti").union(afresh)
+    totals = terms.groupBy("slug").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("days_seen").cast("int").alias("days_seen"),
         *[F.max_by(value, dated).alias(value) for value, dated in _DAY_OF.items()],
-        F.max("last_seen").isin(all_days[-1:]).alias("is_listed"),
         *[F.max(dated).alias(dated) for dated in _DAY_OF.values()],
+        F.lit(_TOTALS).alias("part"),
     )
-    register.replace(merged, notes={"loaded_days": list(map(date.isoformat, all_days))})
+    by_day = entries.withColumn("part", F.col("last_seen").cast("string")).hint("rebalance", "part")
+    notes = {"loaded_days": sorted({*loaded, *names})}
+    register.replace_parts(totals.union(by_day), F.col("part"), [_TOTALS, *names], notes)
 
 
 def read_register(register: VersionedTable) -> DataFrame:
-    """The register without its bookkeeping columns."""
-    return register.read().drop(*_DAY_OF.values())
+    """The register without its bookkeeping, and whether each slug is in the latest snapshot."""
+    latest = [date.fromisoformat(day) for day in register.notes["loaded_days"][-1:]]
+    totals = register.read([_TOTALS]).drop(*_DAY_OF.values())
+    return totals.withColumn("is_listed", F.col("last_seen").isin(latest))
 
 
 def upsert_listing_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +72,16 @@ def upsert_listing_register(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_register(register)
 
     return union_of_kinds(spark, of_kind)
+
+
+def _entries(listings: DataFrame) -> DataFrame:
+    """What the register would hold of a slug if it knew just one day."""
+    day = F.col("snapshot_date")
+    return daily_listings(listings).select(
+        "slug",
+        day.alias("first_seen"),
+        day.alias("last_seen"),
+        F.lit(1).alias("days_seen"),
+        *_DAY_OF,
+        *[F.when(F.col(value).isNotNull(), day).alias(dated) for value, dated in _DAY_OF.items()],
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,11 +67,13 @@ def deepest_cuts(versions: DataFrame, count: int = LEADERS) -> DataFrame:
     return ranked.select("rank", *dropped.columns)
 
 
-def asking_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def asking_vs_predicted(
+    spark: SparkSession, data_dir: str, *, day: date | None = None
+) -> DataFrame:
     """The apartments now on offer, cheapest against their prediction first, each with its link."""
     names = (APARTMENTS.listings_table, "model_replies", "predicted_prices")
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    on_offer = read_on_offer(spark, data_dir, APARTMENTS)
+    on_offer = read_on_offer(spark, data_dir, APARTMENTS, day=day)
     write_report(spark, new_folder(spark, "bargains"), row_counts(**tables, on_offer=on_offer))
     return rank_by_ratio(on_offer, tables["predicted_prices"])
 

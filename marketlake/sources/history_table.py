@@ -10,8 +10,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import run_time, utc_date
-from marketlake.operators.history import HistorySpec, apply_runs, apply_runs_despite_damage
+from marketlake.functions.times import utc_date
+from marketlake.operators.history import (
+    HistorySpec,
+    apply_runs,
+    apply_runs_despite_damage,
+    open_before,
+)
 from marketlake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -47,6 +52,11 @@ class HistoryTable:
         """The days whose runs the history holds, in order."""
         return [date.fromisoformat(day) for day in self.table.notes.get("merged_days", ())]
 
+    @property
+    def adopted_until(self) -> date:
+        """The last day whose run an adopted history already held. Those runs cannot be redone."""
+        return date.fromisoformat(self.table.notes.get("adopted_until", date.min.isoformat()))
+
     def read(self) -> DataFrame:
         """All versions."""
         return self.table.read()
@@ -55,12 +65,25 @@ class HistoryTable:
         """The open versions, without reading any closed one."""
         return self.table.read([_OPEN])
 
-    def load(self, versions: DataFrame) -> None:
+    def load(self, versions: DataFrame, last_run: date = date.min) -> None:
         """Start the table from a history that was kept elsewhere and may be damaged."""
         if self.table.exists:
             raise FileExistsError(f"{self.table.root} already holds a history.")
         part = F.when(F.col("is_current"), _OPEN).otherwise(_CLOSED)
-        self.table.replace(versions, part, notes={"adopted": True})
+        notes = {"adopted": True, "adopted_until": last_run.isoformat()}
+        self.table.replace(versions, part, notes)
+
+    def adopt(self, versions: DataFrame) -> None:
+        """`load` a history, and refuse from now on any run up to the last that opened a version."""
+        (last_run,) = versions.agg(F.max(utc_date("effective_from"))).first()
+        self.load(versions, last_run or date.min)
+
+    def refuse_adopted(self, days: Sequence[date]) -> None:
+        """Raise `ValueError` if one of the days lies within the adopted history."""
+        if days and min(days) <= self.adopted_until:
+            raise ValueError(
+                f"Cannot run {min(days)}: {self.table.root} was adopted up to {self.adopted_until}."
+            )
 
     def pending(self, days: Sequence[date]) -> list[date]:
         """Those of the days that come after the last merged one, in order."""
@@ -71,27 +94,24 @@ class HistoryTable:
 
     def merge(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Apply the runs of the pending days, as if each had taken place on its day."""
+        self.refuse_adopted(days)
         for runs in batched(self.pending(days), RUNS_PER_PASS):
             self._apply(snapshots, runs, self.current() if self.table.exists else None)
         if not self.table.exists:
             self._apply(snapshots, [], None)
 
     def redo(self, snapshots: DataFrame, days: Sequence[date]) -> None:
-        """Undo every run from the first of the days on and apply these instead, in one version.
+        """Undo every run from the first of the days on, and apply these instead.
 
-        This takes in late rows. Versions closed before that day are neither read nor written.
+        This takes in late rows. Versions closed before that day are neither read nor written, and
+        only those that the undone runs opened are taken back.
         """
+        self.refuse_adopted(days)
         days = sorted(days)
-        undone = [day for day in self.merged_days if days and day >= days[0]]
-        if not undone:
-            self.merge(snapshots, days)
-            return
-        reopened = (
-            self.table.read(_parts_written_on(undone))
-            .where(F.col("effective_from") < run_time(F.lit(days[0])))
-            .withColumns({"effective_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
-        )
-        self._apply(snapshots, days, reopened, undone)
+        if undone := [day for day in self.merged_days if days and day >= days[0]]:
+            reopened = open_before(self.table.read(_parts_written_on(undone)), undone)
+            self._apply(snapshots, days[:RUNS_PER_PASS], reopened, undone)
+        self.merge(snapshots, days)
 
     def _apply(
         self,
@@ -103,9 +123,13 @@ class HistoryTable:
         merged = sorted(set(self.merged_days).difference(undone).union(days))
         closed_on = F.concat(F.lit(f"{_CLOSED}-"), utc_date("effective_to").cast("string"))
         apply = apply_runs_despite_damage if self.table.notes.get("adopted") else apply_runs
+        versions = self._annotate(apply(snapshots, days, self.spec, current)).withColumn(
+            "part", F.when(F.col("is_current"), _OPEN).otherwise(closed_on)
+        )
         self.table.replace_parts(
-            self._annotate(apply(snapshots, days, self.spec, current)),
-            part=F.when(F.col("is_current"), _OPEN).otherwise(closed_on),
+            # Otherwise each task of a backfill would write a file for each day.
+            versions.hint("rebalance", "part") if len(days) > 1 else versions,
+            part=F.col("part"),
             outdated=_parts_written_on(undone),
             notes={"merged_days": [day.isoformat() for day in merged]},
         )

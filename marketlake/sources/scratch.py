@@ -42,14 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, divided_by: str | None = None) -> DataFrame:
     """Like `materialize`, but through Parquet, so that Spark learns the true size of the rows.
 
     Loops need this. A checkpoint keeps the estimated size, which every join multiplies, until
     after a dozen iterations the planner does nothing but multiply numbers of millions of digits.
+    A filter on the column that the rows are `divided_by` leaves the other files unopened.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    if divided_by:
+        rows.hint("rebalance", divided_by).write.partitionBy(divided_by).parquet(folder)
+    else:
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -18,6 +18,10 @@ _LANDED = (
 )
 _CHOICE = "struct<double: double, int: int>"
 _VALIDITY = "effective_from timestamp, effective_to timestamp, is_current boolean"
+_REPLY = (
+    "reply_id bigint, kind string, slug string, snapshot_date date, replied_at timestamp,"
+    " reply string"
+)
 
 SCHEMAS = {
     "apartment_listings": f"""
@@ -32,9 +36,8 @@ SCHEMAS = {
     "search_responses": """
         fetch_id bigint, kind string, page_id bigint, fetched_at timestamp, http_status int,
         body string""",
-    "model_replies": """
-        reply_id bigint, kind string, slug string, snapshot_date date, replied_at timestamp,
-        reply string""",
+    "model_replies": _REPLY,
+    "response_replies": _REPLY,
     "stored_apartment_prices": f"""
         slug string, sqm_price double, sqm_price_change double, {_VALIDITY}""",
     "stored_plot_prices": f"slug string, are_price double, are_price_change double, {_VALIDITY}",

@@ -52,7 +52,7 @@ class VersionedTable:
         self.spark = spark
         self.root = str(root)
         self.data_folder = f"{root}/data"
-        self._format = file_format
+        self.file_format = file_format
         self._versions = Folder(spark, f"{root}/versions")
         if version is None:
             version = int((self._versions.last_name() or "0").removesuffix(".json"))
@@ -78,6 +78,11 @@ class VersionedTable:
         own = f"{self.version:08d}-"
         return [part for part in self.parts if self._writes[part][-1].startswith(own)]
 
+    @property
+    def scattered_parts(self) -> list[str]:
+        """The sorted names of the parts that are due to be rewritten in one piece."""
+        return [part for part in self.parts if len(self._writes[part]) >= MAX_WRITES_PER_PART]
+
     def partitions(self, parts: Iterable[str] | None = None) -> list[tuple[str, str]]:
         """The write id and the part of each of the `folders`."""
         wanted = self.parts if parts is None else parts
@@ -103,7 +108,7 @@ class VersionedTable:
         folders = self.folders(parts)
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.format(self._format).schema(self.schema).load(folders)
+        return self.spark.read.format(self.file_format).schema(self.schema).load(folders)
 
     def replace(
         self, rows: DataFrame, part: Column | None = None, notes: Mapping[str, Any] | None = None
@@ -126,8 +131,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, part: Column, notes: Mapping[str, Any] | None = None) -> None:
         """Add the rows to their parts. `part` must also hold for the rows that are there."""
-        scattered = [name for name in self.parts if len(self._writes[name]) >= MAX_WRITES_PER_PART]
-        if scattered:
+        if scattered := self.scattered_parts:
             self.replace_parts(self.read(scattered), part)
         written = self._write(rows, part)
         grown = {name: self._writes.get(name, []) + new for name, new in written.items()}
@@ -137,7 +141,7 @@ class VersionedTable:
         write = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         folder = Folder(self.spark, f"{self.data_folder}/write={write}")
         named = rows.withColumn(_PART, part.cast("string"))
-        named.write.format(self._format).partitionBy(_PART).save(folder.path)
+        named.write.format(self.file_format).partitionBy(_PART).save(folder.path)
         return {name.removeprefix(f"{_PART}="): [write] for name in folder.names()}
 
     def _widened(self, schema: StructType) -> StructType:

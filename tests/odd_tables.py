@@ -63,6 +63,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "stored_apartment_prices": _versions(random),
         "stored_plot_prices": _versions(random),
         "predicted_prices": _predictions(random),
+        "response_replies": list(_replies(random)),
     }
 
 

@@ -7,13 +7,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from marketlake.kinds import APARTMENTS, KINDS, PLOTS
+from marketlake.plain_sql import plain_sql
 from marketlake.plans.daily.job import DailyTables, run_daily
+from marketlake.plans.daily.late_data import redo_late_day
 from marketlake.plans.daily.workflow import run_workflow
 from marketlake.plans.enrichment.calls import ModelCaller
 from marketlake.plans.enrichment.offline_model import offline_model
+from marketlake.sources.history_table import RUNS_PER_PASS
 from marketlake.sources.locks import AlreadyRunningError, exclusive_run
-from tests.builders import add_rows, apartment, at, day, plot
-from tests.compare import assert_matches_sql, rows_of
+from marketlake.sources.tables import read_table
+from tests.builders import add_rows, apartment, at, day, plot, version
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.odd_tables import DAYS, odd_rows
 
 
@@ -141,3 +145,68 @@ def test_price_bounds_can_be_set_for_another_market(spark, tmp_path):
     upmarket = replace(APARTMENTS, credible_prices=(2_000, 9_000))
     tables = run_daily(spark, upmarket, data, tmp_path)
     assert rows_of(tables.dimension.read().select("slug")) == [("dear",)]
+
+
+def test_an_adopted_history_keeps_its_versions_through_runs_and_redos(spark, tmp_path):
+    stored = [version("a", 900.0, at(3)), version("b", 800.0, at(3))]
+    rows = [apartment(1, 0, "a"), apartment(2, 4, "a")]
+    data = add_rows(tmp_path / "data", apartment_listings=rows, stored_apartment_prices=stored)
+    adopted = read_table(spark, add_rows(data, model_replies=[]), "stored_apartment_prices")
+    DailyTables(spark, tmp_path, APARTMENTS).prices.adopt(adopted)
+    for redo in (False, True):
+        with pytest.raises(ValueError, match=f"Cannot run {day(0)}"):
+            run_daily(spark, APARTMENTS, data, tmp_path, [day(0)], redo=redo)
+        prices = run_daily(spark, APARTMENTS, data, tmp_path, redo=redo).prices.read()
+        assert set(rows_of(prices.drop("sqm_price_change", "is_current"))) == {
+            ("a", 900.0, at(3), at(4)),
+            ("a", 1_000.0, at(4), None),
+            ("b", 800.0, at(3), at(4)),
+            ("b", None, at(4), None),
+        }
+
+
+def test_a_whole_day_that_lands_after_a_later_one_is_merged(spark, tmp_path):
+    rows = odd_rows()
+    data = add_rows(tmp_path / "data", model_replies=rows["model_replies"])
+    for is_late in (False, True):
+        plots = [p for p in rows["plot_listings"] if (p["snapshot_date"] == day(8)) == is_late]
+        tables = run_daily(spark, PLOTS, add_rows(data, plot_listings=plots), tmp_path)
+    assert_tables_match_sql(tables, data)
+
+
+def test_a_redo_asks_again_about_a_listing_whose_text_has_changed(spark, tmp_path):
+    for row_id, area in enumerate([50, 80]):
+        row = apartment(row_id, 0, "a", square=0.5, m2_price=100_000, description=f"{area} m2")
+        data = add_rows(tmp_path / "data", apartment_listings=[row])
+        caller = ModelCaller(offline_model)
+        tables = run_daily(spark, APARTMENTS, data, tmp_path, caller=caller, redo=True)
+        assert rows_of(tables.dimension.read().select("square")) == [(area,)]
+
+
+def test_a_long_backfill_writes_one_file_for_each_day(spark, tmp_path, tight_limits):
+    days = range(RUNS_PER_PASS + 3)
+    rows = [plot(40 * on + n, on, f"plot-{n}", 50_000 + on) for on in days for n in range(40)]
+    data = add_rows(tmp_path / "data", plot_listings=rows, model_replies=[])
+    prices = run_daily(spark, PLOTS, data, tmp_path).prices.read()
+    assert (prices.count(), len(prices.inputFiles())) == (len(rows), len(days))
+
+
+def test_the_tables_before_and_after_late_data_each_equal_one_pass(spark, odd_dir, tmp_path):
+    rows, cut_off = odd_rows(), at(DAYS[-1], 2)
+    listings = [row for row in rows["apartment_listings"] if row["landed_at"] < cut_off]
+    replies = [row for row in rows["model_replies"] if row["replied_at"] < cut_off]
+    on_time = add_rows(tmp_path, apartment_listings=listings, model_replies=replies)
+    validity = "slug, effective_from, effective_to, is_current"
+    statement = f"""
+        SELECT 'realty_price_fact', {validity}, sqm_price, sqm_price_change, NULL, NULL
+        FROM ({plain_sql("apartments_daily_run")})
+        UNION ALL
+        SELECT 'market_summary', {validity}, total_price, total_price_change, total_square,
+            object_count
+        FROM ({plain_sql("apartments_market_history")})
+        UNION ALL
+        SELECT 'realty_dim', slug, updated_at, NULL, NULL, price_original, NULL, square, NULL
+        FROM ({plain_sql("apartments_dimension")})"""
+    stages = {"before": run_sql(statement, on_time), "after": run_sql(statement, odd_dir)}
+    expected = [(stage, *row) for stage, table in stages.items() for row in rows_of(table)]
+    assert_same_rows(redo_late_day(spark, odd_dir), expected)

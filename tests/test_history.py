@@ -21,7 +21,7 @@ from marketlake.sources.tables import SCHEMAS, read_table
 from marketlake.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.brute_force import run_history
-from tests.builders import at, day
+from tests.builders import add_rows, at, day, plot
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 SPEC = HistorySpec(keys=("slug",), fields=("sqm_price",))
@@ -181,3 +181,16 @@ def test_the_register_ignores_the_order_and_repetition_of_snapshots(spark, odd_d
     both_kinds = plain_sql("upsert_listing_register")
     expected = run_sql(f"SELECT * EXCLUDE (kind) FROM ({both_kinds}) WHERE kind = 'plots'", odd_dir)
     assert_same_rows(read_register(VersionedTable(spark, tmp_path)), expected)
+
+
+def test_the_register_takes_late_rows_of_a_day_that_it_holds(spark, tmp_path):
+    on_time = [plot(1, 0, "a", price=10), plot(2, 1, "a", price=20), plot(3, 1, "b", price=30)]
+    late = [plot(4, 1, "a", price=None), plot(5, 1, "late", price=40)]
+    for rows, days in ((on_time, [day(0), day(1)]), (late, [day(1)]), ([], [day(1)])):
+        listings = read_listings(spark, add_rows(tmp_path / "data", plot_listings=rows), PLOTS)
+        upsert_register(VersionedTable(spark, tmp_path / "register"), listings, days)
+    assert rows_of(read_register(VersionedTable(spark, tmp_path / "register"))) == [
+        ("a", day(0), day(1), 2, "Hill", 10.0, True),
+        ("b", day(1), day(1), 1, "Hill", 30.0, True),
+        ("late", day(1), day(1), 1, "Hill", 40.0, True),
+    ]
