@@ -17,13 +17,17 @@ def register_table(table: VersionedTable, database: str, name: str) -> None:
     """
     spark = table.spark
     files, view = qualified_name(database, f"{name}_files"), qualified_name(database, name)
-    _register_files(table, files)
+    register_files(table, files)
     columns = ", ".join(map(_quoted, table.schema.names))
     present = ", ".join(f"'{write}/{part}'" for write, part in table.partitions()) or "NULL"
+    rows = f"SELECT {columns} FROM {files} WHERE concat(write, '/', part) IN ({present})"
+    define_view(spark, view, rows)
+
+
+def define_view(spark: SparkSession, view: str, statement: str) -> None:
+    """Create a view, or change it in one step, so that it is never missing in between."""
     action = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
-    spark.sql(f"""
-        {action} VIEW {view} AS
-        SELECT {columns} FROM {files} WHERE concat(write, '/', part) IN ({present})""")
+    spark.sql(f"{action} VIEW {view} AS {statement}")
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -37,23 +41,24 @@ def qualified_name(database: str, name: str) -> str:
     return f"{_quoted(database)}.{_quoted(name)}"
 
 
-def _register_files(table: VersionedTable, entry: str) -> None:
+def register_files(table: VersionedTable, entry: str) -> None:
+    """Add the table's folders to the external table `entry`, as partitions by write and part."""
     spark = table.spark
     data = Folder(spark, table.data_folder).full_path()
     create = f"""
         CREATE TABLE IF NOT EXISTS {entry} ({table.schema.toDDL()})
-        USING parquet PARTITIONED BY (write string, part string) LOCATION :data"""
+        USING {table.file_format} PARTITIONED BY (write string, part string) LOCATION :data"""
     spark.sql(create, {"data": data})
     known = spark.table(entry).columns
     if added := [field for field in table.schema if field.name not in known]:
         spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({StructType(added).toDDL()})")
-    partitions = " ".join(
-        f"PARTITION (write = '{write}', part = '{part}') LOCATION ?"
-        for write, part in table.partitions()
-    )
-    if partitions:
-        locations = [data + folder.removeprefix(table.data_folder) for folder in table.folders()]
-        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}", locations)
+    # Named, because Spark mixes up the positional parameters of this statement if they are many.
+    clauses, locations = [], {}
+    for number, ((write, part), folder) in enumerate(zip(table.partitions(), table.folders())):
+        clauses.append(f"PARTITION (write = '{write}', part = '{part}') LOCATION :folder{number}")
+        locations[f"folder{number}"] = data + folder.removeprefix(table.data_folder)
+    if clauses:
+        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(clauses)}", locations)
 
 
 def _quoted(identifier: str) -> str:

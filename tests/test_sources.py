@@ -74,6 +74,15 @@ def test_a_catalog_entry_follows_new_files_and_columns(spark, tmp_path):
     assert seen == [[], [(0,)], [(0, None), (1, "x")]]
 
 
+def test_a_catalog_entry_keeps_the_right_ones_of_many_parts(spark, tmp_path):
+    create_database(spark, "parted", f"{tmp_path}/catalog")
+    table = VersionedTable(spark, tmp_path / "table")
+    for rows in (spark.range(10), spark.range(10, 15)):
+        table.replace_parts(rows, F.col("id") % 10)
+        register_table(table, "parted", "numbers")
+    assert rows_of(spark.table("parted.numbers")) == rows_of(spark.range(5, 15))
+
+
 def test_a_lease_is_renewed_released_and_taken_over_once_stale(spark, tmp_path):
     path = str(tmp_path)
     with pytest.raises(AlreadyRunningError), exclusive_run(spark, path, lease_seconds=2):
