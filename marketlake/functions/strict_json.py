@@ -5,6 +5,9 @@ value, and turns any value into a string on request. Options cure the first. For
 text is parsed as the first element of an array whose second element is the text's own hash: only
 a text that is exactly one value leaves that seal in its place. For the third, members whose type
 matters are read as variants and unpacked with `as_string` or `as_number`.
+
+It also rounds the numbers in any part that it hands back as text. So while a list is split, they
+are wrapped in strings that bear the seal.
 """
 
 from __future__ import annotations
@@ -18,6 +21,15 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 _JSON_WHITE_SPACE = " \t\r\n"
 
+# A string and a number by the grammar of JSON, and an integer that any parser keeps as it is.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SHORT_INTEGER = r"(?!-0)-?[0-9]{1,18}+(?![0-9.eE])"
+
+# Both go on from the last match, so they know whether they are inside a string.
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_UP_TO_MANY_DIGITS = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,18}}+(?![0-9]))*+)[0-9]++'
+
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of two members with one name count inside a variant, as it does outside.
@@ -51,20 +63,41 @@ def as_number(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
 
 
+def as_integer(value: Column) -> Column:
+    """A variant that is a 32-bit number written without point or exponent; otherwise null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
 def as_integers(value: Column) -> Column:
     """A variant array as 32-bit integers; null for an element of any other type or size."""
-    return F.transform(
-        value.try_cast("array<variant>"),
-        lambda element: F.when(F.schema_of_variant(element) == "BIGINT", element.try_cast("int")),
-    )
+    return F.transform(value.try_cast("array<variant>"), as_integer)
+
+
+def parse_for_types(text: Column) -> Column:
+    """JSON as a variant in which every integer is a `BIGINT`, since very long digits become 1."""
+    shortened = F.regexp_replace(text, _UP_TO_MANY_DIGITS, r"$1\1")
+    return F.try_parse_json(F.when(text.rlike("[0-9]{19}"), shortened).otherwise(text))
 
 
 def list_elements(text: Column, member: str) -> Column:
     """The JSON text of each element of a list, which is the whole text or its named member.
 
-    Null if the text is not strict JSON or holds no such list.
+    Members keep their order and numbers their spelling; white space between them goes. Null if the
+    text is not strict JSON or holds no such list.
     """
 
+    def split(seal: Column) -> Column:
+        opening = F.concat(F.lit('"<'), seal, F.lit("<"))
+        closing = F.concat(F.lit(">"), seal, F.lit('>"'))
+        wrapping = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+        wrapped = F.regexp_replace(text, F.lit(_UP_TO_FRAGILE_NUMBER), wrapping)
+        elements = _evaluate_once(wrapped, lambda safe: _quoted_elements(safe, member))
+        return F.transform(elements, lambda each: F.replace(F.replace(each, opening), closing))
+
+    return _evaluate_once(_seal(text), split)
+
+
+def _quoted_elements(text: Column, member: str) -> Column:
     def with_quotes(elements: Column) -> Column:
         # String elements come back unquoted. In a copy with a space after every quote, they are
         # the ones that start with a space. A list of nothing but objects needs no second look.

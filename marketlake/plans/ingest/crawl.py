@@ -1,48 +1,63 @@
 """Discover the fields of the raw listings, and the JSON types in which each arrives.
 
-No built-in walks JSON of unknown shape and depth, so a small Python helper does. Each task adds
-up its own counts, and only those are shuffled.
+Listings are parsed into variants and opened level by level. A few levels are opened in one pass
+without a shuffle, and only counts leave a task. Values that lie deeper are kept for a further pass.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from typing import Any, NoReturn
+import logging
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import utc_date
-from marketlake.plans.ingest.responses import HTTP_OK, LIST_MEMBER, read_responses
-from marketlake.session import send_with_tasks
-from marketlake.sources.scratch import new_folder
+from marketlake.functions import strict_json
+from marketlake.plans.ingest.responses import check_fetches, read_responses, unpack_fetches
+from marketlake.sources.scratch import materialize, new_folder
 from marketlake.sources.versioned import VersionedTable
 
-send_with_tasks(__name__)
+logger = logging.getLogger(__name__)
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    type(None): "null",
-    int: "integer",
-    float: "fraction",
-}
+_LEVELS_IN_A_PASS = 5
+_UNREADABLE = "unreadable"
+
+_JSON_TYPE = f"""CASE
+    WHEN json_type IS NOT NULL THEN json_type
+    WHEN value IS NULL THEN '{_UNREADABLE}'
+    WHEN members IS NOT NULL THEN 'object'
+    WHEN elements IS NOT NULL THEN 'array'
+    ELSE coalesce(
+        map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'BIGINT', 'integer')
+            [schema_of_variant(value)],
+        'fraction')
+    END"""
 
 
 def daily_field_counts(responses: DataFrame) -> DataFrame:
-    """`occurrences` for each kind, day, `path` and `json_type` inside the listings."""
-    bodies = responses.where(F.col("http_status") == HTTP_OK).where("body IS NOT NULL")
-    return (
-        bodies.select("kind", utc_date("fetched_at").alias("day"), "body")
-        .mapInPandas(_count_fields, "kind string, day date, path string, json_type string, n long")
-        .groupBy("kind", "day", "path", "json_type")
-        .agg(F.sum("n").alias("occurrences"))
+    """`occurrences` for each kind, day, `path` and `json_type` inside the listings.
+
+    Bodies that came with a good status but cannot be read are counted in a warning.
+    """
+    elements = unpack_fetches(check_fetches(responses))
+    unopened = elements.where("problem IS NULL OR problem = 'unreadable_body'").select(
+        "kind",
+        F.col("snapshot_date").alias("day"),
+        *[F.lit(None).cast("string").alias(name) for name in ("path", "json_type")],
+        F.when(F.isnull("problem"), strict_json.parse_for_types(F.col("text"))).alias("value"),
     )
+    passes = []
+    while True:
+        values = reduce(lambda rows, _: _open_level(rows), range(_LEVELS_IN_A_PASS), unopened)
+        passes.append(materialize(values.groupBy("kind", "day", "path", "json_type").count()))
+        by_type = dict(passes[-1].groupBy("json_type").sum("count").collect())
+        if _UNREADABLE in by_type:
+            logger.warning("The crawl skips %d unreadable bodies.", by_type[_UNREADABLE])
+        if None not in by_type:
+            break
+        unopened = materialize(values.where("json_type IS NULL"))
+    counts = reduce(DataFrame.union, passes).dropna(subset=["path", "json_type"])
+    return counts.withColumnRenamed("count", "occurrences")
 
 
 def merged_schema(counts: DataFrame) -> DataFrame:
@@ -66,7 +81,8 @@ def crawl(responses: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = responses.sparkSession
     counts = VersionedTable(spark, f"{output_dir}/daily_counts")
-    counts.replace_parts(daily_field_counts(responses), F.concat_ws("-", "kind", "day"))
+    found = daily_field_counts(responses).hint("rebalance", "kind", "day")
+    counts.replace_parts(found, F.concat_ws("-", "kind", "day"))
     schemas = VersionedTable(spark, f"{output_dir}/schemas")
     schemas.replace(merged_schema(counts.read()), F.col("kind"))
     return schemas.read()
@@ -77,42 +93,17 @@ def crawl_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl(read_responses(spark, data_dir), new_folder(spark, "crawl"))
 
 
-def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts = defaultdict(Counter)
-        for kind, day, body in batch.itertuples(index=False):
-            counts[kind, day].update(_typed_paths(_listings(body)))
-        rows = [
-            (kind, day, path, _JSON_TYPES[found], n)
-            for (kind, day), paths in counts.items()
-            for (path, found), n in paths.items()
-        ]
-        if rows:
-            yield pd.DataFrame(rows)
-
-
-def _listings(body: str) -> list[dict]:
-    try:
-        content = json.loads(body, parse_constant=_reject)
-    except (ValueError, RecursionError):
-        return []
-    elements = content.get(LIST_MEMBER) if isinstance(content, dict) else content
-    if not isinstance(elements, list):
-        return []
-    return [element for element in elements if isinstance(element, dict)]
-
-
-def _reject(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _typed_paths(listings: list[dict]) -> Iterator[tuple[str, type]]:
-    waiting: list[tuple[str, Any]] = [member for listing in listings for member in listing.items()]
-    while waiting:
-        path, value = waiting.pop()
-        found = type(value)
-        yield path, found
-        if found is dict:
-            waiting += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif found is list:
-            waiting += [(f"{path}[]", element) for element in value]
+def _open_level(rows: DataFrame) -> DataFrame:
+    """Give each row its `json_type`, and add an untyped row for each `value` directly inside it."""
+    itself = f"array(struct(path, {_JSON_TYPE} AS json_type, CAST(NULL AS variant) AS value))"
+    member = "struct(concat_ws('.', path, m.key) AS path, json_type, m.value AS value)"
+    element = "struct(concat(path, '[]') AS path, json_type, e AS value)"
+    inside = f"""coalesce(
+        transform(map_entries(members), m -> {member}),
+        transform(elements, e -> {element}),
+        array())"""
+    return rows.selectExpr(
+        "*",
+        "try_cast(value AS map<string, variant>) AS members",
+        "try_cast(value AS array<variant>) AS elements",
+    ).selectExpr("kind", "day", f"inline(concat({itself}, {inside}))")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import falls_on
 from marketlake.kinds import APARTMENTS, PLOTS, ListingKind
 from marketlake.plans.cleaning.listings import computed_unit_price
 from marketlake.plans.cleaning.normalize import normalize
 from marketlake.plans.cleaning.publishing import publishable
-from marketlake.plans.daily.job import run_daily
+from marketlake.plans.daily.job import DailyTables, update_tables
 from marketlake.plans.daily.summary import market_summary
-from marketlake.plans.enrichment.calls import ModelCaller, TextModel
-from marketlake.plans.enrichment.offline_model import offline_model
+from marketlake.plans.enrichment.calls import ModelCaller
+from marketlake.plans.enrichment.described_area import described_area_rule
 from marketlake.plans.ingest.landing import land_snapshots, read_landed_listings
 from marketlake.plans.ingest.responses import read_responses
 from marketlake.sources.scratch import new_folder
+from marketlake.sources.tables import read_table
 from marketlake.sources.versioned import publish
 
 
@@ -34,15 +39,35 @@ def json_to_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_responses(responses, APARTMENTS, new_folder(spark, "json-summary"))
 
 
-def json_to_plot_history(
-    spark: SparkSession, data_dir: str, *, model: TextModel = offline_model
-) -> DataFrame:
-    """Land the plot responses, run the daily job with a text model, and return the prices."""
-    folder = new_folder(spark, "json-history")
-    landing = _land(read_responses(spark, data_dir), PLOTS, folder)
-    caller = ModelCaller(model)
-    tables = run_daily(spark, PLOTS, data_dir, folder, landing_dir=landing, caller=caller)
-    return tables.prices.read()
+def run_from_responses(
+    responses: DataFrame,
+    replies: DataFrame | ModelCaller | Column,
+    kind: ListingKind,
+    output_dir: str,
+    days: Sequence[date] | None = None,
+) -> DailyTables:
+    """Land the responses of the days, by default all, and `update_tables` from the landed files."""
+    if days is not None:
+        responses = responses.where(falls_on(F.col("fetched_at"), days))
+    landing = _land(responses, kind, output_dir)
+    listings = read_landed_listings(responses.sparkSession, landing, kind)
+    return update_tables(listings, replies, kind, output_dir, days)
+
+
+def json_to_apartment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the apartments job from raw responses; return the prices with present attributes."""
+    responses = read_responses(spark, data_dir)
+    replies = read_table(spark, data_dir, "response_replies")
+    tables = run_from_responses(responses, replies, APARTMENTS, new_folder(spark, "json-history"))
+    on_offer = tables.dimension.read()
+    attributes = on_offer.select("slug", "square", "kitchen_square", "ceiling_height", "toilet")
+    return tables.prices.read().join(attributes, "slug", "left")
+
+
+def json_to_plot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the plots job from raw responses, correcting areas by the texts; return the prices."""
+    responses, folder = read_responses(spark, data_dir), new_folder(spark, "json-history")
+    return run_from_responses(responses, described_area_rule(), PLOTS, folder).prices.read()
 
 
 def _land(responses: DataFrame, kind: ListingKind, output_dir: str) -> str:

@@ -23,7 +23,7 @@ from marketlake.plans.ingest.typed import listing_schema, typed_columns
 from marketlake.sources.scratch import cached, new_folder
 from marketlake.sources.versioned import VersionedTable
 
-_DAY_FORMAT = "ddMMyyyy"
+DAY_FORMAT = "ddMMyyyy"
 _LINE = """concat('{"fetch_id":', fetch_id, ',"position":', position, ',"listing":', text, '}')"""
 
 
@@ -63,37 +63,27 @@ def read_landed(spark: SparkSession, root: str, kind: ListingKind) -> DataFrame:
 
     The day comes from the name of the folder, so a filter on it leaves the other days unopened.
     """
-    table = landing_table(spark, root)
-    if not table.exists:
-        raise FileNotFoundError(f"Nothing has been landed at {root}.")
-    strict_json.allow_repeated_members(spark)
-    schema = f"fetch_id bigint, position int, listing struct<{listing_schema(kind)}>, part string"
-    return (
-        spark.read.options(basePath=table.data_folder, **strict_json.STRICT_OPTIONS)
-        .json(table.folders(name for name in table.parts if name.startswith(kind.name)), schema)
-        .where("listing IS NOT NULL")
-        .withColumn("snapshot_date", F.to_date(F.substring_index("part", "-", -1), _DAY_FORMAT))
-        .select(*typed_columns(kind))
-    )
+    return _landed_objects(spark, root, kind).select(*typed_columns(kind))
 
 
 def read_landed_listings(spark: SparkSession, root: str, kind: ListingKind) -> DataFrame:
     """`read_landed` in the shape of flattened listing rows, so that the jobs can take them."""
     flat = (
-        read_landed(spark, root, kind)
+        _landed_objects(spark, root, kind)
+        .select("listing", *typed_columns(kind))
         .withColumnRenamed(kind.unit_price, kind.quoted_unit_price)
         .withColumn("row_id", F.struct("fetch_id", "position"))
     )
     if kind.name == PLOTS.name:
-        return flat.withColumn("purpose", plot_purpose(F.col("document")))
-    return flat.withColumns(
-        {
+        derived = {"purpose": plot_purpose(F.col("document"))}
+    else:
+        derived = {
             "kitchen": F.col("kitchen_square"),
             "ceiling": F.col("ceiling_height"),
-            "kitchen_square": _as_choice(F.col("kitchen_square")),
-            "ceiling_height": _as_choice(F.col("ceiling_height")),
+            "kitchen_square": _as_choice(F.col("listing.kitchen_square")),
+            "ceiling_height": _as_choice(F.col("listing.ceiling_height")),
         }
-    )
+    return flat.withColumns(derived).drop("listing")
 
 
 def land_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +92,25 @@ def land_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_name() -> Column:
-    return F.concat_ws("-", "kind", F.date_format("snapshot_date", _DAY_FORMAT))
+    return F.concat_ws("-", "kind", F.date_format("snapshot_date", DAY_FORMAT))
+
+
+def _landed_objects(spark: SparkSession, root: str, kind: ListingKind) -> DataFrame:
+    table = landing_table(spark, root)
+    if not table.exists:
+        raise FileNotFoundError(f"Nothing has been landed at {root}.")
+    strict_json.allow_repeated_members(spark)
+    schema = f"fetch_id bigint, position int, listing struct<{listing_schema(kind)}>, part string"
+    return (
+        spark.read.options(basePath=table.data_folder, **strict_json.STRICT_OPTIONS)
+        .json(table.folders(name for name in table.parts if name.startswith(kind.name)), schema)
+        .where("listing IS NOT NULL")
+        .withColumn("snapshot_date", F.to_date(F.substring_index("part", "-", -1), DAY_FORMAT))
+    )
 
 
-def _as_choice(number: Column) -> Column:
-    """A choice with every branch set that can hold the number."""
-    whole = number.try_cast("int")
-    branches = F.struct(number.alias("double"), F.when(whole == number, whole).alias("int"))
+def _as_choice(value: Column) -> Column:
+    """A JSON number as a choice, in the branch in which it was written; anything else is null."""
+    number, whole = strict_json.as_number(value), strict_json.as_integer(value)
+    branches = F.struct(F.when(whole.isNull(), number).alias("double"), whole.alias("int"))
     return F.when(number.isNotNull(), branches)

@@ -39,14 +39,17 @@ MEMBERS = {
     },
 }
 
-# The JSON reader checks the types of numbers itself. Other members are checked afterwards.
-_READ_AS = {"text": "variant", "prices": "variant", "codes": "variant"}
+_UNPACKERS = {
+    "text": strict_json.as_string,
+    "double": strict_json.as_number,
+    "int": strict_json.as_integer,
+    "codes": strict_json.as_integers,
+}
 
 
 def listing_schema(kind: ListingKind) -> str:
-    """The declared schema of a kind's listing JSON."""
-    members = MEMBERS[kind.name].items()
-    return ", ".join(f"{name} {_READ_AS.get(content, content)}" for name, content in members)
+    """The declared members of a kind's listing JSON. Their types are checked after reading."""
+    return ", ".join(f"{name} variant" for name in MEMBERS[kind.name])
 
 
 def usd_number(prices: Column, member: str) -> Column:
@@ -66,10 +69,8 @@ def typed_columns(kind: ListingKind) -> list[Column | str]:
         if content == "prices":
             columns["price_usd"] = usd_number(value, "price")
             columns[kind.unit_price] = usd_number(value, kind.quoted_unit_price)
-        elif content == "codes":
-            columns[name] = strict_json.as_integers(value)
         else:
-            columns[name] = strict_json.as_string(value) if content == "text" else value
+            columns[name] = _UNPACKERS[content](value)
     members = [column.alias(name) for name, column in columns.items()]
     return ["fetch_id", "position", "snapshot_date", *members]
 

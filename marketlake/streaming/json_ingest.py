@@ -15,7 +15,7 @@ from marketlake.sources.tables import read_table, spread
 from marketlake.streaming.runner import StreamJob
 
 _ORIGIN = ("fetch_id", "position", "kind", "fetched_at")
-_MEMBERS = ", ".join(["slug variant", "prices variant", *(f"{k.area} double" for k in KINDS)])
+_MEMBERS = ", ".join(f"{name} variant" for name in ("slug", "prices", *(k.area for k in KINDS)))
 _WRITTEN = """
     fetch_id bigint, position int, kind string, fetched_at timestamp, slug string,
     price_usd double, area double, problem string, text string, outcome string"""
@@ -41,7 +41,7 @@ class JsonIngest(StreamJob):
                 *_ORIGIN,
                 strict_json.as_string(listing["slug"]).alias("slug"),
                 usd_number(listing["prices"], "price").alias("price_usd"),
-                F.coalesce(*areas).alias("area"),
+                strict_json.as_number(F.coalesce(*areas)).alias("area"),
                 "problem",
                 F.when(~is_record, F.col("text")).alias("text"),
                 F.when(is_record, "record").otherwise("quarantine").alias("outcome"),

@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import strict_json
 from marketlake.kinds import APARTMENTS, PLOTS
+from marketlake.plain_sql import plain_sql
 from marketlake.plans.daily.job import run_daily
 from marketlake.plans.ingest.crawl import crawl, crawl_raw_schema
-from marketlake.plans.ingest.from_responses import json_to_market_summary, json_to_plot_history
+from marketlake.plans.ingest.from_responses import (
+    json_to_apartment_history,
+    json_to_market_summary,
+    json_to_plot_history,
+)
 from marketlake.plans.ingest.landing import land_snapshots, landing_table, read_landed
+from marketlake.plans.ingest.raw_catalog import catalog_raw_snapshots, register_snapshots
 from marketlake.plans.ingest.responses import read_responses
 from marketlake.plans.ingest.typed import ingest_apartment_json, ingest_json, ingest_plot_json
 from marketlake.sources.versioned import VersionedTable
+from marketlake.streaming.json_ingest import stream_json_ingest
 from tests import brute_force
 from tests.brute_force import NOT_JSON, fetches, integer, listings_in, number, string, usd
-from tests.builders import add_rows, at, day, response
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import add_rows, at, choice, day, response
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 TRICKY_BODIES = (
     *("[]", " [ ] ", "[1,]", "[,1]", "[1] [2]", "[1],[2]", "[1]]", "[[1]", "[1] x", "[01]", "[+1]"),
@@ -29,6 +36,7 @@ TRICKY_BODIES = (
     *('{"list": [1], "list": [2]}', '{"li\\u0073t": [{"a": 1}, 2, "b"]}', "{list: []}", '"[1]"'),
     *('["{}", "\\u007b}", {}, "", " ", null, "null", 1.50, 1e2, true, [{}], "a\\"b\\\\"]',),
     *('{"x": "\\"list\\": [9]", "list": [{"a": "{b}", "a": 2}]}', "null", "", " ", None),
+    *("[{1.5: 2}]", "[{1e5 : 2}]", "[1.]", "[.5]", "[01.5]", "[1.5.5]", "[1-2.5]", "[-0, -0.0e-0]"),
 )
 
 
@@ -148,7 +156,7 @@ def test_market_summary_from_json(spark, any_dir):
     assert_same_rows(json_to_market_summary(spark, any_dir), expected)
 
 
-def test_plot_history_from_json_is_corrected_by_the_model(spark, tmp_path):
+def test_plot_history_from_json_is_corrected_by_the_text(spark, tmp_path):
     def page(price, area):
         prices = [{}, {"price": price, "are_price": price / area}]
         fields = {"land_square": area, "micro_district": "Hill", "description": "Участок 0,1 га"}
@@ -203,3 +211,89 @@ def test_crawling_in_overlapping_portions_gives_the_same_schema(spark, odd_dir,
     crawl(read_responses(spark, odd_dir, [day(0), day(2)]), tmp_path)
     schema = crawl(read_responses(spark, odd_dir, [day(1), day(2), day(4)]), tmp_path)
     assert_same_rows(schema, crawled(odd_dir))
+
+
+def test_the_crawl_tells_numbers_by_their_spelling_and_goes_to_any_depth(spark, tmp_path, caplog):
+    deep = '{"a": [' * 9 + "1.0" + "]}" * 9
+    numbers = f'[1.0, 1e2, -0, 1e999, {"9" * 19}, -{"9" * 60}, 0.{"1" * 60}]'
+    body = f'[{{"n": {numbers}, "{"7" * 30}": "{"8" * 30}", "": {{"": 1}}, "deep": {deep}}}]'
+    data = add_rows(tmp_path, search_responses=[response(1, 0, body), response(2, 0, body[:-1])])
+    assert_same_rows(crawl_raw_schema(spark, data), crawled(data))
+    assert "skips 1 unreadable" in caplog.text
+
+
+def test_numbers_land_as_they_came_and_never_pass_for_text(spark, tmp_path):
+    elements = [
+        '{"slug":1e999,"a":12345678901234567890.5,"b":[1e-999,1.50,-0],"rooms":2,"rooms":"x"}',
+        "1E+2",
+        '"say \\"1.50\\", 2.50]"',
+    ]
+    body = f"[{', '.join(elements)}]"
+    data = add_rows(tmp_path / "data", search_responses=[response(1, 0, body)])
+    land_snapshots(read_responses(spark, data), tmp_path)
+    assert rows_of(landing_table(spark, tmp_path).read()) == [
+        (f'{{"fetch_id":1,"position":{n},"listing":{text}}}',) for n, text in enumerate(elements)
+    ]
+    for typed in (ingest_apartment_json(spark, data), read_landed(spark, tmp_path, APARTMENTS)):
+        assert rows_of(typed.select("slug", "rooms")) == [(None, None)]
+    assert rows_of(stream_json_ingest(spark, data).select("slug")) == [(None,)]
+
+
+def test_every_correctable_plot_reaches_the_history(spark, tmp_path):
+    listing = {
+        "document": [6],
+        "prices": [{}, {"price": 50_000, "are_price": 500_000}],
+        "land_square": 0.1,
+        "micro_district": "Hill",
+        "description": f"$50,000 {'x' * 5_000} 10 ares",
+    }
+    body = json.dumps([listing | {"slug": f"plot-{n}"} for n in range(150)])
+    data = add_rows(tmp_path, search_responses=[response(1, 0, body, "plots")])
+    assert rows_of(json_to_plot_history(spark, data).select("are_price")) == [(5_000.0,)] * 150
+
+
+def test_the_night_from_json_equals_the_job_on_the_same_rows_as_a_table(spark, any_dir, tmp_path):
+    def as_choice(member):
+        return choice(number(member) if integer(member) is None else member)
+
+    rows = []
+    for fetch in (f for f in fetches(any_dir) if f["wins"] and f["kind"] == APARTMENTS.name):
+        for _, listing in listings_in(fetch):
+            typed = typed_members(listing, APARTMENTS)
+            quoted = None if typed["unit_price"] is None else int(typed["unit_price"])
+            prices = [None, {"price": choice(typed["price"]), "m2_price": quoted}]
+            sizes = ("square", "kitchen_square", "ceiling_height")
+            typed |= {name: as_choice(listing.get(name)) for name in sizes}
+            rows.append(dict(typed, row_id=len(rows), snapshot_date=fetch["day"], prices=prices))
+    replies = brute_force.table(any_dir, "response_replies")
+    data = add_rows(tmp_path, apartment_listings=rows, model_replies=replies)
+    statement = f"""
+        SELECT prices.*, square, kitchen_square, ceiling_height, toilet
+        FROM ({plain_sql("apartments_daily_run")}) AS prices
+        LEFT JOIN ({plain_sql("apartments_dimension")}) USING (slug)"""
+    assert_same_rows(json_to_apartment_history(spark, any_dir), run_sql(statement, data))
+
+
+def test_every_member_of_every_snapshot_is_described(spark, any_dir):
+    snapshots, expected = defaultdict(list), []
+    for fetch in (fetch for fetch in fetches(any_dir) if fetch["wins"]):
+        snapshots[fetch["kind"], fetch["day"]] += [listing for _, listing in listings_in(fetch)]
+    for (kind, on), listings in snapshots.items():
+        for member in {member for listing in listings for member in listing}:
+            values = [listing[member] for listing in listings if listing.get(member) is not None]
+            numbers = [found for found in map(number, values) if found is not None]
+            counts = len(listings), len(values), len(numbers), sum(numbers) if numbers else None
+            expected.append((f"{kind}_{on:%d%m%Y}_json", kind, on, member, *counts))
+    assert_same_rows(catalog_raw_snapshots(spark, any_dir), expected)
+
+
+def test_the_catalog_follows_a_day_that_is_landed_again(spark, tmp_path):
+    first = [response(on, on, '[{"slug": "old"}]') for on in range(2)]
+    again = [response(2, 0, '[5, {"slug": "a", "Slug": {"new": [7]}}]'), response(3, 1, "[]")]
+    for name, rows in (("first", first), ("again", again)):
+        responses = read_responses(spark, add_rows(tmp_path / name, search_responses=rows))
+        land_snapshots(responses, f"{tmp_path}/landing")
+        register_snapshots(spark, f"{tmp_path}/landing", "raw")
+    members = "listing:slug::string, listing:Slug.new[0]::int"
+    assert rows_of(spark.sql(f"SELECT {members} FROM raw.apartments_25022025_json")) == [("a", 7)]
+    assert not spark.catalog.tableExists("raw.apartments_26022025_json")
