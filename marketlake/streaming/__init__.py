@@ -2,5 +2,6 @@
 
 Rows may arrive days late and none may be dropped, so no watermark can be set, and Spark's state
 store would grow for ever. The jobs keep their state in tables that are divided by day instead. A
-batch reads and writes only the days that it can affect, however long the stream has been running.
+batch opens only the days that it can affect, recomputes only its own listings, and writes only the
+rows that change, however long the stream has been running.
 """

@@ -11,43 +11,44 @@ from marketlake.functions.numbers import holds
 from marketlake.kinds import PLOTS
 from marketlake.operators.snapshots import snapshot_days
 from marketlake.sources.scratch import cached, new_folder
-from marketlake.streaming.runner import TableKeeper
+from marketlake.streaming.runner import Reviser
 
 # Sightings this many days apart still belong to one spell, which bridges a single missed day.
 MAX_GAP_DAYS = 2
 
 
-class SpellKeeper(TableKeeper):
+class SpellKeeper(Reviser):
     """Keeps the spells, each with its `days` and filed under its last one.
 
-    A batch reopens only the spells that end late enough to be extended, joined or ended by it.
+    A batch reopens only those spells of its listings that end late enough to be extended or joined.
+    Whether a spell has ended follows from the latest day, and is worked out on reading.
     """
 
     inputs = (PLOTS.listings_table,)
+    filed_under = "last_seen"
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         """Rows without a slug stay, because any row shows that its day has come."""
         return listings.select("slug", "snapshot_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.table("result")
+        spells = self.result()
         with cached(batch):
-            latest_so_far = [date.fromisoformat(day) for day in table.notes.get("latest_day", ())]
-            days = sorted([*snapshot_days(batch), *latest_so_far])
-            reopened = [
-                part
-                for part in table.parts
-                if date.fromisoformat(part) + timedelta(MAX_GAP_DAYS) >= days[0]
-            ]
+            days, scope = snapshot_days(batch), self.scope(batch)
+            earliest_end = min(days, default=date.max) - timedelta(MAX_GAP_DAYS)
+            reopened = spells.parts_from(earliest_end.isoformat())
             seen = batch.where("slug IS NOT NULL")
             if reopened:
-                seen = table.read(reopened).select("slug", F.explode("days")).union(seen)
-            spells = _spells(seen.toDF("slug", "day"), max(days, default=None))
-            notes = {"latest_day": [day.isoformat() for day in days[-1:]]}
-            table.replace_parts(spells, F.col("last_seen"), reopened, notes)
+                seen = spells.read(reopened, scope).select("slug", F.explode("days")).union(seen)
+            known = sorted([*map(date.isoformat, days), *spells.table.notes.get("latest_day", ())])
+            notes = {"latest_day": known[-1:]}
+            spells.revise(_spells(seen.toDF("slug", "day")), reopened, scope, notes)
 
     def read(self) -> DataFrame:
-        return super().read().drop("days")
+        spells = self.result()
+        latest_day = F.lit(max(spells.table.notes.get("latest_day", ()), default=None)).cast("date")
+        has_ended = F.datediff(latest_day, "last_seen") > MAX_GAP_DAYS
+        return spells.read().drop("days").withColumn("ended", has_ended)
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return SpellKeeper(spark, data_dir, new_folder(spark, "spells")).catch_up()
 
 
-def _spells(sightings: DataFrame, latest_day: date | None) -> DataFrame:
+def _spells(sightings: DataFrame) -> DataFrame:
     seen, first, last = F.col("seen"), F.col("first_seen"), F.col("last_seen")
 
     def days_beside_a_gap(side: int) -> Column:
@@ -70,12 +71,5 @@ def _spells(sightings: DataFrame, latest_day: date | None) -> DataFrame:
         .agg(F.sort_array(F.collect_set("day")).alias("seen"))
         .select("*", F.inline(bounds).alias("first_seen", "last_seen"))
         .withColumn("days", F.filter(seen, lambda day: day.between(first, last)))
-        .select(
-            "slug",
-            first,
-            last,
-            F.size("days").alias("sightings"),
-            (F.datediff(F.lit(latest_day), last) > MAX_GAP_DAYS).alias("ended"),
-            "days",
-        )
+        .select("slug", first, last, F.size("days").alias("sightings"), "days")
     )

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS
 from marketlake.plans.cleaning.listings import credibly_priced, daily_listings, flatten
-from marketlake.sources.scratch import new_folder
-from marketlake.streaming.runner import TableKeeper
+from marketlake.sources.scratch import broadcast_if_small, new_folder
+from marketlake.streaming.changes import everything, slugs_of
+from marketlake.streaming.runner import Reviser
+
+_GROUP = ("snapshot_date", "micro_district")
 
 
-class MarketTotalsKeeper(TableKeeper):
-    """Totals the days in a batch afresh, so that a withdrawn row leaves no rounding error."""
+class MarketTotalsKeeper(Reviser):
+    """Totals afresh the groups that a batch enters or leaves, so no rounding error stays behind."""
 
     inputs = (APARTMENTS.listings_table,)
 
@@ -24,19 +29,28 @@ class MarketTotalsKeeper(TableKeeper):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log, touched = self.log_arrivals(batch, batch_id)
-        totals = (
-            credibly_priced(daily_listings(log.read(touched)))
+        rows, totals, scope = log.read(touched), self.result(), everything
+        if totals.table.exists:
+            groups = broadcast_if_small(slugs_of(batch)(rows).select(*_GROUP).distinct())
+            scope = partial(_within, groups)
+            rows = _within(broadcast_if_small(scope(rows).select("snapshot_date", "slug")), rows)
+        recounted = (
+            scope(credibly_priced(daily_listings(rows)))
             .where("micro_district IS NOT NULL")
-            .groupBy("snapshot_date", "micro_district")
+            .groupBy(*_GROUP)
             .agg(
                 F.count("*").alias("listings"),
                 F.sum("price_usd").alias("total_price"),
                 F.sum("square").alias("total_area"),
             )
         )
-        self.table("result").replace_parts(totals, F.col("snapshot_date"), outdated=touched)
+        totals.revise(recounted, touched, scope)
 
 
 def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily apartment totals of each micro-district after streaming in all rows."""
     return MarketTotalsKeeper(spark, data_dir, new_folder(spark, "market-totals")).catch_up()
+
+
+def _within(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi")

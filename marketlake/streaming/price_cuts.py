@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.snapshots import snapshot_days
 from marketlake.plans.cleaning.listings import flatten, is_credible, listing_timelines
 from marketlake.sources.scratch import cached, new_folder
-from marketlake.streaming.runner import TableKeeper
+from marketlake.streaming.changes import ChangeTable
+from marketlake.streaming.runner import Reviser
 
 MIN_CUT_PERCENT = 5
 
+_BY_DAY = "OVER (PARTITION BY slug ORDER BY snapshot_date)"
+_PRICED_DAY = "if(price IS NULL, NULL, snapshot_date)"
 
-class PriceCutKeeper(TableKeeper):
+
+class PriceCutKeeper(Reviser):
     """Keeps a table of alerts, from which late or superseding rows withdraw the ones they undo.
 
     The state is each slug's counting row of each day, filed under the last day that can depend on
@@ -33,15 +37,17 @@ class PriceCutKeeper(TableKeeper):
         return flat.select("snapshot_date", "slug", "row_id", price)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        state, alerts = self.table("observations"), self.table("result")
+        state = ChangeTable(self.table("observations"), F.col("needed_until"))
         with cached(batch):
             first = min(snapshot_days(batch), default=date.max).isoformat()
-            affected = [part for part in state.parts if part >= first]
-            rows = state.read(affected).select(*batch.columns).union(batch) if affected else batch
-            state.replace_parts(_linked(listing_timelines(rows)), F.col("needed_until"), affected)
-        redone = state.read(state.newest_parts).where(F.col("snapshot_date") >= first)
-        outdated = [day for day in alerts.parts if day >= first]
-        alerts.replace_parts(_alerts(redone), F.col("snapshot_date"), outdated)
+            affected, scope = state.parts_from(first), self.scope(batch)
+            rows = batch
+            if affected:
+                rows = rows.unionByName(state.read(affected, scope).drop("needed_until"))
+            state.revise(_with_last_use(listing_timelines(rows)), affected, scope)
+        observed, alerts = state.read(state.parts_from(first), scope), self.result()
+        raised = _alerts(observed).where(F.col("snapshot_date") >= first)
+        alerts.revise(raised, alerts.parts_from(first), scope)
 
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,21 +55,18 @@ def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PriceCutKeeper(spark, data_dir, new_folder(spark, "price-cuts")).catch_up()
 
 
-def _linked(rows: DataFrame) -> DataFrame:
-    """Add each row's previous credible price with its day, and `needed_until`."""
-    by_day = Window.partitionBy("slug").orderBy("snapshot_date")
-    priced_day = "if(price IS NULL, NULL, snapshot_date)"
-    next_day = F.coalesce(F.expr(f"lead({priced_day}) IGNORE NULLS").over(by_day), F.lit(date.max))
-    return rows.withColumns(
-        {
-            "previous_date": F.expr(f"lag({priced_day}) IGNORE NULLS").over(by_day),
-            "old_price": F.expr("lag(price) IGNORE NULLS").over(by_day),
-            "needed_until": F.nvl2("price", next_day, "snapshot_date"),
-        }
-    )
+def _with_last_use(rows: DataFrame) -> DataFrame:
+    next_day = F.expr(f"lead({_PRICED_DAY}) IGNORE NULLS {_BY_DAY}")
+    needed_until = F.nvl2("price", F.coalesce(next_day, F.lit(date.max)), "snapshot_date")
+    return rows.withColumn("needed_until", needed_until)
 
 
-def _alerts(linked: DataFrame) -> DataFrame:
+def _alerts(observations: DataFrame) -> DataFrame:
+    linked = observations.selectExpr(
+        "*",
+        f"lag({_PRICED_DAY}) IGNORE NULLS {_BY_DAY} AS previous_date",
+        f"lag(price) IGNORE NULLS {_BY_DAY} AS old_price",
+    )
     return linked.where(f"100 * price <= {100 - MIN_CUT_PERCENT} * old_price").selectExpr(
         "slug",
         "snapshot_date",

@@ -7,17 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.kinds import APARTMENTS
+from marketlake.operators.history import apply_runs, open_before
 from marketlake.plans.cleaning.listings import credibly_priced, flatten, listing_timelines
 from marketlake.plans.daily.job import price_spec
-from marketlake.sources.history_table import HistoryTable
 from marketlake.sources.scratch import new_folder
-from marketlake.streaming.runner import TableKeeper
+from marketlake.streaming.changes import everything
+from marketlake.streaming.runner import Reviser
 
 
-class PriceHistoryKeeper(TableKeeper):
-    """Winds the history back to the earliest day in a batch, and redoes the runs from there."""
+class PriceHistoryKeeper(Reviser):
+    """Winds a batch's listings back to its earliest day, and redoes their runs from there.
+
+    The first row of a day adds a run, which concerns every listing. A version is filed under the
+    day on which it closed.
+    """
 
     inputs = (APARTMENTS.listings_table,)
+    filed_under = f"""coalesce(
+        date_from_unix_date(int(unix_seconds(effective_to) DIV 86400)), DATE '{date.max}')"""
 
     def prepare(self, apartments: DataFrame) -> DataFrame:
         """Rows without a slug stay, because any row makes its day a run."""
@@ -26,10 +33,14 @@ class PriceHistoryKeeper(TableKeeper):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log, touched = self.log_arrivals(batch, batch_id)
-        runs = [day for day in log.parts if touched and day >= touched[0]]
-        prices = credibly_priced(listing_timelines(log.read(runs)))
-        history = HistoryTable(self.spark, self.table("result").root, price_spec(APARTMENTS))
-        history.redo(prices, [date.fromisoformat(day) for day in runs])
+        history, first = self.result(), min(touched, default=date.max.isoformat())
+        scope = self.scope(batch) if history.table.notes.get("runs") == log.parts else everything
+        runs, parts = [day for day in log.parts if day >= first], history.parts_from(first)
+        undone = [date.fromisoformat(day) for day in runs]
+        current = open_before(history.read(parts, scope), undone) if parts else None
+        prices = credibly_priced(listing_timelines(scope(log.read(runs))))
+        versions = apply_runs(prices, undone, price_spec(APARTMENTS), current)
+        history.revise(versions, parts, scope, notes={"runs": log.parts})
 
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,16 @@ from marketlake.kinds import APARTMENTS
 from marketlake.operators.anomalies import is_outside
 from marketlake.plans.cleaning.listings import flatten
 from marketlake.sources.scratch import new_folder
-from marketlake.streaming.runner import TableKeeper
+from marketlake.streaming.runner import Reviser
 
 MAX_HOURS_APART = 24
 
 
-class ReplyMatchKeeper(TableKeeper):
+class ReplyMatchKeeper(Reviser):
     """Keeps each suspect row beside its replies, or beside nulls for as long as it has none.
 
     An outer join of two streams shows an unanswered row only after a watermark has passed it.
-    Both sides of a match share their day, so the days in a batch are simply matched afresh.
+    Both sides of a match share their slug and day, so those in a batch are simply matched afresh.
     """
 
     inputs = (APARTMENTS.listings_table, "model_replies")
@@ -39,7 +39,8 @@ class ReplyMatchKeeper(TableKeeper):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log, touched = self.log_arrivals(batch, batch_id)
-        arrived = log.read(touched)
+        scope = self.scope(batch)
+        arrived = scope(log.read(touched))
         suspects = arrived.where("row_id IS NOT NULL").drop("reply_id", "replied_at").distinct()
         answers = arrived.where("reply_id IS NOT NULL").selectExpr(
             "snapshot_date AS asked_on", "slug AS asked_about", "reply_id", "replied_at"
@@ -49,7 +50,7 @@ class ReplyMatchKeeper(TableKeeper):
         matches = suspects.join(
             answers, same_question & (apart <= MAX_HOURS_APART * MICROS_PER_HOUR), "left"
         ).select("row_id", "reply_id", "slug", "snapshot_date", "m2_price", "replied_at")
-        self.table("result").replace_parts(matches, F.col("snapshot_date"), outdated=touched)
+        self.result().revise(matches, touched, scope)
 
 
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:

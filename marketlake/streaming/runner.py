@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlake.sources.tables import read_table, stream_table
 from marketlake.sources.versioned import VersionedTable
+from marketlake.streaming.changes import ChangeTable, Scope, everything, slugs_of
 
 
 class StreamJob(ABC):
@@ -84,9 +85,31 @@ class TableKeeper(StreamJob):
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.output_dir}/{name}")
 
+
+class Reviser(TableKeeper):
+    """A keeper that recomputes what a batch's listings can affect, and writes the difference.
+
+    Attributes:
+        filed_under: The SQL expression for the day under which a row of the result is stored.
+    """
+
+    filed_under = "snapshot_date"
+
+    def result(self) -> ChangeTable:
+        """The stored result."""
+        return ChangeTable(self.table("result"), F.expr(self.filed_under))
+
+    def read(self) -> DataFrame:
+        return self.result().read()
+
+    def scope(self, batch: DataFrame) -> Scope:
+        """The listings of the batch. Before the first result, there are no others."""
+        return slugs_of(batch) if self.table("result").exists else everything
+
     def log_arrivals(self, batch: DataFrame, batch_id: int) -> tuple[VersionedTable, list[str]]:
         """Append a batch, once, to a log divided by day. Returns the log and the batch's days."""
         log = self.table("arrivals")
         if log.notes.get("batch_id") != batch_id:
-            log.append(batch, F.col("snapshot_date"), notes={"batch_id": batch_id})
+            by_day = batch.hint("rebalance", "snapshot_date")
+            log.append(by_day, F.col("snapshot_date"), notes={"batch_id": batch_id})
         return log, log.newest_parts

@@ -1,10 +1,14 @@
 """Streams end with the batch result, however their rows are cut, ordered and interrupted."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from marketlake.sources import versioned
 from marketlake.sources.tables import read_table
 from marketlake.streaming.bargain_alerts import BargainKeeper
+from marketlake.streaming.changes import ChangeTable, slugs_of
 from marketlake.streaming.json_ingest import JsonIngest, stream_json_ingest
 from marketlake.streaming.listing_spells import SpellKeeper
 from marketlake.streaming.market_totals import MarketTotalsKeeper
@@ -62,10 +66,40 @@ def test_a_superseding_row_withdraws_a_total_and_touches_no_other_day(spark, tmp
     data = add_rows(tmp_path / "data", apartment_listings=[apartment(n, n, "a") for n in range(2)])
     keeper = MarketTotalsKeeper(spark, data, tmp_path)
     assert keeper.catch_up().count() == 2
-    first_day, _ = keeper.table("result").folders()
     add_rows(data, apartment_listings=[apartment(2, 1, "a", square=0)])
     assert rows_of(keeper.catch_up()) == [(day(0), "Hill", 1, 50_000.0, 50.0)]
-    assert keeper.table("result").folders() == [first_day]
+    assert keeper.table("result").newest_parts == [day(1).isoformat()]
+
+
+@pytest.mark.parametrize("name", [name for name in KEEPERS if name != "stream_bargain_alerts"])
+def test_a_late_row_writes_rows_for_its_own_listing_or_group_alone(spark, tmp_path, name):
+    def arrive(sightings, m2_price):
+        rows = [(100 * on + n, on, f"slug-{n}") for on, n in sightings]
+        flats = [apartment(*row, m2_price=m2_price(row[1]), micro_district=row[2]) for row in rows]
+        plots = [plot(*row) for row in rows]
+        return add_rows(tmp_path, apartment_listings=flats, plot_listings=plots, model_replies=[])
+
+    on_time = [(on, n) for on in range(6) for n in range(8) if (on, n) != (1, 3)]
+    data = arrive(on_time, lambda on: 9 if on == 1 else 2_000 - 200 * on)
+    keeper = KEEPERS[name](spark, data, tmp_path / "out")
+    keeper.catch_up()
+    before = set((tmp_path / "out").rglob("*.parquet"))
+    arrive([(1, 3)], lambda on: 9 if name == "stream_reply_matching" else 1_650)
+    assert_matches_sql(keeper.catch_up(), name, data)
+
+    written = [pq.read_table(file) for file in set((tmp_path / "out").rglob("*.parquet")) - before]
+    rows = [row for table in written for row in table.to_pylist()]
+    assert {row.get("slug") or row["micro_district"] for row in rows} == {"slug-3"}
+
+
+def test_changes_are_folded_once_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_WRITES_PER_PART", 2)
+    table = ChangeTable(versioned.VersionedTable(spark, tmp_path), F.lit("all"))
+    for price, listings in enumerate([300, 200, 1]):
+        rows = spark.range(listings).selectExpr("string(id) AS slug", f"{price} AS price")
+        table.revise(rows, ["all"], slugs_of(rows))
+    assert rows_of(table.read().groupBy("price").count()) == [(0, 100), (1, 199), (2, 1)]
+    assert table.table.read().count() == 300 + 2
 
 
 def test_a_late_row_undoes_an_alert_against_a_price_of_long_ago(spark, tmp_path):
