@@ -6,17 +6,12 @@ then read off the running count of this histogram, so no task ever holds a group
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.groups import Groups
-from marketlake.sources.scratch import materialize
-
-# Values are banded on a nearly logarithmic scale, on which a band is 0.1% wide.
-_BANDS_PER_LOG_UNIT = 1_000
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -40,23 +35,3 @@ def lower_quantiles(cells: DataFrame, groups: Groups, value: str, **fractions: f
     quantiles = [lower_quantile(value, share).alias(name) for name, share in fractions.items()]
     placed = with_places(cells, groups, value)
     return placed.groupBy(*groups.keys).agg(F.sum("weight").alias("weight"), *quantiles)
-
-
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact lower median of each group, for values that seldom repeat and are never null.
-
-    A full histogram of such values is as large as the rows. So a first pass finds the narrow band
-    that holds the median, and a second one tells values apart inside that band only.
-    """
-    banded = rows.withColumn("_band", F.floor(F.asinh(value) * _BANDS_PER_LOG_UNIT))
-    bands = materialize(histogram(banded, keys, "_band"))
-    groups = Groups.measure(bands, keys)
-    middle_bands = lower_quantiles(bands, groups, "_band", _middle=0.5).drop("weight")
-    clipped = (
-        F.when(F.col("_band") < F.col("_middle"), -math.inf)
-        .when(F.col("_band") > F.col("_middle"), math.inf)
-        .otherwise(F.col(value))
-    )
-    narrowed = groups.attach(banded, middle_bands).withColumn(value, clipped)
-    cells = materialize(histogram(narrowed, keys, value))
-    return lower_quantiles(cells, Groups.measure(cells, keys), value, **{name: 0.5}).drop("weight")

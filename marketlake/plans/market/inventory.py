@@ -2,43 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.functions.times import MICROS_PER_HOUR, end_micros, epoch_day, start_micros
 from marketlake.kinds import APARTMENTS
-from marketlake.operators.groups import gather_if_safe
-from marketlake.operators.quantiles import lower_median
-from marketlake.operators.ranking import latest_rows
-from marketlake.sources.scratch import materialize
+from marketlake.operators.spans import daily_statistics, opening_days, winning_spans
 from marketlake.sources.tables import read_table
 
-# Stock is taken at this hour, UTC.
-COUNT_HOUR = 12
-
 
 def stock_by_day(versions: DataFrame, price: str) -> DataFrame:
-    """Listings, tombstones, and mean and exact median price on each day that the history spans.
+    """Listings, tombstones, and mean and exact median price at noon of each day of the history.
 
     Where damaged versions overlap, the one that started last counts, then the highest price.
     """
-    start_day = epoch_day(start_micros())
-    first, last = versions.agg(F.min(start_day), F.max(start_day)).first()
-    days = range(0) if first is None else range(first, last + 1)
-    spans = materialize(_winning_spans(versions, price, days))
-    stock = spans.select(price, F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    totals = stock.groupBy("day").agg(
-        F.count(price).alias("listings"),
-        F.count_if(F.isnull(price)).alias("tombstones"),
-        F.avg(price).alias("mean_price"),
-    )
-    medians = lower_median(stock.where(F.isnotnull(price)), ["day"], price, "median_price")
+    days = opening_days(versions)
     calendar = versions.sparkSession.range(days.start, days.stop, 1, 1).selectExpr("int(id) AS day")
-    return (
-        calendar.join(totals, "day", "left")
-        .join(medians, "day", "left")
-        .fillna(0, ["listings", "tombstones"])
-        .withColumn("day", F.date_from_unix_date("day"))
+    stock = daily_statistics(winning_spans(versions, price, days))
+    return calendar.join(stock, "day", "left").selectExpr(
+        "date_from_unix_date(day) AS day",
+        "coalesce(priced, 0) AS listings",
+        "coalesce(unpriced, 0) AS tombstones",
+        "mean AS mean_price",
+        "median AS median_price",
     )
 
 
@@ -46,30 +30,3 @@ def daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily stock of apartments according to the stored history."""
     versions = read_table(spark, data_dir, APARTMENTS.stored_prices_table)
     return stock_by_day(versions, APARTMENTS.unit_price)
-
-
-def _winning_spans(versions: DataFrame, price: str, days: range) -> DataFrame:
-    """The prices that count, each from its `first_day` to its `last_day`.
-
-    One version is kept for each span of days, which bounds a slug's rows by the calendar. Only
-    spans that overlap another are cut into single days, to find the winner of each.
-    """
-    just_after_count = COUNT_HOUR * MICROS_PER_HOUR + 1
-    spans = versions.withColumns(
-        {
-            "starts": epoch_day(start_micros() - just_after_count) + 1,
-            "ends": F.least(epoch_day(end_micros() - just_after_count), F.lit(days.stop - 1)),
-        }
-    ).where("starts <= ends")
-    priority = ["effective_from", price]
-    by_start = Window.partitionBy("slug").orderBy("starts", "ends")
-    reach = F.max("ends").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (F.col("starts") <= reach) | (F.lead("starts").over(by_start) <= F.col("ends"))
-    pieces = (
-        latest_rows(gather_if_safe(spans, ["slug"]), ["slug", "starts", "ends"], priority)
-        .withColumn("overlaps", overlaps)
-        .selectExpr("*", "explode(sequence(starts, if(`overlaps`, ends, starts))) AS first_day")
-        .selectExpr("*", "if(`overlaps`, first_day, ends) AS last_day")
-    )
-    winners = latest_rows(pieces, ["slug", "first_day"], priority)
-    return winners.select(price, "first_day", "last_day")

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from random import Random
-from statistics import median_low
+from statistics import fmean, median_low
 
 from pyspark.sql import functions as F
 
@@ -11,8 +11,8 @@ from marketlake.operators.anomalies import flag_anomalies
 from marketlake.operators.components import connected_components
 from marketlake.operators.groups import Groups
 from marketlake.operators.intervals import IntervalIndex
-from marketlake.operators.quantiles import lower_median
 from marketlake.operators.ranking import with_rank
+from marketlake.operators.spans import daily_statistics
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -37,16 +37,20 @@ def test_a_key_with_a_third_of_the_rows_is_noticed(spark):
     assert measured.oversized and not measured.few
 
 
-def test_lower_median_of_values_that_hardly_differ(spark, any_limits):
-    random = Random(2)
-    values = {
-        "close": [1_000 + random.random() / 1e6 for _ in range(200)],
-        "signed": [random.choice((-1, 0, 1)) * 10 ** random.uniform(-9, 300) for _ in range(201)],
-        None: [4.0, 1.0],
-    }
-    rows = [(key, value) for key, listed in values.items() for value in listed]
-    medians = lower_median(spark.createDataFrame(rows, "key string, x double"), ["key"], "x", "m")
-    assert dict(medians.collect()) == {key: median_low(listed) for key, listed in values.items()}
+def test_daily_medians_of_prices_that_hardly_differ(spark, any_limits):
+    random = Random(0)
+    prices = [1_000 + random.randrange(40) * 1e-9 for _ in range(150)]
+    prices += [-5.0, 0.0, 1e300, None] * 9
+    spans = [(price, *sorted(random.choices(range(12), k=2))) for price in prices]
+    expected = []
+    for on in range(12):
+        held = [price for price, first, last in spans if first <= on <= last]
+        known = [price for price in held if price is not None]
+        expected.append((on, len(known), held.count(None), fmean(known), median_low(known)))
+    rows = spark.createDataFrame(spans, "price double, first_day int, last_day int")
+    found = daily_statistics(rows)
+    assert_same_rows(found, expected)
+    assert rows_of(found.select("day", "median")) == rows_of(row[::4] for row in expected)
 
 
 def test_ranks_run_through_all_partitions_in_order(spark, tight_limits):
