@@ -76,6 +76,8 @@ def test_an_archive_of_dated_files_is_landed(spark, run, tmp_path):
     assert "plots-26022025" in run(f"land {archive} --tables {tmp_path}")
     landed = read_landed(spark, tmp_path / "landing", PLOTS).select("snapshot_date", "slug")
     assert rows_of(landed) == [(day(0), "a"), (day(1), "b"), (day(1), "c")]
+    last = "SELECT max(listing:slug::string) || '!' FROM plots_26022025_json"
+    assert "c!" in run(f"sql --tables {tmp_path}", last)
 
 
 @pytest.mark.parametrize("table", UPDATES)
@@ -93,6 +95,15 @@ def test_an_update_can_be_repeated(spark, run, odd_dir, tmp_path, table):
 
 
 def test_a_stream_catches_up_and_stops(spark, run, odd_dir, tmp_path):
-    run(f"stream market_totals --data {odd_dir} --tables {tmp_path}")
-    totals = VersionedTable(spark, tmp_path / "market_totals" / "result").read()
-    assert_matches_sql(totals, "stream_market_totals", odd_dir)
+    run(f"stream market_totals --data {odd_dir} --tables {tmp_path} --save {tmp_path}/saved/now")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/saved/now"), "stream_market_totals", odd_dir)
+    assert "River" in run(f"files {tmp_path}/saved")
+
+
+def test_late_rows_are_found_and_taken_in(spark, run, tmp_path):
+    data = add_rows(tmp_path / "data", plot_listings=[plot(1, 0, "field")], model_replies=[])
+    tables = f"--data {add_rows(data, apartment_listings=[])} --tables {tmp_path} --database mended"
+    run(f"daily {tables} --kind plots")
+    add_rows(data, plot_listings=[plot(2, 0, "field", price=70_000, landed_at=at(3))])
+    run(f"mend {tables} --since {day(1)}")
+    assert rows_of(spark.table("mended.plots_price_fact").select("are_price")) == [(7_000.0,)]
