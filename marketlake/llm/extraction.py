@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import accumulate
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ PRIOR_WEIGHTS = {
     "ends a sentence": 0.5,
     "is a paragraph": 0.8,
     "is a headline": 2.5,
-    "text of its siblings, against the most on the page": 3.5,
-    "has a headline among its siblings": 1.0,
+    "text in its container, against the most on the page": 3.5,
+    "is in the story under the headline": 1.0,
+    "is beside that story": -1.5,
     "has a copyright sign": -2.0,
 }
 
@@ -48,10 +50,15 @@ _IN_ARTICLE, _MAYBE_IN_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE = 5.0, 2.0, -5.0,
 _LINKS_IN_ARTICLE = -3.0
 _MOST_BY_LOOK = 4.0
 
+# A story's lead is a block of this size, this soon after the headline. Its text counts manifold.
+_LEAD_SIZE, _BLOCKS_TO_LEAD, _STORY_WEIGHT = 80, 3, 4
+_STORY = Element("#story")
+_MAKE = attrgetter("parent", "tag", "classes")
+
 _RIDGE_FOR_A_BLOCK = 0.05
 _ADJACENCY, _KINSHIP = 2.0, 0.5
 _CAPACITY_UNITS = 1_000
-_PARAGRAPHS = ("blockquote", "h2", "h3", "h4", "p", "pre")
+_PARAGRAPHS = ("blockquote", "h2", "h3", "h4", "li", "p", "pre")
 _HEADERS = ("div", "h1", "header")
 _WRAPPERS = ("article", "div", "form", "section")
 
@@ -172,13 +179,12 @@ def _furniture(blocks: list[Block]) -> list[bool]:
 
 def _looks(blocks: list[Block], marks: list[float]) -> Iterator[list[float]]:
     """The features that `PRIOR_WEIGHTS` names, of each block."""
-    mass = Counter()
-    for block, mark in zip(blocks, marks):
-        if mark != _IN_FURNITURE:
-            mass[block.element.parent] += block.own_size
-    most = max([1.0, *mass.values()])
-    headed = {block.element.parent for block in blocks if block.is_headline}
-    for block in blocks:
+    places, mass = _places(blocks, marks), Counter()
+    for block, place, mark in zip(blocks, places, marks):
+        mass[place] += block.own_size * (mark != _IN_FURNITURE)
+    mass[_STORY] *= _STORY_WEIGHT
+    most = max(1.0, *mass.values())
+    for block, place in zip(blocks, places):
         yield [
             1.0,
             math.log(2 + block.text.count(" ")),
@@ -186,12 +192,38 @@ def _looks(blocks: list[Block], marks: list[float]) -> Iterator[list[float]]:
             float(block.text[-1] in ".!?…。"),
             float(block.element.tag in _PARAGRAPHS),
             float(block.is_headline),
-            mass[block.element.parent] / most,
-            float(block.element.parent in headed),
+            mass[place] / most,
+            float(place is _STORY),
+            float(place is not _STORY and mass[_STORY] > 0),
             float("©" in block.text),
         ]
 
 
+def _places(blocks: list[Block], marks: list[float]) -> list[Element]:
+    """The container of each block, or `_STORY` for a headline and the prose that it leads into.
+
+    The story goes on in containers that stand beside that of its lead and are made like it.
+    """
+    places = [block.element.container for block in blocks]
+    usable = [at for at, mark in enumerate(marks) if mark != _IN_FURNITURE]
+    openings = (
+        (at, lead)
+        for number, at in enumerate(usable)
+        if blocks[at].is_headline
+        for lead in usable[number + 1 : number + 1 + _BLOCKS_TO_LEAD]
+        if blocks[lead].own_size >= _LEAD_SIZE or places[lead] is places[at]
+    )
+    headline, lead = next(openings, (None, None))
+    if headline is None:
+        return places
+    first, head = places[lead], places[headline]
+    has_likes = first.classes or first.tag == "section" or first.parent is head
+    for at, place in enumerate(places):
+        if at == headline or place is first or has_likes and _MAKE(place) == _MAKE(first):
+            places[at] = _STORY
+    return places
+
+
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Edges from each block to the one before it on the page, and among its siblings."""
     last_child = {}

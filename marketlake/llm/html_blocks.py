@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 
 # Elements of HTML: without content, within a line, with no text to read, closed by their like,
-# and around an article.
+# within running text, and around an article.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp "
@@ -17,14 +17,16 @@ _INLINE = set(
 )
 _INVISIBLE = set("audio button canvas datalist object select svg template video".split())
 _SIBLINGS = set("dd dt li p td th tr".split())
+_RUNNING = set("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _FURNITURE = set("aside dialog footer header menu nav".split())
 
 # Words in a class, id or role by which sites mark what surrounds an article, and the article.
 _FURNITURE_NAMES = re.compile(
-    r"ads?|adsbygoogle|adv|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|dialog|disqus|foot(er)?|gdpr|header|masthead|menu\w*|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pagination|popup|promo\w*|related|repl(y|ies)|search|share"
-    r"|side(bar)?|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget"
+    r"ads?|adsbygoogle|adv|advert\w*|alert|aside|banner|breadcrumbs?|byline|comments?|complementary"
+    r"|consent|contentinfo|cookies?|copyright|dialog|discussion|disqus|foot(er)?|gdpr|header|legal"
+    r"|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*"
+    r"|recommended|related|repl(y|ies)|search|share|side(bar)?|signup|social|sponsor\w*|subscribe"
+    r"|tags|teasers?|toolbar|topbar|widgets?"
 )
 _ARTICLE_NAMES = set("article content entry main post story".split())
 
@@ -58,6 +60,9 @@ class Element:
     in_link: bool = False
     is_hidden: bool = False
     landmark: Landmark = Landmark.NONE
+    classes: str = ""
+    # The innermost element around this one, or this one, that is more than a part of running text.
+    container: Element | None = None
     # The innermost element around this one, or this one, that is marked as no part of an article.
     furniture: Element | None = None
     # The number of blocks before it opened and before it closed.
@@ -104,6 +109,7 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._current = Element("", parent=Element("#document"))
+        self._current.container = self._current
         self._holders, self._open = [self._current], Counter([""])
         self._parts, self._linked = [], 0
         self._last_depth = self._lowest_depth = 0
@@ -171,10 +177,10 @@ def _element(tag: str, rest: str, parent: Element, in_code: bool) -> Element:
         parent.in_link or tag == "a" and "href" in given,
         parent.is_hidden or is_hidden or bool(_UNSEEN_STYLE.search(given.get("style", ""))),
         max(parent.landmark, _landmark({tag, given.get("role")}, names)),
-        parent.furniture,
+        given.get("class", ""),
     )
-    if is_furniture:
-        element.furniture = element
+    element.container = parent.container if is_inline or tag in _RUNNING else element
+    element.furniture = element if is_furniture else parent.furniture
     return element
 
 

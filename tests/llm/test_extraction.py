@@ -31,6 +31,11 @@ LAYOUTS = {
         <div class="side-bar"><p>{OTHER}</div></div>""",
     "no marks": f"""<div><ul>{LINKS}</ul></div><div>We use cookies.</div><div>{BODY}</div>
         <div><div><p>Nice one, thanks.</div></div><div>&copy; Me. All rights reserved.</div>""",
+    "meaningless names": f"""<div class=c1><ul>{LINKS}</ul></div><div class=c2><div class=c3>{BODY}
+        </div><div class=c4><h3>Opinions</h3><p>{OTHER}<p>{OTHER}</div></div><div>{OTHER}</div>""",
+    "story in parts": f"""<div><h1>Title</h1></div><div><div class=t><p>{ONE}<ul><li>Yes</ul></div>
+        <div class=u>Now on sale.</div><div class=t><p>{TWO}</div></div><div><p>{OTHER}</div>""",
+    "line breaks": f"<div>Welcome.</div><div><h1>Title</h1>{ONE}<br>Yes<br>{TWO}</div><div>Bye.",
     "table in a form": f"<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "article in main": f"<main><article>{BODY}</article><section><p>{OTHER}</section></main>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By Somebody</header><p>{ONE}
