@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from marketlake.session import MAX_BROADCAST_BYTES, size_limit
 
@@ -64,7 +65,8 @@ def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     splits the hot keys of a shuffled join only if neither side comes straight from an aggregation.
     """
     rows = materialize(rows)
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
     is_small = size <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES)
     return F.broadcast(rows) if is_small else rows, size
 
@@ -82,3 +84,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the room that a value takes in a row: a slot, and any content of varying length."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType | MapType | StructType):
+        return _bytes_of(f"to_json({value})", StringType())
+    return "8"

@@ -6,11 +6,13 @@ from `(spark, data_dir, folder)` and then started. All of them are safe to repea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.functions.times import utc_date
 from marketlake.kinds import APARTMENTS, KINDS, ListingKind
 from marketlake.models.apartment_prices import score_snapshots
 from marketlake.operators.snapshots import on_days, snapshot_days
@@ -34,14 +36,19 @@ from marketlake.streaming.reply_matching import ReplyMatchKeeper
 
 Days = Sequence[date] | None
 
+# Split responses are cached while they are written, so a backfill takes them a few days at a time.
+RESPONSE_DAYS_AT_ONCE = 7
+
 
 def _land(spark: SparkSession, data_dir: str, folder: str, days: Days) -> None:
-    land_snapshots(read_responses(spark, data_dir, days), folder)
+    for responses in _responses_in_portions(spark, data_dir, days):
+        land_snapshots(responses, folder)
 
 
 def _ingest(spark: SparkSession, data_dir: str, folder: str, days: Days) -> None:
-    for kind in KINDS:
-        ingest_json(read_responses(spark, data_dir, days), kind, f"{folder}/{kind.name}")
+    for responses in _responses_in_portions(spark, data_dir, days):
+        for kind in KINDS:
+            ingest_json(responses, kind, f"{folder}/{kind.name}")
 
 
 def _crawl(spark: SparkSession, data_dir: str, folder: str, days: Days) -> None:
@@ -69,6 +76,14 @@ def _predict(spark: SparkSession, data_dir: str, folder: str, days: Days) -> Non
     score_snapshots(flatten(_raw_listings(spark, data_dir, APARTMENTS, days), APARTMENTS), folder)
 
 
+def _responses_in_portions(spark: SparkSession, data_dir: str, days: Days) -> Iterator[DataFrame]:
+    if days is None:
+        fetched = read_table(spark, data_dir, "search_responses")
+        days = snapshot_days(fetched.select(utc_date("fetched_at").alias("snapshot_date")))
+    for portion in list(batched(sorted(days), RESPONSE_DAYS_AT_ONCE)) or [()]:
+        yield read_responses(spark, data_dir, portion)
+
+
 def _raw_listings(spark: SparkSession, data_dir: str, kind: ListingKind, days: Days) -> DataFrame:
     raw = read_table(spark, data_dir, kind.listings_table)
     return raw if days is None else on_days(raw, days)

@@ -8,8 +8,8 @@ from marketlake.cli import main
 from marketlake.kinds import PLOTS
 from marketlake.plans.ingest.landing import read_landed
 from marketlake.sources.versioned import VersionedTable
-from marketlake.upkeep import UPDATES
-from tests.builders import add_rows, apartment, at, day, plot, version
+from marketlake.upkeep import RESPONSE_DAYS_AT_ONCE, UPDATES
+from tests.builders import add_rows, apartment, at, day, plot, response, version
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -94,6 +94,14 @@ def test_an_update_can_be_repeated(spark, run, odd_dir, tmp_path, table):
     assert first and all(first.values()) and sizes() == first
 
 
+def test_a_backfill_of_responses_is_landed_in_portions(spark, run, tmp_path):
+    rows = [response(on, on, '[{"slug": "a"}]', "plots") for on in range(RESPONSE_DAYS_AT_ONCE + 1)]
+    data = add_rows(tmp_path / "data", search_responses=rows)
+    run(f"update landing --data {data} --tables {tmp_path} --database portions")
+    assert VersionedTable(spark, tmp_path / "landing").version == 2
+    assert read_landed(spark, tmp_path / "landing", PLOTS).count() == len(rows)
+
+
 def test_a_stream_catches_up_and_stops(spark, run, odd_dir, tmp_path):
     run(f"stream market_totals --data {odd_dir} --tables {tmp_path} --save {tmp_path}/saved/now")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/saved/now"), "stream_market_totals", odd_dir)
