@@ -44,9 +44,9 @@ class LinearView:
     pseudo_labels: int = 0
 
     def odds(self) -> Column:
-        """The log odds, from the column of this view."""
-        terms = (f" + {self.name}[{at}] * {weight:.17e}D" for at, weight in enumerate(self.weights))
-        return F.expr(f"{self.bias:.17e}D{''.join(terms)}")
+        """The log odds. The view's column is named once, as a filter copies each mention of it."""
+        terms = F.zip_with(self.name, F.lit(self.weights.tolist()), lambda x, weight: x * weight)
+        return F.aggregate(terms, F.lit(float(self.bias)), lambda total, term: total + term)
 
     def odds_in(self, rows: pa.Table) -> np.ndarray:
         """The log odds of the rows of a sample."""
