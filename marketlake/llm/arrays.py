@@ -15,7 +15,7 @@ PORTION_BYTES = 1 << 21
 
 def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows, in batches with at most `PORTION_BYTES` of text or with a single row."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         ends = bounds_of(pc.binary_length(batch[column]).to_numpy())
         first = 0
         while first < batch.num_rows:
@@ -28,7 +28,7 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batc
 def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batches:
     """Rows sorted by a key, in batches that end with the group which takes them to `rows`."""
     rest = None
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         rest = batch if rest is None else pa.concat_batches([rest, batch])
         keys = rest[key].to_numpy()
         while len(keys) > rows and keys[rows - 1] != keys[-1]:
@@ -105,7 +105,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     return matrix
 
 
-def summed_by(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 19) -> Batches:
+def summed_by(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 18) -> Batches:
     """Add up all other columns by a key ahead of a shuffle, holding about `rows` keys at a time."""
 
     def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
@@ -121,3 +121,10 @@ def summed_by(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 19)
             yield from held
             held = []
     yield from summed(held) if held else []
+
+
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Arrow keeps freed memory for itself, where numpy and the worker's next task cannot use it."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.arrays import Batches, in_portions, joined_bytes, split_words
 from marketlake.llm.corpus import DOCUMENT, read_corpus, texts_of
+from marketlake.llm.staging import use_small_batches
 
 SEQUENCE_TOKENS = 4096
 GROUP_DOCUMENTS = 2048
@@ -97,6 +98,7 @@ def pack(
     Pieces of one length are placed by `doc_id`. Other columns are ignored, and an empty table gives
     no rows.
     """
+    use_small_batches(documents.sparkSession)
     groups = max(1, math.ceil(documents.count() / group_documents))
     lot = F.xxhash64("doc_id", "copy", F.lit(seed))
     dealt = (

@@ -25,7 +25,7 @@ from marketlake.llm.arrays import (
 )
 from marketlake.llm.corpus import DOCUMENT
 
-_SHINGLES_IN_A_BUCKET = 1 << 20
+_SHINGLES_IN_A_BUCKET = 1 << 19
 # The lowest bit of a shingle in transit says that its sender has seen it twice.
 _SEEN_TWICE = np.uint64(1)
 

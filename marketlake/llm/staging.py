@@ -13,6 +13,16 @@ from marketlake.sources.scratch import new_folder
 Stage = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 4 MiB at a time from now on, unless the session has a size of its own.
+
+    A worker holds several copies of a batch, and by default a batch of texts is tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def lasting_table(rows: DataFrame) -> DataFrame:
@@ -23,6 +33,7 @@ def lasting_table(rows: DataFrame) -> DataFrame:
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that writes rows and reads them back, in a new folder that goes on exit."""
+    use_small_batches(spark)
     folder, numbers = new_folder(spark, "work"), count()
     try:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
