@@ -35,7 +35,7 @@ LEXICON_STEMS = 20_000
 
 # A stem is a word's beginning of so many bytes, where the word's end counts as one more byte.
 _STEM_BYTES = range(3, 13)
-# The log-likelihood ratio by which a stem's documents must be more flawed than chance makes them.
+# The log-likelihood ratio by which a stem's votes must be more flawed than chance makes them.
 _MIN_EVIDENCE = 8.0
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,;:'\"-()", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
 _SLOTS = {"source": 32, "lang": 8}
@@ -51,8 +51,8 @@ class Lexicon(NamedTuple):
 def learn_lexicons(labelled: DataFrame, stage: Stage) -> list[Lexicon]:
     """For each of the boolean columns `FLAWS`, the stems that mostly flawed texts contain."""
     labelled = stage(labelled.select("text", *FLAWS).distinct())
-    schema = ", ".join(f"{name} long" for name in ("stem", "texts", *FLAWS))
-    sums = [F.sum(name).alias(name) for name in ("texts", *FLAWS)]
+    schema = ", ".join(f"{name} long" for name in ("stem", "votes", *FLAWS))
+    sums = [F.sum(name).alias(name) for name in ("votes", *FLAWS)]
     counts = stage(labelled.mapInArrow(_count_stems, schema).groupBy("stem").agg(*sums))
     rates = labelled.agg(*[(F.count_if(flaw) + 0.5) / (F.count("*") + 1) for flaw in FLAWS]).first()
     return [_telltale(counts, flaw, rate) for flaw, rate in zip(FLAWS, rates)]
@@ -84,23 +84,27 @@ def metadata_view() -> Column:
 
 
 def _count_stems(batches: Batches) -> Batches:
+    """A text has a vote for each of its stems, and two where it uses one in several words."""
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct, codes, bounds = split_words(batch["text"])
         texts, words, _ = _distinct_pairs(owners_of(bounds), codes)
         stems, numbers = np.unique(_stems(distinct), return_inverse=True)
-        texts, found, _ = _distinct_pairs(texts[:, None], numbers[words])
-        counts = {"stem": stems, "texts": np.bincount(found, minlength=len(stems))}
+        is_new = (np.diff(numbers, prepend=-1) != 0)[words]
+        texts, found, uses = _distinct_pairs(texts.repeat(is_new.sum(1)), numbers[words][is_new])
+        votes = np.minimum(uses, 2)
+        counts = {"stem": stems, "votes": np.bincount(found, votes, len(stems)).astype(np.int64)}
         for flaw in FLAWS:
             flawed = batch[flaw].to_numpy(zero_copy_only=False)[texts]
-            counts[flaw] = np.bincount(found[flawed], minlength=len(stems))
-        return pa.record_batch(counts).filter(counts["texts"] > 0)
+            counts[flaw] = np.bincount(found, votes * flawed, len(stems)).astype(np.int64)
+        return pa.record_batch(counts).filter(counts["votes"] > 0)
 
     return summed_by(map(count, in_portions(batches)), "stem")
 
 
 def _telltale(counts: DataFrame, flaw: str, rate: float) -> Lexicon:
-    flawed, sound = F.col(flaw), F.col("texts") - F.col(flaw)
-    share = (flawed + 0.5) / (F.col("texts") + 1)
+    flawed, sound = F.col(flaw), F.col("votes") - F.col(flaw)
+    share = (flawed + 0.5) / (F.col("votes") + 1)
     evidence = flawed * F.log(share / rate) + sound * F.log((1 - share) / (1 - rate))
     weight = F.log(share / (1 - share) * (1 - rate) / rate)
     found = (
