@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marketlake.kinds import APARTMENTS
+from marketlake.operators import spans
 from marketlake.operators.history import apply_runs_despite_damage
 from marketlake.operators.snapshots import on_days
 from marketlake.plans.cleaning.listings import read_listings
@@ -13,7 +14,10 @@ from marketlake.plans.daily.job import price_spec
 from marketlake.plans.history.changes import listing_attribute_history, snapshot_change_feed
 from marketlake.plans.history.previews import saved_table_previews
 from marketlake.plans.history.stored import listing_lookup
+from marketlake.plans.ingest import crawl
+from marketlake.plans.market.inventory import daily_inventory
 from marketlake.plans.market.trends import market_trend
+from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import read_table
 from tests.builders import day
 
@@ -71,3 +75,31 @@ def test_the_open_versions_of_a_damaged_key_are_spread(spark, odd_dir, tight_lim
 def test_previews_sort_no_whole_table(spark, data_dir, plan_of):
     plan = plan_of(saved_table_previews(spark, data_dir))
     assert plan.count("TakeOrderedAndProject") == 3 and "rangepartitioning" not in plan
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of):
+    """The plans of all that a module materializes while a job runs."""
+
+    def run(module, job, *arguments) -> str:
+        plans = []
+
+        def noting(rows):
+            plans.append(plan_of(rows))
+            return materialize(rows)
+
+        monkeypatch.setattr(module, "materialize", noting)
+        last = plan_of(job(*arguments))
+        return "".join([*plans, last])
+
+    return run
+
+
+def test_the_crawl_runs_no_python(spark, odd_dir, stored_plans):
+    plans = stored_plans(crawl, crawl.crawl_raw_schema, spark, odd_dir)
+    assert "Generate" in plans and not re.search("Python|Pandas|Arrow", plans)
+
+
+def test_the_inventory_expands_bands_of_prices_and_not_spans(spark, odd_dir, stored_plans):
+    plans = stored_plans(spans, daily_inventory, spark, odd_dir)
+    assert "explode(sequence(since" in plans and "explode(sequence(first_day" not in plans
