@@ -87,6 +87,8 @@ def shared_shingles(texts: DataFrame, words: int, total: int) -> DataFrame:
 
     return (
         texts.select("doc_id", "text")
+        # A task that is run again must take the same occurrences for the first ones.
+        .sortWithinPartitions("doc_id", "text")
         .mapInArrow(send, "bucket long, owners binary, shingles binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
