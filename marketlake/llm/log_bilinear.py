@@ -22,12 +22,15 @@ _NOISE_QUANTILES = 1 << 13
 _STEP_TOKENS = 2048
 _PRODUCT_TOKENS = 1024
 _INITIAL_SCALE = 0.1
+_LARGEST_EXPONENT = 80
 
 
 class LogBilinear:
     """A model of symbols with these counts. All its weights are views of the flat `parameters`."""
 
     def __init__(self, counts: np.ndarray, context: int, dimensions: int, seed: int = 0):
+        if dimensions % 2:
+            raise ValueError("The number of dimensions must be even.")
         self.context, self._dimensions = context, dimensions
         self._side = side = math.isqrt(len(counts) - 1) + 1
         square = np.pad(counts.astype(float), (0, side * side - len(counts))).reshape(side, side)
@@ -56,12 +59,12 @@ class LogBilinear:
             seen += len(symbols)
             order = random.permutation(len(symbols))
             for step in np.array_split(order, math.ceil(len(order) / _STEP_TOKENS)):
-                rivals = self._rivals(symbols[step], noise, random)
-                gradients = self._gradients(contexts[step], rivals)
+                rivals = self._rivals(symbols.take(step), noise, random)
+                gradients = self._gradients(contexts.take(step, axis=0), rivals)
                 for weights, square, (rows, gradient) in zip(self._weights(), squares, gradients):
                     square[rows] += np.einsum("ij,ij->i", gradient, gradient) / self._dimensions
-                    gradient *= (rate / np.sqrt(square[rows]))[:, None]
-                    weights[rows] = weights.take(rows, axis=0) - gradient
+                    gradient *= (rate / np.sqrt(square.take(rows)))[:, None]
+                    _whole_rows(weights).put(rows, _whole_rows(weights.take(rows, 0) - gradient))
         return seen
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -69,24 +72,27 @@ class LogBilinear:
         rows, places = np.divmod(symbols, self._side)
         order = np.argsort(rows.astype(np.uint16), kind="stable")
         cuts = run_heads(rows[order]) | (np.arange(len(order)) % _PRODUCT_TOKENS == 0)
-        outputs = self._weights()[2].reshape(-1, self._side, self._dimensions).copy()
-        outputs[:, :, 0] += np.log(np.maximum(self._frequencies, 1e-30))
-        found = np.zeros(len(symbols))
+        outputs = self._weights()[2].reshape(-1, self._side, self._dimensions)
+        frequencies = self._frequencies.astype(np.float32)
+        found = np.log(frequencies[self._side, rows] * frequencies.take(symbols), dtype=float)
         for batch in np.split(order, np.flatnonzero(cuts))[1:]:
-            _, predictions = self._predict(contexts[batch])
-            row = rows[batch[0]]
+            _, predictions = self._predict(contexts.take(batch, axis=0))
+            row, own = rows[batch[0]], np.arange(len(batch)) * self._side
+            ratios = 1.0
             for choice, picked in ((self._side, row), (row, places[batch])):
-                scores = outputs[choice] @ predictions.T
-                scores -= scores.max(axis=0)
-                true_scores = scores[picked, np.arange(len(batch))]
-                found[batch] += true_scores - np.log(np.exp(scores, out=scores).sum(axis=0))
+                scores = predictions @ outputs[choice].T
+                if scores.max() > _LARGEST_EXPONENT:
+                    scores -= np.maximum(scores.max(axis=1, keepdims=True) - _LARGEST_EXPONENT, 0)
+                true_weights = np.exp(scores.take(own + picked), dtype=float)
+                ratios = ratios * true_weights / (np.exp(scores, out=scores) @ frequencies[choice])
+            found[batch] += np.log(ratios)
         return found
 
     def _weights(self) -> list[np.ndarray]:
         """The input vectors, the matrices of the context's positions, and the output vectors."""
-        symbols = self._side * self._side
-        cuts = [symbols, symbols + self.context * self._dimensions]
-        return np.split(self.parameters.reshape(-1, self._dimensions), cuts)
+        vectors, symbols = self.parameters.reshape(-1, self._dimensions), self._side * self._side
+        outputs = symbols + self.context * self._dimensions
+        return [vectors[:symbols], vectors[symbols:outputs], vectors[outputs:]]
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The joined input vectors, and predictions whose first component is 1, for a bias."""
@@ -128,11 +134,17 @@ class LogBilinear:
 
 
 def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    width = gradients.size // len(rows)
+    """Adding is paid for by the element, so components are added in pairs, as complex numbers."""
+    pairs = gradients.reshape(len(rows), -1).view(np.complex64)
     slots = np.bincount(rows)
     touched = np.flatnonzero(slots > 0)
     slots[touched] = np.arange(len(touched))
-    cells = np.arange(len(touched) * width).reshape(-1, width).take(slots[rows], axis=0)
-    sums = np.zeros(len(touched) * width, np.float32)
-    np.add.at(sums, cells.ravel(), gradients.ravel())
-    return touched, sums.reshape(-1, width)
+    sums = np.zeros((len(touched), pairs.shape[1]), np.complex64)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(rows), axis=0)
+    np.add.at(sums.reshape(-1), cells.reshape(-1), pairs.reshape(-1))
+    return touched, sums.view(np.float32)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element, and so is copied in one step."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
