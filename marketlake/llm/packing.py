@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import math
 import os
+import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.arrays import Batches, in_portions, joined_bytes, split_words
+from marketlake.llm.arrays import Batches, as_binary, in_portions, joined_bytes, split_words
 from marketlake.llm.corpus import DOCUMENT, read_corpus, texts_of
 from marketlake.llm.staging import use_small_batches
 
@@ -27,8 +31,10 @@ SEQUENCE_TOKENS = 4096
 GROUP_DOCUMENTS = 2048
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 400_000
-_WORDS_AT_ONCE = 2_000
+_REMEMBERED_WORDS = 2_000_000
+# The letters of ASCII and Latin-1, and a word of those alone with any punctuation after it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<ending>[!#$%&*,.:;?]*)$"
 _PIECE = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "copy", "start", "length", "doc_tokens")]
     + [("ids", pa.binary())]
@@ -39,8 +45,8 @@ _PIECE = pa.schema(
 class Vocabulary:
     """A file of the `tokenizers` library, and the id that ends each document.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once in a task, which gives the same ids many times faster.
+    Set `by_word` for an uncased tokenizer that drops white space, and takes each run of letters as
+    a unit. Each distinct word is then encoded once in a task: the same ids, many times faster.
     """
 
     path: str
@@ -100,12 +106,13 @@ def pack(
     """
     use_small_batches(documents.sparkSession)
     groups = max(1, math.ceil(documents.count() / group_documents))
+    tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lot = F.xxhash64("doc_id", "copy", F.lit(seed))
     dealt = (
         _pieces(documents, vocabulary, capacity)
         .withColumn("group", F.pmod(lot, F.lit(groups)))
         .drop("copy")
-        .repartition("group")
+        .repartitionById(tasks, (F.col("group") % tasks).cast("int"))
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
 
@@ -189,28 +196,68 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._letters, self._others = _Memo(), _Memo(), _Memo()
 
     def by_text(self, texts: pa.Array) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+        return self._encode_texts(texts).to_pylist()
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         distinct, codes, bounds = split_words(texts)
-        words = distinct.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[first : first + _WORDS_AT_ONCE])
-        ids = pa.array([self._known[word] for word in words], pa.large_binary())
+        ids = self._words.of_distinct(distinct, self._encode_words)
         data, word_bounds = joined_bytes(ids.take(codes))
-        return [part.tobytes() for part in np.split(data, word_bounds[bounds[1:-1]])]
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, range(len(words) + 1)) * _ID.itemsize).tolist()
-        self._known.update(zip(words, (ids[first:last] for first, last in zip(cuts, cuts[1:]))))
+        cuts = word_bounds[bounds].tolist()
+        return [data[first:last].tobytes() for first, last in zip(cuts, cuts[1:])]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = words.view(pa.string())
+        letters, endings = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        letters = self._letters.of(pc.utf8_lower(letters.fill_null("")), self._encode_letters)
+        others = self._others.of(pc.coalesce(endings, words), self._encode_texts)
+        return pc.binary_join_element_wise(letters, others, b"")
+
+    def _encode_letters(self, runs: pa.Array) -> pa.Array:
+        """A run of letters needs no splitting, which is most of a tokenizer's work."""
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        return _each_encoded(runs, lambda run: [unit.id for unit in merge(run.translate(spelling))])
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return _each_encoded(texts, lambda text: encode(text, add_special_tokens=False).ids)
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the vocabulary writes each letter."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(letter)[0][0] for letter in _LETTERS}
+
+
+class _Memo:
+    """The ids of the strings met so far. When full, it keeps the earlier and so commoner half."""
+
+    def __init__(self):
+        self._keys, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+
+    def of(self, keys: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        keys = keys.view(pa.binary()).dictionary_encode()
+        return self.of_distinct(keys.dictionary, encode).take(keys.indices)
+
+    def of_distinct(self, keys: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        if len(self._keys) > _REMEMBERED_WORDS:
+            kept = _REMEMBERED_WORDS // 2
+            self._keys, self._ids = self._keys[:kept], self._ids[:kept]
+        met_again = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        places = np.full(len(keys), -1)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        if len(new := keys.filter(places < 0)):
+            places[places < 0] = len(self._keys) + np.arange(len(new))
+            self._keys = pa.concat_arrays([self._keys, new])
+            self._ids = pa.concat_arrays([self._ids, encode(new)])
+        return self._ids.take(places)
+
+
+def _each_encoded(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+    ids, ends = [], []
+    for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False):
+        ids += encode(text.decode(errors="replace"))
+        ends.append(len(ids))
+    return as_binary(np.array(ids, _ID), np.diff(ends, prepend=0) * _ID.itemsize)

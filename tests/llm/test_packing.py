@@ -2,11 +2,14 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from marketlake.llm import packing
 from marketlake.llm.corpus import read_corpus
 from marketlake.llm.packing import (
     TournamentTree,
@@ -24,6 +27,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "It's 'LL we'VE  12,5%\u00a0x\u2003y \u0301e e\u0301 ΟΔΟΣ Σ İ \x1c \x85 \0 東京 🙂",
     "before<|endoftext|>after <|ENDOFTEXT|> \u00a0",
+    "Àíß, ÿÞØ!!### a×b. a.b x's. Ǆ. <a. µª.",
     "x" * 3_000,
     prose("long", 3_000),
 ]
@@ -74,6 +78,16 @@ def test_every_id_of_odd_rows_is_placed_once(spark, by_word):
     assert max(sequence_lengths(pieces)) == 64
 
 
+def test_a_full_memory_of_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 40)
+    encoder = packing._Encoder(Path(word_vocabulary().path).read_text(encoding="utf-8"))
+    draw = random.Random(0)
+    alphabet = [*map(chr, range(0x180)), *"theTHE.,  " * 60]
+    for _ in range(20):
+        texts = pa.array(["".join(draw.choices(alphabet, k=300)) for _ in range(20)])
+        assert encoder.by_word(texts) == encoder.by_text(texts)
+
+
 def test_a_group_is_packed_by_falling_length_and_padded(spark):
     rows = documents(spark, ["a " * (length - 1) for length in [2, 7, 4, 7, 6, 4]])
     pieces = pack(rows, word_vocabulary(), capacity=10)
