@@ -26,6 +26,8 @@ from marketlake.sources.scratch import broadcast_if_small
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
+_ENTRIES_IN_A_BLOCK = 1024
+
 
 def jaccard_components(
     documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
@@ -220,31 +222,48 @@ class _GroupedPrefixJoin:
     def _group_pairs(self, classes: DataFrame) -> DataFrame:
         """The pairs of groups whose prefixes meet early enough, unless both lie in one class.
 
-        The groups of a shingle's largest class are `settled`, and the join keys keep them from
-        meeting each other. Of two groups the smaller is `x`, for which a shorter prefix suffices.
+        Of two groups the smaller is `x`, for which a shorter prefix suffices.
         """
         entries = self.stage(self._prefix_entries().drop("head").join(classes, "group"))
-        disputed = self.stage(
-            entries.groupBy("shingle", "class")
-            .count()
-            .groupBy("shingle")
-            .agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("classes"))
-            .where("classes > 1 OR largest IS NULL")
-        )
-        entries = entries.join(disputed, "shingle").selectExpr(
-            "shingle",
-            "coalesce(class = largest, false) AS settled",
-            "struct(size, group, class, rest) AS entry",
-        )
-        indexed = entries.toDF("shingle", "settled", "x").where(
+        tiled = _in_tiles(entries, self.stage)
+        indexed = tiled.toDF("shingle", "block_x", "block_y", "x").where(
             f"{100 + self.percent} * x.rest >= {2 * self.percent} * x.size"
         )
-        meets = "explode(if(settled, array(false), array(false, true)))"
-        probing = entries.selectExpr("shingle", f"{meets} AS settled", "entry AS y")
+        probing = tiled.toDF("shingle", "block_y", "block_x", "y")
         return (
-            indexed.join(probing, ["shingle", "settled"])
+            indexed.join(probing, ["shingle", "block_x", "block_y"])
             .where("(x.size, x.group) < (y.size, y.group) AND coalesce(x.class != y.class, true)")
             .where(self._may_link())
             .selectExpr("x.group AS group_a", "y.group AS group_b")
             .distinct()
         )
+
+
+def _in_tiles(entries: DataFrame, stage: Stage) -> DataFrame:
+    """Each prefix `entry` with its `shingle`, its `own` block, and every `other` that it must meet.
+
+    The entries of a shingle are cut into blocks, so a frequent one is joined in many tasks. Those
+    of its largest class are `settled`: they have blocks of their own, which never meet each other.
+    """
+    in_largest = "if(max_by(class, count) IS NULL, 0, max(count))"
+    disputed = stage(
+        entries.groupBy("shingle", "class")
+        .count()
+        .groupBy("shingle")
+        .agg(
+            F.expr("max_by(class, count) AS largest"),
+            F.expr(f"ceil({in_largest} / {_ENTRIES_IN_A_BLOCK}) AS settled_blocks"),
+            F.expr(f"ceil((sum(count) - {in_largest}) / {_ENTRIES_IN_A_BLOCK}) AS open_blocks"),
+        )
+        .where("open_blocks > 0")
+    )
+    return (
+        entries.join(disputed, "shingle")
+        .withColumn("settled", F.expr("coalesce(class = largest, false)"))
+        .selectExpr(
+            "shingle",
+            "if(settled, -1 - pmod(group, settled_blocks), pmod(group, open_blocks)) AS own",
+            "explode(sequence(if(settled, 0, -settled_blocks), open_blocks - 1)) AS other",
+            "struct(size, group, class, rest) AS entry",
+        )
+    )

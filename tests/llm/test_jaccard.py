@@ -55,6 +55,7 @@ def drifting_texts(seed, count):
 @pytest.mark.parametrize("words, percent", [(5, 80), (1, 95)])
 def test_components_and_links_match_brute_force(spark, words, percent, monkeypatch):
     monkeypatch.setattr(shingles, "_SHINGLES_IN_A_BUCKET", 2_000)
+    monkeypatch.setattr(jaccard, "_ENTRIES_IN_A_BLOCK", 3)
     texts = drifting_texts(words, 400)
     sets = {doc_id: shingle_set(text, words) for doc_id, text in enumerate(texts)}
     rows = documents(spark, texts)
@@ -114,6 +115,17 @@ def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch
     assert sum(compared) < 20 * len(texts)
 
 
+def test_a_frequent_prefix_shingle_is_joined_in_small_tiles(spark):
+    entries = spark.range(30_000).selectExpr(
+        "7L AS shingle", "xxhash64(id) AS group", "id % 3 DIV 2 AS class", "9 AS size", "9 AS rest"
+    )
+    tiles = jaccard._in_tiles(entries, lambda rows: rows).groupBy("own", "other").count().collect()
+    assert max(tile["count"] for tile in tiles) < 1_200
+    blocks = {tile.own for tile in tiles}
+    unsettled = {(own, other) for own in blocks for other in blocks if max(own, other) >= 0}
+    assert {tile[:2] for tile in tiles} == unsettled
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
