@@ -24,6 +24,7 @@ from marketlake.llm.arrays import (
     split_words,
 )
 from marketlake.llm.corpus import DOCUMENT
+from marketlake.llm.staging import dealt_in_turn
 
 _SHINGLES_IN_A_BUCKET = 1 << 19
 # The lowest bit of a shingle in transit says that its sender has seen it twice.
@@ -85,15 +86,11 @@ def shared_shingles(texts: DataFrame, words: int, total: int) -> DataFrame:
             shared = order[~(heads & np.roll(heads, -1)) | (flagged & _SEEN_TWICE > 0)[order]]
             yield pa.record_batch({"doc_id": owners[shared], "shingle": shingles[shared]})
 
-    return (
-        texts.select("doc_id", "text")
-        # A task that is run again must take the same occurrences for the first ones.
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(send, "bucket long, owners binary, shingles binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(receive, "doc_id long, shingle long")
-    )
+    # A task that is run again must take the same occurrences for the first ones.
+    in_order = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    parcels = in_order.mapInArrow(send, "bucket long, owners binary, shingles binary")
+    dealt = dealt_in_turn(parcels, "bucket", buckets).sortWithinPartitions("bucket")
+    return dealt.mapInArrow(receive, "doc_id long, shingle long")
 
 
 def _recurrences(values: np.ndarray, skip: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,14 @@
-"""Tables between the steps of an operator, in the shared folder where they outlive executors."""
+"""How rows pass between the steps of an operator: to tasks, and by tables that outlive those."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.sources.scratch import new_folder
 
@@ -14,6 +16,7 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_GROUPS_OF_A_TASK = 32
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -25,6 +28,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Shuffle groups of a few megabytes, whose `number` is below `groups`, evenly to tasks.
+
+    Hashing would give some tasks several times the groups of others. The tasks are as many as the
+    session's shuffle partitions, or more, so that a task's load does not grow with the input.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(groups, partitions), math.ceil(groups / _GROUPS_OF_A_TASK))
+    return rows.repartitionById(tasks, (F.col(number) % tasks).cast("int"))
+
+
 def lasting_table(rows: DataFrame) -> DataFrame:
     """Write rows that a result goes on reading after its operator has returned."""
     return _written(rows, new_folder(rows.sparkSession, "result"))
