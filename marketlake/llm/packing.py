@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.arrays import Batches, as_binary, in_portions, joined_bytes, split_words
 from marketlake.llm.corpus import DOCUMENT, read_corpus, texts_of
-from marketlake.llm.staging import use_small_batches
+from marketlake.llm.staging import dealt_in_turn, use_small_batches
 
 SEQUENCE_TOKENS = 4096
 GROUP_DOCUMENTS = 2048
@@ -106,14 +106,11 @@ def pack(
     """
     use_small_batches(documents.sparkSession)
     groups = max(1, math.ceil(documents.count() / group_documents))
-    tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lot = F.xxhash64("doc_id", "copy", F.lit(seed))
-    dealt = (
-        _pieces(documents, vocabulary, capacity)
-        .withColumn("group", F.pmod(lot, F.lit(groups)))
-        .drop("copy")
-        .repartitionById(tasks, (F.col("group") % tasks).cast("int"))
-        .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
+    pieces = _pieces(documents, vocabulary, capacity)
+    pieces = pieces.withColumn("group", F.pmod(lot, F.lit(groups))).drop("copy")
+    dealt = dealt_in_turn(pieces, "group", groups).sortWithinPartitions(
+        "group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids"
     )
 
     def first_fit(batches: Batches) -> Batches:
