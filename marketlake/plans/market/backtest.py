bargain_backtest: rank only the listings near the end of a decile

Symptom: The backtest shuffled 78 MB for 13 MB of price history.
Evidence: 61 MB of that was one exchange, which sent all 2,473,869 listing-days with their slugs to be sorted by day, only to be summed into 460 rows.
Fix: Count listings in narrow bands of their ratio before the shuffle, and rank one by one only those in a band where a decile ends. These bands, at most ten a day, are broadcast after a size check. Results are unchanged.
Effect: at 1 GB of input CPU 641 -> 428 s, shuffle 2.77 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 220 MB; at 6 GB of input CPU 2514 -> 999 s, shuffle 16.55 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 571 -> 549 MB; with hot keys, at 1 GB of input CPU 748 -> 390 s, shuffle 2.77 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 235 -> 220 MB.

@@ -9,11 +9,16 @@ from marketlake.functions.numbers import is_finite
 from marketlake.kinds import APARTMENTS
 from marketlake.operators.groups import Groups
 from marketlake.operators.spans import opening_days, winning_spans
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import broadcast_if_small, materialize
 from marketlake.sources.tables import read_table
 
 OUTCOME_DAYS = 14
 
+# A band of ratios is 0.1% wide. All beyond the outermost ratio, or its inverse, share a band, which
+# bounds the bands of a day. Neither number changes a result.
+_BANDS_PER_LOG_UNIT = 1_000
+_OUTERMOST_RATIO = 1e9
+
 
 def outcomes_by_decile(
     asking: DataFrame, predicted: DataFrame, wait: int = OUTCOME_DAYS
@@ -21,22 +26,22 @@ def outcomes_by_decile(
     """For each day and tenth of its ranking: how many were gone, cut or raised `wait` days later.
 
     A day ranks the listings that have a positive asking price and a usable prediction at noon,
-    cheapest first and then by slug. The ranks are exact, and no task has to hold a whole day.
+    cheapest first and then by slug. The deciles are exact, and no task has to hold a whole day.
+
+    Listings are counted in narrow bands of their ratio before the shuffle. Only those of the bands
+    in which a decile ends, at most ten bands a day, are shuffled and ranked one by one.
     """
-    ratios = materialize(_ratios_and_outcomes(asking, predicted, wait))
-    days = Groups.measure(ratios, ["day"])
-    counted = days.with_totals(ratios, ranked=F.count("*"))
-    placed = counted.withColumn("place", F.struct("ratio", "slug"))
+    listings = _in_bands(materialize(_ratios_and_outcomes(asking, predicted, wait)))
+    count, *outcomes = (F.sum(name).alias(name) for name in ("listings", "gone", "cut", "raised"))
+    bands = materialize(_ranked_bands(listings.groupBy("day", "band").agg(count, *outcomes)))
+
+    ends_a_decile = _decile("rank + listings") > _decile("rank")
     return (
-        days.sum_before(placed, "place", rank=F.lit(1))
-        .groupBy("day", F.expr("int(10 * rank DIV ranked + 1) AS decile"))
-        .agg(
-            F.count("*").alias("listings"),
-            F.max("ratio").alias("max_ratio"),
-            F.expr("count_if(later IS NULL) AS gone"),
-            F.expr("count_if(later < asked) AS cut"),
-            F.expr("count_if(later > asked) AS raised"),
-        )
+        _ranked_listings(listings, bands.where(ends_a_decile))
+        # These bands need no ratio: the highest of a decile is in the band where it ends.
+        .unionByName(bands.where(~ends_a_decile), allowMissingColumns=True)
+        .groupBy("day", _decile("rank").alias("decile"))
+        .agg(count, F.max("ratio").alias("max_ratio"), *outcomes)
         .withColumn("day", F.date_from_unix_date("day"))
     )
 
@@ -74,3 +79,39 @@ def _ratios_and_outcomes(asking: DataFrame, predicted: DataFrame, wait: int) ->
         .selectExpr("day", "slug", "asked / predicted AS ratio", "asked", "later")
         .where("ratio IS NOT NULL")
     )
+
+
+def _in_bands(ratios: DataFrame) -> DataFrame:
+    """Each listing with a `band` that never falls as its ratio rises, and its outcome as counts."""
+    bounded = F.least(F.greatest("ratio", F.lit(1 / _OUTERMOST_RATIO)), F.lit(_OUTERMOST_RATIO))
+    return ratios.withColumn("band", F.floor(F.log(bounded) * _BANDS_PER_LOG_UNIT)).selectExpr(
+        "day",
+        "band",
+        "ratio",
+        "slug",
+        "1 AS listings",
+        "if(later IS NULL, 1, 0) AS gone",
+        "if(later < asked, 1, 0) AS cut",
+        "if(later > asked, 1, 0) AS raised",
+    )
+
+
+def _ranked_bands(bands: DataFrame) -> DataFrame:
+    """Add the `rank` of each band's first listing, and how many listings its day has `ranked`."""
+    days = Groups(("day",))
+    counted = days.with_totals(bands, ranked=F.sum("listings"))
+    return days.sum_before(counted, "band", rank=F.col("listings"))
+
+
+def _ranked_listings(listings: DataFrame, bands: DataFrame) -> DataFrame:
+    """The listings of some of the ranked bands, each with its own `rank` in its day."""
+    keys = ["day", "band"]
+    starts = broadcast_if_small(bands.select(*keys, "rank", "ranked"))
+    members = materialize(listings.join(starts, keys))
+    placed = members.withColumn("place", F.struct("ratio", "slug"))
+    counted = Groups.measure(members, keys).sum_before(placed, "place", ahead=F.lit(1))
+    return counted.withColumn("rank", F.col("rank") + F.col("ahead")).drop("place", "ahead")
+
+
+def _decile(rank: str) -> Column:
+    return F.expr(f"int(10 * ({rank}) DIV ranked + 1)")

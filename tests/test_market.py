@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from marketlake.operators import additive
+from marketlake.operators.groups import Groups
 from marketlake.plain_sql import plain_sql
+from marketlake.plans.market.backtest import bargain_backtest
 from marketlake.plans.market.comparables import nearest_comparables
 from marketlake.plans.market.distinct_listings import approx_distinct_listings
 from marketlake.plans.market.prediction_error import prediction_error_by_month
@@ -18,7 +20,7 @@ from marketlake.plans.market.price_levels import approx_rolling_quantiles
 from marketlake.plans.market.same_home import same_home_clusters
 from marketlake.plans.quality.anomaly_tuning import approx_anomaly_baselines
 from tests.brute_force import daily_rows, has_pin, is_credible, last_rows, table, usd, value
-from tests.builders import add_rows, apartment, at, version
+from tests.builders import add_rows, apartment, at, day, version
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -209,3 +211,55 @@ def test_approximate_baselines_are_within_one_place_in_ten_thousand(spark, sketc
         assert is_near_middle(median, logs) and is_near_middle(spread, np.abs(logs - median))
         is_judged = listings >= 8 and spread > 0
         assert threshold == (pytest.approx(math.exp(median + 3 * spread)) if is_judged else None)
+
+
+def backtest_market(folder, prices, stored=(), predicted=()) -> str:
+    """Two days to judge, with a listing for each pair of an asking and a predicted price."""
+    stored, predicted = [*stored, version("newcomer", 1.0, at(15))], list(predicted)
+    for n, (asked, guess) in enumerate(prices):
+        later = (None, asked / 2, asked, asked * 2)[n % 4]
+        stored += [version(f"s{n}", asked, at(0), at(14)), version(f"s{n}", later, at(14))]
+        predicted.append(version(f"s{n}", guess, at(n % 3 - 1)))
+    return add_rows(folder, stored_apartment_prices=stored, predicted_prices=predicted)
+
+
+def test_the_backtest_ranks_only_the_listings_near_the_end_of_a_decile(
+    spark, tmp_path, monkeypatch
+):
+    draw = Random(0)
+    folder = backtest_market(tmp_path, [(draw.uniform(800, 1_200), 1e3) for _ in range(5_000)])
+    sorted_rows, sum_before = [], Groups.sum_before
+
+    def counting(groups, rows, order, **values):
+        sorted_rows.append(rows.count())
+        return sum_before(groups, rows, order, **values)
+
+    monkeypatch.setattr(Groups, "sum_before", counting)
+    deciles = bargain_backtest(spark, folder).toArrow()
+    assert_matches_sql(deciles, "bargain_backtest", folder)
+    assert 0 < sum(sorted_rows) < sum(deciles["listings"].to_pylist()) / 5
+
+
+def test_backtest_with_ties_across_deciles_and_damaged_rows(spark, tmp_path, any_limits):
+    prices = [(1e3, 1e3)] * 70 + [(1e3 + n / 10, 1e3) for n in range(-20, 20)]
+    prices += [(10.0**power, 1.0) for power in range(-24, 24)]
+    # Made-up damage: no slug, no price, no start, a repeated row and an overlap.
+    damaged = [version(None, 5.0, at(0)), version("s1", None, at(1)), version("s2", 5.0, None)]
+    damaged += [version("s3", 7.0, at(0, 2), at(1))] * 2
+    folder = backtest_market(tmp_path, prices, damaged, damaged)
+    assert_matches_sql(bargain_backtest(spark, folder), "bargain_backtest", folder)
+
+
+def test_backtest_ranks_ratios_beyond_the_range_of_doubles(spark, tmp_path):
+    prices = [(math.nan, 1.0), (1e300, 1e-300), (1.0, 1.0), (1e-300, 1e300), (1e12, 1.0)]
+    deciles = rows_of(bargain_backtest(spark, backtest_market(tmp_path, prices)))
+    assert_same_rows(
+        [row[1:] for row in deciles if row[0] == day(1)],
+        [
+            (1, 1, 0.0, 0, 0, 1),
+            (3, 1, 1.0, 0, 0, 0),
+            (5, 1, 1e12, 1, 0, 0),
+            (7, 1, math.inf, 0, 1, 0),
+            (9, 1, math.nan, 1, 0, 0),
+        ],
+    )

@@ -15,6 +15,7 @@ STATED = [name for name in JOBS if has_plain_sql(name)]
 SIZE_AWARE = (
     "apartments_flag_anomalies",
     "audit_price_history",
+    "bargain_backtest",
     "compact_price_history",
     "daily_inventory",
     "duplicate_conflicts",
