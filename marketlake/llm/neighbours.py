@@ -41,6 +41,7 @@ TARGET_RECALL = 0.98
 _SAMPLE_ROWS_OF_A_LIST = 8
 _TRIALS = 512
 _DISTANCES_AT_ONCE = 1 << 20
+_COSINES_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
 
@@ -181,9 +182,22 @@ def _probe_ratio(points: np.ndarray, graph: CentroidGraph, recall: float) -> flo
 
 
 def _nearest(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, ...]:
+    rows = Block(rows.ids, _rescaled(rows.vectors))
+    row_lengths, at_once = _lengths(rows.vectors), max(1, _COSINES_AT_ONCE // len(rows.ids))
+    found = []
+    for first in range(0, len(queries.ids), at_once):
+        ids, vectors = (part[first : first + at_once] for part in queries)
+        query_at, row_at, scores = _best_pairs(Block(ids, _rescaled(vectors)), rows, row_lengths, k)
+        found.append((first + query_at, row_at, scores))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _best_pairs(
+    queries: Block, rows: Block, row_lengths: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
     """Shortlist by a matrix product, then score in a fixed order, so that equal vectors tie."""
-    asked, held = _rescaled(queries.vectors), _rescaled(rows.vectors)
-    lengths = np.outer(*(np.sqrt(np.square(side).cumsum(axis=1)[:, -1]) for side in (asked, held)))
+    asked, held = queries.vectors, rows.vectors
+    lengths = np.outer(_lengths(asked), row_lengths)
     is_other = queries.ids[:, None] != rows.ids
     rough = np.where(is_other, asked @ held.T / lengths, -np.inf)
     kth = np.partition(rough, -min(k, len(held)), axis=1)[:, -min(k, len(held)), None]
@@ -196,6 +210,10 @@ def _nearest(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, ...]:
     return query_at[best], row_at[best], scores[best]
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(vectors).cumsum(axis=1)[:, -1])
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Scaled by powers of two, which changes no cosine, so that squares stay within doubles."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))

inner_product_top_k: stop redoing a tile's work for every few queries

Symptom: The exact search used 834 Python CPU seconds per GB and shuffled 64 MB for 21 MB of vectors.
Evidence: The tile stage took 19 of 30 task seconds. Each block of rows was shipped and sorted five times, and every query updated its bounds in doubles at all six depths, also where they were too wide to stop any query.
Fix: Let up to 2,048 queries share a block's sorted lists and update their bounds in small portions, in single precision where that is exact. When a portion shows that a depth stops no query, the rest read on. The cosine search shares the tiles and takes its queries in portions too. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 183 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 103 MB; at 6 GB of input CPU 3420 -> 603 s, shuffle 9.34 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 315 -> 298 MB; with hot keys, at 0.6 GB of input CPU 196 -> 169 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -4,7 +4,7 @@ A block of rows is held as sorted lists: two for each dimension, one for queries
 there and one for negative ones. The lists are read from the top, in step. A row scores at least
 what has been read of it plus the bottom of the other lists, and at most that plus the values last
 read. A query stops when no outsider's upper bound reaches the lower bounds of its k best, and only
-those k get their final scores. The bounds of a block of queries are two matrix products.
+those k get their final scores. The bounds of a portion of queries are two matrix products.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ SCALE = 256
 
 # The shares of the lists after which the bounds are brought up to date.
 _DEPTHS = (1 / 16, 1 / 4, 1 / 2, 3 / 4, 15 / 16, 1)
+_QUERIES_AT_ONCE = 32
 
 
 def top_k_search(
@@ -61,43 +62,77 @@ def inner_product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_until_certain(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows are each query's best, as a matrix, and how deep it had to read the lists."""
+    """Which rows are each query's best, as a matrix, and how deep it read the lists.
+
+    Bounds are brought up to date for a portion of the queries at a time. Where they are too wide to
+    stop any query of a portion, the later portions read on without updating theirs.
+    """
     size, k = len(rows.ids), min(k, len(rows.ids))
-    weights = np.maximum(np.hstack([queries.vectors, -queries.vectors]), 0)
-    values = np.vstack([rows.vectors.T, -rows.vectors.T])
-    list_rows = np.argsort(-values, axis=1)
-    list_values = np.take_along_axis(values, list_rows, axis=1)
-    # Scores are stretched to make room for a bonus, by which no two rows tie.
-    bonus = np.arange(size)[::-1]
-    if (weights @ np.abs(values).max(axis=1) + 1).max() * size >= 2**52:
-        weights, list_values, bonus = map(_python_integers, (weights, list_values, bonus))
-    weights = weights * size
+    asked, held = _in_exact_type(queries.vectors, rows.vectors)
+    weights = np.maximum(np.hstack([asked, -asked]), 0)
+    list_rows, list_values = _sorted_lists(held)
+    own_rows = np.where(np.isin(queries.ids, rows.ids), np.searchsorted(rows.ids, queries.ids), -1)
 
     least = np.repeat(list_values[:, -1:], size, axis=1)
+    most = np.empty_like(least)
     best, depths = np.zeros((len(weights), size), bool), np.zeros(len(weights), int)
     active, read = np.arange(len(weights)), 0
     for depth in np.unique(np.ceil(np.multiply(_DEPTHS, size)).astype(int)):
         np.put_along_axis(least, list_rows[:, read:depth], list_values[:, read:depth], axis=1)
-        most = np.maximum(least, list_values[:, depth - 1 : depth])
-        lower, upper = weights[active] @ least, weights[active] @ most
-        own = np.nonzero(queries.ids[active, None] == rows.ids)
-        for bounds in (lower, upper):
-            bounds += bonus
-        lower[own] = -np.inf
-        lower.partition(size - k, axis=1)
-        contenders = upper >= lower[:, size - k, None]
-        contenders[own] = False
-        best[active], depths[active] = contenders, depth
-        active, read = active[np.count_nonzero(contenders, axis=1) > k], depth
+        np.maximum(least, list_values[:, depth - 1 : depth], out=most)
+        for first in range(0, len(active), _QUERIES_AT_ONCE):
+            portion = active[first : first + _QUERIES_AT_ONCE]
+            lower = weights[portion] @ least
+            upper = weights[portion] @ most if depth < size else lower
+            contenders = _contenders(lower, upper, own_rows[portion], k)
+            for query, marked, bounds in zip(portion, contenders, upper):
+                if depth == size or np.count_nonzero(marked) <= k:
+                    best[query, _highest(marked, bounds, k)], depths[query] = True, depth
+            if not depths[portion].any():
+                break
+        active, read = np.flatnonzero(depths == 0), depth
         if not len(active):
             break
     return best, depths
 
 
 def _search_block(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, ...]:
-    query_at, row_at = np.nonzero(read_until_certain(queries, rows, k)[0])
-    products = queries.vectors[query_at].astype(np.int64) * rows.vectors[row_at].astype(np.int64)
-    return query_at, row_at, products.sum(axis=1)
+    best, _ = read_until_certain(queries, rows, k)
+    query_at, row_at = np.divmod(np.flatnonzero(best), len(rows.ids))
+    scores = np.zeros(len(query_at), np.int64)
+    for ours, theirs in zip(queries.vectors.T, rows.vectors.T):
+        scores += ours.astype(np.int64)[query_at] * theirs.astype(np.int64)[row_at]
+    return query_at, row_at, scores
+
+
+def _sorted_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and values of each dimension from the top, then those of each negated dimension."""
+    rows, values = np.argsort(vectors.T, axis=1), np.sort(vectors.T, axis=1)
+    return np.vstack([rows[:, ::-1], rows]), np.vstack([values[:, ::-1], -values])
+
+
+def _contenders(lower: np.ndarray, upper: np.ndarray, own_rows: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can reach a query's k-th best lower bound, bar its own; -1 if it has none."""
+    own = np.flatnonzero(own_rows >= 0), own_rows[own_rows >= 0]
+    lower[own] = -np.inf
+    contenders = upper >= np.partition(lower, -k, axis=1)[:, -k, None]
+    contenders[own] = False
+    return contenders
+
+
+def _highest(marked: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the `k` best marked rows. Of rows that tie, the earlier ones count."""
+    (rows,) = marked.nonzero()
+    return rows if len(rows) <= k else rows[np.argsort(-scores[rows], kind="stable")[:k]]
+
+
+def _in_exact_type(asked: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides in the cheapest type that holds all their bounds without rounding."""
+    widest = (np.abs(asked) @ np.abs(held).max(axis=0)).max()
+    if widest >= 2**52:
+        return _python_integers(asked), _python_integers(held)
+    exact = np.float32 if widest < 2**24 else np.float64
+    return asked.astype(exact, copy=False), held.astype(exact, copy=False)
 
 
 def _python_integers(numbers: np.ndarray) -> np.ndarray:

@@ -17,7 +17,8 @@ NEIGHBOURS = 5
 QUERY_EVERY = 50
 TILE_ROWS = 4096
 
-_ROWS_FOR_A_QUERY = 16
+# Rows are shuffled and prepared anew for every block of queries, so these blocks are large too.
+_ROWS_FOR_A_QUERY = 2
 
 
 class Block(NamedTuple):
@@ -28,6 +29,7 @@ class Block(NamedTuple):
 
 
 # From blocks of queries and of rows to the positions in both of the best pairs, and their scores.
+# It takes the queries in portions, so as not to hold a score for every pair of the tile.
 TileSearch = Callable[[Block, Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 

@@ -1,13 +1,15 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from marketlake.llm import top_k
 from marketlake.llm.centroids import CentroidGraph, balanced_centroids
 from marketlake.llm.corpus import read_corpus
 from marketlake.llm.neighbours import build_index, cosine_neighbours
 from marketlake.llm.top_k import inner_product_top_k, read_until_certain, top_k_search
-from marketlake.llm.vectors import Block
+from marketlake.llm.vectors import TILE_ROWS, Block, search_cells
 from tests.llm.samples import with_clashing_columns
 
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (None, [1.0])]
@@ -49,6 +51,20 @@ def found(results):
     return sorted(map(tuple, results.collect()))
 
 
+def noise(count, width=32):
+    vectors = np.random.default_rng(count).normal(size=(count, width))
+    return Block(np.arange(count), np.floor(32 * vectors))
+
+
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("tile_rows", [3, 4_096])
 def test_top_k_of_odd_vectors(spark, tile_rows):
     rows = embeddings(spark, [*ODD, *UNUSABLE, ODD[1], (2, [-9.0]), (94, [1e30])])
@@ -68,6 +84,55 @@ def test_reading_stops_early_where_the_best_rows_lead_every_list():
     assert depths[:2].tolist() == [125, 125]
 
 
+def test_bounds_too_wide_to_stop_a_query_are_not_updated_for_all(monkeypatch):
+    queries, rows = noise(1_000), noise(2_000)
+    updates, contenders = [], top_k._contenders
+
+    def counting(lower, *others):
+        updates.append(len(lower))
+        return contenders(lower, *others)
+
+    monkeypatch.setattr(top_k, "_contenders", counting)
+    best, _ = read_until_certain(queries, rows, k=5)
+    scores = queries.vectors @ rows.vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [set(np.flatnonzero(row)) for row in best] == list(map(set, expected))
+    assert sum(updates) < 2.5 * 1_000
+
+
+def test_the_bounds_of_all_pairs_are_never_held_at_once():
+    assert peak_bytes(read_until_certain, noise(1_000), noise(2_000), 5) < 8 * 1_000 * 2_000
+
+
+@pytest.mark.parametrize("large", [2**11, 2**12, 2**13, 2**26, 2**30])
+def test_scores_that_differ_by_one_are_told_apart_at_any_magnitude(large):
+    query = Block(np.array([-1]), np.array([[large, 1.0]]))
+    rows = Block(np.arange(5), np.array([[large, last] for last in (0.0, 1, 0, 1, 1)]))
+    best, _ = read_until_certain(query, rows, k=2)
+    assert np.flatnonzero(best).tolist() == [1, 3]
+
+
+def test_a_thousand_queries_share_one_copy_of_the_rows(spark):
+    def vectors(count):
+        return spark.range(count).selectExpr("0 AS cell", "id AS vec_id", "array(1D) AS embedding")
+
+    def queries_of_the_tile(queries, rows):
+        return [0], [0], [len(queries.ids)]
+
+    tiles = search_cells(vectors(1_000), vectors(10), queries_of_the_tile, "long", 1, TILE_ROWS)
+    assert [tile.score for tile in tiles.collect()] == [1_000]
+
+
+def test_both_searches_are_exact_over_many_portions_of_queries(spark):
+    vectors = list(enumerate(np.random.default_rng(2).normal(size=(500, 4)).tolist()))
+    rows = embeddings(spark, [*vectors, *UNUSABLE, vectors[7]])
+    assert found(top_k_search(rows, rows)) == brute_force(vectors, vectors, quantised_product)
+    one_list = build_index(rows, list_rows=500)
+    expected = brute_force(vectors, vectors, cosine)
+    assert found(one_list.search(rows)) == list(map(pytest.approx, expected))
+
+
 def test_top_k_of_the_sample_matches_brute_force(spark, data_dir):
     rows = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding").collect()
     expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, quantised_product)
