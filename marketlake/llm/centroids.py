cosine_neighbours: route vectors to their lists in bulk

Symptom: The index and its search used 1,399 CPU seconds per GB.
Evidence: Routing was the costliest stage, at 10 of 25 task seconds. Its graph walk looped in Python over every centroid at every step, and it then wrote 289,087 whole copies of 51,282 vectors.
Fix: Compute the distances of a step together, and let a vector leave the walk when it is done. Store each routed vector once with its cells, and copy it to them on reading. Distances, postings and results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 318 -> 235 s, shuffle 0.28 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 108 -> 107 MB; at 6 GB of input CPU 2424 -> 1011 s, shuffle 11.28 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 103 -> 30 s, peak JVM execution memory of a task 187 -> 214 MB; with hot keys, at 0.6 GB of input CPU 251 -> 245 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -13,6 +13,9 @@ _BEAM = 12
 _NEAREST_FEW = 8
 # Below this, distances between unit vectors in single precision are noise, and so are their ratios.
 _LEAST_DISTANCE = 1e-3
+# The working arrays of a search are kept small enough for a processor's cache.
+_DISTANCES_AT_ONCE = 1 << 17
+_COMPONENTS_AT_ONCE = 1 << 16
 
 
 def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -67,16 +70,44 @@ class CentroidGraph:
         times the `yardstick`, until that leads to nothing new.
         """
         found = np.full((len(points), len(self.centroids)), np.inf, np.float32)
-        followed, reached = np.zeros(found.shape, bool), np.zeros(found.shape, bool)
-        reached[:, np.linspace(0, len(self.centroids) - 1, _ENTRIES).astype(int)] = True
-        while (new := reached & np.isinf(found)).any():
-            for node in np.flatnonzero(new.any(axis=0)):
-                visitors = np.flatnonzero(new[:, node])
-                squares = 2 - 2 * np.einsum("pd,d->p", points[visitors], self.centroids[node])
-                found[visitors, node] = np.sqrt(np.maximum(squares, _LEAST_DISTANCE**2))
-            beam = np.sort(found, axis=1)[:, :_BEAM]
-            promising = found <= np.maximum(beam[:, -1:], ratio * yardstick(beam))
-            walkers, nodes = np.nonzero(promising & reached & ~followed)
-            followed[walkers, nodes] = True
-            reached[walkers[:, None], self.links[nodes]] = True
+        at_once = max(1, _DISTANCES_AT_ONCE // len(self.centroids))
+        for first in range(0, len(points), at_once):
+            portion = slice(first, first + at_once)
+            self._walk(np.ascontiguousarray(points[portion]), ratio, found[portion])
         return found
+
+    def _walk(self, points: np.ndarray, ratio: float, found: np.ndarray) -> None:
+        """Fill in `found`. All points step together, and each leaves when it meets nothing new."""
+        walking = np.arange(len(points))
+        followed, new = np.zeros(found.shape, bool), np.zeros(found.shape, bool)
+        new[:, np.linspace(0, len(self.centroids) - 1, _ENTRIES).astype(int)] = True
+        while len(walking):
+            at, nodes = _marked(new)
+            found[walking[at], nodes] = self._between(points, walking[at], nodes)
+            known = found[walking]
+            unmet, beam = np.isinf(known), np.sort(known, axis=1)[:, :_BEAM]
+            promising = ~unmet & (known <= np.maximum(beam[:, -1:], ratio * yardstick(beam)))
+            at, nodes = _marked(promising & ~followed)
+            followed |= promising
+            new[at[:, None], self.links[nodes]] = True
+            new &= unmet
+            goes_on = new.any(axis=1)
+            walking, followed, new = walking[goes_on], followed[goes_on], new[goes_on]
+
+    def _between(self, points: np.ndarray, at: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """From each of `points[at]` to its node.
+
+        A matrix product would round a pair differently according to what is computed beside it.
+        """
+        cosines = np.empty(len(at), points.dtype)
+        at_once = max(1, _COMPONENTS_AT_ONCE // points.shape[1])
+        for first in range(0, len(at), at_once):
+            pairs = slice(first, first + at_once)
+            sides = points.take(at[pairs], axis=0), self.centroids.take(nodes[pairs], axis=0)
+            cosines[pairs] = np.einsum("pd,pd->p", *sides)
+        return np.sqrt(np.maximum(2 - 2 * cosines, _LEAST_DISTANCE**2))
+
+
+def _marked(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns that `np.nonzero` gives, which is slow on a matrix."""
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])

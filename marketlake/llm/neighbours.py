@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from marketlake.llm.arrays import Batches, as_matrix
+from marketlake.llm.arrays import Batches, as_lists, as_matrix, bounds_of
 from marketlake.llm.centroids import CentroidGraph, balanced_centroids, yardstick
 from marketlake.llm.corpus import read_corpus
 from marketlake.llm.staging import lasting_table, working_tables
@@ -67,7 +68,8 @@ class PostingIndex:
         of the index are. Neither the lists that a query reads nor their lengths are capped.
         """
         choose = partial(_probed, ratio=self.probe_ratio, residents=self.residents, k=k)
-        probes = lasting_table(_routed(_usable(queries), self.graph, self.probe_ratio, choose))
+        routed = _routed(_usable(queries), self.graph, self.probe_ratio, choose)
+        probes = _in_each_cell(lasting_table(routed))
         return search_cells(probes, self.postings, partial(_nearest, k=k), "double", k, tile_rows)
 
     def recall(self, queries: DataFrame, k: int = NEIGHBOURS) -> float:
@@ -106,7 +108,7 @@ def build_index(
         lists = min(math.ceil(vectors.count() / list_rows), len(points) // _SAMPLE_ROWS_OF_A_LIST)
         means = balanced_centroids(points, max(1, lists), np.random.default_rng(0))
         graph = CentroidGraph.over(means)
-        postings = lasting_table(_routed(vectors, graph, 1.0, _posted))
+        postings = _in_each_cell(lasting_table(_routed(vectors, graph, 1.0, _posted)))
     residents = np.zeros(len(graph.centroids), np.int64)
     for cell, count in postings.where("home").groupBy("cell").count().collect():
         residents[cell] = count
@@ -129,7 +131,7 @@ def _routed(
     ratio: float,
     choose: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """Each vector once for every cell that `choose` marks among its distances to the centroids."""
+    """Each vector with its `nearest` cell, and the `cells` that `choose` marks by its distances."""
     shared = vectors.sparkSession.sparkContext.broadcast((graph.centroids, graph.links))
 
     def route(batches: Batches) -> Batches:
@@ -141,15 +143,21 @@ def _routed(
                 rows = batch.slice(first, at_once)
                 points = np.pad(_unit(as_matrix(rows["embedding"])), [(0, 0), (0, width)])
                 distances = graph.distances(points[:, :width], ratio)
-                row_at, cell = np.nonzero(choose(distances))
-                home = cell == distances.argmin(axis=1)[row_at]
-                copies = rows.take(row_at).append_column("cell", pa.array(cell))
-                yield copies.append_column("home", pa.array(home))
+                chosen = choose(distances)
+                lists = as_lists(np.flatnonzero(chosen) % cells, bounds_of(chosen.sum(axis=1)))
+                nearest = pa.array(distances.argmin(axis=1))
+                yield rows.append_column("cells", lists).append_column("nearest", nearest)
 
-    schema = vectors.schema.toNullable().add("cell", "long").add("home", "boolean")
+    schema = vectors.schema.toNullable().add("cells", ArrayType(LongType())).add("nearest", "long")
     return vectors.mapInArrow(route, schema)
 
 
+def _in_each_cell(routed: DataFrame) -> DataFrame:
+    """A vector is stored once, and copied to its cells only as it is read."""
+    copies = routed.withColumn("cell", F.explode("cells"))
+    return copies.selectExpr("vec_id", "embedding", "cell", "cell = nearest AS home")
+
+
 def _posted(distances: np.ndarray) -> np.ndarray:
     ordered = np.sort(distances, axis=1)[:, :REPLICAS]
     return distances <= np.minimum(ordered[:, -1:], BOUNDARY_RATIO * ordered[:, :1])

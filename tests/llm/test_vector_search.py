@@ -1,5 +1,6 @@
 import math
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -151,6 +152,30 @@ def test_clusters_are_balanced_and_the_graph_leads_to_the_nearest():
     assert np.isfinite(distances).mean() < 0.6
 
 
+@pytest.fixture(scope="module")
+def graph_and_points():
+    points = noise(1_000).vectors.astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    return CentroidGraph.over(noise(2_000).vectors), points
+
+
+def test_a_walk_takes_far_fewer_array_steps_than_there_are_centroids(graph_and_points):
+    graph, points = graph_and_points
+    with mock.patch.object(np, "einsum", wraps=np.einsum) as products:
+        graph.distances(points[:200])
+    assert 0 < products.call_count < len(graph.centroids) / 10
+
+
+def test_the_distances_of_a_point_do_not_depend_on_its_batch(graph_and_points):
+    graph, points = graph_and_points
+    together = graph.distances(points, 1.05)
+    for at in range(0, len(points), 37):
+        assert np.array_equal(graph.distances(points[at : at + 1], 1.05)[0], together[at])
+    met = np.isfinite(together)
+    assert np.allclose(together[met], np.sqrt(2 - 2 * points @ graph.centroids.T)[met], atol=1e-5)
+    assert graph.distances(points[:0]).shape == (0, 2_000)
+
+
 def test_neighbours_of_odd_vectors(spark):
     usable = [*ODD[:11], (30, [1e200, 1e200]), (31, [1e-200, 0.0, -2e-200])]
     rows = with_clashing_columns(embeddings(spark, [*usable, *ODD[13:], *UNUSABLE, ODD[1]]))
@@ -171,6 +196,14 @@ def test_recall_with_a_small_sample_and_a_third_of_the_rows_equal(spark):
     assert [row[2] for row in found(index.search(rows.where("vec_id = 6")))] == [0, 3, 9, 12, 15]
 
 
+def test_a_vector_in_several_lists_is_stored_once(spark):
+    vectors = list(enumerate(noise(80).vectors.tolist()))
+    index = build_index(embeddings(spark, [*vectors, *UNUSABLE, vectors[3]]), list_rows=8)
+    postings = index.postings.collect()
+    assert spark.read.parquet(*index.postings.inputFiles()).count() == 80 < len(postings)
+    assert sorted((row.vec_id, row.embedding) for row in postings if row.home) == vectors
+
+
 def test_neighbours_of_the_sample_against_brute_force(spark, larger_data_dir):
     rows = read_corpus(spark, larger_data_dir, "embeddings").select("vec_id", "embedding").collect()
     expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, cosine)
