@@ -122,7 +122,8 @@ def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    return one_for_each_id(finite_vectors(embeddings).where("exists(embedding, x -> x != 0)"))
+    is_nonzero = "array_max(embedding) > 0 OR array_min(embedding) < 0"
+    return one_for_each_id(finite_vectors(embeddings).where(is_nonzero))
 
 
 def _routed(

inner_product_top_k: sift vectors with compiled array functions

Symptom: With the search itself cheaper, most of the query's CPU was in the JVM: 1,046 and 686 s per GB in two runs.
Evidence: The scan that drops unusable rows took 12 and 4 JVM seconds. It interpreted two lambdas for every component of every vector.
Fix: Test for null and non-finite components with array_contains, and add up a vector's own score only if its largest component comes near the limit. The cosine search shares the filter and finds zero vectors by array_min and array_max. The same rows are kept.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 183 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 103 MB; at 6 GB of input CPU 3420 -> 603 s, shuffle 9.34 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 315 -> 298 MB; with hot keys, at 0.6 GB of input CPU 196 -> 169 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -142,7 +142,10 @@ def _python_integers(numbers: np.ndarray) -> np.ndarray:
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
     own_score = f"aggregate(embedding, 0D, (total, x) -> total + pow({scale}D * x, 2))"
-    usable = finite_vectors(embeddings).where(f"{own_score} < {2**62}D")
+    # Spark interprets that sum step by step, so it is left to the vectors that come near the limit.
+    squares = (f"pow({scale}D * array_{end}(embedding), 2)" for end in ("min", "max"))
+    is_far_below = f"size(embedding) * greatest({', '.join(squares)}) < {2**61}D"
+    usable = finite_vectors(embeddings).where(f"{is_far_below} OR {own_score} < {2**62}D")
     return one_for_each_id(usable).select(
         F.lit(0).alias("cell"),
         "vec_id",

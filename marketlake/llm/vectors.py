@@ -35,7 +35,10 @@ TileSearch = Callable[[Block, Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows that have both, and no null or non-finite component."""
-    is_finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('Infinity'), false))"
+    # Unlike a lambda, `array_contains` is compiled. A null component makes it null, not false.
+    is_finite = " AND ".join(
+        f"NOT array_contains(embedding, float('{odd}'))" for odd in ("NaN", "Infinity", "-Infinity")
+    )
     usable = embeddings.where(f"vec_id IS NOT NULL AND {is_finite}")
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 

@@ -10,7 +10,7 @@ from marketlake.llm.centroids import CentroidGraph, balanced_centroids
 from marketlake.llm.corpus import read_corpus
 from marketlake.llm.neighbours import build_index, cosine_neighbours
 from marketlake.llm.top_k import inner_product_top_k, read_until_certain, top_k_search
-from marketlake.llm.vectors import TILE_ROWS, Block, search_cells
+from marketlake.llm.vectors import TILE_ROWS, Block, finite_vectors, search_cells
 from tests.llm.samples import with_clashing_columns
 
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (None, [1.0])]
@@ -66,6 +66,23 @@ def peak_bytes(function, *arguments):
         tracemalloc.stop()
 
 
+@pytest.mark.parametrize("component", ["float", "double"])
+def test_unusable_vectors_are_dropped_without_a_lambda(spark, capsys, component):
+    mixed = [(94, [None, math.inf]), (95, [1.0, math.inf]), (96, [None]), (97, [0.0, math.nan])]
+    rows = embeddings(spark, [*ODD, *UNUSABLE, *mixed])
+    usable = finite_vectors(rows.withColumn("embedding", rows[1].cast(f"array<{component}>")))
+    assert sorted(row.vec_id for row in usable.collect()) == [n for n, _ in ODD]
+    usable.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_only_vectors_whose_own_score_reaches_the_limit_are_left_out(spark):
+    limit = 2.0**31 / 256
+    kept = [(0, [limit - 1, 0.0, 1.0]), (1, [-limit / 2] * 3), (2, []), (3, [1.0])]
+    rows = embeddings(spark, [*kept, (4, [limit]), (5, [1.0, -limit]), (6, [limit / 2] * 4)])
+    assert found(top_k_search(rows, rows)) == brute_force(kept, kept, quantised_product)
+
+
 @pytest.mark.parametrize("tile_rows", [3, 4_096])
 def test_top_k_of_odd_vectors(spark, tile_rows):
     rows = embeddings(spark, [*ODD, *UNUSABLE, ODD[1], (2, [-9.0]), (94, [1e30])])
